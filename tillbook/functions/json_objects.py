@@ -26,23 +26,23 @@ def string_members(payload: Column, keys: Sequence[str]) -> Column:
     """
     text = F.make_valid_utf8(payload.cast(TEXT))
     seal = F.md5(text)
-    members = ", ".join(f"`{key}`: variant" for key in keys)
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}')),
-        f"items array<struct<{members}, _seal: string>>, unreadable string",
-        _STRICT,
-    )
-
-    def strings(document: Column) -> Column:
-        items = document["items"]
-        whole = (
-            document["unreadable"].isNull()
-            & (F.size(items) == 2)
-            & (F.get(items, 1)["_seal"] == seal)
-        )
-        return F.struct(*(F.when(whole, _string(F.get(items, 0)[key])).alias(key) for key in keys))
-
-    return F.inline(F.transform(F.array(parsed), strings))
+    document = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+
+    def strings(parsed: Column) -> Column:
+        items = parsed["items"]
+        # Repeated keys deep inside a member are valid JSON but no valid variant. So a complaint is
+        # checked by parsing again without any members.
+        valid = parsed["unreadable"].isNull() | _parsed(document, [])["unreadable"].isNull()
+        whole = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal) & valid
+        members = (_string(F.get(items, 0)[key]).alias(key) for key in keys)
+        return F.when(whole, F.struct(*members))
+
+    return F.inline(F.transform(F.array(_parsed(document, keys)), strings))
+
+
+def _parsed(document: Column, keys: Sequence[str]) -> Column:
+    fields = ", ".join([*(f"`{key}`: variant" for key in keys), "_seal: string"])
+    return F.from_json(document, f"items array<struct<{fields}>>, unreadable string", _STRICT)
 
 
 def _string(value: Column) -> Column:

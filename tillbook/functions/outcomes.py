@@ -61,12 +61,8 @@ def run_order() -> Column:
     return F.struct("ts", "run_id")
 
 
-def backfill_headline() -> Column:
-    """Aggregate over one attempt per day: the tally of good and failed days."""
-    return F.format_string(BACKFILL_HEADLINE, F.count_if(is_ok()), F.count_if(~is_ok()))
-
-
 def backfill_report() -> Column:
     """Aggregate over one attempt per day: the tally, then each day's result, newest day first."""
+    tally = F.format_string(BACKFILL_HEADLINE, F.count_if(is_ok()), F.count_if(~is_ok()))
     days = F.collect_list(F.struct("export_date", result_text().alias("result")))
-    return F.concat_ws("\n", backfill_headline(), F.sort_array(days, asc=False)["result"])
+    return F.concat_ws("\n", tally, F.sort_array(days, asc=False)["result"])

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import clock, money
 from tillbook.operators.ordered import number_rows
-from tillbook.parameters import DEFAULT_DATE_COLUMN, DEFAULT_VAT_RATE, Period, Rate, as_date_column
+from tillbook.parameters import (
+    DEFAULT_DATE_COLUMN,
+    DEFAULT_VAT_RATE,
+    Moment,
+    Period,
+    Rate,
+    as_date_column,
+)
 from tillbook.schemas import CASHIER, EXPORT_DAY, MONEY_TOTAL, SALE_DAY, TICKET
 
 # Lines sharing a position are ordered by content, so that a rerun gives the same bytes.
@@ -41,6 +48,12 @@ def dated_in(
     return tickets.where(clock.falls_in(F.col(as_date_column(date_column)), period))
 
 
+def created_by(tickets: DataFrame, moment: Moment) -> DataFrame:
+    """The tickets not known to have been created after the moment."""
+    created = F.col("date_creation")
+    return tickets.where(created.isNull() | (created <= clock.moment_literal(moment)))
+
+
 def keyed_tickets(tickets: DataFrame) -> DataFrame:
     """Tickets with their number as ``ticket_id``."""
     return tickets.withColumnRenamed("id", "ticket_id")

@@ -1,15 +1,15 @@
 """Finding the names that lie one edit apart, without comparing all names with each other.
 
 Two names differ by a substitution if deleting the same position makes them equal, and by an
-insertion if a deletion turns the longer into the shorter. Both are equi-joins on hashes, and but
-for collisions, which a last check removes, every row that they produce is a result.
+insertion if a deletion turns the longer into the shorter. Both are equi-joins on hashes. But for
+collisions, which a last check removes, every row that they produce is a different result.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.storage.folders import materialize
@@ -17,7 +17,9 @@ from tillbook.storage.folders import materialize
 # An odd base has an inverse modulo 2**64, which lets a polynomial hash close up after a deletion.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_WHOLE = -1
+
+# ``deleted`` counts positions from 1, and is 0 for the name as it is.
+_VARIANTS = "id binary, deleted long, hash long, starts_run boolean"
 
 
 def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
@@ -26,53 +28,56 @@ def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
     An edit inserts, deletes or replaces one code point. ``a`` has the smaller name. The work is
     linear in the length of the names. ``names`` is read more than once.
     """
-    keyed = names.select(F.unhex(F.md5(column)).alias("id"), F.struct(*names.columns).alias("row"))
+    name, other_name = F.col("row")[column], F.col("other")[column]
+    keyed = names.select(F.unhex(F.md5(column)).alias("id"), F.struct("*").alias("row"))
     variants = materialize(
-        keyed.select("id", F.col("row")[column].alias("name")).mapInArrow(
-            _variants, "id binary, deleted long, hash long"
-        ),
-        "variants",
-    )
-    deletions = variants.where(F.col("deleted") != _WHOLE)
-    wholes = variants.where(F.col("deleted") == _WHOLE).select("hash", F.col("id").alias("other_id"))
-    substitutions = deletions.join(deletions.withColumnRenamed("id", "other_id"), ["deleted", "hash"])
-    candidates = (
-        substitutions.where(F.col("id") < F.col("other_id"))
-        .unionByName(deletions.join(wholes, "hash"))
-        .select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
-        .distinct()
+        keyed.select("id", name.alias("name")).mapInArrow(_variants, _VARIANTS), "variants"
     )
-    row, other = F.col("row"), F.col("other")
-    in_order = row[column] < other[column]
     return (
-        candidates.join(keyed, "id")
+        _candidates(variants)
+        .join(keyed, "id")
         .join(keyed.toDF("other_id", "other"), "other_id")
-        .where(F.levenshtein(row[column], other[column], 1) == 1)
+        .where(_without(name, "deleted") == _without(other_name, "other_deleted"))
         .select(
-            F.when(in_order, row).otherwise(other).alias("a"),
-            F.when(in_order, other).otherwise(row).alias("b"),
+            F.when(name < other_name, F.col("row")).otherwise(F.col("other")).alias("a"),
+            F.when(name < other_name, F.col("other")).otherwise(F.col("row")).alias("b"),
         )
     )
 
 
+def _candidates(variants: DataFrame) -> DataFrame:
+    deletions = variants.where(F.col("deleted") > 0)
+    others = variants.select("id", "deleted", "hash").toDF("other_id", "other_deleted", "hash")
+    substitutions = deletions.join(others, "hash").where(
+        (F.col("deleted") == F.col("other_deleted")) & (F.col("id") < F.col("other_id"))
+    )
+    # Deleting any letter of a run gives the same name, so the first stands for all of them.
+    insertions = deletions.where("starts_run").join(others.where("other_deleted = 0"), "hash")
+    return substitutions.unionByName(insertions)
+
+
+def _without(name: Column, position: str) -> Column:
+    shortened = F.overlay(name, F.lit(""), F.col(position).cast("int"), 1)
+    return F.when(F.col(position) > 0, shortened).otherwise(name)
+
+
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = [_hashes(name) for name in batch["name"].to_pylist()]
-        owners = np.repeat(np.arange(len(hashes)), [len(of_name) for of_name in hashes])
-        deleted = [np.arange(_WHOLE, len(of_name) - 1) for of_name in hashes]
+        codes = [np.frombuffer(n.encode("utf-32-le"), "<u4") for n in batch["name"].to_pylist()]
+        sizes = [len(name) + 1 for name in codes]
         yield pa.record_batch(
             {
-                "id": batch["id"].take(owners),
-                "deleted": np.concatenate(deleted),
-                "hash": np.concatenate(hashes),
+                "id": batch["id"].take(np.repeat(np.arange(len(codes)), sizes)),
+                "deleted": np.concatenate([np.arange(size) for size in sizes]),
+                "hash": np.concatenate([_hashes(name) for name in codes]),
+                "starts_run": np.concatenate([np.diff(n, prepend=[-1, -1]) != 0 for n in codes]),
             }
         )
 
 
-def _hashes(name: str) -> np.ndarray:
-    """The hash of the name, followed by its hash with each code point deleted in turn."""
-    codes = np.frombuffer(name.encode("utf-32-le"), "<u4").astype(np.uint64) + 1
-    terms = codes * np.cumprod(np.full(len(codes), _BASE, np.uint64))
+def _hashes(codes: np.ndarray) -> np.ndarray:
+    """The hash of a name, followed by its hash with each code point deleted in turn."""
+    terms = (codes.astype(np.uint64) + 1) * np.cumprod(np.full(len(codes), _BASE, np.uint64))
     up_to, whole = np.cumsum(terms), terms.sum(keepdims=True)
     without = (up_to - terms) + (whole - up_to) * np.uint64(_INVERSE)
     return np.concatenate([whole, without]).view(np.int64)

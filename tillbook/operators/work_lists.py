@@ -5,14 +5,19 @@ day, the nightly run, a backfill and a batch of remote requests differ only in t
 all of them are then exported by one plan that reads the sales once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillbook.functions import clock, schedule
 from tillbook.operators import sales
 from tillbook.operators.settings import can_export
 from tillbook.parameters import Day, Period
-from tillbook.schemas import EXPORT_DAY, MOMENT, TICKET
+from tillbook.schemas import EXPORT_DAY, MOMENT, TEXT, TICKET, record
+
+_DATING = record(date_column=TEXT, sold_at=MOMENT)
 
 
 def for_day(settings: DataFrame, day: Day) -> DataFrame:
@@ -43,28 +48,33 @@ def for_schedule(settings: DataFrame, run_date: Day) -> DataFrame:
     )
 
 
-def tickets_for(work: DataFrame, tickets: DataFrame) -> DataFrame:
+def periods_of(work: DataFrame) -> dict[str, Period]:
+    """From the first to the last day that a work list asks for, per date column in use."""
+    extents = work.where(can_export()).groupBy("date_column")
+    return {
+        date_column: Period(first, last)
+        for date_column, first, last in sorted(
+            extents.agg(F.min("export_date"), F.max("export_date")).collect()
+        )
+    }
+
+
+def tickets_for(work: DataFrame, periods: Mapping[str, Period], tickets: DataFrame) -> DataFrame:
     """The sale tickets that a work list asks for, with ``export_date`` and ``vat_rate``.
 
-    The first and last day asked for are looked up beforehand, once per date column, so that the
-    scan of the tickets gets a literal range to skip files by.
+    Its ``periods_of`` give the scan of the tickets literal ranges to skip files by.
     """
-    wanted = work.where(can_export()).select(*EXPORT_DAY, "date_column", "vat_rate")
-    extents = wanted.groupBy("date_column").agg(F.min("export_date"), F.max("export_date"))
-    in_any_period, datings = F.lit(False), [F.lit(None).cast(_DATING)]
-    for date_column, first, last in sorted(extents.collect()):
-        in_period = clock.falls_in(F.col(date_column), Period(first, last))
-        dating = F.struct(F.lit(date_column), F.col(date_column)).cast(_DATING)
+    in_any_period, datings = F.lit(False), []
+    for date_column, period in periods.items():
+        in_period = clock.falls_in(F.col(date_column), period)
         in_any_period |= in_period
-        datings.append(F.when(in_period, dating))
+        datings.append(F.when(in_period, F.struct(F.lit(date_column), date_column).cast(_DATING)))
+    wanted = work.where(can_export()).select(*EXPORT_DAY, "date_column", "vat_rate")
     return (
         sales.keyed_tickets(sales.live(tickets))
         .where(in_any_period)
-        .select(*TICKET, "user_id", F.inline(F.array(*datings)))
+        .select(*TICKET, "user_id", F.inline(F.array(*datings).cast(ArrayType(_DATING))))
         .withColumn("export_date", clock.day_of("sold_at"))
         .join(wanted, [*EXPORT_DAY, "date_column"])
         .drop("date_column")
     )
-
-
-_DATING = "struct<date_column: string, sold_at: timestamp_ntz>"

@@ -37,12 +37,8 @@ class Exporter:
 
     def sync(self, moment: Moment) -> Delivery:
         """The running day as far as it had been rung up at ``moment``."""
-        created = F.col("date_creation")
-        known = self.tables.tickets.where(
-            created.isNull() | (created <= clock.moment_literal(moment))
-        )
         work = work_lists.for_day(self._settings(), as_moment(moment).date())
-        return self._deliver(work, outcomes.SYNC, self.tables.using(tickets=known))
+        return self._deliver(work, outcomes.SYNC, until=moment)
 
     def scheduled(self, run_date: Day) -> Delivery:
         """The daily run: the whole business day that each till's own schedule selects."""
@@ -80,10 +76,10 @@ class Exporter:
         return effective_settings(self.tables.devices, self.overrides)
 
     def _deliver(
-        self, work: DataFrame, kind: str, tables: Tables | None = None, passed_on: str | None = None
+        self, work: DataFrame, kind: str, until: Moment | None = None, passed_on: str | None = None
     ) -> Delivery:
         work = work.withColumn("kind", F.lit(kind))
-        delivery = self.outbox.deliver(tables or self.tables, work, self.courier)
+        delivery = self.outbox.deliver(self.tables, work, self.courier, until)
         if passed_on is None:
             return delivery
         return Delivery(delivery.attempts.join(work.select(*EXPORT_DAY, passed_on), EXPORT_DAY))

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import sales, work_lists
 from tillbook.operators.settings import can_export, effective_settings
-from tillbook.parameters import DEFAULT_DATE_COLUMN, DEFAULT_VAT_RATE, Day, Period, Rate
+from tillbook.parameters import (
+    DEFAULT_DATE_COLUMN,
+    DEFAULT_VAT_RATE,
+    Day,
+    Period,
+    Rate,
+    as_date_column,
+)
 from tillbook.plans import defaults
 from tillbook.schemas import EXPORT_DAY
 from tillbook.sources.tables import Source, open_tables
@@ -25,8 +32,9 @@ def daily_sales(
     ``row_no`` is the line's place in its till's export. ``date_column`` decides the day, the
     exported time and the order.
     """
-    tables = open_tables(spark, source)
-    tickets = sales.dated_in(tables.tickets, Period.of(day), date_column)
+    period = Period.of(day)
+    tables = open_tables(spark, source).covering({as_date_column(date_column): period})
+    tickets = sales.dated_in(tables.tickets, period, date_column)
     lines = sales.export_lines(tickets, tables.lines, tables.users, vat_rate, date_column)
     return sales.with_row_no(lines).select("device_id", "row_no", *sales.export_columns())
 

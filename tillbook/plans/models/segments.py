@@ -26,7 +26,8 @@ def till_segments(
     hour at which their mean peaks.
     """
     tills = materialize(_profiles(open_tables(spark, source), min_tickets), "profiles")
-    distances = F.array(*(_distance(mean) for mean in _segment_means(tills, n_segments)))
+    means = sorted(_segment_means(tills, n_segments), key=lambda m: (m.index(max(m)), m))
+    distances = F.array(*map(_distance, means))
     return tills.withColumn("distances", distances.cast("array<double>")).select(
         "device_id",
         "n_tickets",
@@ -48,12 +49,12 @@ def _profiles(tables: Tables, min_tickets: int) -> DataFrame:
 
 
 def _segment_means(tills: DataFrame, n_segments: int) -> list[list[float]]:
-    n_tills = tills.count()
-    if not n_tills:
-        return []
+    different = tills.select("profile").distinct().take(n_segments + 1)
+    if len(different) <= n_segments:
+        return [row.profile for row in different]
     # Seeding samples by partition and position, so both are made a function of the tills alone.
     points = (
-        tills.repartition(n_tills // TILLS_PER_TASK + 1, "device_id")
+        tills.repartition(tills.count() // TILLS_PER_TASK + 1, "device_id")
         .sortWithinPartitions("device_id")
         .select(array_to_vector(F.col("profile")).alias("features"))
         .persist()
@@ -62,8 +63,7 @@ def _segment_means(tills: DataFrame, n_segments: int) -> list[list[float]]:
         best = min((_fit(points, n_segments, seed) for seed in SEEDS), key=_cost)
     finally:
         points.unpersist()
-    means = [center.tolist() for center in best.clusterCenters()]
-    return sorted(means, key=lambda mean: (mean.index(max(mean)), mean))
+    return [center.tolist() for center in best.clusterCenters()]
 
 
 def _fit(points: DataFrame, n_segments: int, seed: int) -> KMeansModel:

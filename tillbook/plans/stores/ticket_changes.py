@@ -1,5 +1,7 @@
 """Carrying later changes of tickets into the stored tickets and into the day files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,7 +73,10 @@ def changed_days_reexport(
     work = changed.withColumns(
         {"vat_rate": money.rate_literal(vat_rate), "date_column": F.lit(date_column)}
     )
-    corrected = tables.using(tickets=corrected_tickets(tables.tickets, latest))
+    # An archive would hand out the tickets as they were before the updates.
+    corrected = replace(tables, archive=None).using(
+        tickets=corrected_tickets(tables.tickets, latest)
+    )
     files = require_written(Outbox.at(spark, output).export(corrected, work))
     return changed.join(files, EXPORT_DAY).select(
         *EXPORT_DAY,

@@ -82,7 +82,7 @@ def upload_amount_check(spark: SparkSession, source: Source) -> DataFrame:
     gross, net, vat = F.col("TOTAL_TTC"), F.col("TOTAL_HT"), F.col("TOTAL_TVA")
     complete = gross.isNotNull() & net.isNotNull() & vat.isNotNull()
     factor = F.col("vat_rate") + 100
-    other_rate = F.abs(net * factor - gross * 100) > factor * TOLERANCE
+    other_rate = complete & (F.abs(net * factor - gross * 100) > factor * TOLERANCE)
     implied_rate = money.ratio(money.total(vat, complete) * 100, money.total(net, complete))
     return (
         uploads.records(uploads.with_sales(uploads.inspect(tables.uploads)))

@@ -57,9 +57,9 @@ class Delivery:
             raise DeliveryFailed(f"{n_failed} till days were not delivered")
 
     def reports(self) -> DataFrame:
-        """Per till, the ``headline`` that tallies its days and the full ``report``."""
+        """Per till, whether all its days ``succeeded``, and the ``report`` that lists them."""
         return self.attempts.groupBy("device_id").agg(
-            outcomes.backfill_headline().alias("headline"),
+            F.bool_and(outcomes.is_ok()).alias("succeeded"),
             outcomes.backfill_report().alias("report"),
         )
 

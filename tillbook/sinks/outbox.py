@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import sales, work_lists
 from tillbook.operators.settings import can_export
+from tillbook.parameters import Moment
 from tillbook.schemas import EXPORT_DAY
 from tillbook.sinks.day_files import write_day_files
 from tillbook.sinks.delivery import Courier, Delivery, send_files
@@ -41,14 +42,22 @@ class Outbox:
         """Every attempt made from this outbox."""
         return read_run_log(self.spark, self.run_log_folder)
 
-    def export(self, tables: Tables, work: DataFrame) -> DataFrame:
-        """Write and describe the files of all days in ``work`` whose till can export."""
-        tickets = sales.with_cashier(work_lists.tickets_for(work, tables.tickets), tables.users)
+    def export(self, tables: Tables, work: DataFrame, until: Moment | None = None) -> DataFrame:
+        """Write and describe the files of all days in ``work`` whose till can export.
+
+        Tickets created after ``until`` are left out.
+        """
+        periods = work_lists.periods_of(work)
+        tables = tables.covering(periods)
+        known = tables.tickets if until is None else sales.created_by(tables.tickets, until)
+        tickets = sales.with_cashier(work_lists.tickets_for(work, periods, known), tables.users)
         lines = sales.with_lines(tickets, tables.lines).drop("user_id")
         return write_day_files(lines, work.where(can_export()), self.files_folder)
 
-    def deliver(self, tables: Tables, work: DataFrame, courier: Courier) -> Delivery:
+    def deliver(
+        self, tables: Tables, work: DataFrame, courier: Courier, until: Moment | None = None
+    ) -> Delivery:
         """Export and send every day in ``work``, logging each under the list's ``kind``."""
-        files = work.join(self.export(tables, work), EXPORT_DAY, "left")
+        files = work.join(self.export(tables, work, until), EXPORT_DAY, "left")
         error = F.when(can_export(), F.col("error")).otherwise(INVALID_SETTINGS)
         return send_files(files.withColumn("error", error), courier, self.run_log_folder)

@@ -4,6 +4,7 @@ Source lines carry no date, so exporting one day from them means scanning them a
 files every line under its ticket's day once; exports then read only the days that they need.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,16 +56,18 @@ class Snapshot:
             raise FileNotFoundError(f"no snapshot has been loaded into {self.folder}")
         return self._table(name).read(version)
 
-    def for_export(self, period: Period) -> dict[str, DataFrame]:
-        """The sales tables, cut down to the sections that exports of the period can need.
+    def fetch(self, periods: Mapping[str, Period]) -> dict[str, DataFrame]:
+        """The sales tables, cut down to the sections that hold tickets of the periods.
 
-        For tills that date sales by last update, that includes the days on which tickets updated
-        in the period were created. Pass the result to ``Tables.using``.
+        Tickets updated in a period lie under the days of their creation, which are looked up first.
         """
-        section = F.col("section")
-        updated = self.read("tickets").where(clock.falls_in(F.col("date_update"), period))
-        further = [row.section for row in updated.select(section).distinct().collect()]
-        needed = section.between(str(period.first), str(period.last)) | section.isin(ALL, *further)
+        section, needed = F.col("section"), F.col("section") == ALL
+        if created := periods.get("date_creation"):
+            needed |= section.between(str(created.first), str(created.last))
+        if updated := periods.get("date_update"):
+            tickets = self.read("tickets").where(clock.falls_in(F.col("date_update"), updated))
+            days = tickets.select(section).distinct().collect()
+            needed |= section.isin([day.section for day in days])
         return {name: self.read(name).where(needed).drop("section") for name in SALES_TABLES}
 
     def _table(self, name: str) -> Table:

@@ -1,15 +1,20 @@
 """Input tables as streams of Parquet files."""
 
 import math
+import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import INPUT_TABLES
 from tillbook.sources.tables import Tables
-from tillbook.storage.folders import marked, written_once
+from tillbook.storage.folders import matching, read_text, write_text
 
 REPLAY_BATCHES = 3
 
+# Written last, so it also tells a finished copy from one that was stopped.
+_FILES_PER_BATCH = "_files_per_batch"
+
 
 def watch_folder(
     spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None
@@ -27,12 +32,11 @@ def replay(tables: Tables, name: str, folder: str, n_batches: int = REPLAY_BATCH
     The rows are copied unchanged to ``<folder>/replay``, once, so that a restart finds the files
     that its checkpoint names.
     """
-
-    def copy(path: str) -> None:
-        rows = tables.table(name)
-        rows_per_batch = max(1, math.ceil(rows.count() / n_batches))
-        marked(rows).option("maxRecordsPerFile", rows_per_batch).parquet(path)
-
-    path = written_once(tables.spark, f"{folder}/replay/{name}", copy)
-    n_files = len(tables.spark.read.schema(INPUT_TABLES[name]).parquet(path).inputFiles())
-    return watch_folder(tables.spark, name, path, max(1, math.ceil(n_files / n_batches)))
+    spark, prefix = tables.spark, f"{folder}/replay/{name}"
+    if not matching(spark, f"{prefix}-*/{_FILES_PER_BATCH}"):
+        rows, path = tables.table(name), f"{prefix}-{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(path)
+        n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+        write_text(spark, f"{path}/{_FILES_PER_BATCH}", str(max(1, round(n_files / n_batches))))
+    note = matching(spark, f"{prefix}-*/{_FILES_PER_BATCH}")[0]
+    return watch_folder(spark, name, posixpath.dirname(note), int(read_text(spark, note)))

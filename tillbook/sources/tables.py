@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from os import PathLike
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.parameters import Period
 from tillbook.schemas import INPUT_TABLES
 
 
@@ -13,17 +15,28 @@ class SchemaMismatch(ValueError):
     """An input table lacks a declared column or holds it with another type."""
 
 
+class SalesArchive(Protocol):
+    """A store that can hand out some days' sales without reading the rest."""
+
+    def fetch(self, periods: Mapping[str, Period]) -> dict[str, DataFrame]:
+        """``tickets`` with any date column in its period, their ``lines``, and ``users``."""
+
+
 def _table(name: str) -> property:
     return property(lambda tables: tables.table(name), doc=f"The ``{name}`` table.")
 
 
 @dataclass(frozen=True)
 class Tables:
-    """DataFrames by table name. Those not given are read from ``folder/pos_<name>.parquet``."""
+    """DataFrames by table name. Those not given are read from ``folder/pos_<name>.parquet``.
+
+    With an ``archive``, such as a snapshot or a database, exports take their sales from there.
+    """
 
     spark: SparkSession
     folder: str | None = None
     given: Mapping[str, DataFrame] = field(default_factory=dict)
+    archive: SalesArchive | None = None
 
     tickets = _table("tickets")
     lines = _table("lines")
@@ -47,6 +60,10 @@ class Tables:
             raise ValueError(f"no such input table: {', '.join(unknown)}")
         return replace(self, given={**self.given, **frames})
 
+    def covering(self, periods: Mapping[str, Period]) -> "Tables":
+        """Tables that hold at least the sales with one of the date columns in its period."""
+        return self if self.archive is None else self.using(**self.archive.fetch(periods))
+
     def path(self, name: str) -> str:
         if self.folder is None:
             raise ValueError(f"the {name} table was not given, and there is no folder to read")

@@ -6,11 +6,11 @@ removed when the application ends.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,21 +30,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
 
 
-def marked(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves ``_SUCCESS`` in its finished folder, whatever the cluster's default."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not file_system.rename(draft, _resolve(spark, path)[1]):
+        raise OSError(f"could not create {path}")
 
 
-def finished(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a glob pattern and hold a complete ``marked`` write."""
-    return [path.removesuffix("/_SUCCESS") for path in matching(spark, f"{pattern}/_SUCCESS")]
-
-
-def written_once(spark: SparkSession, prefix: str, write: Callable[[str], None]) -> str:
-    """The finished folder whose path starts with ``prefix``; ``write`` makes it if none exists."""
-    if not finished(spark, f"{prefix}-*"):
-        write(f"{prefix}-{uuid.uuid4().hex}")
-    return finished(spark, f"{prefix}-*")[0]
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

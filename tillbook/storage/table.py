@@ -1,10 +1,11 @@
 """A Parquet table that can be replaced, appended to and upserted into without risk of loss.
 
-Every write is an ordinary Spark write into a new, numbered folder, and counts only once Spark has
-marked that folder with ``_SUCCESS``. Nothing is rewritten or removed, so a stopped write leaves
-the table as it was, and an upsert costs as much as the change rather than as the table.
+Every write is an ordinary Spark write into a new, numbered folder, and counts only once the
+table's layout has been noted in that folder. Nothing is rewritten or removed, so a stopped write
+leaves the table as it was, and an upsert costs as much as the change rather than as the table.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillbook.schemas import LONG, TEXT
-from tillbook.storage.folders import finished, marked
+from tillbook.storage.folders import matching, read_text, write_text
 
 _WHOLE, _CHANGE = "whole", "change"
+_LAYOUT_FILE = "_layout.json"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -47,6 +49,15 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """The table that has been written at ``path``."""
+        layout_files = matching(spark, f"{path}/commit=*/{_LAYOUT_FILE}")
+        if not layout_files:
+            raise FileNotFoundError(f"no table has been written at {path}")
+        layout = json.loads(read_text(spark, max(layout_files)))
+        return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout)
+
     @property
     def version(self) -> int:
         """The latest version; -1 before the first write."""
@@ -130,11 +141,19 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         folder = f"{self.path}/commit={version:010d}-{extent}-{uuid.uuid4().hex}"
-        marked(rows).partitionBy(*self.partition_by).parquet(folder)
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        layout = {
+            "schema": self.schema.jsonValue(),
+            "keys": self.keys,
+            "partition_by": self.partition_by,
+            "sort_by": self.sort_by,
+        }
+        write_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for folder in finished(self.spark, f"{self.path}/commit=*"):
+        for layout_file in matching(self.spark, f"{self.path}/commit=*/{_LAYOUT_FILE}"):
+            folder = layout_file.removesuffix(f"/{_LAYOUT_FILE}")
             version, extent, _ = folder.rpartition("commit=")[2].split("-")
             commits.append(_Commit(int(version), extent == _WHOLE, folder))
         return sorted(commits)
@@ -157,6 +176,11 @@ class Table:
         return rows.withColumn("_version", F.substring_index("commit", "-", 1).cast(LONG))
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    return Table.open(spark, path).read()
+
+
 def publish(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> DataFrame:

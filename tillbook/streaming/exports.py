@@ -19,7 +19,7 @@ from tillbook.streaming.job import StreamJob, on_days
 _REQUEST = ["request_id", "device_id", "action"]
 
 
-class CommandServer(StreamJob):
+class RemoteCommands(StreamJob):
     """Consumes requests. Those to unregistered tills, and redeliveries, are ignored.
 
     The requests of one batch share one export per till and day. ``replies`` holds every request's
@@ -132,5 +132,5 @@ def request_stream_export(
 ) -> DataFrame:
     """Serve all stored requests; per till day asked for, how often, and what its file holds."""
     tables = open_tables(spark, source)
-    job = CommandServer(tables, courier, output, overrides)
+    job = RemoteCommands(tables, courier, output, overrides)
     return job.catch_up(replay(tables, "requests", job.folder))
