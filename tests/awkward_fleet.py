@@ -36,21 +36,24 @@ STEPS += [30 * 86400, 30 * 86400 + 1e-6]
 PAYLOADS = [b'{"cmd":"sync"}', b'{"cmd":"status"}'] * 8 + [
     *[b'{"cmd":"reconcile","days":3}', b' \t{ "cmd" : "\\u0073ync" }\r\n', b'{"c\\u006dd":"sync"}'],
     *[b'{"cmd":"status","cmd":"sync"}', b'{"cmd":"sync","cmd":null}', b'{"cmd":"SYNC"}'],
-    *[b'{"cmd":"7"}', b'{"cmd":7}', b'{"cmd":["sync"]}', b'{"a":{"cmd":"sync"}}', b'{"CMD":"sync"}'],
+    *[b'{"cmd":"7"}', b'{"cmd":7}', b'{"cmd":["sync"]}', b'{"a":{"cmd":"sync"}}', b"", None],
     *[b'{"cmd":"sync"} x', b'{"cmd":"sync"}{}', b'{"cmd":"sync"},{}', b'{"cmd":"sync"}]}', b"null"],
-    *[b'[{"cmd":"sync"}]', b"{'cmd':'sync'}", b'{"cmd":"sync"', b'{"cmd":"\xf0\x9f \xff"}', b"", None],
+    *[b'[{"cmd":"sync"}]', b"{'cmd':'sync'}", b'{"cmd":"sync"', b'{"CMD":"sync"}'],
+    b'{"cmd":"\xf0\x9f \xff"}',
 ]
 
+ERRORS = [None, "", "upload=OK 100%s", "row 12\r\nof 34", "\nlate", "a٣ 7"]
+
 RECORDS = [
     "1,{day} 09:05:00,9:05:00,Café,1.000,2.20,2.20,2.00,0.20,5,amal",
     "01,{day} 09:05:00,9:05:00,Café,1,2.2,2.200,2,0.20,5,amal",
     '"2","{day} 02:30:00.000100",x,"a,""b""\r\nc\\",-0.250,,-9.99,-8.33,-1.67,6," NULL "',
     ",{day} 23:59:59,,NULL,,,,,,,",
-    '-9223372036854775808,{day} 00:00:00,,"",999999999.999,1.00,5.00,1.00,1.00,9223372036854775807,',
+    '-9223372036854775808,{day} 00:00:00,,"",999999999.999,1,5,1,1,9223372036854775807,',
     "3,{day} 10:00:00,,,,,5.00,1.00,,7,",
 ]
 DAMAGE = [
-    *[("\r\n", "\n"), (",", ";"), ("ART_ID", "﻿ART_ID"), ("ART_ID", "art_id"), (HEADER, "")],
+    *[("\r\n", "\n"), (",", ";"), ("ART_ID", "\ufeffART_ID"), ("ART_ID", "art_id"), (HEADER, "")],
     *[("Café", 'Ca"fé'), ("Café", '"Ca"fé'), ("Café", "Ca\nfé"), ("Café", "Ca,fé"), (",amal", "")],
     *[("0.20", "0.201"), ("0.20", "+0.20"), ("0.20", "2e-1"), ("0.20", " 0.20"), (",5,", ",5.0,")],
     *[(",5,", ",9223372036854775808,"), ("1.000", "1000000000"), (" 09:05:00", " 24:00:00")],
@@ -97,7 +100,7 @@ def _with_copies(dice, rows: list[dict]) -> list[dict]:
 def _devices() -> list[dict]:
     typed = {
         "tva": ["20", " 5.5 ", None, "0", "5,5", "99.9999", "10\n", "", "07.25"],
-        "date_col": [None, " date_update ", "date_update", None, "date_update", "", None, None, None],
+        "date_col": [None, " date_update ", "date_update", None, "date_update", "", *[None] * 3],
         "schedule_time": ["11:75", " 12:00 ", None, "24:00", "9:30", "", "00:00", "٢٢:٠٠", "23:59"],
         "api_url": [" https://r.invalid ", "x", None, "x", "x", " CHANGE_ME ", " ", "x", "x"],
         "api_key": [" made-up ", None, "made-up", "  ", "", "made-up", "\t", "made-up", "made-up"],
@@ -169,7 +172,8 @@ def _rung_again(dice) -> tuple[list[dict], list[dict]]:
     for number in range(1000, 1200):
         ts += timedelta(seconds=dice.choice([0, 20, 40, 60, 60.000001]))
         tickets.append({"id": number, "date_creation": ts, "user_id": dice.choice([1, None, None])})
-        lines += [{"mvm_caisse_id": number, "libelle": None, **line} for line in dice.choice(baskets)]
+        basket = dice.choice(baskets)
+        lines += [{"mvm_caisse_id": number, "libelle": None, **line} for line in basket]
     return tickets, lines
 
 
@@ -197,7 +201,7 @@ def _runs(dice) -> list[dict]:
                 "export_date": ts.date() - timedelta(dice.choice([0, 0, 0, 1, 2])),
                 "n_rows": dice.choice([0, 1, 2, 3, 4, None]),
                 "http_status": dice.choice([200, 200, 299, 199, 300, 503, None]),
-                "error": dice.choice([None, "", "upload=OK 100%s", "row 12\r\nof 34", "\nlate", "a٣ 7"]),
+                "error": dice.choice(ERRORS),
             }
         )
     return runs

@@ -9,13 +9,15 @@ from tillbook.storage.folders import SHARED_FOLDER_SETTING
 # A zone with daylight saving, for the session and the JVM alike, shows up any wall-clock time that
 # is passed through a zone by mistake.
 ZONE = "Europe/Paris"
+# Every task gets a second attempt, as it would on a cluster.
+MASTER = "local[*,2]"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "tillbook-tests",
-        "local[*]",
+        MASTER,
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": ZONE,

@@ -60,7 +60,8 @@ def frame(spark, name: str, rows) -> DataFrame:
 
 def tables(spark, **rows) -> Tables:
     """All input tables in memory; those not named are empty."""
-    return Tables(spark, given={name: frame(spark, name, rows.get(name, [])) for name in INPUT_TABLES})
+    frames = {name: frame(spark, name, rows.get(name, [])) for name in INPUT_TABLES}
+    return Tables(spark, given=frames)
 
 
 def write_tables(folder: Path, **rows) -> str:

@@ -24,13 +24,14 @@ def folders(fleet, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The jobs of all selected tests, started side by side, as each alone leaves most cores idle."""
+    """The jobs of all selected tests, started side by side, as one leaves most cores idle."""
 
     def run(name: str, tables: str):
         result = JOBS[name](spark, folders[tables])
         return result.columns, rows_of(result)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests_here = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in tests_here]
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

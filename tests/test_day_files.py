@@ -98,15 +98,10 @@ def test_any_till_id_gets_its_own_file_inside_the_folder(tmp_path):
 
 def test_a_large_day_is_built_by_many_tasks_and_equals_pythons_csv(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(day_files, "SPLIT_BYTES", 500_000)
-    fleet = tables(
-        spark,
-        devices=[{}],
-        tickets=[
-            {"id": n, "date_creation": f"2024-01-15 {n * 7 % 24:02}:00:00.{n % 3}"} for n in range(500)
-        ],
-        lines=[{"mvm_caisse_id": n % 500, "libelle": LABELS[n % len(LABELS)]} for n in range(30_000)]
-        + [{}] * 15_000,
-    )
+    times = (f"2024-01-15 {n * 7 % 24:02}:00:00.{n % 3}" for n in range(500))
+    tickets = [{"id": n, "date_creation": time} for n, time in enumerate(times)]
+    lines = [{"mvm_caisse_id": n % 500, "libelle": LABELS[n % len(LABELS)]} for n in range(30_000)]
+    fleet = tables(spark, devices=[{}], tickets=tickets, lines=lines + [{}] * 15_000)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         records = export_day_files(spark, fleet, "2024-01-15", str(tmp_path))
 

@@ -1,11 +1,11 @@
 """Sending, logging and failure handling. Addresses and keys are made up; no network is used."""
 
 import email
-import http.client
 import io
 import os
 import time
 from datetime import date
+from http.client import HTTPConnection
 from urllib.error import URLError
 
 import pytest
@@ -43,7 +43,8 @@ def test_a_post_carries_the_file_the_till_and_the_trimmed_key(exporter, sent):
         {"api_url": " https://one.invalid/ ", "api_key": " made-up "},
         {"device_id": "b", "api_key": "  "},
     ]
-    exporter(devices=devices, tickets=[{}], lines=[{}]).export_day("2024-01-15").raise_for_failures()
+    job = exporter(devices=devices, tickets=[{}], lines=[{}])
+    job.export_day("2024-01-15").raise_for_failures()
 
     first, second = posts(sent)
     assert first == {
@@ -105,7 +106,8 @@ def test_a_restarted_daily_run_logs_twice_and_leaves_one_file(exporter, tmp_path
     for _ in range(2):
         job.scheduled("2024-01-16")
 
-    assert rows_of(job.outbox.runs(), "kind", "export_date") == [("scheduled", date(2024, 1, 15))] * 2
+    logged = rows_of(job.outbox.runs(), "kind", "export_date")
+    assert logged == [("scheduled", date(2024, 1, 15))] * 2
     assert len(list(tmp_path.rglob("*.csv"))) == 1
 
 
@@ -113,7 +115,8 @@ def test_a_backfill_reports_its_days_newest_first(exporter):
     def only_empty_days(upload):
         return 200 if upload.n_bytes == len(HEADER) else 500
 
-    delivery = exporter(only_empty_days, devices=[{}], tickets=[{}], lines=[{}]).backfill("2024-01-17", 3)
+    job = exporter(only_empty_days, devices=[{}], tickets=[{}], lines=[{}])
+    delivery = job.backfill("2024-01-17", 3)
 
     report = [
         "reconcile: ok=2 failed=1",
@@ -142,17 +145,26 @@ def test_resume_skips_delivered_days_and_then_finds_nothing_to_do(exporter, sent
     assert len(posts(sent)) == len(list(tmp_path.rglob("*.csv"))) == 2
 
 
-def test_resume_goes_on_where_a_killed_worker_stopped(exporter, sent, monkeypatch):
+def test_a_lost_task_is_made_up_for_and_every_send_is_logged(exporter, sent, monkeypatch):
     def die_on_the_fourth(upload):
-        if len(os.listdir(sent)) == 4:
-            os._exit(1)
-        return 200
+        return os._exit(1) if len(os.listdir(sent)) == 4 else 200
 
     monkeypatch.setattr(run_log, "FLUSH_SECONDS", 0)
     job = exporter(die_on_the_fourth, devices=[{}])
+
+    assert rows_of(job.backfill("2024-01-17", 10).attempts, "outcome") == [("ok",)] * 10
+    assert job.outbox.runs().count() == 3 + 10
+
+
+def test_resume_goes_on_where_a_failed_job_stopped(exporter, sent, monkeypatch):
+    def die_after_the_third(upload):
+        return os._exit(1) if len(os.listdir(sent)) > 3 else 200
+
+    monkeypatch.setattr(run_log, "FLUSH_SECONDS", 0)
     with pytest.raises((Py4JJavaError, PySparkException)):
-        job.resume("2024-01-17", 10)
+        exporter(die_after_the_third, devices=[{}]).resume("2024-01-17", 10)
 
+    job = exporter(devices=[{}])
     assert job.resume("2024-01-17", 10).attempts.count() == 7
     assert job.outbox.runs().select("export_date").distinct().count() == 10
 
@@ -175,7 +187,7 @@ class Wire:
 
 def test_the_http_receiver_posts_one_multipart_file_and_follows_no_redirect(monkeypatch):
     wire, chunks = Wire(), [b"a,b\r\n", "é\n,--\r\n".encode()]
-    monkeypatch.setattr(http.client.HTTPConnection, "connect", lambda self: setattr(self, "sock", wire))
+    monkeypatch.setattr(HTTPConnection, "connect", lambda self: setattr(self, "sock", wire))
     headers = {"X-DEVICE-ID": "till 1", "X-API-KEY": "made-up"}
 
     status = http_receiver(Upload("http://receiver.invalid/in", headers, 13, lambda: iter(chunks)))

@@ -17,7 +17,8 @@ def test_distinct_counts_are_within_five_percent(spark, large_fleet):
     exact = by_sql(
         large_fleet,
         "valid_lines",
-        """SELECT period, count(*), count(DISTINCT (device_id, article_id)) FILTER (article_id NOTNULL),
+        """SELECT period, count(*),
+                  count(DISTINCT (device_id, article_id)) FILTER (article_id NOTNULL),
                   count(DISTINCT product_name)
            FROM (SELECT *, unnest([sale_date::TEXT, left(sale_date::TEXT, 7), 'all']) AS period
                  FROM valid_lines)
@@ -32,8 +33,9 @@ def test_distinct_counts_are_within_five_percent(spark, large_fleet):
 
 def test_ticket_quantiles_are_real_totals_within_half_a_percent_in_rank(spark, large_fleet):
     groups = defaultdict(list)
-    tickets = "SELECT device_id, sale_date::TEXT, sum(gross) FROM valid_lines GROUP BY 1, 2, ticket_id"
-    for till, day, total in by_sql(large_fleet, "valid_lines", f"{tickets} ORDER BY 3"):
+    tickets = """SELECT device_id, sale_date::TEXT, sum(gross) AS total
+                 FROM valid_lines GROUP BY device_id, sale_date, ticket_id ORDER BY total"""
+    for till, day, total in by_sql(large_fleet, "valid_lines", tickets):
         groups["till", till].append(total)
         groups["day", day].append(total)
 

@@ -37,9 +37,9 @@ def test_commands_are_read_as_a_strict_parser_reads_them(spark):
     payloads = [*PAYLOADS, b'{"note":"' + b"x" * 500_000 + b'","cmd":"sync"}']
     payloads += [b'{"cmd":"sync"},{"_seal":"0"}]} x', b'{"cmd":{"a":1,"a":2},"cmd":"sync"}']
     payloads += [mutated(dice, dice.choice(PAYLOADS) or b"") for _ in range(20_000)]
-    requests = frame(spark, "requests", [{"request_id": n, "payload": p} for n, p in enumerate(payloads)])
+    rows = [{"request_id": number, "payload": payload} for number, payload in enumerate(payloads)]
 
-    found = rows_of(commands(requests), "request_id", "cmd")
+    found = rows_of(commands(frame(spark, "requests", rows)), "request_id", "cmd")
 
     assert len(found) == len(payloads)
     assert [(payloads[n], cmd) for n, cmd in found if cmd != expected_command(payloads[n])] == []

@@ -49,7 +49,8 @@ def test_forecasts_stand_beside_the_true_figures(spark, fleet):
         GROUP BY ALL HAVING min(sale_date) <= '2024-03-24' ORDER BY ALL"""
     revenue = """
         SELECT device_id, sale_date, gross,
-               sum(gross) FILTER (sale_date <= '2024-03-17') OVER (PARTITION BY device_id) / 77 AS mean
+               sum(gross) FILTER (sale_date <= '2024-03-17')
+                   OVER (PARTITION BY device_id) / 77 AS mean
         FROM revenue_trend QUALIFY sale_date > '2024-03-17' AND mean <> 0"""
 
     assert rows_of(article_demand_forecast(spark, fleet).drop("forecast")) == by_sql(
@@ -79,8 +80,9 @@ def test_cancellation_risk_ranks_well_is_calibrated_and_ignores_the_answers(spar
 
     source = Tables(spark, fleet)
     flag = F.when(F.to_date("date_creation") < "2024-03-01", F.col("is_annule"))
+    hidden = {"is_annule": flag, "date_update": F.col("date_creation")}
     blinded = source.using(
-        tickets=source.tickets.withColumns({"is_annule": flag, "date_update": F.col("date_creation")}),
+        tickets=source.tickets.withColumns(hidden),
         lines=source.lines.withColumn("is_annule", F.lit(1)).repartition(3),
     )
 
@@ -125,7 +127,8 @@ def test_suggestions_are_complete_and_beat_the_best_sellers(spark, fleet):
     items = """(SELECT DISTINCT device_id, ticket_id, article_id, sale_date < '2024-03-01' AS past
                 FROM valid_lines WHERE mtt_total > 0 AND article_id NOTNULL)"""
     ranked = f"""SELECT device_id, list(article_id ORDER BY n DESC, article_id)
-                 FROM (SELECT device_id, article_id, count(*) AS n FROM {items} WHERE past GROUP BY ALL)
+                 FROM (SELECT device_id, article_id, count(*) AS n
+                       FROM {items} WHERE past GROUP BY ALL)
                  GROUP BY ALL"""
     together = f"""SELECT device_id, a.article_id, b.article_id, count(*)
                    FROM {items} a JOIN {items} b USING (device_id, ticket_id)
@@ -150,7 +153,8 @@ def test_suggestions_are_complete_and_beat_the_best_sellers(spark, fleet):
 
 
 def test_each_planted_habit_puts_its_cashier_at_the_top_for_that_reason(spark):
-    habits = {1: "cancelled", 2: "unmatched_refund", 3: "discounted", 4: "backdated", 5: "after_gap"}
+    planted = ["cancelled", "unmatched_refund", "discounted", "backdated", "after_gap"]
+    habits = dict(enumerate(planted, start=1))
     tickets, lines, number = [], [], 0
     for turn in range(1500):
         cashier = turn % 10
@@ -158,8 +162,8 @@ def test_each_planted_habit_puts_its_cashier_at_the_top_for_that_reason(spark):
         number += 2 if habit == "after_gap" else 1
         sold_at = datetime(2024, 1, 10) + timedelta(minutes=turn - 90 * (habit == "backdated"))
         amount = {"unmatched_refund": "-7", "discounted": "8"}.get(habit, "11")
-        flag = int(habit == "cancelled")
-        tickets.append({"id": number, "date_creation": sold_at, "user_id": cashier, "is_annule": flag})
+        ticket = {"id": number, "date_creation": sold_at, "user_id": cashier}
+        tickets.append({**ticket, "is_annule": int(habit == "cancelled")})
         lines.append({"mvm_caisse_id": number, "mtt_total": amount})
     tickets.append({"id": number + 1, "date_creation": "2024-02-01", "user_id": 77, "is_annule": 1})
 

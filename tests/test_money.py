@@ -29,7 +29,8 @@ def computed(spark, cases, *results, amount_digits=18):
 
 def split():
     amount, rate = F.col("amount"), F.col("rate")
-    return money.gross_amount(amount), money.net_amount(amount, rate), money.vat_amount(amount, rate)
+    net, vat = money.net_amount(amount, rate), money.vat_amount(amount, rate)
+    return money.gross_amount(amount), net, vat
 
 
 @pytest.mark.parametrize(
@@ -66,9 +67,10 @@ def test_line_values_equal_exact_fractions(spark, cases):
 
 def test_vat_on_a_total_is_not_rounded_twice(spark):
     rate, whole = Decimal("5.5001"), 1_055_001
+    cent = 100 * whole
     # Totals whose VAT lies within a few billionths of half a cent, on either side.
     near_ties = [
-        Decimal(sign * ((50 * whole + miss) * pow(55_001, -1, 100 * whole) % (100 * whole))) / 10_000
+        sign * Decimal((cent // 2 + miss) * pow(55_001, -1, cent) % cent) / 10_000
         for miss in (-3, -1, 0, 1, 3)
         for sign in (1, -1)
     ]

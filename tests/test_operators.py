@@ -80,7 +80,8 @@ def test_components_follow_long_chains_and_large_stars(spark, dice):
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
 
     summary = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert rows_of(summary.drop("component")) == [(0, 1999, 2000), (5000, 5999, 1000), (7000, 7001, 2)]
+    expected = [(0, 1999, 2000), (5000, 5999, 1000), (7000, 7001, 2)]
+    assert rows_of(summary.drop("component")) == expected
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -96,12 +97,14 @@ def test_all_one_edit_pairs_are_found_in_names_of_any_length(spark, dice):
     note = "".join(dice.choices("abc ", k=100_000))
     names |= {note, note + "x", note[:-1] + "y", note[:50_000] + note[50_001:], "xx" + note}
     # These two differ everywhere, yet collide under any polynomial hash modulo 2**64.
-    names |= {"".join(pair[n.bit_count() % 2] for n in range(2048)) + end for pair, end in (("ab", ""), ("ba", "c"))}
+    morse = "".join("aA"[n.bit_count() % 2] for n in range(2048))
+    names |= {morse, morse.swapcase() + "c"}
     frame = spark.createDataFrame([(name,) for name in names], "name string")
 
     found = rows_of(one_edit_pairs(frame, "name"), "a.name", "b.name")
 
-    assert found == [pair for pair in itertools.combinations(sorted(names), 2) if one_edit_apart(*pair)]
+    all_pairs = itertools.combinations(sorted(names), 2)
+    assert found == [pair for pair in all_pairs if one_edit_apart(*pair)]
 
 
 def pairs_in(spark, contents: list[list[int]], min_baskets: int) -> dict:
@@ -118,7 +121,9 @@ def test_pairs_are_counted_exactly_among_small_and_oversized_baskets(spark, dice
     sizes = [1, 2, 3, 5] * 40 + [32, 33, 64, 65, 100, 100, 140]
     contents = [dice.sample(range(150), size) for size in sizes]
     contents += contents[-2:] + contents[:9]
-    counts = Counter(pair for basket in contents for pair in itertools.combinations(sorted(basket), 2))
+    counts = Counter()
+    for basket in contents:
+        counts.update(itertools.combinations(sorted(basket), 2))
 
     expected = {pair: count for pair, count in counts.items() if count >= min_baskets}
     assert pairs_in(spark, contents, min_baskets) == expected

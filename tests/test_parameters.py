@@ -46,7 +46,9 @@ def test_a_period_cannot_end_before_it_starts():
         parameters.Period.of("2024-01-02", "2024-01-01")
 
 
-@pytest.mark.parametrize(("n_days", "expected"), [(3, [27, 28, 29]), (1, [29]), (0, [29]), (-5, [29])])
+@pytest.mark.parametrize(
+    ("n_days", "expected"), [(3, [27, 28, 29]), (1, [29]), (0, [29]), (-5, [29])]
+)
 def test_a_backfill_covers_at_least_yesterday_and_never_today(spark, n_days, expected):
     days = steps.trailing_days(spark, tables(spark, devices=[{}]), "2024-03-01", n_days)
     assert rows_of(days) == [("a", date(2024, 2, day)) for day in expected]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_fleet import awkward_tables
 from tests.support import HEADER, bag, by_sql, frame, physical_plan, rows_of, tables, write_tables
+from tillbook.parameters import Period
 from tillbook.plans.audit.completeness import dropped_line_audit
 from tillbook.plans.export.rows import daily_sales, sales_history_table
 from tillbook.plans.export.steps import csv_export
@@ -41,14 +42,16 @@ def test_a_snapshot_loaded_twice_holds_every_row_once_and_unchanged(spark, awkwa
 
 
 def test_exports_from_a_snapshot_equal_those_from_the_source(spark, awkward, snapshot):
-    devices_only = Tables(spark, given={"devices": Tables(spark, awkward).devices}, archive=snapshot)
+    devices_only = Tables(spark, archive=snapshot).using(devices=Tables(spark, awkward).devices)
     assert rows_of(csv_export(spark, devices_only)) == rows_of(csv_export(spark, awkward))
 
 
 def test_an_export_reads_only_its_day_of_a_snapshot(spark, snapshot):
-    plan = physical_plan(daily_sales(spark, Tables(spark, archive=snapshot)))
-    assert "PartitionFilters: [(" in plan
-    assert "PartitionFilters: []" not in plan
+    fetched = snapshot.fetch({"date_creation": Period.of("2024-01-15")})
+    export = daily_sales(spark, Tables(spark, archive=snapshot))
+    for plan in map(physical_plan, [*fetched.values(), export]):
+        scans = [step for step in plan.splitlines() if "FileScan" in step and "section#" in step]
+        assert scans and all("PartitionFilters: [(" in scan for scan in scans)
 
 
 def test_a_load_that_stops_halfway_leaves_the_earlier_snapshot_whole(spark, tmp_path):
@@ -88,7 +91,8 @@ def test_ticket_updates_can_be_merged_in_any_order_and_again(spark, awkward, tmp
 
 def test_a_ledger_merge_that_stopped_is_completed_by_a_rerun(spark, awkward, tmp_path, monkeypatch):
     ledger = DeliveryLedger(spark, str(tmp_path))
-    first, second = (frame(spark, "runs", part) for part in (ROWS["runs"][:700], ROWS["runs"][500:]))
+    runs = ROWS["runs"]
+    first, second = frame(spark, "runs", runs[:700]), frame(spark, "runs", runs[500:])
     ledger.merge(first)
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Table, "upsert")

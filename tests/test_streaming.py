@@ -83,10 +83,8 @@ def test_a_late_message_joins_two_sessions_also_after_compaction(spark, tmp_path
 
 def test_late_successes_withdraw_an_alert(spark, tmp_path, arrive):
     def uploads(tills: str, status: int) -> list[dict]:
-        return [
-            {"run_id": ord(till), "device_id": till, "ts": "2024-01-15 00:30", "http_status": status}
-            for till in tills
-        ]
+        run = {"ts": "2024-01-15 00:30", "http_status": status}
+        return [{"run_id": ord(till), "device_id": till, **run} for till in tills]
 
     job = FailureAlerts(spark, str(tmp_path))
     assert job.catch_up(arrive("runs", uploads("abc", 503))).count() == 3
@@ -107,12 +105,14 @@ def test_lines_wait_only_until_their_ticket_comes(spark, tmp_path, arrive):
 
 def test_every_command_is_answered_once(spark, tmp_path, arrive):
     def request(number: int, payload: bytes, till: str = "a") -> dict:
-        return {"request_id": number, "device_id": till, "ts": "2024-01-15 12:00", "payload": payload}
+        noon = "2024-01-15 12:00"
+        return {"request_id": number, "device_id": till, "ts": noon, "payload": payload}
 
     fleet = tables(spark, devices=[{}], tickets=[{}], lines=[{}])
-    job = RemoteCommands(fleet, Courier(recording_receiver(tmp_path / "sent")), str(tmp_path / "job"))
+    courier = Courier(recording_receiver(tmp_path / "sent"))
+    job = RemoteCommands(fleet, courier, str(tmp_path / "job"))
     sync = b'{"cmd":"sync"}'
-    job.catch_up(arrive("requests", [request(1, sync), request(2, sync), request(3, sync, "other")]))
+    job.catch_up(arrive("requests", [request(1, sync), request(2, sync), request(3, sync, "b")]))
     # The last payload is invalid on purpose.
     no_exports = [request(1, sync), request(4, b'{"cmd":"status"}'), request(5, b'{"cmd":"\xff"}')]
     job.catch_up(arrive("requests", no_exports))
@@ -130,6 +130,9 @@ def test_every_command_is_answered_once(spark, tmp_path, arrive):
         "timestamp": "2024-01-15 12:00:00",
     }
     assert replies[5] == "unknown command: �"
-    assert replies[6].startswith("reconcile: ok=30 failed=0\n2024-01-14: rows=0 upload=OK http=200\n")
+    assert replies[6].splitlines()[:2] == [
+        "reconcile: ok=30 failed=0",
+        "2024-01-14: rows=0 upload=OK http=200",
+    ]
     assert len(posts(tmp_path / "sent")) == 31
     assert bag(rows_of(job.outbox.runs(), "kind")) == {("sync",): 1, ("reconcile",): 30}

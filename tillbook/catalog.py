@@ -15,9 +15,14 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-                if takes_source and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+            jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_job))
     return dict(sorted(jobs.items()))
+
+
+def _is_job(member: object) -> bool:
+    return (
+        inspect.isfunction(member)
+        and not member.__name__.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
+        and inspect.signature(member).return_annotation is DataFrame
+    )

@@ -41,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _deliver(arguments: argparse.Namespace) -> int:
     spark = build_session()
     outbox = Outbox.at(spark, _outbox_folder(arguments))
-    exporter = Exporter(_tables(spark, arguments), outbox, _courier(arguments), _overrides(arguments))
+    tables = _tables(spark, arguments)
+    exporter = Exporter(tables, outbox, _courier(arguments), _overrides(arguments))
     delivery = arguments.start(exporter, arguments)
     reports = publish(delivery.reports(), f"{outbox.folder}/reports")
     for till in reports.orderBy("succeeded", "device_id").take(SHOWN_ROWS):

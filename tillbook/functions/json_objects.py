@@ -1,5 +1,6 @@
 """Strict reading of JSON messages."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -21,12 +22,12 @@ def string_members(payload: Column, keys: Sequence[str]) -> Column:
     one valid object. Invalid UTF-8 becomes U+FFFD, and the last of repeated keys wins.
 
     ``from_json`` alone stops after the first value and overlooks trailing text. So the payload is
-    parsed as the first of two array items. The second holds the payload's own digest, which shows
-    that the parser got through to the end and which the payload cannot imitate.
+    parsed as the first of two array items. The second holds a random seal, which shows that the
+    parser got through to the end and which no payload can imitate.
     """
     text = F.make_valid_utf8(payload.cast(TEXT))
-    seal = F.md5(text)
-    document = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    seal = uuid.uuid4().hex
+    document = F.concat(F.lit('{"items":['), text, F.lit(f',{{"_seal":"{seal}"}}]}}'))
 
     def strings(parsed: Column) -> Column:
         items = parsed["items"]

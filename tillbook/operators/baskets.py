@@ -28,7 +28,8 @@ def article_baskets(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per ticket with ``articles``, the distinct ones bought on it, in ascending order."""
     bought = lines.where((F.col("mtt_total") > 0) & F.col("article_id").isNotNull())
     articles = F.sort_array(F.collect_set("article_id")).alias("articles")
-    return sales.valid_lines(tickets, bought).groupBy(*TICKET).agg(articles)
+    per_number = sales.sale_lines(bought).groupBy(*TICKET).agg(articles)
+    return per_number.join(sales.sale_tickets(tickets), TICKET, "semi")
 
 
 def article_support(baskets: DataFrame) -> DataFrame:

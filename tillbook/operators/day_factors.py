@@ -30,7 +30,8 @@ def fit_day_factors(cells: DataFrame, n_days: int) -> np.ndarray:
     ``cells`` has ``device_id``, ``day_no`` from 0 to below ``n_days``, and a positive ``gross``.
     """
     observed, log_factors = np.zeros(n_days), np.zeros(n_days)
-    for day_no, gross, n_tills in cells.groupBy("day_no").agg(F.sum("gross"), F.count("*")).collect():
+    days = cells.groupBy("day_no").agg(F.sum("gross"), F.count("*"))
+    for day_no, gross, n_tills in days.collect():
         observed[day_no], log_factors[day_no] = gross, np.log(float(gross) / n_tills)
 
     calendars = materialize(_opening_calendars(cells), "calendars")
@@ -91,10 +92,11 @@ def _linked_days(overlap: np.ndarray) -> np.ndarray:
 
 def _newton_step(overlap: np.ndarray, observed: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """Only ratios matter within a linked set, so its busiest day is held still while solving."""
+    shortfall = observed - overlap.sum(axis=1)
     between = overlap - np.diag(overlap.diagonal())
     hessian = np.diag(between.sum(axis=1)) - between
     busiest = np.where(linked, observed, -1).argmax(axis=1)
     free = busiest != np.arange(len(observed))
     step = np.zeros(len(observed))
-    step[free] = np.linalg.solve(hessian[np.ix_(free, free)], (observed - overlap.sum(axis=1))[free])
+    step[free] = np.linalg.solve(hessian[np.ix_(free, free)], shortfall[free])
     return step - linked @ step / linked.sum(axis=1)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import duration, time_slice
+from tillbook.storage.folders import materialize
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
@@ -35,7 +36,7 @@ def number_rows(
     """Add ``name``, counting each group's rows from 1. The remaining columns break ties."""
     in_slice = [*keys, "_slice"]
     rest = [column for column in rows.columns if column not in {*keys, *order}]
-    ranked = rows.withColumn("_slice", slice_).withColumn(
+    ranked = rows.withColumn("_slice", _never_null(slice_)).withColumn(
         "_rank", F.row_number().over(Window.partitionBy(*in_slice).orderBy(*order, *rest))
     )
     # Sizes come from the ranks, not from a count, so that both sides share one shuffle and the
@@ -48,6 +49,32 @@ def number_rows(
     )
 
 
+def number_rows_by_range(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """``number_rows`` for rows that no slices can spread, at the price of writing them once."""
+    placed = materialize(
+        sorted_in_ranges(rows, [*keys, *order]).withColumns(
+            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        ),
+        "ranges",
+    )
+    in_range = [*keys, "_range"]
+    runs = placed.groupBy(*in_range).agg(
+        F.count("*").alias("_size"), F.max("_position").alias("_end")
+    )
+    up_to_range = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = runs.select(*in_range, (up_to_range - F.col("_end")).alias("_shift"))
+    return placed.join(shifts, in_range).select(
+        *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
+    )
+
+
+def sorted_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in order within and across partitions. Only rows that tie have to share one."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -104,7 +131,7 @@ def carry(
     descending: bool = False,
 ) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among the rows before this one in its group."""
-    levels = {f"_slice_{depth}": slice_ for depth, slice_ in enumerate(slices)}
+    levels = {f"_slice_{depth}": _never_null(slice_) for depth, slice_ in enumerate(slices)}
     prepared = rows.withColumns({**levels, "_value": value})
     carried = _carry(prepared, keys, order, list(levels), descending)
     return carried.select(*rows.columns, F.col("_carried").alias(name))
@@ -153,3 +180,8 @@ def as_of_join(
     order = [on, "_side", "_candidate"]
     matched = carry(merged, keys, order, slices, F.col("_candidate"), "match", descending=forward)
     return matched.where(F.col("_side") == 0).select(*left.columns, "match")
+
+
+def _never_null(slice_: Column) -> Column:
+    """Spark adds a null check to only one side of a join on slices, which ends their sharing."""
+    return F.coalesce(slice_, F.lit(0))

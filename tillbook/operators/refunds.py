@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import clock
 from tillbook.operators import sales
-from tillbook.operators.joins import join_summary
+from tillbook.operators.joins import prefiltered
 from tillbook.operators.ordered import as_of_join
 from tillbook.schemas import ARTICLE, TICKET
 from tillbook.storage.folders import materialize
@@ -20,26 +20,25 @@ def match_refunds(
 ) -> DataFrame:
     """Each ticket's refunds of an article and amount, with the latest earlier sale of the same.
 
-    ``sale_ticket_id`` and ``sold_at`` are null if there was none ``within_days``. Sales of goods
-    that were never refunded are dropped before they meet their tickets.
+    ``sale_ticket_id`` and ``sold_at`` are null if there was none ``within_days``. Most sales of
+    goods that were never refunded are dropped before any shuffle.
     """
     amount = F.col("mtt_total")
     with_article = sales.live(lines).where(F.col("article_id").isNotNull())
-    refunds = materialize(
-        sales.valid_lines(tickets, with_article.where(amount < 0))
-        .groupBy(*TICKET, "article_id", amount.alias("amount"), F.col("sold_at").alias("refunded_at"))
-        .agg(F.count("*").alias("n_lines")),
-        "refunds",
-    ).withColumns(
+    refund_lines = sales.valid_lines(tickets, with_article.where(amount < 0)).withColumnsRenamed(
+        {"mtt_total": "amount", "sold_at": "refunded_at"}
+    )
+    grouped = refund_lines.groupBy(*TICKET, "article_id", "amount", "refunded_at")
+    refunds = materialize(grouped.agg(F.count("*").alias("n_lines")), "refunds").withColumns(
         {
             "mtt_total": -F.col("amount"),
             # The sale must be strictly earlier, and timestamps count in microseconds.
             "sold_at": F.col("refunded_at") - F.expr("INTERVAL 1 MICROSECOND"),
         }
     )
-    refunded_goods = refunds.select(*_SAME_GOODS).distinct()
+    of_refunded_goods = prefiltered(with_article.where(amount > 0), refunds, _SAME_GOODS)
     candidates = (
-        sales.valid_lines(tickets, join_summary(with_article, refunded_goods, _SAME_GOODS, "semi"))
+        sales.valid_lines(tickets, of_refunded_goods)
         .groupBy(*_SAME_GOODS, "sold_at")
         .agg(F.max("ticket_id").alias("sale_ticket_id"))
     )

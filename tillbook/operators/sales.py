@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import clock, money
-from tillbook.operators.ordered import number_rows
+from tillbook.operators.joins import SPREAD, hot_keys, prefiltered, salted_join
+from tillbook.operators.ordered import number_rows, number_rows_by_range
 from tillbook.parameters import (
     DEFAULT_DATE_COLUMN,
     DEFAULT_VAT_RATE,
@@ -20,6 +21,7 @@ from tillbook.parameters import (
     as_date_column,
 )
 from tillbook.schemas import CASHIER, EXPORT_DAY, MONEY_TOTAL, SALE_DAY, TICKET
+from tillbook.storage.folders import materialize
 
 # Lines sharing a position are ordered by content, so that a rerun gives the same bytes.
 LINE_ORDER = ["idx_element", "article_id", "mtt_total", "quantite", "libelle"]
@@ -95,9 +97,32 @@ def sale_lines(lines: DataFrame) -> DataFrame:
     return keyed_lines(nonzero(live(lines))).where(F.col("ticket_id").isNotNull()).drop("is_annule")
 
 
-def with_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per valid line of the given sale tickets."""
-    return sale_lines(lines).join(tickets, TICKET)
+def with_lines(
+    tickets: DataFrame, lines: DataFrame, few_tickets: bool = False, numbered: bool = False
+) -> DataFrame:
+    """One row per valid line of the given sale tickets.
+
+    Lines carry no date, so all of them are scanned. With ``few_tickets``, those that belong to
+    other tickets are at least dropped before the shuffle. With ``numbered``, each line gets
+    ``row_no``, its place in the till's export of the ticket's ``export_date``.
+    """
+    candidates = sale_lines(lines)
+    giant_tickets = hot_keys(candidates, TICKET)
+    if few_tickets:
+        tickets = materialize(tickets, "tickets")
+        candidates = prefiltered(candidates, tickets, ticket_block())
+    joined = salted_join(candidates, tickets, TICKET, hot=giant_tickets)
+    if not numbered:
+        return joined
+    if giant_tickets:
+        return number_rows_by_range(joined, EXPORT_DAY, [*EXPORT_ORDER, SPREAD], "row_no")
+    second = clock.time_slice(F.col("sold_at"), 1)
+    return number_rows(joined, EXPORT_DAY, EXPORT_ORDER, second, "row_no")
+
+
+def ticket_block() -> list[Column]:
+    """A key for runs of eight ticket numbers. Numbers rise with time, so a day needs few runs."""
+    return [F.col("device_id"), F.shiftright("ticket_id", 3)]
 
 
 def with_cashier(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -148,26 +173,18 @@ def export_columns() -> list[Column]:
     ]
 
 
-def export_lines(
+def export_tickets(
     tickets: DataFrame,
-    lines: DataFrame,
     users: DataFrame,
     vat_rate: Rate = DEFAULT_VAT_RATE,
     date_column: str = DEFAULT_DATE_COLUMN,
 ) -> DataFrame:
-    """Valid lines with all that an export needs, at one rate and date column for every till."""
-    dated = sale_tickets(tickets, date_column)
-    return with_lines(with_cashier(dated, users), lines).withColumns(
+    """Sale tickets with ``login``, ``export_date`` and ``vat_rate``, treating all tills alike."""
+    return with_cashier(sale_tickets(tickets, date_column), users).withColumns(
         {"export_date": clock.day_of("sold_at"), "vat_rate": money.rate_literal(vat_rate)}
     )
 
 
-def with_row_no(sales: DataFrame) -> DataFrame:
-    """Add ``row_no``, the line's place in its till's export of ``export_date``."""
-    second = clock.time_slice(F.col("sold_at"), 1)
-    return number_rows(sales, EXPORT_DAY, EXPORT_ORDER, second, "row_no")
-
-
 def line_totals(lines: DataFrame, vat_rate: Rate = DEFAULT_VAT_RATE) -> DataFrame:
     """``sale_lines`` summed per ticket number, before they are shuffled to meet the ticket."""
     return (

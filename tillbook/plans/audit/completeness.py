@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import labels, money
 from tillbook.operators import sales
+from tillbook.operators.joins import salted_join
 from tillbook.operators.numbering import after_gaps, out_of_sequence
 from tillbook.operators.ordered import as_of_join, number_slices
 from tillbook.schemas import AMOUNT_TOTAL, CASHIER, LONG, TICKET
@@ -64,7 +65,7 @@ def _dropped_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("mtt_total") == 0, "zero_amount")
     )
     return (
-        lines.join(of_ticket, ["device_id", "mvm_caisse_id"], "left")
+        salted_join(lines, of_ticket, ["device_id", "mvm_caisse_id"], "left")
         .select(*lines.columns, fate.alias("fate"))
         .where(F.col("fate").isNotNull())
     )
@@ -75,7 +76,7 @@ def source_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     tickets = sales.keyed_tickets(tables.tickets)
     created, n_lines = F.col("date_creation"), F.col("n_lines")
-    known = tables.users.select("device_id", F.col("id").alias("user_id"), F.lit(True).alias("known"))
+    known = tables.users.selectExpr("device_id", "id AS user_id", "true AS known")
     ticket_faults = tickets.join(known, CASHIER, "left").select(
         *TICKET,
         created.isNull().alias("undated"),

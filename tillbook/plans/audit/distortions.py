@@ -33,7 +33,8 @@ def double_rung_tickets(
         .join(sales.sale_tickets(tables.tickets), TICKET)
     )
     same_basket = [*CASHIER, "fingerprint_1", "fingerprint_2", "n_lines", "gross"]
-    return with_recent_previous(baskets, same_basket, "sold_at", "ticket_id", within_seconds).select(
+    repeats = with_recent_previous(baskets, same_basket, "sold_at", "ticket_id", within_seconds)
+    return repeats.select(
         *TICKET,
         F.col("previous.ticket_id").alias("previous_ticket_id"),
         F.col("sold_at").alias("date_creation"),

@@ -29,9 +29,9 @@ def cashier_activity(spark: SparkSession, source: Source) -> DataFrame:
     tills = (
         _attributed(tables.tickets)
         .groupBy("device_id", month)
-        .agg(F.count("*").alias("till_tickets"), F.count_if(~sales.is_live()).alias("till_cancelled"))
+        .agg(F.count("*").alias("all_tickets"), F.count_if(~sales.is_live()).alias("all_cancelled"))
     )
-    peer_rate = money.ratio(F.col("till_cancelled") - n_cancelled, F.col("till_tickets") - n_tickets)
+    peer_rate = money.ratio(F.col("all_cancelled") - n_cancelled, F.col("all_tickets") - n_tickets)
     compared = join_summary(cashiers, tills, ["device_id", "sale_month"])
     return sales.with_cashier(compared, tables.users).select(
         *CASHIER,

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import clock, money
 from tillbook.operators import sales
-from tillbook.operators.joins import join_summary
-from tillbook.operators.medians import medians
+from tillbook.operators.joins import join_summary, sparse_join
+from tillbook.operators.medians import distribution
 from tillbook.operators.numbering import after_gaps, out_of_sequence
 from tillbook.operators.ordered import number_rows
 from tillbook.operators.refunds import match_refunds
@@ -88,10 +88,12 @@ def _signs_per_cashier(tables: Tables) -> DataFrame:
 def _discounted_lines(tables: Tables) -> DataFrame:
     priced = sales.priced_lines(tables.lines.where(F.col("article_id").isNotNull()))
     lines = sales.valid_lines(tables.tickets, priced).withColumn("month", clock.month_of("sold_at"))
-    article_month = [*ARTICLE, "month"]
-    compared = join_summary(lines, medians(lines, article_month, "unit_price"), article_month)
     usual = F.col("median")
-    return compared.where((usual > 0) & (F.col("unit_price") * 100 <= usual * DISCOUNT_PERCENT))
+    discounts = distribution(lines, [*ARTICLE, "month"], "unit_price").where(
+        (usual > 0) & (F.col("unit_price") * 100 <= usual * DISCOUNT_PERCENT)
+    )
+    months = discounts.select(*ARTICLE, "unit_price", F.col("month").alias("discounted_in"))
+    return sparse_join(lines, months, [*ARTICLE, "unit_price"]).where("month = discounted_in")
 
 
 def _excess(count: str) -> Column:

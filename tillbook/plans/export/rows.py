@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions import clock
 from tillbook.operators import sales, work_lists
 from tillbook.operators.settings import can_export, effective_settings
 from tillbook.parameters import (
@@ -34,9 +35,10 @@ def daily_sales(
     """
     period = Period.of(day)
     tables = open_tables(spark, source).covering({as_date_column(date_column): period})
-    tickets = sales.dated_in(tables.tickets, period, date_column)
-    lines = sales.export_lines(tickets, tables.lines, tables.users, vat_rate, date_column)
-    return sales.with_row_no(lines).select("device_id", "row_no", *sales.export_columns())
+    of_day = sales.dated_in(tables.tickets, period, date_column)
+    tickets = sales.export_tickets(of_day, tables.users, vat_rate, date_column)
+    lines = sales.with_lines(tickets, tables.lines, few_tickets=True, numbered=True)
+    return lines.select("device_id", "row_no", *sales.export_columns())
 
 
 def sales_history_table(
@@ -51,8 +53,9 @@ def sales_history_table(
     settings = effective_settings(tables.devices)
     usable = settings.where(can_export()).select("device_id", "date_column", "vat_rate")
     tickets = sales.sale_tickets_by_settings(tables.tickets, usable)
-    lines = sales.with_lines(sales.with_cashier(tickets, tables.users), tables.lines)
-    numbered = sales.with_row_no(lines.withColumn("export_date", F.to_date("sold_at")))
+    tickets = sales.with_cashier(tickets, tables.users)
+    dated = tickets.withColumn("export_date", clock.day_of("sold_at"))
+    numbered = sales.with_lines(dated.drop("user_id"), tables.lines, numbered=True)
     history = numbered.select(*EXPORT_DAY, "row_no", "vat_rate", *sales.export_columns())
 
     publish(_skipped_tills(settings, tables.tickets), f"{folder}/skipped_tills")

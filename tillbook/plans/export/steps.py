@@ -1,10 +1,11 @@
-"""Each step of the export on its own, over whole tables, to trace why a line is in a file or not."""
+"""Each step of the export on its own, over whole tables, to trace what happens to a line."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import clock, money, outcomes
 from tillbook.operators import sales, work_lists
+from tillbook.operators.joins import salted_join
 from tillbook.operators.settings import effective_settings
 from tillbook.parameters import (
     DEFAULT_BACKFILL_DAYS,
@@ -65,7 +66,8 @@ def join_ticket_lines(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     tickets = sales.keyed_tickets(tables.tickets).withColumnRenamed("is_annule", "ticket_flag")
     lines = sales.keyed_lines(tables.lines).withColumnRenamed("is_annule", "line_flag")
-    return tickets.join(lines, TICKET)
+    line_columns = [column for column in lines.columns if column not in TICKET]
+    return salted_join(lines, tickets, TICKET).select(*tickets.columns, *line_columns)
 
 
 def join_cashier(spark: SparkSession, source: Source) -> DataFrame:
@@ -116,17 +118,16 @@ def export_columns(
 ) -> DataFrame:
     """The valid lines of all days in the export's columns, unordered."""
     tables = open_tables(spark, source)
-    lines = sales.export_lines(tables.tickets, tables.lines, tables.users, vat_rate, date_column)
-    return lines.select("device_id", *sales.export_columns())
+    tickets = sales.export_tickets(tables.tickets, tables.users, vat_rate, date_column)
+    return sales.with_lines(tickets, tables.lines).select("device_id", *sales.export_columns())
 
 
 def export_order(spark: SparkSession, source: Source) -> DataFrame:
     """The place of every valid line in its day's file, beside the values that decide it."""
     tables = open_tables(spark, source)
-    lines = sales.valid_lines(tables.tickets, tables.lines).select(
-        "device_id", clock.day_of("sold_at").alias("export_date"), *sales.EXPORT_ORDER
-    )
-    return sales.with_row_no(lines).select(*EXPORT_DAY, "row_no", *sales.EXPORT_ORDER)
+    tickets = sales.sale_tickets(tables.tickets).withColumn("export_date", clock.day_of("sold_at"))
+    lines = sales.with_lines(tickets.drop("user_id"), tables.lines, numbered=True)
+    return lines.select(*EXPORT_DAY, "row_no", *sales.EXPORT_ORDER)
 
 
 def business_date(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import sales
 from tillbook.schemas import INT
 from tillbook.sources.tables import Source, Tables, open_tables
-from tillbook.storage.folders import materialize
+from tillbook.storage.folders import cached, materialize
 
 HOURS = range(24)
 # K-means can settle in a poor grouping, so the best of a few seeded starts is kept.
@@ -57,12 +57,9 @@ def _segment_means(tills: DataFrame, n_segments: int) -> list[list[float]]:
         tills.repartition(tills.count() // TILLS_PER_TASK + 1, "device_id")
         .sortWithinPartitions("device_id")
         .select(array_to_vector(F.col("profile")).alias("features"))
-        .persist()
     )
-    try:
+    with cached(points):
         best = min((_fit(points, n_segments, seed) for seed in SEEDS), key=_cost)
-    finally:
-        points.unpersist()
     return [center.tolist() for center in best.clusterCenters()]
 
 

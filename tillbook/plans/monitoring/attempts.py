@@ -100,7 +100,8 @@ def schedule_adherence(
     eve = F.date_sub(clock.day_literal(period.first), 1)
     morrow = F.date_add(clock.day_literal(period.last), 1)
     eves = tables.devices.select("device_id", eve.alias("day"), F.lit(0).alias("n_runs"))
-    next_day = F.coalesce(F.lead("day").over(Window.partitionBy("device_id").orderBy("day")), morrow)
+    by_day = Window.partitionBy("device_id").orderBy("day")
+    next_day = F.coalesce(F.lead("day").over(by_day), morrow)
     missed, n_runs = F.col("missed"), F.col("n_runs")
     longest_first = F.when(missed > 0, F.struct(-missed, "day"))
     return (

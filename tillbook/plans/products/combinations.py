@@ -48,10 +48,9 @@ def frequent_baskets(
     tables = open_tables(spark, source)
     bought = tables.lines.where((F.col("mtt_total") > 0) & ~labels.is_blank(F.col("libelle")))
     names = F.collect_set(labels.product_name(F.col("libelle"))).alias("items")
-    baskets = materialize(
-        sales.valid_lines(tables.tickets, bought).groupBy(*TICKET).agg(names).select("items"),
-        "baskets",
-    )
+    per_number = sales.sale_lines(bought).groupBy(*TICKET).agg(names)
+    valid = per_number.join(sales.sale_tickets(tables.tickets), TICKET, "semi")
+    baskets = materialize(valid.select("items"), "baskets")
     n_all = baskets.count()
     threshold = max(min_baskets, math.ceil(n_all / one_in))
     # FP-growth takes a share and rounds it up to a count; half a basket absorbs floating error.

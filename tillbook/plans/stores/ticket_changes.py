@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions import clock, money
+from tillbook.functions import money
 from tillbook.operators import sales
 from tillbook.operators.corrections import TICKET_KEY, corrected_tickets, latest_updates
+from tillbook.operators.joins import prefiltered
 from tillbook.parameters import DEFAULT_DATE_COLUMN, DEFAULT_VAT_RATE, Rate
 from tillbook.schemas import EXPORT_COLUMNS, EXPORT_DAY, LONG, MONEY_TOTAL, TEXT, TICKETS, record
 from tillbook.sinks.day_files import require_written
@@ -34,7 +35,9 @@ class TicketStore:
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert the updates that are newer than the stored ones; their order does not matter."""
-        stored = self.table.read().select(*TICKET_KEY, F.col("update_id").alias("known"), "origin")
+        stored = prefiltered(self.table.read(), updates, TICKET_KEY).select(
+            *TICKET_KEY, F.col("update_id").alias("known"), "origin"
+        )
         origin = F.when(F.col("origin").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
         self.table.upsert(
             latest_updates(updates)
@@ -89,14 +92,14 @@ def changed_days_reexport(
 
 def _changed_days(tables: Tables, latest: DataFrame, vat_rate: Rate, date_column: str) -> DataFrame:
     """Old export rows count -1 and new ones +1; a day has changed if any row fails to cancel."""
-    old = sales.sale_tickets(tables.tickets.join(latest, TICKET_KEY, "semi"), date_column)
-    new = sales.sale_tickets(latest, date_column)
+    old, new = (
+        sales.export_tickets(tickets, tables.users, vat_rate, date_column)
+        for tickets in (tables.tickets.join(latest, TICKET_KEY, "semi"), latest)
+    )
     versions = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     surplus = F.col("surplus")
     return (
-        sales.with_lines(sales.with_cashier(versions, tables.users), tables.lines)
-        .withColumn("export_date", clock.day_of("sold_at"))
-        .withColumn("vat_rate", money.rate_literal(vat_rate))
+        sales.with_lines(versions, tables.lines, few_tickets=True)
         .select(*EXPORT_DAY, *sales.export_columns(), "sign")
         .groupBy(*EXPORT_DAY, *EXPORT_COLUMNS)
         .agg(F.sum("sign").alias("surplus"))

@@ -1,4 +1,4 @@
-"""Row-wise ``mapInArrow``, for steps that do input and output once per file rather than per sale."""
+"""Row-wise ``mapInArrow``, for steps whose rows are whole files rather than single sales."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice

@@ -25,6 +25,8 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from tillbook.functions import csv_format
 from tillbook.operators import sales
+from tillbook.operators.joins import SPREAD
+from tillbook.operators.ordered import sorted_in_ranges
 from tillbook.schemas import DAY, EXPORT_DAY, LONG, MONEY_TOTAL, TEXT, record
 from tillbook.sinks.arrow_rows import map_rows, to_batches
 from tillbook.storage.folders import materialize, qualified, scratch_folder
@@ -72,20 +74,15 @@ def day_file_path(folder: str, device_id: str, day: date) -> str:
 def write_day_files(lines: DataFrame, days: DataFrame, folder: str) -> DataFrame:
     """Write the file of every till and day in ``days`` and describe them, as in ``FILES``.
 
-    ``lines`` are those days' valid lines with ``export_date``, ``login`` and ``vat_rate``. A day
-    without any gets the header alone. Each file replaces its predecessor in one step, and other
-    days' files are not touched. A file that cannot be written has an ``error`` and no ``n_rows``.
+    ``lines`` is ``with_lines`` of their tickets, with ``export_date``, ``login`` and ``vat_rate``.
+    A day without any gets the header alone. Each file replaces its predecessor in one step, and
+    no other is touched. A file that cannot be written has an ``error`` and no ``n_rows``.
     """
     spark = lines.sparkSession
     cut = partial(_cut_pieces, spool_folder=scratch_folder(spark, "pieces"))
     assemble = partial(_assemble_files, folder=qualified(spark, folder))
-    order = [*EXPORT_DAY, *sales.EXPORT_ORDER]
     pieces = (
-        # The task that a row came from lets even a mass of identical rows be split, and unlike a
-        # random salt it is the same when that task is run again.
-        lines.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
+        sorted_in_ranges(lines, [*EXPORT_DAY, *sales.EXPORT_ORDER, SPREAD])
         .select(*EXPORT_DAY, *sales.export_columns())
         .select(
             *EXPORT_DAY,

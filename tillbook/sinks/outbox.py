@@ -51,7 +51,7 @@ class Outbox:
         tables = tables.covering(periods)
         known = tables.tickets if until is None else sales.created_by(tables.tickets, until)
         tickets = sales.with_cashier(work_lists.tickets_for(work, periods, known), tables.users)
-        lines = sales.with_lines(tickets, tables.lines).drop("user_id")
+        lines = sales.with_lines(tickets.drop("user_id"), tables.lines, few_tickets=True)
         return write_day_files(lines, work.where(can_export()), self.files_folder)
 
     def deliver(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook.functions import clock
+from tillbook.operators.joins import salted_join
 from tillbook.parameters import Period
 from tillbook.schemas import INPUT_TABLES, TEXT
 from tillbook.sources.tables import Tables
@@ -39,7 +40,7 @@ class Snapshot:
         day = clock.day_of("date_creation").cast(TEXT)
         tickets = tables.tickets.withColumn("section", F.coalesce(day, F.lit(UNDATED)))
         filing = tickets.select("device_id", F.col("id").alias("mvm_caisse_id"), "section")
-        lines = tables.lines.join(filing, ["device_id", "mvm_caisse_id"], "left")
+        lines = salted_join(tables.lines, filing, ["device_id", "mvm_caisse_id"], "left")
         filed = {
             "tickets": tickets,
             "lines": lines.fillna({"section": ORPHAN}),

@@ -27,7 +27,12 @@ class RequestRates(StreamJob):
         self.log = self.table(
             "log",
             record(
-                day=DAY, hour_start=MOMENT, action=TEXT, device_id=TEXT, request_id=LONG, copies=LONG
+                day=DAY,
+                hour_start=MOMENT,
+                action=TEXT,
+                device_id=TEXT,
+                request_id=LONG,
+                copies=LONG,
             ),
         )
         self.hours = self.table(
@@ -61,7 +66,9 @@ class RequestRates(StreamJob):
         hours = (
             join_summary(self.log.read(version).where(on_days(new)), touched, _HOUR_AND_ACTION)
             .groupBy(*_HOUR_AND_ACTION, "device_id")
-            .agg(F.count_distinct("request_id").alias("n_requests"), F.sum("copies").alias("copies"))
+            .agg(
+                F.count_distinct("request_id").alias("n_requests"), F.sum("copies").alias("copies")
+            )
             .groupBy(*_HOUR_AND_ACTION)
             .agg(
                 n_requests.alias("n_requests"),
@@ -76,7 +83,9 @@ class RequestRates(StreamJob):
         return self.hours.read()
 
 
-def request_rate_stream(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def request_rate_stream(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Hourly requests by action over all stored requests, with the days that they ask for."""
     job = RequestRates(spark, output)
     return job.catch_up(replay(open_tables(spark, source), "requests", job.folder))
@@ -160,4 +169,5 @@ def failure_alert_stream(
 
 
 def _by_hour(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"day": clock.day_of("ts"), "hour_start": clock.hour_start(F.col("ts"))})
+    ts = F.col("ts")
+    return rows.withColumns({"day": clock.day_of(ts), "hour_start": clock.hour_start(ts)})

@@ -74,8 +74,8 @@ class RemoteCommands(StreamJob):
         )
         work = days.join(settings, "device_id")
         attempts = self.outbox.deliver(self.tables, work, self.courier).attempts
-        replies = _export_replies(asked, attempts).unionByName(self._other_replies(commands, settings))
-        self.replies.append(replies, version)
+        others = self._other_replies(commands, settings)
+        self.replies.append(_export_replies(asked, attempts).unionByName(others), version)
         self.days.upsert(self._with_earlier(days.join(attempts, EXPORT_DAY), version), version)
 
     def result(self) -> DataFrame:

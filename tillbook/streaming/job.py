@@ -85,3 +85,8 @@ def on_days(rows: DataFrame, margin: int = 0) -> Column:
         for offset in range(-margin, margin + 1)
     }
     return F.col("day").isin(sorted(days))
+
+
+def stored_before(table: Table, version: int, rows: DataFrame) -> DataFrame:
+    """What a table with ``day`` among its keys held for the rows' keys before ``version``."""
+    return table.read(version - 1).where(on_days(rows)).join(rows, list(table.keys), "semi")

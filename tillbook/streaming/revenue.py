@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import clock, money
 from tillbook.operators import sales
 from tillbook.operators.corrections import latest_updates
+from tillbook.operators.joins import prefiltered, salted_join
 from tillbook.parameters import DEFAULT_VAT_RATE, Rate, as_rate
 from tillbook.schemas import (
     AMOUNT,
@@ -21,8 +22,8 @@ from tillbook.schemas import (
 )
 from tillbook.sources.streams import replay
 from tillbook.sources.tables import Source, Tables, open_tables
-from tillbook.storage.folders import materialize
-from tillbook.streaming.job import StreamJob, on_days
+from tillbook.storage.folders import cached, materialize
+from tillbook.streaming.job import StreamJob, stored_before
 
 _TILL_DAY = ["device_id", "day"]
 _TILL_HOUR = [*_TILL_DAY, "hour_start"]
@@ -65,17 +66,18 @@ class SaleMatcher(StreamJob):
         tickets, lines = (
             batch.where(F.col(half).isNotNull()).select(f"{half}.*") for half in ("ticket", "line")
         )
-        # Cancelled and undated tickets are noted too, with no time, so that their lines stop waiting.
+        # Cancelled and undated tickets are noted with no time, so that their lines stop waiting.
         sold_at = F.when(sales.is_live(), F.col("date_creation"))
         self.tickets.append(sales.keyed_tickets(tickets).withColumn("sold_at", sold_at), version)
 
         waiting = self.waiting.read(version - 1)
         unmatched = sales.sale_lines(lines).select(*waiting.columns).unionByName(waiting)
-        known = self.tickets.read(version)
-        matched = unmatched.join(known.where(F.col("sold_at").isNotNull()), TICKET)
-        sold = sales.with_vat_split(matched, self.vat_rate)
-        self.sales.append(sold.withColumnRenamed("sold_at", "date_creation"), version)
-        self.waiting.replace(unmatched.join(known, TICKET, "anti"), version)
+        known = prefiltered(self.tickets.read(version), unmatched, sales.ticket_block())
+        matched = salted_join(unmatched, known.withColumn("found", F.lit(True)), TICKET, "left")
+        with cached(matched):
+            sold = sales.with_vat_split(matched.where(F.col("sold_at").isNotNull()), self.vat_rate)
+            self.sales.append(sold.withColumnRenamed("sold_at", "date_creation"), version)
+            self.waiting.replace(matched.where(F.col("found").isNull()), version)
 
     def result(self) -> DataFrame:
         return self.sales.read()
@@ -115,11 +117,15 @@ class HourlyRevenue(StreamJob):
         self.hours = self.table("hours", schema, _TILL_HOUR)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        tickets = sales.ticket_totals(self.tables.tickets, batch, self.vat_rate).withColumns(
+        totals = sales.line_totals(batch, self.vat_rate)
+        known = prefiltered(
+            sales.sale_tickets(self.tables.tickets), sales.sale_lines(batch), sales.ticket_block()
+        )
+        tickets = totals.join(known, TICKET).withColumns(
             {"day": clock.day_of("sold_at"), "hour_start": clock.hour_start(F.col("sold_at"))}
         )
         added = materialize(self._summed(tickets), "hours")
-        before = self.hours.read(version - 1).where(on_days(added)).join(added, _TILL_HOUR, "semi")
+        before = stored_before(self.hours, version, added)
         self.hours.upsert(self._summed(before.unionByName(added)), version)
 
     def result(self) -> DataFrame:
@@ -180,9 +186,10 @@ class CorrectedTotals(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         counted_on = F.when(sales.is_live(), clock.day_of("date_creation")).alias("counted_on")
-        updates = sales.keyed_tickets(latest_updates(batch)).select(*TICKET, "update_id", counted_on)
+        latest = sales.keyed_tickets(latest_updates(batch))
+        updates = latest.select(*TICKET, "update_id", counted_on)
         moves = materialize(
-            self.tickets.read(version - 1)
+            prefiltered(self.tickets.read(version - 1), updates, TICKET)
             .withColumnsRenamed({"update_id": "known", "counted_on": "was_on"})
             .join(updates, TICKET)
             .where(F.col("known").isNull() | (F.col("known") < F.col("update_id"))),
@@ -190,9 +197,10 @@ class CorrectedTotals(StreamJob):
         )
         self.tickets.upsert(moves, version)
 
-        changes = self._booked(moves, "was_on", -1).unionByName(self._booked(moves, "counted_on", 1))
+        leaving, arriving = self._booked(moves, "was_on", -1), self._booked(moves, "counted_on", 1)
+        changes = leaving.unionByName(arriving)
         touched = changes.select(*_TILL_DAY).distinct()
-        before = self.days.read(version - 1).where(on_days(changes)).join(touched, _TILL_DAY, "semi")
+        before = stored_before(self.days, version, touched)
         after = self._summed(before.unionByName(changes)).where(F.col("n_tickets") > 0)
         self.days.upsert(after, version, clear=touched)
 

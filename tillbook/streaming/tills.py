@@ -115,7 +115,7 @@ class OnlineSessions(StreamJob):
         in_reach = (
             self.sessions.read(version - 1)
             .join(reach, till)
-            .where((F.col("last_seen") >= F.col("earliest")) & (F.col("online_from") <= F.col("latest")))
+            .where("last_seen >= earliest AND online_from <= latest")
             .drop("earliest", "latest")
         )
         spans = event_spans(new, till, "ts", self.pause_seconds, sums)

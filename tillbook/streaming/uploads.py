@@ -10,7 +10,7 @@ from tillbook.schemas import DAY, EXPORT, EXPORT_DAY, LONG, MOMENT, TEXT, UPLOAD
 from tillbook.sources.streams import replay
 from tillbook.sources.tables import Source, open_tables
 from tillbook.storage.folders import materialize
-from tillbook.streaming.job import StreamJob, on_days
+from tillbook.streaming.job import StreamJob, stored_before
 
 _TILL_DAY = ["device_id", "day"]
 
@@ -39,7 +39,7 @@ class UploadStore(StreamJob):
 
         files = uploads.with_sales(inspected)
         new = files.withColumns({"day": F.col("export_date"), "n_versions": F.lit(1)})
-        before = self.days.read(version - 1).where(on_days(new)).join(new, _TILL_DAY, "semi")
+        before = stored_before(self.days, version, new)
         newest = F.max(F.struct("received_at", "upload_id")).alias("newest")
         days = (
             before.unionByName(new.select(*before.columns))
