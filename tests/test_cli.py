@@ -24,6 +24,7 @@ def shop(tmp_path):
     [
         ["export", "2024-01-15"],
         ["sync", "--at", "2024-01-15 12:00"],
+        ["due", "--at", "2024-01-15 23:30"],
         ["scheduled", "--run-date", "2024-01-15"],
         ["reconcile", "2", "--as-of", "2024-01-16"],
         ["resume", "--as-of", "2024-01-16"],
@@ -41,6 +42,14 @@ def test_a_failed_day_exits_with_1_unless_an_override_mends_it(shop, capsys):
     assert main([*command, "--vat-rate", "20"]) == 0
 
 
+def test_settings_can_come_from_configuration_files(shop, tmp_path):
+    (tmp_path / "a.conf").write_text("[query]\ntva = 20\n[api]\nurl = https://made-up.invalid/\n")
+    configs = ["--configs", f"{tmp_path}/a.conf"]
+
+    assert main(["export", "2024-01-15", *shop(tva="ten"), *configs, "--dry-run"]) == 0
+    assert ",11.00,9.17,1.83," in next(tmp_path.rglob("*.csv")).read_text()
+
+
 def test_a_dry_run_leaves_the_real_run_log_alone(shop, tmp_path):
     main(["export", "2024-01-15", *shop(), "--dry-run"])
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["dry-run"]

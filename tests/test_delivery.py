@@ -4,6 +4,7 @@ import email
 import io
 import os
 import time
+from dataclasses import replace
 from datetime import date
 from http.client import HTTPConnection
 from urllib.error import URLError
@@ -11,6 +12,7 @@ from urllib.error import URLError
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.receivers import posts, recording_receiver
 from tests.support import HEADER, rows_of, tables
@@ -111,6 +113,38 @@ def test_a_restarted_daily_run_logs_twice_and_leaves_one_file(exporter, tmp_path
     assert len(list(tmp_path.rglob("*.csv"))) == 1
 
 
+def test_each_till_is_due_once_a_day_even_if_its_run_failed(exporter):
+    devices = [{"schedule_time": "12:00"}, {"device_id": "b", "schedule_time": "23:59"}]
+    job = exporter(lambda upload: 500, devices=devices)
+    moments = ["15 11:59:59", "15 12:00", "15 23:55", "16 00:00", "16 12:30"]
+
+    served = [rows_of(job.due(f"2024-01-{at}").attempts, "device_id") for at in moments]
+
+    assert served == [[("a",), ("b",)], [("a",)], [], [("b",)], [("a",)]]
+
+
+def test_unreadable_sales_fail_every_day_and_send_nothing(exporter, sent):
+    job = exporter(devices=[{}], tickets=[{}], lines=[{}])
+    broken = job.tables.lines.withColumn("libelle", F.raise_error("db down").cast("string"))
+
+    delivery = replace(job, tables=job.tables.using(lines=broken)).backfill("2024-01-17", 2)
+
+    assert rows_of(delivery.attempts, "outcome") == [("export_failed",)] * 2
+    assert all("db down" in error for (error,) in rows_of(job.outbox.runs(), "error"))
+    assert posts(sent) == []
+
+
+def test_a_key_never_reaches_the_run_log(exporter):
+    def complain(upload):
+        raise ValueError(f"bad headers {upload.headers}")
+
+    job = exporter(complain, devices=[{"api_key": "made-up\nsecret"}])
+    job.export_day("2024-01-15")
+
+    [(error,)] = rows_of(job.outbox.runs(), "error")
+    assert "bad headers" in error and "made-up" not in error and "secret" not in error
+
+
 def test_a_backfill_reports_its_days_newest_first(exporter):
     def only_empty_days(upload):
         return 200 if upload.n_bytes == len(HEADER) else 500

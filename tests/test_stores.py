@@ -39,6 +39,7 @@ def test_a_snapshot_loaded_twice_holds_every_row_once_and_unchanged(spark, awkwa
     for name in SALES_TABLES:
         source = Tables(spark, awkward).table(name)
         assert rows_of(snapshot.read(name).drop("section")) == rows_of(source)
+    assert len(snapshot.superseded()) == len(SALES_TABLES)
 
 
 def test_exports_from_a_snapshot_equal_those_from_the_source(spark, awkward, snapshot):
@@ -63,6 +64,7 @@ def test_a_load_that_stops_halfway_leaves_the_earlier_snapshot_whole(spark, tmp_
     with pytest.raises(Exception, match="power cut"):
         store.load(later.using(lines=failing))
     assert rows_of(store.read("tickets"), "id") == [(1,)]
+    assert store.superseded() == []
 
     store.load(later)
     assert rows_of(store.read("tickets"), "id") == rows_of(store.read("lines"), "mvm_caisse_id")

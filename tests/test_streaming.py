@@ -73,8 +73,10 @@ def test_a_late_message_joins_two_sessions_also_after_compaction(spark, tmp_path
         return {"message_id": minute, "ts": datetime(2024, 4, 2, 10, minute)}
 
     job = OnlineSessions(spark, str(tmp_path))
+    job.batches_per_compaction = 2
+    job.catch_up(arrive("status", [at(0)]))
     assert job.catch_up(arrive("status", [at(0), at(40)])).count() == 2
-    job.compact()
+    assert all("-whole-" in file for file in job.result().inputFiles())
 
     sessions = OnlineSessions(spark, str(tmp_path)).catch_up(arrive("status", [at(20), at(40)]))
 

@@ -11,18 +11,21 @@ from pyspark.sql import SparkSession
 
 from tillbook import parameters
 from tillbook.catalog import all_jobs
+from tillbook.functions import outcomes
 from tillbook.operators.settings import Overrides
 from tillbook.parameters import Period
 from tillbook.plans.export.exporter import Exporter
+from tillbook.schemas import RUNS
 from tillbook.session import build_session
 from tillbook.sinks import receivers
 from tillbook.sinks.delivery import Courier
 from tillbook.sinks.outbox import Outbox
+from tillbook.sources.config_files import read_config_files
 from tillbook.sources.database import TillDatabase
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.streams import watch_folder
 from tillbook.sources.tables import Tables
-from tillbook.storage.table import publish
+from tillbook.storage.table import no_rows, publish
 from tillbook.streaming.exports import RemoteCommands
 
 SHOWN_ROWS = 20
@@ -44,11 +47,15 @@ def _deliver(arguments: argparse.Namespace) -> int:
     tables = _tables(spark, arguments)
     exporter = Exporter(tables, outbox, _courier(arguments), _overrides(arguments))
     delivery = arguments.start(exporter, arguments)
-    reports = publish(delivery.reports(), f"{outbox.folder}/reports")
-    for till in reports.orderBy("succeeded", "device_id").take(SHOWN_ROWS):
-        print(f"[{till.device_id}] {till.report}")
+    if "days" in arguments:
+        reports = publish(delivery.reports(), f"{outbox.folder}/reports")
+        results = reports.select("succeeded", "device_id", "report")
+    else:
+        results = delivery.attempts.select(outcomes.is_ok(), "device_id", outcomes.result_text())
+    for _, till, text in results.orderBy(1, 2).take(SHOWN_ROWS):
+        print(f"[{till}] {text}")
     n_failed = delivery.n_failed()
-    print(f"{n_failed} till days failed; every till's report is in {outbox.folder}/reports")
+    print(f"{n_failed} till days failed; all attempts are logged in {outbox.run_log_folder}")
     return 1 if n_failed else 0
 
 
@@ -99,7 +106,10 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
         archive = Snapshot(spark, arguments.snapshot)
     elif arguments.database:
         archive = TillDatabase(spark, **json.loads(arguments.database.read_text("utf-8")))
-    return Tables(spark, arguments.source, archive=archive)
+    tables = Tables(spark, arguments.source, archive=archive)
+    if arguments.configs:
+        tables = tables.using(devices=read_config_files(spark, arguments.configs))
+    return tables if arguments.source else tables.using(runs=no_rows(spark, RUNS))
 
 
 def _outbox_folder(arguments: argparse.Namespace) -> str:
@@ -133,8 +143,11 @@ def _parser() -> argparse.ArgumentParser:
 
     export = delivering("export", "send one given day", lambda job, a: job.export_day(a.day))
     export.add_argument("day", type=parameters.as_day)
-    sync = delivering("sync", "send the running day", lambda job, a: job.sync(a.at))
-    sync.add_argument("--at", type=parameters.as_moment, default=datetime.now())
+    for command in (
+        delivering("sync", "send the running day", lambda job, a: job.sync(a.at)),
+        delivering("due", "the daily run of the tills that are due", lambda job, a: job.due(a.at)),
+    ):
+        command.add_argument("--at", type=parameters.as_moment, default=datetime.now())
     daily = delivering("scheduled", "the daily run", lambda job, a: job.scheduled(a.run_date))
     daily.add_argument("--run-date", type=parameters.as_day, default=today)
     for command in (
@@ -163,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _sending_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--source", required=True, help="folder of the pos_*.parquet tables")
+    options.add_argument("--source", help="folder of the pos_*.parquet tables")
+    options.add_argument("--configs", help="read the tills' settings from these INI files")
     options.add_argument("--output", required=True, help="folder for day files and the run log")
     sales = options.add_mutually_exclusive_group()
     sales.add_argument("--snapshot", help="read sales from the snapshot in this folder")

@@ -52,11 +52,10 @@ def pair_support(baskets: DataFrame, support: DataFrame, min_baskets: int) -> Da
         .groupBy(*TICKET)
         .agg(F.sort_array(F.collect_list("article_id")).alias("articles"))
     )
-    seen = _count_pairs(baskets.where(~is_oversized).unionByName(reduced))
+    seen = materialize(_count_pairs(baskets.where(~is_oversized).unionByName(reduced)), "pairs")
     return (
-        seen.unionByName(_set_aside_hits(seen, aside, oversized))
-        .groupBy(*PAIR)
-        .agg(F.sum("n_both").alias("n_both"))
+        seen.join(_set_aside_support(seen, aside, oversized), PAIR, "left")
+        .select(*PAIR, (F.col("n_both") + F.coalesce("n_set_aside", F.lit(0))).alias("n_both"))
         .where(F.col("n_both") >= min_baskets)
     )
 
@@ -95,14 +94,13 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _set_aside_hits(pairs: DataFrame, aside: DataFrame, oversized: DataFrame) -> DataFrame:
-    """One row per pair and basket that holds both articles but had one of them set aside."""
+def _set_aside_support(pairs: DataFrame, aside: DataFrame, oversized: DataFrame) -> DataFrame:
+    """Per pair, the baskets that hold both articles but had at least one of them set aside."""
     partners = oversized.select(*TICKET, F.col("article_id").alias("partner"))
     return (
         pairs.select(*PAIR, either_way())
         .join(aside, ARTICLE)
         .join(partners, [*TICKET, "partner"], "semi")
-        .select(*PAIR, "ticket_id")
-        .distinct()
-        .select(*PAIR, F.lit(1).alias("n_both"))
+        .groupBy(*PAIR)
+        .agg(F.count_distinct("ticket_id").alias("n_set_aside"))
     )

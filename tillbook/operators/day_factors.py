@@ -20,6 +20,8 @@ from tillbook.storage.folders import materialize
 MAX_PASSES = 200
 # Convergence is quadratic, so after a step this small the remaining error is near 1e-12.
 FINAL_STEP = 1e-6
+# Totals that agree this closely cannot be improved in floating point.
+NOISE = 1e-14
 # No factor changes by more than e to this power at once, which keeps Newton from overshooting.
 LONGEST_STEP = 0.75
 
@@ -41,7 +43,7 @@ def fit_day_factors(cells: DataFrame, n_days: int) -> np.ndarray:
         step = _newton_step(overlap, observed, linked)
         length = np.abs(step).max()
         log_factors += step * LONGEST_STEP / max(length, LONGEST_STEP)
-        if length < FINAL_STEP:
+        if length < FINAL_STEP or np.allclose(overlap.sum(axis=1), observed, NOISE, 0):
             factors = np.exp(log_factors)
             return factors * linked.sum(axis=1) / (linked @ factors)
     raise ArithmeticError(f"the day factors did not settle in {MAX_PASSES} passes")

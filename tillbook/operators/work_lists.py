@@ -7,14 +7,14 @@ all of them are then exported by one plan that reads the sales once.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillbook.functions import clock, schedule
 from tillbook.operators import sales
 from tillbook.operators.settings import can_export
-from tillbook.parameters import Day, Period
+from tillbook.parameters import Day, Moment, Period
 from tillbook.schemas import EXPORT_DAY, MOMENT, TEXT, TICKET, record
 
 _DATING = record(date_column=TEXT, sold_at=MOMENT)
@@ -38,16 +38,28 @@ def for_backfill(settings: DataFrame, as_of: Day, n_days: int) -> DataFrame:
 
 def for_schedule(settings: DataFrame, run_date: Day) -> DataFrame:
     """The business day of each till whose schedule fires on ``run_date``, with ``fire_at``."""
-    day, time = clock.day_literal(run_date), F.col("schedule")
-    due = F.make_dt_interval(mins=schedule.minutes_after_midnight(time))
+    return _scheduled_on(settings, clock.day_literal(run_date))
+
+
+def last_due(settings: DataFrame, moment: Moment) -> DataFrame:
+    """As ``for_schedule``, for each till's last ``fire_at`` at or before the moment."""
+    return _scheduled_on(settings, clock.day_of(clock.moment_literal(moment) - _due_after()))
+
+
+def _scheduled_on(settings: DataFrame, run_date: Column) -> DataFrame:
+    time = F.col("schedule")
     return settings.where(schedule.fires(time)).withColumns(
         {
-            "fire_at": day.cast(MOMENT) + due,
-            "export_date": schedule.business_date(day, schedule.schedule_hour(time)),
+            "fire_at": run_date.cast(MOMENT) + _due_after(),
+            "export_date": schedule.business_date(run_date, schedule.schedule_hour(time)),
         }
     )
 
 
+def _due_after() -> Column:
+    return F.make_dt_interval(mins=schedule.minutes_after_midnight(F.col("schedule")))
+
+
 def periods_of(work: DataFrame) -> dict[str, Period]:
     """From the first to the last day that a work list asks for, per date column in use."""
     extents = work.where(can_export()).groupBy("date_column")

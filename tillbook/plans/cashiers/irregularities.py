@@ -15,7 +15,7 @@ from tillbook.operators import sales
 from tillbook.operators.joins import join_summary, sparse_join
 from tillbook.operators.medians import distribution
 from tillbook.operators.numbering import after_gaps, out_of_sequence
-from tillbook.operators.ordered import number_rows
+from tillbook.operators.ordered import number_rows_by_range
 from tillbook.operators.refunds import match_refunds
 from tillbook.schemas import ARTICLE, CASHIER, TICKET
 from tillbook.sources.tables import Source, Tables, open_tables
@@ -57,7 +57,9 @@ def cashier_fraud_ranking(spark: SparkSession, source: Source) -> DataFrame:
         F.array_join(notable["sign"], ",").alias("reasons"),
         *counts,
     )
-    return _ranked(described)
+    sortable = described.withColumn("_descending", -F.col("score"))
+    ranked = number_rows_by_range(sortable, [], ["_descending", *CASHIER], "review_rank")
+    return ranked.select("review_rank", *described.columns)
 
 
 def _signs_per_cashier(tables: Tables) -> DataFrame:
@@ -107,12 +109,3 @@ def _excess(count: str) -> Column:
     difference = 2 * (F.asin(F.sqrt(own_rate)) - F.asin(F.sqrt(peer_rate)))
     deviation = F.sqrt(1 / own_tickets + F.try_divide(F.lit(1), peer_tickets))
     return F.greatest(difference / deviation, F.lit(0.0))
-
-
-def _ranked(cashiers: DataFrame) -> DataFrame:
-    """Rank the whole fleet. Equal scores, which abound at 0, are ordered and sliced by a hash."""
-    spread = F.when(F.col("score") == 0, F.pmod(F.xxhash64(*CASHIER), F.lit(4096))).otherwise(0)
-    sortable = cashiers.withColumns({"_descending": -F.col("score"), "_spread": spread})
-    slice_ = F.floor(F.col("_descending") * 1000) + F.col("_spread")
-    ranked = number_rows(sortable, [], ["_descending", *CASHIER], slice_, "review_rank")
-    return ranked.select("review_rank", *cashiers.columns)

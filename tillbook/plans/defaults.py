@@ -12,6 +12,7 @@ QUARTER = Period.of("2024-01-01", "2024-03-31")
 EXPORT_DATE = "2024-01-15"
 SYNC_MOMENTS = ("2024-01-15 13:00:00", "2024-01-15 20:00:00")
 RUN_DATE = "2024-02-01"
+DUE_MOMENTS = ("2024-02-01 12:00:00", "2024-02-01 23:30:00")
 SERVICE_START = "2024-01-01 00:00:00"
 LAST_RUN_AS_OF = "2024-03-01 00:00:00"
 PRESENCE_AS_OF = "2024-04-03 00:00:00"

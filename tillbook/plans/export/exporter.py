@@ -1,7 +1,10 @@
-"""The five ways to start an export: a given day, now, the schedule, a backfill, or a resume."""
+"""The ways to start an export: a given day, now, the schedule, a backfill, or a resume."""
 
+import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +14,22 @@ from tillbook.operators.runs import distinct_runs
 from tillbook.operators.settings import OWN_SETTINGS, Overrides, effective_settings
 from tillbook.parameters import DEFAULT_BACKFILL_DAYS, Day, Moment, as_moment
 from tillbook.schemas import EXPORT_DAY, MOMENT
+from tillbook.sinks.day_files import unwritten
 from tillbook.sinks.delivery import Courier, Delivery
 from tillbook.sinks.outbox import Outbox
 from tillbook.sources.tables import Tables
 from tillbook.storage.folders import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Exporter:
     """Exports and sends days for all registered tills.
 
     Every method carries on past failures and returns a ``Delivery``; call its
-    ``raise_for_failures`` to turn any into an exception. Running one again sends again, and
-    leaves one file per till and day.
+    ``raise_for_failures`` to turn any into an exception. If the sales cannot be read at all, every
+    day asked for is a failed export. However often a day is sent, it keeps one file per till.
     """
 
     tables: Tables
@@ -45,6 +51,17 @@ class Exporter:
         work = work_lists.for_schedule(self._settings(), run_date)
         return self._deliver(work, outcomes.SCHEDULED, passed_on="fire_at")
 
+    def due(self, moment: Moment) -> Delivery:
+        """Each till's latest daily run that was due by ``moment``, unless it has had that run.
+
+        Started every few minutes, this serves each till once a day at its own time. A run that
+        failed counts as had; ``resume`` makes up for it.
+        """
+        had = self.outbox.runs().where(F.col("kind") == outcomes.SCHEDULED)
+        waiting = work_lists.last_due(self._settings(), moment).join(had, EXPORT_DAY, "anti")
+        work = self._fixed(waiting.select(*EXPORT_DAY, "fire_at"))
+        return self._deliver(work, outcomes.SCHEDULED, passed_on="fire_at")
+
     def backfill(self, as_of: Day, n_days: int = DEFAULT_BACKFILL_DAYS) -> Delivery:
         """Each of the ``n_days`` before ``as_of``, whether or not it was delivered before."""
         work = work_lists.for_backfill(self._settings(), as_of, n_days)
@@ -69,17 +86,26 @@ class Exporter:
             .fillna({"delivered": False, "failed_attempts": 0})
             .where(~F.col("delivered"))
         )
-        work = materialize(undelivered, "undelivered").join(self._settings(), "device_id")
+        work = self._fixed(undelivered)
         return self._deliver(work, outcomes.RECONCILE, passed_on="failed_attempts")
 
     def _settings(self) -> DataFrame:
         return effective_settings(self.tables.devices, self.overrides)
 
+    def _fixed(self, days: DataFrame) -> DataFrame:
+        """A work list for days chosen from the run log, which sending them is about to change."""
+        return materialize(days, "work").join(self._settings(), "device_id")
+
     def _deliver(
         self, work: DataFrame, kind: str, until: Moment | None = None, passed_on: str | None = None
     ) -> Delivery:
-        work = work.withColumn("kind", F.lit(kind))
-        delivery = self.outbox.deliver(self.tables, work, self.courier, until)
+        try:
+            files = self.outbox.export(self.tables, work, until)
+        except (PySparkException, Py4JJavaError) as failure:
+            log.exception("The export failed for all tills")
+            cause = getattr(failure, "java_exception", failure)
+            files = unwritten(work, str(cause).partition("\n")[0])
+        delivery = self.outbox.send(work.withColumn("kind", F.lit(kind)), files, self.courier)
         if passed_on is None:
             return delivery
         return Delivery(delivery.attempts.join(work.select(*EXPORT_DAY, passed_on), EXPORT_DAY))

@@ -3,7 +3,7 @@
 Day files and the run log go to ``output``. Unless a ``courier`` is given, the send is a dry run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +17,7 @@ from tillbook.plans import defaults
 from tillbook.plans.export.exporter import Exporter
 from tillbook.schemas import EXPORT_DAY
 from tillbook.sinks.day_files import read_day_files, require_written
-from tillbook.sinks.delivery import Courier
+from tillbook.sinks.delivery import Courier, Delivery
 from tillbook.sinks.outbox import Outbox
 from tillbook.sources.tables import Source, open_tables
 
@@ -63,13 +63,8 @@ def sync_today(
     A later file is the whole day so far and replaces the earlier one.
     """
     exporter = _exporter(spark, source, output, courier, overrides)
-    syncs = [
-        exporter.sync(moment).attempts.withColumn("synced_at", clock.moment_literal(moment))
-        for moment in sorted(map(as_moment, moments))
-    ]
-    return reduce(DataFrame.unionByName, syncs).select(
-        "device_id", "synced_at", "export_date", "n_rows", "gross", "http_status"
-    )
+    syncs = _at_each(moments, exporter.sync, "synced_at")
+    return syncs.select("device_id", "synced_at", "export_date", "n_rows", "gross", "http_status")
 
 
 def scheduled_export(
@@ -85,6 +80,20 @@ def scheduled_export(
     return delivery.attempts.select("device_id", "fire_at", *_OUTCOME)
 
 
+def due_exports(
+    spark: SparkSession,
+    source: Source,
+    moments: Sequence[Moment] = defaults.DUE_MOMENTS,
+    output: str | None = None,
+    courier: Courier = defaults.DRY_RUN_WITH_KEYS,
+    overrides: Overrides = OWN_SETTINGS,
+) -> DataFrame:
+    """The daily run in instalments: at each moment, the tills' runs that are due and still open."""
+    exporter = _exporter(spark, source, output, courier, overrides)
+    runs = _at_each(moments, exporter.due, "started_at")
+    return runs.select("device_id", "started_at", "fire_at", *_OUTCOME)
+
+
 def reconcile_backfill(
     spark: SparkSession,
     source: Source,
@@ -121,6 +130,17 @@ def undelivered_days_resume(
     )
 
 
+def _at_each(
+    moments: Sequence[Moment], start: Callable[[Moment], Delivery], column: str
+) -> DataFrame:
+    """The attempts of one start per moment, earliest first, with that moment in ``column``."""
+    attempts = [
+        start(moment).attempts.withColumn(column, clock.moment_literal(moment))
+        for moment in sorted(map(as_moment, moments))
+    ]
+    return reduce(DataFrame.unionByName, attempts)
+
+
 def _exporter(
     spark: SparkSession, source: Source, output: str | None, courier: Courier, overrides: Overrides
 ) -> Exporter:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import clock, money, outcomes
 from tillbook.operators import sales, work_lists
 from tillbook.operators.joins import salted_join
-from tillbook.operators.settings import effective_settings
+from tillbook.operators.settings import OWN_SETTINGS, effective_settings
 from tillbook.parameters import (
     DEFAULT_BACKFILL_DAYS,
     DEFAULT_DATE_COLUMN,
@@ -17,8 +17,9 @@ from tillbook.parameters import (
     as_date_column,
 )
 from tillbook.plans import defaults
+from tillbook.plans.export.exporter import Exporter
+from tillbook.plans.export.jobs import export_day_files
 from tillbook.schemas import EXPORT_DAY, TICKET
-from tillbook.sinks.day_files import read_day_files, require_written
 from tillbook.sinks.delivery import Courier
 from tillbook.sinks.outbox import Outbox
 from tillbook.sources.tables import Source, open_tables
@@ -155,9 +156,7 @@ def csv_export(
     spark: SparkSession, source: Source, day: Day = defaults.EXPORT_DATE, output: str | None = None
 ) -> DataFrame:
     """The records of one day's files as each till's own settings make them, without sending."""
-    tables = open_tables(spark, source)
-    work = work_lists.for_day(effective_settings(tables.devices), day)
-    return read_day_files(require_written(Outbox.at(spark, output).export(tables, work)))
+    return export_day_files(spark, source, day, output, OWN_SETTINGS)
 
 
 def upload_export(
@@ -168,9 +167,8 @@ def upload_export(
     courier: Courier = defaults.DRY_RUN_WITH_KEYS,
 ) -> DataFrame:
     """Send one day's files and return what the outbox's run log then says about that day."""
-    tables, outbox = open_tables(spark, source), Outbox.at(spark, output)
-    work = work_lists.for_day(effective_settings(tables.devices), day)
-    outbox.deliver(tables, work.withColumn("kind", F.lit(outcomes.SYNC)), courier)
+    outbox = Outbox.at(spark, output)
+    Exporter(open_tables(spark, source), outbox, courier).export_day(day)
     logged = outbox.runs().where(F.col("export_date") == clock.day_literal(day))
     return logged.select(*EXPORT_DAY, "kind", outcomes.result_text().alias("result"))
 

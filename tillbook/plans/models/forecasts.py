@@ -23,7 +23,7 @@ WEEK = 7
 # A day's weight halves over this many days.
 HALF_LIFE_DAYS = 42
 # A till that has sold nothing for this many days is taken to have shut.
-SHUT_AFTER_DAYS = 10
+SHUT_AFTER_DAYS = WEEK
 
 
 def revenue_forecast(

@@ -30,6 +30,7 @@ from tillbook.operators.ordered import sorted_in_ranges
 from tillbook.schemas import DAY, EXPORT_DAY, LONG, MONEY_TOTAL, TEXT, record
 from tillbook.sinks.arrow_rows import map_rows, to_batches
 from tillbook.storage.folders import materialize, qualified, scratch_folder
+from tillbook.storage.table import no_rows
 from tillbook.storage.task_files import TaskFiles, read_chunks
 
 # Larger pieces wait in scratch space, so that only pointers to them meet in a file's task.
@@ -103,6 +104,12 @@ def write_day_files(lines: DataFrame, days: DataFrame, folder: str) -> DataFrame
     return materialize(files, "files")
 
 
+def unwritten(days: DataFrame, error: str) -> DataFrame:
+    """The description of files that all failed to be written for the same reason."""
+    failed = days.select(*EXPORT_DAY, F.lit(error).alias("error"))
+    return no_rows(days.sparkSession, FILES).unionByName(failed, allowMissingColumns=True)
+
+
 def require_written(files: DataFrame) -> DataFrame:
     """The same description; raises if a file is missing, for jobs that log no outcomes."""
     if failed := files.where(F.col("error").isNotNull()).first():

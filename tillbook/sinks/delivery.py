@@ -105,7 +105,10 @@ def _send(day: dict, courier: Courier, files: TaskFiles) -> dict:
             )
             return {"http_status": int(_answer_in_time(courier.receiver, upload))}
     except Exception as error:
-        return {"error": str(error) or type(error).__name__}
+        text = str(error) or type(error).__name__
+        for secret in (day["api_key"] or "").split():
+            text = text.replace(secret, "***")
+        return {"error": text}
 
 
 def _answer_in_time(receiver: Receiver, upload: Upload) -> int:

@@ -9,11 +9,12 @@ from tillbook.operators import sales, work_lists
 from tillbook.operators.settings import can_export
 from tillbook.parameters import Moment
 from tillbook.schemas import EXPORT_DAY
-from tillbook.sinks.day_files import write_day_files
+from tillbook.sinks.day_files import FILES, write_day_files
 from tillbook.sinks.delivery import Courier, Delivery, send_files
 from tillbook.sinks.run_log import read_run_log
 from tillbook.sources.tables import Tables
 from tillbook.storage.folders import output_folder
+from tillbook.storage.table import no_rows
 
 INVALID_SETTINGS = "the till's VAT rate or date column is invalid"
 
@@ -48,16 +49,16 @@ class Outbox:
         Tickets created after ``until`` are left out.
         """
         periods = work_lists.periods_of(work)
+        if not periods:
+            return no_rows(self.spark, FILES)
         tables = tables.covering(periods)
         known = tables.tickets if until is None else sales.created_by(tables.tickets, until)
         tickets = sales.with_cashier(work_lists.tickets_for(work, periods, known), tables.users)
         lines = sales.with_lines(tickets.drop("user_id"), tables.lines, few_tickets=True)
         return write_day_files(lines, work.where(can_export()), self.files_folder)
 
-    def deliver(
-        self, tables: Tables, work: DataFrame, courier: Courier, until: Moment | None = None
-    ) -> Delivery:
-        """Export and send every day in ``work``, logging each under the list's ``kind``."""
-        files = work.join(self.export(tables, work, until), EXPORT_DAY, "left")
+    def send(self, work: DataFrame, files: DataFrame, courier: Courier) -> Delivery:
+        """Send the exported ``files``, and log every day in ``work`` under its ``kind``."""
         error = F.when(can_export(), F.col("error")).otherwise(INVALID_SETTINGS)
-        return send_files(files.withColumn("error", error), courier, self.run_log_folder)
+        queue = work.join(files, EXPORT_DAY, "left").withColumn("error", error)
+        return send_files(queue, courier, self.run_log_folder)

@@ -71,6 +71,11 @@ class Snapshot:
             needed |= section.isin([day.section for day in days])
         return {name: self.read(name).where(needed).drop("section") for name in SALES_TABLES}
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier loads, which a retention job may remove."""
+        version = self._table(SALES_TABLES[-1]).version
+        return [old for name in SALES_TABLES for old in self._table(name).superseded(version)]
+
     def _table(self, name: str) -> Table:
         return Table(
             self.spark,

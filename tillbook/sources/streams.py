@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import INPUT_TABLES
 from tillbook.sources.tables import Tables
-from tillbook.storage.folders import matching, read_text, write_text
+from tillbook.storage.folders import matching, write_text
 
 REPLAY_BATCHES = 3
 
-# Written last, so it also tells a finished copy from one that was stopped.
-_FILES_PER_BATCH = "_files_per_batch"
+_FILES_PER_BATCH = 4
+_FINISHED = "_finished"
 
 
 def watch_folder(
@@ -29,14 +29,24 @@ def watch_folder(
 def replay(tables: Tables, name: str, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches, to run a stream job on history.
 
-    The rows are copied unchanged to ``<folder>/replay``, once, so that a restart finds the files
-    that its checkpoint names.
+    A folder with enough files is streamed where it lies. Any other table is first copied,
+    unchanged, to smaller files under ``<folder>/replay``.
     """
-    spark, prefix = tables.spark, f"{folder}/replay/{name}"
-    if not matching(spark, f"{prefix}-*/{_FILES_PER_BATCH}"):
-        rows, path = tables.table(name), f"{prefix}-{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(path)
-        n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-        write_text(spark, f"{path}/{_FILES_PER_BATCH}", str(max(1, round(n_files / n_batches))))
-    note = matching(spark, f"{prefix}-*/{_FILES_PER_BATCH}")[0]
-    return watch_folder(spark, name, posixpath.dirname(note), int(read_text(spark, note)))
+    files = [] if name in tables.given else tables.table(name).inputFiles()
+    if len(files) >= n_batches:
+        path = tables.path(name)
+    else:
+        path = _copied_once(tables.table(name), f"{folder}/replay/{name}", n_batches)
+        files = tables.spark.read.schema(INPUT_TABLES[name]).parquet(path).inputFiles()
+    return watch_folder(tables.spark, name, path, max(1, math.ceil(len(files) / n_batches)))
+
+
+def _copied_once(rows: DataFrame, prefix: str, n_batches: int) -> str:
+    """A restart gets the first finished copy again, whose files its checkpoint names."""
+    spark, marks = rows.sparkSession, f"{prefix}-*/{_FINISHED}"
+    if not matching(spark, marks):
+        path = f"{prefix}-{uuid.uuid4().hex}"
+        rows_per_file = math.ceil(rows.count() / (n_batches * _FILES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        write_text(spark, f"{path}/{_FINISHED}", "")
+    return posixpath.dirname(matching(spark, marks)[0])

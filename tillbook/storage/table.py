@@ -113,15 +113,16 @@ class Table:
         """Fold all changes into one folder so that reads are plain scans again."""
         commits = self._current()
         if len(commits) > 1:
-            self._save(self.read(commits[-1].version), _WHOLE, commits[-1].version)
+            rows = self.read(commits[-1].version).hint("rebalance", *self.sort_by[:1])
+            self._save(rows, _WHOLE, commits[-1].version)
 
-    def superseded(self) -> list[str]:
-        """Folders that a retention job may remove.
+    def superseded(self, keep_from: int | None = None) -> list[str]:
+        """Folders that a retention job may remove, as no version from ``keep_from`` on needs them.
 
-        The version before the latest stays readable, as a replayed batch starts from it.
+        By default that is the version before the latest, from which a replayed batch starts.
         """
-        needed = {*self._current(), *self._current(self.version - 1)}
-        return [commit.folder for commit in self._commits() if commit not in needed]
+        needed = self._current(self.version - 1 if keep_from is None else keep_from)
+        return [commit.folder for commit in self._commits() if needed and commit < needed[0]]
 
     def _without_tombstones(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("_deleted").isNull()).select(*self.schema.names)

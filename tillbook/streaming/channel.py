@@ -18,35 +18,35 @@ from tillbook.streaming.job import StreamJob, on_days
 
 _HOUR_AND_ACTION = ["hour_start", "action"]
 
+_REQUEST_LOG = record(
+    day=DAY, hour_start=MOMENT, action=TEXT, device_id=TEXT, request_id=LONG, copies=LONG
+)
+_HOURS = record(
+    hour_start=MOMENT,
+    action=TEXT,
+    n_requests=LONG,
+    n_redelivered=LONG,
+    n_tills=LONG,
+    days_asked=LONG,
+)
+_UPLOAD_LOG = record(day=DAY, hour_start=MOMENT, device_id=TEXT, run_id=LONG, failed=FLAG)
+_ALERTS = record(
+    window_start=MOMENT,
+    window_end=MOMENT,
+    n_runs=LONG,
+    n_failed=LONG,
+    n_tills=LONG,
+    n_tills_failing=LONG,
+)
+
 
 class RequestRates(StreamJob):
     """Consumes requests and keeps ``hours``: requests, redeliveries and tills by action."""
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         super().__init__(spark, output)
-        self.log = self.table(
-            "log",
-            record(
-                day=DAY,
-                hour_start=MOMENT,
-                action=TEXT,
-                device_id=TEXT,
-                request_id=LONG,
-                copies=LONG,
-            ),
-        )
-        self.hours = self.table(
-            "hours",
-            record(
-                hour_start=MOMENT,
-                action=TEXT,
-                n_requests=LONG,
-                n_redelivered=LONG,
-                n_tills=LONG,
-                days_asked=LONG,
-            ),
-            _HOUR_AND_ACTION,
-        )
+        self.log = self.table("log", _REQUEST_LOG)
+        self.hours = self.table("hours", _HOURS, _HOUR_AND_ACTION)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         received = (
@@ -107,21 +107,8 @@ class FailureAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.window_hours, self.min_tills_failing = window_hours, min_tills_failing
-        self.log = self.table(
-            "log", record(day=DAY, hour_start=MOMENT, device_id=TEXT, run_id=LONG, failed=FLAG)
-        )
-        self.alerts = self.table(
-            "alerts",
-            record(
-                window_start=MOMENT,
-                window_end=MOMENT,
-                n_runs=LONG,
-                n_failed=LONG,
-                n_tills=LONG,
-                n_tills_failing=LONG,
-            ),
-            ["window_start"],
-        )
+        self.log = self.table("log", _UPLOAD_LOG)
+        self.alerts = self.table("alerts", _ALERTS, ["window_start"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         uploads = _by_hour(batch.where(F.col("n_rows").isNotNull()))

@@ -18,6 +18,17 @@ from tillbook.streaming.job import StreamJob, on_days
 
 _REQUEST = ["request_id", "device_id", "action"]
 
+_COMMANDS = record(day=DAY, request_id=LONG, device_id=TEXT, ts=MOMENT, cmd=TEXT, action=TEXT)
+_REPLIES = record(request_id=LONG, device_id=TEXT, action=TEXT, reply=TEXT)
+_DAYS = record(
+    device_id=TEXT,
+    export_date=DAY,
+    n_requests=LONG,
+    last_request_ts=MOMENT,
+    n_rows=LONG,
+    gross=MONEY_TOTAL,
+)
+
 
 class RemoteCommands(StreamJob):
     """Consumes requests. Those to unregistered tills, and redeliveries, are ignored.
@@ -36,25 +47,9 @@ class RemoteCommands(StreamJob):
         super().__init__(tables.spark, output)
         self.tables, self.courier, self.overrides = tables, courier, overrides
         self.outbox = Outbox(self.spark, self.folder)
-        self.commands = self.table(
-            "commands",
-            record(day=DAY, request_id=LONG, device_id=TEXT, ts=MOMENT, cmd=TEXT, action=TEXT),
-        )
-        self.replies = self.table(
-            "replies", record(request_id=LONG, device_id=TEXT, action=TEXT, reply=TEXT)
-        )
-        self.days = self.table(
-            "days",
-            record(
-                device_id=TEXT,
-                export_date=DAY,
-                n_requests=LONG,
-                last_request_ts=MOMENT,
-                n_rows=LONG,
-                gross=MONEY_TOTAL,
-            ),
-            EXPORT_DAY,
-        )
+        self.commands = self.table("commands", _COMMANDS)
+        self.replies = self.table("replies", _REPLIES, compacted=False)
+        self.days = self.table("days", _DAYS, EXPORT_DAY)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         if self.days.version >= version:
@@ -73,7 +68,9 @@ class RemoteCommands(StreamJob):
             "days-asked",
         )
         work = days.join(settings, "device_id")
-        attempts = self.outbox.deliver(self.tables, work, self.courier).attempts
+        # If the sales cannot be read, the batch fails and its requests are served on the restart.
+        files = self.outbox.export(self.tables, work)
+        attempts = self.outbox.send(work, files, self.courier).attempts
         others = self._other_replies(commands, settings)
         self.replies.append(_export_replies(asked, attempts).unionByName(others), version)
         self.days.upsert(self._with_earlier(days.join(attempts, EXPORT_DAY), version), version)

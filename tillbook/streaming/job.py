@@ -25,11 +25,12 @@ class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in ``output``, and must stay together."""
 
     output_mode = "append"
+    batches_per_compaction = 100
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         self.spark = spark
         self.folder = output_folder(spark, output)
-        self.stored: list[Table] = []
+        self._compacted: list[Table] = []
 
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -59,19 +60,29 @@ class StreamJob(ABC):
         return self.result()
 
     def compact(self) -> None:
-        """Fold the many small changes that batches leave behind. The job may keep running."""
-        for table in self.stored:
+        """Fold the small changes that batches have left behind, so that reads stay quick."""
+        for table in self._compacted:
             table.compact()
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> Table:
-        """Declare one of the job's tables. One with a ``day`` is kept in order for ``on_days``."""
+    def table(
+        self, name: str, schema: StructType, keys: Sequence[str] = (), compacted: bool = True
+    ) -> Table:
+        """Declare one of the job's tables. Bulky output that no batch reads is not ``compacted``.
+
+        A table with a ``day`` is written in that order, for ``on_days``.
+        """
         sort_by = ["day"] if "day" in schema.names else []
-        self.stored.append(Table(self.spark, f"{self.folder}/{name}", schema, keys, (), sort_by))
-        return self.stored[-1]
+        table = Table(self.spark, f"{self.folder}/{name}", schema, keys, sort_by=sort_by)
+        if compacted:
+            self._compacted.append(table)
+        return table
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         with scratch_scope(self.spark):
-            self.apply(batch, batch_id + 1)
+            self.apply(batch, version)
+        if version % self.batches_per_compaction == 0:
+            self.compact()
 
 
 def on_days(rows: DataFrame, margin: int = 0) -> Column:

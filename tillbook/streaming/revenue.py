@@ -28,6 +28,34 @@ from tillbook.streaming.job import StreamJob, stored_before
 _TILL_DAY = ["device_id", "day"]
 _TILL_HOUR = [*_TILL_DAY, "hour_start"]
 
+_KNOWN_TICKETS = record(device_id=TEXT, ticket_id=LONG, sold_at=MOMENT)
+_WAITING_LINES = record(
+    device_id=TEXT, ticket_id=LONG, idx_element=INT, article_id=LONG, mtt_total=AMOUNT
+)
+_SALES = record(
+    device_id=TEXT,
+    ticket_id=LONG,
+    date_creation=MOMENT,
+    idx_element=INT,
+    article_id=LONG,
+    gross=MONEY,
+    net=MONEY,
+    vat=MONEY,
+)
+_HOUR_TOTALS = record(
+    device_id=TEXT,
+    day=DAY,
+    hour_start=MOMENT,
+    n_lines=LONG,
+    gross=MONEY_TOTAL,
+    net=MONEY_TOTAL,
+    vat=MONEY_TOTAL,
+)
+_TICKET_TOTALS = record(
+    device_id=TEXT, ticket_id=LONG, update_id=LONG, counted_on=DAY, n_lines=LONG, gross=MONEY_TOTAL
+)
+_DAY_TOTALS = record(device_id=TEXT, day=DAY, n_tickets=LONG, n_lines=LONG, gross=MONEY_TOTAL)
+
 
 class SaleMatcher(StreamJob):
     """Consumes ``both_halves`` and appends each valid line to ``sales`` once its ticket is there.
@@ -41,26 +69,9 @@ class SaleMatcher(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.vat_rate = money.rate_literal(vat_rate)
-        self.tickets = self.table("tickets", record(device_id=TEXT, ticket_id=LONG, sold_at=MOMENT))
-        self.waiting = self.table(
-            "waiting",
-            record(
-                device_id=TEXT, ticket_id=LONG, idx_element=INT, article_id=LONG, mtt_total=AMOUNT
-            ),
-        )
-        self.sales = self.table(
-            "sales",
-            record(
-                device_id=TEXT,
-                ticket_id=LONG,
-                date_creation=MOMENT,
-                idx_element=INT,
-                article_id=LONG,
-                gross=MONEY,
-                net=MONEY,
-                vat=MONEY,
-            ),
-        )
+        self.tickets = self.table("tickets", _KNOWN_TICKETS)
+        self.waiting = self.table("waiting", _WAITING_LINES)
+        self.sales = self.table("sales", _SALES, compacted=False)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         tickets, lines = (
@@ -105,37 +116,26 @@ class HourlyRevenue(StreamJob):
     ) -> None:
         super().__init__(tables.spark, output)
         self.tables, self.vat_rate = tables, as_rate(vat_rate)
-        schema = record(
-            device_id=TEXT,
-            day=DAY,
-            hour_start=MOMENT,
-            n_lines=LONG,
-            gross=MONEY_TOTAL,
-            net=MONEY_TOTAL,
-            vat=MONEY_TOTAL,
-        )
-        self.hours = self.table("hours", schema, _TILL_HOUR)
+        self.hours = self.table("hours", _HOUR_TOTALS, _TILL_HOUR)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        totals = sales.line_totals(batch, self.vat_rate)
         known = prefiltered(
             sales.sale_tickets(self.tables.tickets), sales.sale_lines(batch), sales.ticket_block()
         )
-        tickets = totals.join(known, TICKET).withColumns(
-            {"day": clock.day_of("sold_at"), "hour_start": clock.hour_start(F.col("sold_at"))}
-        )
-        added = materialize(self._summed(tickets), "hours")
+        tickets = sales.line_totals(batch, self.vat_rate).join(known, TICKET)
+        by_hour = {"day": clock.day_of("sold_at"), "hour_start": clock.hour_start(F.col("sold_at"))}
+        added = materialize(_hour_totals(tickets.withColumns(by_hour)), "hours")
         before = stored_before(self.hours, version, added)
-        self.hours.upsert(self._summed(before.unionByName(added)), version)
+        self.hours.upsert(_hour_totals(before.unionByName(added)), version)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("day")
 
-    @staticmethod
-    def _summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_TILL_HOUR).agg(
-            F.sum("n_lines").alias("n_lines"), *sales.money_totals("gross", "net", "vat")
-        )
+
+def _hour_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_TILL_HOUR).agg(
+        F.sum("n_lines").alias("n_lines"), *sales.money_totals("gross", "net", "vat")
+    )
 
 
 def hourly_revenue_stream(
@@ -157,23 +157,8 @@ class CorrectedTotals(StreamJob):
     def __init__(self, tables: Tables, output: str | None = None) -> None:
         super().__init__(tables.spark, output)
         self.tables = tables
-        self.tickets = self.table(
-            "tickets",
-            record(
-                device_id=TEXT,
-                ticket_id=LONG,
-                update_id=LONG,
-                counted_on=DAY,
-                n_lines=LONG,
-                gross=MONEY_TOTAL,
-            ),
-            TICKET,
-        )
-        self.days = self.table(
-            "days",
-            record(device_id=TEXT, day=DAY, n_tickets=LONG, n_lines=LONG, gross=MONEY_TOTAL),
-            _TILL_DAY,
-        )
+        self.tickets = self.table("tickets", _TICKET_TOTALS, TICKET)
+        self.days = self.table("days", _DAY_TOTALS, _TILL_DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         totals = sales.line_totals(self.tables.lines)
@@ -181,49 +166,47 @@ class CorrectedTotals(StreamJob):
             {"update_id": F.lit(None), "counted_on": clock.day_of("sold_at")}
         )
         self.tickets.replace(dated, version=0)
-        self.days.replace(self._summed(self._booked(self.tickets.read(0), "counted_on", 1)), 0)
+        self.days.replace(_day_totals(_booked(self.tickets.read(0), "counted_on", 1)), version=0)
         return stream
 
     def apply(self, batch: DataFrame, version: int) -> None:
         counted_on = F.when(sales.is_live(), clock.day_of("date_creation")).alias("counted_on")
         latest = sales.keyed_tickets(latest_updates(batch))
-        updates = latest.select(*TICKET, "update_id", counted_on)
         moves = materialize(
-            prefiltered(self.tickets.read(version - 1), updates, TICKET)
+            prefiltered(self.tickets.read(version - 1), sales.keyed_tickets(batch), TICKET)
             .withColumnsRenamed({"update_id": "known", "counted_on": "was_on"})
-            .join(updates, TICKET)
+            .join(latest.select(*TICKET, "update_id", counted_on), TICKET)
             .where(F.col("known").isNull() | (F.col("known") < F.col("update_id"))),
             "moves",
         )
         self.tickets.upsert(moves, version)
 
-        leaving, arriving = self._booked(moves, "was_on", -1), self._booked(moves, "counted_on", 1)
-        changes = leaving.unionByName(arriving)
-        touched = changes.select(*_TILL_DAY).distinct()
-        before = stored_before(self.days, version, touched)
-        after = self._summed(before.unionByName(changes)).where(F.col("n_tickets") > 0)
-        self.days.upsert(after, version, clear=touched)
+        changes = _booked(moves, "was_on", -1).unionByName(_booked(moves, "counted_on", 1))
+        after = _day_totals(stored_before(self.days, version, changes).unionByName(changes))
+        is_empty = F.col("n_tickets") == 0
+        self.days.upsert(after.where(~is_empty), version, clear=after.where(is_empty))
 
     def result(self) -> DataFrame:
         return self.days.read().withColumnRenamed("day", "sale_date")
 
-    @staticmethod
-    def _booked(tickets: DataFrame, day: str, sign: int) -> DataFrame:
-        return tickets.where(F.col(day).isNotNull()).select(
-            "device_id",
-            F.col(day).alias("day"),
-            F.lit(sign).alias("n_tickets"),
-            (F.col("n_lines") * sign).alias("n_lines"),
-            (F.col("gross") * sign).alias("gross"),
-        )
 
-    @staticmethod
-    def _summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_TILL_DAY).agg(
-            F.sum("n_tickets").alias("n_tickets"),
-            F.sum("n_lines").alias("n_lines"),
-            *sales.money_totals("gross"),
-        )
+def _booked(tickets: DataFrame, day: str, sign: int) -> DataFrame:
+    """What the tickets add to (``sign`` 1) or take from (-1) the day in the named column."""
+    return tickets.where(F.col(day).isNotNull()).select(
+        "device_id",
+        F.col(day).alias("day"),
+        F.lit(sign).alias("n_tickets"),
+        (F.col("n_lines") * sign).alias("n_lines"),
+        (F.col("gross") * sign).alias("gross"),
+    )
+
+
+def _day_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_TILL_DAY).agg(
+        F.sum("n_tickets").alias("n_tickets"),
+        F.sum("n_lines").alias("n_lines"),
+        *sales.money_totals("gross"),
+    )
 
 
 def corrected_totals_stream(

@@ -17,6 +17,12 @@ from tillbook.streaming.job import StreamJob, on_days
 
 OFFLINE_AFTER_SECONDS = 20 * clock.MINUTE
 
+_STATUS_RECORDS = record(
+    device_id=TEXT, state=TEXT, schedule=TEXT, last_run=TEXT, status_ts=MOMENT, status_json=TEXT
+)
+_SEEN_MESSAGES = record(day=DAY, message_id=LONG, device_id=TEXT, ts=MOMENT)
+_SESSIONS = record(device_id=TEXT, online_from=MOMENT, last_seen=MOMENT, n_messages=LONG)
+
 
 class StatusBoard(StreamJob):
     """Consumes runs and keeps every registered till's status record in ``records``.
@@ -29,15 +35,7 @@ class StatusBoard(StreamJob):
     def __init__(self, tables: Tables, started_at: Moment, output: str | None = None) -> None:
         super().__init__(tables.spark, output)
         self.tables, self.started_at = tables, clock.moment_literal(started_at)
-        schema = record(
-            device_id=TEXT,
-            state=TEXT,
-            schedule=TEXT,
-            last_run=TEXT,
-            status_ts=MOMENT,
-            status_json=TEXT,
-        )
-        self.records = self.table("records", schema, ["device_id"])
+        self.records = self.table("records", _STATUS_RECORDS, ["device_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         idle = effective_settings(self.tables.devices).withColumns(
@@ -95,12 +93,8 @@ class OnlineSessions(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.pause_seconds = pause_seconds
-        self.seen = self.table("seen", record(day=DAY, message_id=LONG, device_id=TEXT, ts=MOMENT))
-        self.sessions = self.table(
-            "sessions",
-            record(device_id=TEXT, online_from=MOMENT, last_seen=MOMENT, n_messages=LONG),
-            ["device_id", "online_from"],
-        )
+        self.seen = self.table("seen", _SEEN_MESSAGES)
+        self.sessions = self.table("sessions", _SESSIONS, ["device_id", "online_from"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         received = batch.select(clock.day_of("ts").alias("day"), "message_id", "device_id", "ts")

@@ -14,6 +14,12 @@ from tillbook.streaming.job import StreamJob, stored_before
 
 _TILL_DAY = ["device_id", "day"]
 
+_DAMAGED = StructType([*UPLOADS, *record(reason=TEXT)])
+_DAYS = record(device_id=TEXT, day=DAY, upload_id=LONG, received_at=MOMENT, n_versions=LONG)
+_RECORDS = StructType(
+    [*record(device_id=TEXT, export_date=DAY, upload_id=LONG, record_no=LONG), *EXPORT]
+)
+
 
 class UploadStore(StreamJob):
     """Consumes uploads. ``records`` holds, per till and day, those of the file received last.
@@ -24,14 +30,9 @@ class UploadStore(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         super().__init__(spark, output)
-        self.damaged = self.table("damaged", StructType([*UPLOADS, *record(reason=TEXT)]))
-        self.days = self.table(
-            "days",
-            record(device_id=TEXT, day=DAY, upload_id=LONG, received_at=MOMENT, n_versions=LONG),
-            _TILL_DAY,
-        )
-        origin = record(device_id=TEXT, export_date=DAY, upload_id=LONG, record_no=LONG)
-        self.records = self.table("records", StructType([*origin, *EXPORT]), EXPORT_DAY)
+        self.damaged = self.table("damaged", _DAMAGED, compacted=False)
+        self.days = self.table("days", _DAYS, _TILL_DAY)
+        self.records = self.table("records", _RECORDS, EXPORT_DAY, compacted=False)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         inspected = materialize(uploads.inspect(batch), "uploads")
