@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from tillbook.operators import baskets, ordered
 from tillbook.operators.components import connected_components
+from tillbook.operators.frequent_sets import frequent_sets
 from tillbook.operators.typos import one_edit_pairs
 
 
@@ -133,3 +134,18 @@ def test_stock_takes_are_counted_without_forming_their_billions_of_pairs(spark):
     everything = list(range(60_000))
     contents = [everything, everything, [5, 9], *([article] for article in everything)]
     assert pairs_in(spark, contents, 3) == {(5, 9): 3}
+
+
+def test_frequent_sets_of_every_size_are_found_beside_a_very_long_basket(spark, dice):
+    contents = [sorted(dice.sample(range(12), dice.randint(1, 8))) for _ in range(200)]
+    contents += [[item] for item in range(12, 1500)] * 3
+    counts = Counter()
+    for basket in contents:
+        for size in range(1, len(basket) + 1):
+            counts.update(itertools.combinations(basket, size))
+    rows = [(basket,) for basket in [*contents, list(range(1500))]]
+
+    found = rows_of(frequent_sets(spark.createDataFrame(rows, "items array<int>"), 4))
+
+    assert found == sorted((list(items), n + 1) for items, n in counts.items() if n + 1 >= 4)
+    assert max(len(items) for items, _ in found) >= 6

@@ -32,7 +32,7 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> list[int]:
     """Hashes of the keys that have very many rows, judged from a thin sample of the key columns.
 
     Adaptive execution goes by bytes, and so overlooks a mass of repeated rows, which compresses

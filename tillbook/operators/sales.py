@@ -108,15 +108,16 @@ def with_lines(
     """
     candidates = sale_lines(lines)
     giant_tickets = hot_keys(candidates, TICKET)
-    if few_tickets:
+    if few_tickets or numbered:
         tickets = materialize(tickets, "tickets")
+    if few_tickets:
         candidates = prefiltered(candidates, tickets, ticket_block())
     joined = salted_join(candidates, tickets, TICKET, hot=giant_tickets)
     if not numbered:
         return joined
-    if giant_tickets:
-        return number_rows_by_range(joined, EXPORT_DAY, [*EXPORT_ORDER, SPREAD], "row_no")
     second = clock.time_slice(F.col("sold_at"), 1)
+    if giant_tickets or hot_keys(tickets, ["device_id", second]):
+        return number_rows_by_range(joined, EXPORT_DAY, [*EXPORT_ORDER, SPREAD], "row_no")
     return number_rows(joined, EXPORT_DAY, EXPORT_ORDER, second, "row_no")
 
 

@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import labels, money
 from tillbook.operators import sales
 from tillbook.operators.baskets import PAIR, article_baskets, article_support, pair_support
+from tillbook.operators.frequent_sets import frequent_sets
 from tillbook.operators.joins import join_summary
 from tillbook.schemas import TICKET
 from tillbook.sources.tables import Source, open_tables
@@ -41,25 +41,21 @@ def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) -> D
 def frequent_baskets(
     spark: SparkSession, source: Source, min_baskets: int = 5, one_in: int = 500
 ) -> DataFrame:
-    """Sets of two or more product names that sell together across the fleet, by FP-growth.
+    """Sets of two or more product names that sell together across the fleet.
 
     A set must be in at least ``min_baskets`` baskets, and in one in ``one_in`` of all.
     """
     tables = open_tables(spark, source)
     bought = tables.lines.where((F.col("mtt_total") > 0) & ~labels.is_blank(F.col("libelle")))
-    names = F.collect_set(labels.product_name(F.col("libelle"))).alias("items")
+    names = F.sort_array(F.collect_set(labels.product_name(F.col("libelle")))).alias("items")
     per_number = sales.sale_lines(bought).groupBy(*TICKET).agg(names)
     valid = per_number.join(sales.sale_tickets(tables.tickets), TICKET, "semi")
     baskets = materialize(valid.select("items"), "baskets")
     n_all = baskets.count()
-    threshold = max(min_baskets, math.ceil(n_all / one_in))
-    # FP-growth takes a share and rounds it up to a count; half a basket absorbs floating error.
-    share = (threshold - 0.5) / max(n_all, threshold)
-    tasks = spark.sparkContext.defaultParallelism
-    sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-    return sets.where((F.size("items") > 1) & (F.col("freq") >= threshold)).select(
-        F.sort_array("items").alias("product_names"),
+    sets = frequent_sets(baskets, max(min_baskets, math.ceil(n_all / one_in)))
+    return sets.where(F.size("items") > 1).select(
+        F.col("items").alias("product_names"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("n_baskets"),
-        money.ratio(F.col("freq"), F.lit(n_all)).alias("support"),
+        "n_baskets",
+        money.ratio(F.col("n_baskets"), F.lit(n_all)).alias("support"),
     )
