@@ -2,6 +2,8 @@
 
 from configparser import ConfigParser
 
+import pytest
+
 from tests.support import rows_of
 from tillbook.schemas import DEVICES
 from tillbook.sources.config_files import SETTINGS, read_config_files
@@ -26,3 +28,10 @@ def test_settings_are_read_as_typed(spark, tmp_path):
 
     assert devices.columns == DEVICES.names
     assert rows_of(devices) == sorted(expected)
+
+
+def test_two_files_for_one_till_are_refused(spark, tmp_path):
+    (tmp_path / "a.conf").write_text("[query]\n")
+    (tmp_path / "copy.conf").write_text("[api]\ndevice_id = a\n")
+    with pytest.raises(ValueError, match="several files"):
+        read_config_files(spark, str(tmp_path))

@@ -28,9 +28,9 @@ LINE_ORDER = ["idx_element", "article_id", "mtt_total", "quantite", "libelle"]
 EXPORT_ORDER = ["sold_at", "ticket_id", *LINE_ORDER]
 
 
-def is_live(flag: str = "is_annule") -> Column:
-    """Whether a cancellation flag is unset, in a form that file scans can push down."""
-    return F.col(flag).isNull() | (F.col(flag) == 0)
+def is_live() -> Column:
+    """Whether the cancellation flag is unset, in a form that file scans can push down."""
+    return F.col("is_annule").isNull() | (F.col("is_annule") == 0)
 
 
 def live(rows: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def sale_lines(lines: DataFrame) -> DataFrame:
 def with_lines(
     tickets: DataFrame, lines: DataFrame, few_tickets: bool = False, numbered: bool = False
 ) -> DataFrame:
-    """One row per valid line of the given sale tickets.
+    """One row per valid line of the given sale tickets, with the ``SPREAD`` of a salted join.
 
     Lines carry no date, so all of them are scanned. With ``few_tickets``, those that belong to
     other tickets are at least dropped before the shuffle. With ``numbered``, each line gets

@@ -57,7 +57,9 @@ class Exporter:
         Started every few minutes, this serves each till once a day at its own time. A run that
         failed counts as had; ``resume`` makes up for it.
         """
-        had = self.outbox.runs().where(F.col("kind") == outcomes.SCHEDULED)
+        # The oldest day in question is the one that yesterday morning's run exported.
+        recent = F.col("export_date") >= F.date_sub(clock.day_literal(as_moment(moment).date()), 2)
+        had = self.outbox.runs().where(recent & (F.col("kind") == outcomes.SCHEDULED))
         waiting = work_lists.last_due(self._settings(), moment).join(had, EXPORT_DAY, "anti")
         work = self._fixed(waiting.select(*EXPORT_DAY, "fire_at"))
         return self._deliver(work, outcomes.SCHEDULED, passed_on="fire_at")

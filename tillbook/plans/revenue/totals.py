@@ -19,11 +19,11 @@ def ticket_receipts(
     """One receipt per ticket with valid lines: totals, cashier, and the labels in printed order."""
     tables = open_tables(spark, source)
     tickets = sales.export_tickets(tables.tickets, tables.users, vat_rate)
-    # A receipt is one row, so its lines have to meet; the join's shuffle already sees to that.
-    lines = sales.sale_lines(tables.lines).fillna({"libelle": ""}).join(tickets, TICKET)
+    # A receipt is one row, so its lines have to meet; a merge join's shuffle sees to that.
+    lines = sales.sale_lines(tables.lines).join(tickets.hint("merge"), TICKET)
     printed = F.sort_array(F.collect_list(F.struct(*sales.LINE_ORDER)))
     return (
-        sales.with_vat_split(lines, F.col("vat_rate"))
+        sales.with_vat_split(lines.fillna({"libelle": ""}), F.col("vat_rate"))
         .groupBy(*TICKET, F.col("sold_at").alias("date_creation"), F.col("login").alias("cashier"))
         .agg(
             F.count("*").alias("n_lines"),

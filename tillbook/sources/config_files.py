@@ -18,7 +18,8 @@ SETTINGS = {
 def read_config_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file, with the settings as typed and null for those that are absent.
 
-    A till that pins no ``device_id`` is named after its file, less the extension.
+    A till that pins no ``device_id`` is named after its file, less the extension. Two files for one
+    till are refused, as its lines would be exported twice.
     """
     typed = {column: _setting(F.col("value"), *place) for column, place in SETTINGS.items()}
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -26,7 +27,10 @@ def read_config_files(spark: SparkSession, path: str) -> DataFrame:
         F.nullif(typed["device_id"], F.lit("")), F.regexp_replace(file_name, r"\.[^.]*\z", "")
     )
     files = spark.read.text(path, wholetext=True)
-    return files.select(*(value.alias(column) for column, value in typed.items()))
+    devices = files.select(*(value.alias(column) for column, value in typed.items()))
+    if repeated := devices.groupBy("device_id").count().where("count > 1").first():
+        raise ValueError(f"several files configure the till {repeated.device_id!r}")
+    return devices
 
 
 def _setting(text: Column, section: str, key: str) -> Column:

@@ -21,11 +21,14 @@ class TaskFiles:
 
     def __init__(self) -> None:
         self._roots: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
+        self._folders: set[str] = set()
 
     def create(self, path: str) -> pa.NativeFile:
         """Open a new file for writing, in a folder that need not exist yet."""
         file_system, location = self._locate(path)
-        file_system.create_dir(posixpath.dirname(location))
+        if (folder := posixpath.dirname(path)) not in self._folders:
+            file_system.create_dir(posixpath.dirname(location))
+            self._folders.add(folder)
         return file_system.open_output_stream(location, compression=None)
 
     @contextmanager

@@ -88,7 +88,8 @@ class StreamJob(ABC):
 def on_days(rows: DataFrame, margin: int = 0) -> Column:
     """A literal filter for the ``day`` values of ``rows``, and ``margin`` days around each.
 
-    Being literal, it lets the scan of a stored table skip all other days' row groups.
+    Being literal, it lets the scan of a stored table skip all other days' row groups. Only the
+    distinct days are collected.
     """
     days = {
         row.day + timedelta(offset)
