@@ -20,15 +20,16 @@ LABELS = [
     *["long note " * 300, "long note " * 299 + "long nose "],
 ]
 AMOUNTS = ["2.20"] * 8 + ["-2.20"] * 2 + ["9.99", "-9.99", "11", "0.44", "0.004", "-0.004", "0.005"]
-AMOUNTS += ["0", None, "123456789.1235"]
-QUANTITIES = ["1"] * 8 + ["2", "3", "0.001", "-1", "0", None]
+AMOUNTS += ["0", None, "99999999999999.9999", "-99999999999999.9999"]
+QUANTITIES = ["1"] * 8 + ["2", "3", "0.001", "999999999.999", "-1", "0", None]
 FLAGS = [0] * 12 + [None, None, 1, 2, -1]
 
 # Moments are one of these starts plus one of these steps, so that many lie exactly on a limit.
 STARTS = [
     *["2024-01-15 00:00:00", "2024-01-15 09:00:00", "2024-01-15 13:00:00", "2024-01-15 20:00:00"],
     *["2024-01-01 00:00:00", "2024-02-01 00:00:00", "2024-03-01 00:00:00", "2024-03-31 01:59:00"],
-    *["2024-04-01 00:00:00", "2000-01-01 00:00:00", "1969-12-31 23:59:30"],
+    *["2024-04-01 00:00:00", "2000-01-01 00:00:00", "1969-12-31 23:59:30", "1582-10-10 00:00:00"],
+    *["0100-01-01 00:00:00", "9999-01-01 00:00:00"],
 ]
 STEPS = [0, 0, 0, -1e-6, 1e-6, 0.25, 60, 60.000001, 1200, 3600, 3600.000001, 14400, 14400.000001]
 STEPS += [30 * 86400, 30 * 86400 + 1e-6]

@@ -10,7 +10,6 @@ replayed after a stop, it finds the same input and skips the writes that had alr
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,12 +90,10 @@ def on_days(rows: DataFrame, margin: int = 0) -> Column:
     Being literal, it lets the scan of a stored table skip all other days' row groups. Only the
     distinct days are collected.
     """
-    days = {
-        row.day + timedelta(offset)
-        for row in rows.select("day").distinct().collect()
-        for offset in range(-margin, margin + 1)
-    }
-    return F.col("day").isin(sorted(days))
+    around = F.explode(F.sequence(F.date_sub("day", margin), F.date_add("day", margin)))
+    days = rows.select("day").distinct().select(around.alias("day")).selectExpr("string(day)")
+    literals = sorted({f"DATE '{row.day}'" for row in days.collect()})
+    return F.expr(f"day IN ({', '.join(literals)})") if literals else F.lit(False)
 
 
 def stored_before(table: Table, version: int, rows: DataFrame) -> DataFrame:
