@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": ZONE,
             "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE}",
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },

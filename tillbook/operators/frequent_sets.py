@@ -5,7 +5,7 @@ counts the sets that one more item makes. Equal rests are counted rather than re
 that extend no frequent set are struck from them, so the table shrinks quickly.
 
 This is FP-growth's search with its conditional databases kept as rows. MLlib keeps them as one
-tree per task, which has to fit in memory and overflows the stack on a single very long basket.
+tree per task, which has to fit in memory and is as deep as the longest basket.
 """
 
 from functools import reduce

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # Join by hashing instead of sorting where every measured partition is small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Every batch of a stream builds the same plans again; these two make that cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
