@@ -1,6 +1,8 @@
 """Every job against its reference SQL: on the sample fleet, an awkward one and an empty one."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -28,12 +30,12 @@ def results(request, spark, folders):
 
     def run(name: str, tables: str):
         result = JOBS[name](spark, folders[tables])
-        return result.columns, rows_of(result)
+        return dict(result.dtypes), rows_of(result)
 
     tests_here = (item for item in request.session.items if item.module is request.module)
-    selected = [item.callspec.params for item in tests_here]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in tests_here]
     with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
         pool.shutdown(cancel_futures=True)
 
 
@@ -44,7 +46,7 @@ def test_job_equals_its_sql(results, folders, name, tables):
     expected = duck(folders[tables]).sql(reference_sql(name))
     found, wanted = bag(rows), bag(expected.fetchall())
 
-    assert columns == list(expected.columns)
+    assert list(columns) == list(expected.columns)
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
     assert bool(rows) == (tables != "empty")
 
@@ -57,3 +59,13 @@ def test_estimate_or_model_copes_with_odd_tables(results, name, tables):
 
     assert bool(rows) == (tables != "empty")
     assert all(value is not None and value == value for value in values)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_returns_its_documented_columns(results, name, tables):
+    page = (Path(__file__).parents[1] / "docs" / "results.md").read_text("utf-8")
+    documented = re.search(rf"(?s)### `\w+\.{name}`.*?```(.*?)```", page)[1]
+    columns, _ = results[name, tables].result()
+
+    assert ", ".join(map(" ".join, columns.items())) == " ".join(documented.split())
