@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tests.receivers import posts, recording_receiver
 from tests.support import HEADER, rows_of, tables
 from tillbook.plans.export.exporter import Exporter
+from tillbook.plans.export.jobs import export_and_deliver
 from tillbook.sinks import run_log
 from tillbook.sinks.day_files import day_file_path
 from tillbook.sinks.delivery import Courier, DeliveryFailed
@@ -134,6 +135,13 @@ def test_unreadable_sales_fail_every_day_and_send_nothing(exporter, sent):
     assert posts(sent) == []
 
 
+def test_a_dry_run_does_not_count_as_a_delivery(spark, exporter):
+    job = exporter(devices=[{}])
+    export_and_deliver(spark, job.tables, "2024-01-15", job.outbox.folder)
+
+    assert job.resume("2024-01-16", 1).attempts.count() == 1
+
+
 def test_a_key_never_reaches_the_run_log(exporter):
     def complain(upload):
         raise ValueError(f"bad headers {upload.headers}")

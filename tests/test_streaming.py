@@ -64,7 +64,7 @@ def test_a_stop_after_each_write_of_a_batch_changes_nothing(
             assert "power cut" in str(stop) and stops < 5
 
     assert stops > 0
-    assert (tmp_path / "checkpoint" / "commits" / "2").exists()
+    assert len(list(tmp_path.rglob("checkpoint/commits/2"))) == 1
     assert bag(rows_of(result)) == bag(by_sql(shuffled_fleet, name))
 
 
@@ -83,6 +83,13 @@ def test_a_late_message_joins_two_sessions_also_after_compaction(spark, tmp_path
     assert rows_of(sessions) == [("a", at(0)["ts"], at(40)["ts"], 3)]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, arrive):
+    job = OnlineSessions(spark, str(tmp_path))
+    job.seen.append(job.seen.read(), version=1)
+    with pytest.raises(ValueError, match="checkpoint is missing"):
+        job.catch_up(arrive("status", []))
+
+
 def test_late_successes_withdraw_an_alert(spark, tmp_path, arrive):
     def uploads(tills: str, status: int) -> list[dict]:
         run = {"ts": "2024-01-15 00:30", "http_status": status}

@@ -42,10 +42,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _deliver(arguments: argparse.Namespace) -> int:
-    spark = build_session()
-    outbox = Outbox.at(spark, _outbox_folder(arguments))
-    tables = _tables(spark, arguments)
-    exporter = Exporter(tables, outbox, _courier(arguments), _overrides(arguments))
+    spark, courier = build_session(), _courier(arguments)
+    outbox = Outbox.at(spark, arguments.output, courier)
+    exporter = Exporter(_tables(spark, arguments), outbox, courier, _overrides(arguments))
     delivery = arguments.start(exporter, arguments)
     if "days" in arguments:
         reports = publish(delivery.reports(), f"{outbox.folder}/reports")
@@ -61,8 +60,8 @@ def _deliver(arguments: argparse.Namespace) -> int:
 
 def _serve(arguments: argparse.Namespace) -> int:
     spark = build_session()
-    tables, folder = _tables(spark, arguments), _outbox_folder(arguments)
-    job = RemoteCommands(tables, _courier(arguments), folder, _overrides(arguments))
+    tables = _tables(spark, arguments)
+    job = RemoteCommands(tables, _courier(arguments), arguments.output, _overrides(arguments))
     trigger = {"availableNow": True} if arguments.once else {"processingTime": arguments.every}
     job.start(watch_folder(spark, "requests", arguments.requests), **trigger).awaitTermination()
     return 0
@@ -112,11 +111,6 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
     return tables if arguments.source else tables.using(runs=no_rows(spark, RUNS))
 
 
-def _outbox_folder(arguments: argparse.Namespace) -> str:
-    """A dry run keeps to itself, or its log would make later runs take days for delivered."""
-    return f"{arguments.output}/dry-run" if arguments.dry_run else arguments.output
-
-
 def _courier(arguments: argparse.Namespace) -> Courier:
     receiver = receivers.DryRunReceiver() if arguments.dry_run else receivers.http_receiver
     return Courier(

@@ -15,7 +15,7 @@ MAX_HOT_KEYS = 1000
 _HITS_PER_HOT_KEY = 20
 SPREAD = "spread"
 
-# The filter of ``prefiltered`` has at most this many 64-bit words, however many keys go into it.
+# A Bloom filter has at most this many 64-bit words, however many keys go into it.
 FILTER_WORDS = 2**21
 _BITS_PER_KEY = 3
 
@@ -79,13 +79,16 @@ def salted_join(
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """``bloom_filtered`` ahead of a join, where the rows are many enough for that to pay."""
+    return rows if _is_small(rows) else bloom_filtered(rows, wanted, keys)
+
+
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """The rows whose keys are in ``wanted``, and a few others, without shuffling ``rows``.
 
     The keys go into a Bloom filter of bounded size, which is broadcast. Beyond some fifty million
     keys it lets more and more rows through, and the exact join that must follow has more to do.
     """
-    if _is_small(rows):
-        return rows
     hashed = F.xxhash64(*keys)
     word, bits = F.pmod(hashed, F.lit(FILTER_WORDS)), F.lit(0).cast("long")
     for place in range(_BITS_PER_KEY):

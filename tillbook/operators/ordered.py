@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import duration, time_slice
+from tillbook.operators.joins import join_summary
 from tillbook.storage.folders import materialize
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -170,16 +171,24 @@ def as_of_join(
 
     That is the last one at or before it, or with ``forward`` the first one at or after it; null
     if there is none. ``match`` is a struct of the right row's other columns, which also order
-    right rows that tie. Both sides are merged into one sequence, so no pairs of rows are formed.
+    right rows that tie. Both sides are reduced to one sequence of distinct values of ``on``, so no
+    pairs of rows are formed and ties cost nothing.
     """
-    payload = [on, *(column for column in right.columns if column not in {*keys, on})]
-    candidates = right.select(*keys, on, F.struct(*payload).alias("_candidate"))
-    merged = left.withColumn("_side", F.lit(0)).unionByName(
-        candidates.withColumn("_side", F.lit(1 if forward else -1)), allowMissingColumns=True
+    point = [*keys, on]
+    payload = F.struct(on, *(column for column in right.columns if column not in point))
+    best = (F.min if forward else F.max)("_candidate")
+    points = (
+        left.select(*point, F.lit(True).alias("_asked"))
+        .unionByName(right.select(*point, payload.alias("_candidate")), allowMissingColumns=True)
+        .groupBy(*point)
+        .agg(best.alias("_candidate"), F.bool_or("_asked").alias("_asked"))
     )
-    order = [on, "_side", "_candidate"]
-    matched = carry(merged, keys, order, slices, F.col("_candidate"), "match", descending=forward)
-    return matched.where(F.col("_side") == 0).select(*left.columns, "match")
+    carried = carry(
+        materialize(points, "points"), keys, [on], slices, F.col("_candidate"), "_nearest", forward
+    )
+    match = F.coalesce("_candidate", "_nearest").alias("match")
+    matched = join_summary(left, carried.where("_asked").select(*point, match), point)
+    return matched.select(*left.columns, "match")
 
 
 def _never_null(slice_: Column) -> Column:

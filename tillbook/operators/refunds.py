@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import clock
 from tillbook.operators import sales
-from tillbook.operators.joins import prefiltered
+from tillbook.operators.joins import bloom_filtered
 from tillbook.operators.ordered import as_of_join
 from tillbook.schemas import ARTICLE, TICKET
 from tillbook.storage.folders import materialize
@@ -36,11 +36,9 @@ def match_refunds(
             "sold_at": F.col("refunded_at") - F.expr("INTERVAL 1 MICROSECOND"),
         }
     )
-    of_refunded_goods = prefiltered(with_article.where(amount > 0), refunds, _SAME_GOODS)
-    candidates = (
-        sales.valid_lines(tickets, of_refunded_goods)
-        .groupBy(*_SAME_GOODS, "sold_at")
-        .agg(F.max("ticket_id").alias("sale_ticket_id"))
+    of_refunded_goods = bloom_filtered(with_article.where(amount > 0), refunds, _SAME_GOODS)
+    candidates = sales.valid_lines(tickets, of_refunded_goods).select(
+        *_SAME_GOODS, "sold_at", F.col("ticket_id").alias("sale_ticket_id")
     )
     hour = clock.time_slice(F.col("sold_at"), clock.HOUR)
     age = F.col("refunded_at") - F.col("match.sold_at")

@@ -24,7 +24,7 @@ def minute_slices() -> list[Column]:
 
 def with_last_run(moments: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``run_id`` and ``last_run``, for the till's latest run at or before the row's ``ts``."""
-    described = distinct_runs(runs, outcomes.last_run_text().alias("last_run"))
+    described = runs.select("device_id", "ts", "run_id", outcomes.last_run_text().alias("last_run"))
     return as_of_join(moments, described, ["device_id"], "ts", minute_slices()).select(
         *moments.columns,
         "match.run_id",

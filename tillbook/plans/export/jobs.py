@@ -1,6 +1,7 @@
 """The export jobs as tables of their results.
 
-Day files and the run log go to ``output``. Unless a ``courier`` is given, the send is a dry run.
+Day files and the run log go to ``output``. Unless a ``courier`` is given, the send is a dry run,
+which keeps to ``<output>/dry-run``.
 """
 
 from collections.abc import Callable, Sequence
@@ -144,4 +145,5 @@ def _at_each(
 def _exporter(
     spark: SparkSession, source: Source, output: str | None, courier: Courier, overrides: Overrides
 ) -> Exporter:
-    return Exporter(open_tables(spark, source), Outbox.at(spark, output), courier, overrides)
+    outbox = Outbox.at(spark, output, courier)
+    return Exporter(open_tables(spark, source), outbox, courier, overrides)

@@ -167,7 +167,7 @@ def upload_export(
     courier: Courier = defaults.DRY_RUN_WITH_KEYS,
 ) -> DataFrame:
     """Send one day's files and return what the outbox's run log then says about that day."""
-    outbox = Outbox.at(spark, output)
+    outbox = Outbox.at(spark, output, courier)
     Exporter(open_tables(spark, source), outbox, courier).export_day(day)
     logged = outbox.runs().where(F.col("export_date") == clock.day_literal(day))
     return logged.select(*EXPORT_DAY, "kind", outcomes.result_text().alias("result"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import clock, outcomes
 from tillbook.operators import messages
 from tillbook.operators.ordered import as_of_join
-from tillbook.operators.runs import distinct_runs, minute_slices, with_last_run
+from tillbook.operators.runs import minute_slices, with_last_run
 from tillbook.operators.settings import effective_settings
 from tillbook.schemas import EXPORT_DAY
 from tillbook.sources.tables import Source, open_tables
@@ -37,10 +37,8 @@ def sync_request_latency(
     """Every sync request with the first sync run of its day that ended in time, and the wait."""
     tables = open_tables(spark, source)
     asked = _requests_for(tables.requests, outcomes.SYNC)
-    syncs = distinct_runs(
-        tables.runs.where(F.col("kind") == outcomes.SYNC),
-        "export_date",
-        outcomes.is_ok().alias("is_ok"),
+    syncs = tables.runs.where(F.col("kind") == outcomes.SYNC).select(
+        *EXPORT_DAY, "ts", "run_id", outcomes.is_ok().alias("is_ok")
     )
     dated = asked.withColumn("export_date", clock.day_of("ts"))
     matched = as_of_join(dated, syncs, EXPORT_DAY, "ts", minute_slices(), forward=True)

@@ -11,6 +11,7 @@ from tillbook.parameters import Moment
 from tillbook.schemas import EXPORT_DAY
 from tillbook.sinks.day_files import FILES, write_day_files
 from tillbook.sinks.delivery import Courier, Delivery, send_files
+from tillbook.sinks.receivers import DryRunReceiver
 from tillbook.sinks.run_log import read_run_log
 from tillbook.sources.tables import Tables
 from tillbook.storage.folders import output_folder
@@ -27,9 +28,17 @@ class Outbox:
     folder: str
 
     @classmethod
-    def at(cls, spark: SparkSession, output: str | None) -> "Outbox":
-        """The outbox in the caller's folder, or one in scratch space."""
-        return cls(spark, output_folder(spark, output))
+    def at(
+        cls, spark: SparkSession, output: str | None, courier: Courier | None = None
+    ) -> "Outbox":
+        """The outbox in the caller's folder, or one in scratch space.
+
+        A ``courier`` that only rehearses gets the subfolder ``dry-run``. In the real log, its
+        attempts would make later runs take days for delivered.
+        """
+        folder = output_folder(spark, output)
+        rehearses = courier is not None and isinstance(courier.receiver, DryRunReceiver)
+        return cls(spark, f"{folder}/dry-run" if rehearses else folder)
 
     @property
     def files_folder(self) -> str:

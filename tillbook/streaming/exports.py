@@ -44,9 +44,9 @@ class RemoteCommands(StreamJob):
         output: str | None = None,
         overrides: Overrides = OWN_SETTINGS,
     ) -> None:
-        super().__init__(tables.spark, output)
+        self.outbox = Outbox.at(tables.spark, output, courier)
+        super().__init__(tables.spark, self.outbox.folder)
         self.tables, self.courier, self.overrides = tables, courier, overrides
-        self.outbox = Outbox(self.spark, self.folder)
         self.commands = self.table("commands", _COMMANDS)
         self.replies = self.table("replies", _REPLIES, compacted=False)
         self.days = self.table("days", _DAYS, EXPORT_DAY)

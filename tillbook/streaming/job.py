@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillbook.storage.folders import output_folder, scratch_scope
+from tillbook.storage.folders import matching, output_folder, scratch_scope
 from tillbook.storage.table import Table
 
 
@@ -45,10 +45,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger as for ``DataStreamWriter.trigger``."""
+        checkpoint = f"{self.folder}/checkpoint"
+        has_run = any(table.version > 0 for table in self._compacted)
+        if has_run and not matching(self.spark, checkpoint):
+            raise ValueError(f"{checkpoint} is missing; new batches would be taken for old ones")
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self._run_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
