@@ -187,7 +187,7 @@ def test_resume_skips_delivered_days_and_then_finds_nothing_to_do(exporter, sent
     assert len(posts(sent)) == len(list(tmp_path.rglob("*.csv"))) == 2
 
 
-def test_a_lost_task_is_made_up_for_and_every_send_is_logged(exporter, sent, monkeypatch):
+def test_a_lost_task_is_made_up_for_and_its_finished_sends_stay_logged(exporter, sent, monkeypatch):
     def die_on_the_fourth(upload):
         return os._exit(1) if len(os.listdir(sent)) == 4 else 200
 
