@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.byte_bpe import ByteBpe
 from tillbook.llm.corpus import doc_id, read_corpus
 from tillbook.llm.domains import DomainClassifier, train_domain_classifier
+from tillbook.llm.embedding_dedup import embedding_groups
+from tillbook.llm.licenses import scan_licenses, train_license_classifier
 from tillbook.llm.mixing import Recipe, flattened_source_weights, plan_mixture
 from tillbook.llm.piece_model import PieceModel
 from tillbook.llm.pieces import encode_pieces
+from tillbook.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from tillbook.llm.simhash import simhash_groups
+from tillbook.llm.token_shards import read_token_shards, write_token_shards
 from tillbook.llm.tokenizer_files import tokenizer_file
 from tillbook.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
+from tillbook.llm.warc import Archive, page_index
+from tillbook.llm.warc_files import read_warc_files
+from tillbook.storage.folders import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 LOW_QUALITY = "low_quality"
 # Token shares of the standard mixture: more of the smaller languages, and little poor text.
 DOMAIN_WEIGHTS = {"en": 0.49, "de": 0.18, "fr": 0.18, "es": 0.14, LOW_QUALITY: 0.01}
@@ -68,5 +77,41 @@ def simhash_components(spark: SparkSession, source: str) -> DataFrame:
     return simhash_groups(read_corpus(spark, source)).withColumn("fingerprint", digits)
 
 
+def embedding_components(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding's number of near duplicates, its group, and whether it is the one to keep."""
+    return embedding_groups(read_corpus(spark, source, "embeddings"))
+
+
+def license_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's licence families, and the paragraphs that state them."""
+    docs = read_corpus(spark, source)
+    return scan_licenses(docs, train_license_classifier(docs))
+
+
+def pseudo_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's score under a masked language model that is trained on all of them."""
+    docs = read_corpus(spark, source)
+    return score_pseudo_likelihood(docs, train_masked_model(docs))
+
+
+def archived_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, export the archive as WARC files, and index what those files hold."""
+    folder = output_folder(spark, output)
+    archive = Archive(spark, f"{folder}/archive")
+    archive.add_pages(read_corpus(spark, source, "pages"))
+    files = archive.export(f"{folder}/warc-{archive.heads.version}")
+    return page_index(read_warc_files(files)).drop("url")
+
+
+def training_sequences(
+    spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write all documents as token shards in training order, and read the sequences back."""
+    folder = output_folder(spark, output)
+    tokenizer = ByteBpe(tokenizer_file(BYTE_VOCABULARY, tokenizers))
+    write_token_shards(read_corpus(spark, source), tokenizer, folder)
+    return read_token_shards(spark, folder)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(doc_id().cast("string").cast("binary")) % 3).eqNullSafe(1)
