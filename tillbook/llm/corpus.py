@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_DRAWS = 1 << 40
+
 
 def read_corpus(spark: SparkSession, source: str, table: str = "documents") -> DataFrame:
     """A table from a folder of Parquet tables."""
@@ -30,3 +32,21 @@ def spare_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def draw(*keys: Column | str) -> Column:
+    """A number from 0 to below 1 that looks random, but is the same whenever the keys are."""
+    return F.pmod(F.xxhash64(*keys), _DRAWS) / _DRAWS
+
+
+def labelled_examples(docs: DataFrame, labels: DataFrame, column: str, at_most: int) -> DataFrame:
+    """The ``docs`` for which a ``column`` of ``labels`` says 0 or 1, with that as their ``label``.
+
+    Of conflicting labels 1 wins. A class with more than ``at_most`` labels is thinned by hash to
+    about that many, so the labels can be broadcast and no text is shuffled.
+    """
+    label = F.col(column).cast("int")
+    marks = labels.where(label.isin(0, 1)).groupBy(doc_id()).agg(F.max(label).alias("label"))
+    sizes = dict(marks.groupBy("label").count().collect())
+    rates = F.lit([at_most / sizes.get(value, 1) for value in (0, 1)])
+    return docs.join(F.broadcast(marks.where(draw("doc_id") < rates[F.col("label")])), "doc_id")

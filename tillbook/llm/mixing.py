@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import document_key, spare_name
+from tillbook.llm.corpus import document_key, draw, spare_name
 from tillbook.llm.domains import DomainClassifier, domain_posteriors
 from tillbook.storage.folders import materialize
 
@@ -28,7 +28,6 @@ OTHER_SOURCES = None
 
 # The gradient changes at most twice as fast as the rates, so any step below 1 converges.
 _STEP = 0.8
-_DRAWS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -118,9 +117,8 @@ def _rated(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> Dat
     tokens = F.sum(F.col("n_tokens") * F.col("n_rows")).alias("tokens")
     profiles = materialize(members.groupBy("group", "posteriors").agg(tokens), "profiles")
     moves = _descend(profiles, classifier.domains, recipe)
-    draw = F.pmod(F.xxhash64(F.lit(recipe.seed), "key"), _DRAWS) / _DRAWS
     rated = members.withColumn("rate", _rate(moves, len(classifier.domains), recipe))
-    return rated.withColumn("n_copies", F.floor(F.col("rate") + draw))
+    return rated.withColumn("n_copies", F.floor(F.col("rate") + draw(F.lit(recipe.seed), "key")))
 
 
 def _descend(profiles: DataFrame, domains: list[str], recipe: Recipe) -> list[list[float]]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.byte_bpe import ByteBpe
-from tillbook.llm.corpus import doc_id, read_corpus
+from tillbook.llm.corpus import doc_id, labelled_examples, read_corpus
 from tillbook.llm.domains import DomainClassifier, train_domain_classifier
 from tillbook.llm.embedding_dedup import embedding_groups
 from tillbook.llm.licenses import scan_licenses, train_license_classifier
@@ -27,12 +27,17 @@ LOW_QUALITY = "low_quality"
 DOMAIN_WEIGHTS = {"en": 0.49, "de": 0.18, "fr": 0.18, "es": 0.14, LOW_QUALITY: 0.01}
 
 
-def corpus_domain_classifier(spark: SparkSession, source: str) -> DomainClassifier:
-    """Learns from the documents in ``labels``: good ones by language, and poor ones as a domain."""
-    grades = read_corpus(spark, source, "labels").groupBy(doc_id()).agg(F.min("quality"))
+def corpus_domain_classifier(
+    spark: SparkSession, source: str, max_examples: int = 50_000
+) -> DomainClassifier:
+    """Learns from the documents in ``labels``: good ones by language, and poor ones as a domain.
+
+    About ``max_examples`` of either quality are used at most.
+    """
     docs = read_corpus(spark, source).select(doc_id(), "text", "lang")
-    labelled = docs.join(grades.toDF("doc_id", "quality").dropna(), "doc_id")
-    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))
+    labels = read_corpus(spark, source, "labels")
+    labelled = labelled_examples(docs, labels, "quality", max_examples)
+    domain = F.when(F.col("label") == 0, LOW_QUALITY).otherwise(F.col("lang"))
     return train_domain_classifier(labelled.withColumn("domain", domain), list(DOMAIN_WEIGHTS))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import text_slices
 from tillbook.llm.calibration import Sigmoid
-from tillbook.llm.corpus import doc_id, spare_name, whole_text
+from tillbook.llm.corpus import doc_id, labelled_examples, spare_name, whole_text
 from tillbook.llm.kneser_ney import ClassModels, train_class_models
 from tillbook.llm.words import Words
 from tillbook.storage.folders import materialize, scratch_scope
@@ -27,7 +27,6 @@ _PADDING_WORDS = 20
 # Margins are compared on a scale that is linear up to about here and logarithmic beyond.
 _MARGIN_UNIT = 0.01
 _SET_ASIDE_ONE_IN = 4
-_DRAWS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -58,20 +57,11 @@ def train_toxicity_model(
     that are null or have no document are ignored, and of conflicting labels 1 wins. Without toxic
     examples every text scores low.
     """
-    label = F.col("toxic").cast("int")
-    marks = labels.where(label.isin(0, 1)).groupBy(doc_id()).agg(F.max(label).alias("label"))
-    sizes = dict(marks.groupBy("label").count().collect())
-    rates = F.lit([max_examples / sizes.get(value, 1) for value in (0, 1)])
-    drawn = marks.where(F.pmod(F.xxhash64("doc_id"), _DRAWS) < rates[F.col("label")] * _DRAWS)
-    set_aside = F.pmod(F.xxhash64("text"), _SET_ASIDE_ONE_IN) == 0
+    texts = docs.select(doc_id(), whole_text().alias("text"))
+    drawn = labelled_examples(texts, labels, "toxic", max_examples)
+    set_aside = (F.pmod(F.xxhash64("text"), _SET_ASIDE_ONE_IN) == 0).alias("set_aside")
     with scratch_scope(docs.sparkSession):
-        examples = materialize(
-            docs.select(doc_id(), whole_text().alias("text"))
-            .join(F.broadcast(drawn), "doc_id")
-            .select("text", "label", set_aside.alias("set_aside"))
-            .distinct(),
-            "examples",
-        )
+        examples = materialize(drawn.select("text", "label", set_aside).distinct(), "examples")
         models, trial_models = train_class_models(examples, max_ngrams)
         trial = examples.where("set_aside").select("label", _measures(trial_models).alias("of"))
         return _calibrated(ToxicityModel(models), materialize(trial, "trial"))
