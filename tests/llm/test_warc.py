@@ -4,12 +4,16 @@ import re
 from collections import Counter
 from datetime import UTC, datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashing_columns
+from tillbook.llm import queries
+from tillbook.llm.corpus import read_corpus
 from tillbook.llm.warc import Archive, page_index
 from tillbook.llm.warc_files import RECORD_END, list_warc_files, read_warc_files
+from tillbook.sql import reference_sql
 
 PAGES = "page_id long, url string, html string"
 LARGE, JUST_SMALL, TIED = "é" * 500, "x" * 999, "<p>tied</p>" * 100
@@ -103,3 +107,14 @@ def test_no_pages_give_no_records(spark, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
     archive.add_pages(spark.createDataFrame([], PAGES))
     assert page_index(read_warc_files(archive.export(str(tmp_path / "files")))).collect() == []
+
+
+def test_the_index_of_a_crawl_with_repeats_equals_its_sql(spark, corpus, tmp_path):
+    pages = read_corpus(spark, corpus, "pages")
+    pages = pages.union(pages.withColumn("page_id", -1 - F.col("page_id")))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    connection = duckdb.connect()
+    connection.register("pages", pages.toArrow())
+    found = queries.archived_pages(spark, str(tmp_path)).collect()
+    expected = connection.sql(reference_sql("archived_pages")).fetchall()
+    assert Counter(map(tuple, found)) == Counter(expected)

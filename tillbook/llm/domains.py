@@ -64,9 +64,9 @@ def train_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> Doma
 def domain_posteriors(docs: DataFrame, classifier: DomainClassifier, group: Column) -> DataFrame:
     """``key``, ``group``, ``n_rows``, ``n_tokens`` and ``posteriors`` of each different document.
 
-    Rows with the same id, text and ``group`` are one document. Tokens are the words between white
-    space. Words are not independent, so their evidence is divided by the root of their number. A
-    text without known words gets the priors.
+    Rows with the same id, text and ``group`` are one document. Tokens are the words between ASCII
+    white space. Words are not independent, so their evidence is divided by the root of their
+    number. A text without known words gets the priors.
     """
     numbers = range(len(classifier.domains))
     is_word = F.col("word") != ""

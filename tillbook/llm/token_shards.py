@@ -25,7 +25,6 @@ from tillbook.llm.bulk_writes import sparing_disk
 from tillbook.llm.byte_bpe import ByteBpe
 from tillbook.llm.corpus import doc_id, whole_text
 from tillbook.llm.feistel import permute
-from tillbook.operators.ordered import sorted_in_ranges
 from tillbook.storage import folders
 from tillbook.storage.table import publish
 from tillbook.storage.task_files import CHUNK_BYTES, TaskFiles, read_chunks
@@ -138,7 +137,8 @@ def _token_stream(docs: DataFrame, tokenizer: ByteBpe) -> tuple[DataFrame, int]:
     order = {"digest": F.xxhash64("text"), "tie": F.monotonically_increasing_id()}
     texts = docs.select(doc_id(), whole_text().alias("text")).withColumns(order)
     encoded = folders.materialize(
-        sorted_in_ranges(texts, ["doc_id", *order])
+        texts.repartitionByRange("doc_id", *order)
+        .sortWithinPartitions("doc_id", *order)
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
         .mapInArrow(
             partial(_encode_part, tokenizer),
