@@ -177,7 +177,9 @@ def test_each_planted_habit_puts_its_cashier_at_the_top_for_that_reason(spark):
 
 def test_labels_are_placed_by_keyword_by_article_and_by_typo(spark):
     labelled = {
-        "CAFÉ glacé": (1, "hot drinks", "keyword"),
+        "CAFÉ glacé": (1, "cold drinks", "keyword"),
+        "Thé citron": (7, "hot drinks", "keyword"),
+        "The Big Burger": (8, "meals", "keyword"),
         "Glace café": (2, "desserts and sweets", "keyword"),
         "Œufs, les 12": (3, "groceries", "keyword"),
         "croissant": (4, "bakery", "keyword"),
@@ -187,7 +189,7 @@ def test_labels_are_placed_by_keyword_by_article_and_by_typo(spark):
         "poteau": (6, "other", "none"),
     }
     lines = [{"libelle": label, "article_id": placed[0]} for label, placed in labelled.items()]
-    fleet = tables(spark, tickets=[{}], lines=[*lines, lines[3]])
+    fleet = tables(spark, tickets=[{}], lines=[*lines, lines[5]])
 
     found = rows_of(product_categories(spark, fleet), "product_name", "category", "basis")
 
@@ -200,3 +202,27 @@ def test_categories_add_up_to_all_revenue_and_leave_little_unplaced(spark, fleet
 
     assert sum(categories.values()) == total
     assert categories["other"] / total < 0.1
+
+
+def test_most_everyday_labels_are_placed_and_hardly_any_wrongly(spark):
+    # A menu made up for the test.
+    menu = {
+        "hot drinks": "Double expresso, Grand crème, Thé Earl Grey, Café viennois, Vin chaud",
+        "cold drinks": "Thé glacé pêche, Jus de pomme, Perrier, Eau gazeuse 50cl, Coca zéro",
+        "alcoholic drinks": "Demi pression, Bière ambrée, Coupe de champagne, Pichet de rosé",
+        "meals": "Lasagnes maison, Croque-madame, Moules frites, Magret de canard, Salade niçoise",
+        "bakery": "Pain aux raisins, Demi-baguette, Croissants x6, Kouign-amann",
+        "desserts and sweets": "Tiramisu, Crêpe au sucre, Tarte Tatin, Salade de fruits, Baba",
+        "groceries": "Miel de lavande, Café moulu 250 g, Huile d'olive, Lait entier 1 L",
+    }
+    truth = {label.lower(): kind for kind, labels in menu.items() for label in labels.split(", ")}
+    lines = [{"libelle": label, "article_id": None} for label in truth]
+    fleet = tables(spark, tickets=[{}], lines=lines)
+
+    found = rows_of(product_categories(spark, fleet), "product_name", "category")
+
+    placed = [category == truth[name] for name, category in found if category != "other"]
+    assert len(placed) >= 0.75 * len(truth) and sum(placed) >= 0.9 * len(placed)
+
+    own = spark.createDataFrame([("Magrets", "duck")], ["phrase", "category"])
+    assert ("duck",) in rows_of(product_categories(spark, fleet, own), "category")

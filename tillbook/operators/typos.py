@@ -19,23 +19,29 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 # ``deleted`` counts positions from 1, and is 0 for the name as it is.
-_VARIANTS = "id binary, deleted long, hash long, starts_run boolean"
+_VARIANTS = "id binary, side boolean, deleted long, hash long, starts_run boolean"
 
 
-def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
+def one_edit_pairs(names: DataFrame, column: str, side: Column | None = None) -> DataFrame:
     """The pairs of rows, as structs ``a`` and ``b``, whose distinct names are one edit apart.
 
     An edit inserts, deletes or replaces one code point. ``a`` has the smaller name. The work is
-    linear in the length of the names. ``names`` is read more than once.
+    linear in the length of the names. ``names`` is read more than once. With a condition ``side``,
+    only pairs of a row that meets it and a row that does not are formed.
     """
     name, other_name = F.col("row")[column], F.col("other")[column]
     keyed = names.select(F.unhex(F.md5(column)).alias("id"), F.struct("*").alias("row"))
+    sided = names.select(F.unhex(F.md5(column)), column, F.lit(True) if side is None else side)
     variants = materialize(
-        keyed.select("id", name.alias("name")).mapInArrow(_variants, _VARIANTS), "variants"
+        sided.toDF("id", "name", "side").mapInArrow(_variants, _VARIANTS), "variants"
     )
+    if side is None:
+        candidates = _candidates(variants, variants)
+    else:
+        ours, theirs = variants.where("side"), variants.where("NOT side")
+        candidates = _candidates(ours, theirs).union(_candidates(theirs, ours))
     return (
-        _candidates(variants)
-        .join(keyed, "id")
+        candidates.join(keyed, "id")
         .join(keyed.toDF("other_id", "other"), "other_id")
         .where(_without(name, "deleted") == _without(other_name, "other_deleted"))
         .select(
@@ -45,9 +51,9 @@ def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _candidates(variants: DataFrame) -> DataFrame:
+def _candidates(variants: DataFrame, others: DataFrame) -> DataFrame:
     deletions = variants.where(F.col("deleted") > 0)
-    others = variants.select("id", "deleted", "hash").toDF("other_id", "other_deleted", "hash")
+    others = others.select("id", "deleted", "hash").toDF("other_id", "other_deleted", "hash")
     substitutions = deletions.join(others, "hash").where(
         (F.col("deleted") == F.col("other_deleted")) & (F.col("id") < F.col("other_id"))
     )
@@ -65,9 +71,11 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes = [np.frombuffer(n.encode("utf-32-le"), "<u4") for n in batch["name"].to_pylist()]
         sizes = [len(name) + 1 for name in codes]
+        rows = np.repeat(np.arange(len(codes)), sizes)
         yield pa.record_batch(
             {
-                "id": batch["id"].take(np.repeat(np.arange(len(codes)), sizes)),
+                "id": batch["id"].take(rows),
+                "side": batch["side"].take(rows),
                 "deleted": np.concatenate([np.arange(size) for size in sizes]),
                 "hash": np.concatenate([_hashes(name) for name in codes]),
                 "starts_run": np.concatenate([np.diff(n, prepend=[-1, -1]) != 0 for n in codes]),

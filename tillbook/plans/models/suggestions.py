@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import clock
-from tillbook.operators.baskets import article_baskets, article_support, either_way, pair_support
+from tillbook.operators.baskets import article_baskets, article_support, either_way, tile_support
 from tillbook.operators.joins import join_summary
 from tillbook.operators.ranking import top
 from tillbook.parameters import Day
@@ -30,7 +30,8 @@ def basket_suggestions(
     That chance is the share of the article's baskets that held the other one, drawn towards the
     other one's share of all the till's baskets. A rarely sold article so gets the best-sellers,
     and a common one its own companions. Only those two kinds of candidate can win, so no others
-    are formed.
+    are formed. A ticket with scores of articles, such as a stock take, says little about any two of
+    them, and so pairs each only with those numbered near it.
     """
     tables = open_tables(spark, source)
     start = clock.day_literal(learn_before).cast(MOMENT)
@@ -47,7 +48,8 @@ def basket_suggestions(
     offers = articles.select("device_id", F.col("article_id").alias("partner"), "prior")
 
     companions = (
-        pair_support(baskets, articles, MIN_SHARED_BASKETS)
+        tile_support(baskets)
+        .where(F.col("n_both") >= MIN_SHARED_BASKETS)
         .select("device_id", either_way(), "n_both")
         .join(offers, ["device_id", "partner"])
     )

@@ -1,7 +1,4 @@
-"""Sorting free-text labels into categories, starting from a short list of telling words."""
-
-import re
-from collections.abc import Mapping
+"""Sorting free-text labels into categories, starting from a lexicon of telling phrases."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,40 +8,25 @@ from tillbook.operators import sales
 from tillbook.operators.joins import join_summary
 from tillbook.operators.typos import one_edit_pairs
 from tillbook.plans.products.identities import MIN_TYPO_LENGTH
+from tillbook.plans.products.lexicon import OTHER, starting_lexicon
 from tillbook.schemas import ARTICLE
 from tillbook.sources.tables import Source, open_tables
 from tillbook.storage.folders import materialize
 
-OTHER = "other"
-
-# Everyday words of café and shop labels, in lower case and singular, without accents.
-KEYWORDS = {
-    "hot drinks": "cafe cappuccino espresso expresso infusion latte the tisane شاي قهوة 抹茶ラテ",
-    "cold drinks": "citronnade cola eau frappe granite jus limonade nectar sirop smoothie soda",
-    "alcoholic drinks": "biere champagne cidre cocktail kir pastis pression verre vin whisky",
-    "meals": "assiette burger couscous dej formule huitre menu omelette pate pizza planche plat "
-    "poisson poulet quiche salade sandwich soupe steak tajine",
-    "snacks and sides": "cacahuete chantilly chip frite olive sauce tapenade",
-    "bakery": "baguette beignet brioche chausson croissant galette pain tartine",
-    "desserts and sweets": "biscuit clafoutis compote cookie crepe eclair flan gateau gaufre glace "
-    "macaron madeleine mousse muffin nougat roule sable sorbet tarte",
-    "groceries": "beurre confiture farine fromage huile kg lait levure miel oeuf persil riz yaourt",
-}
-# Labels that their first two words place, and first words that mark an open-price entry.
-OPENINGS = {"chocolat chaud": "hot drinks", "divers": OTHER}
+LONGEST_PHRASE = 3
 
 _ACCENTED, _PLAIN = "àâäçéèêëîïôöùûüÿ", "aaaceeeeiioouuuy"
 
 
 def product_categories(
-    spark: SparkSession, source: Source, keywords: Mapping[str, str] = KEYWORDS
+    spark: SparkSession, source: Source, lexicon: DataFrame | None = None
 ) -> DataFrame:
     """Every product name with its category and revenue, beside the revenue of that category.
 
     ``basis`` tells how the category was found: a ``keyword`` in the name; the other names of the
     ``same_article``, which covers renamings and most typos; a placed name one ``typo`` away; or
     ``none``, for the category ``other``. Unlabelled lines have the empty name, so the rows add up
-    to all valid lines.
+    to all valid lines. ``lexicon`` has a ``phrase`` of up to three words and its ``category``.
     """
     tables = open_tables(spark, source)
     name = F.coalesce(labels.product_name(F.col("libelle")), F.lit(""))
@@ -55,16 +37,14 @@ def product_categories(
             F.count("*").alias("n_lines"),
             money.total(money.gross_amount(F.col("mtt_total"))).alias("gross"),
         )
-        .select(*ARTICLE, name.alias("product_name"), "n_lines", "gross")
-        .withColumn("keyword", _keyword_category(F.col("product_name"), keywords)),
+        .select(*ARTICLE, name.alias("product_name"), "n_lines", "gross"),
         "label-uses",
     )
-    names = materialize(
-        uses.groupBy("product_name", "keyword").agg(
-            F.sum("n_lines").alias("n_lines"), *sales.money_totals("gross")
-        ),
-        "names",
-    )
+    sums = F.sum("n_lines").alias("n_lines"), *sales.money_totals("gross")
+    names = uses.groupBy("product_name").agg(*sums)
+    keywords = _by_keyword(names, starting_lexicon(spark) if lexicon is None else lexicon)
+    names = materialize(names.join(keywords, "product_name", "left"), "names")
+    uses = uses.join(names.select("product_name", "keyword"), "product_name")
     bases = ("keyword", "same_article", "typo")
     basis = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in bases), F.lit("none"))
     placed = materialize(
@@ -78,21 +58,27 @@ def product_categories(
     return join_summary(placed, totals, ["category"])
 
 
-def _keyword_category(name: Column, keywords: Mapping[str, str]) -> Column:
-    """The category of the name's first telling word, as French labels put the noun first."""
-    table = {
-        form: category
-        for category, words in keywords.items()
-        for word in words.split()
-        for form in (word, f"{word}s")
-    } | OPENINGS
-    plain = F.regexp_replace(F.translate(name, _ACCENTED, _PLAIN), r"\p{M}", "")
-    any_form = "|".join(map(re.escape, table))
-    first_known = F.regexp_extract(
-        F.replace(plain, F.lit("œ"), F.lit("oe")), rf"(?<!\p{{L}})({any_form})(?!\p{{L}})", 1
+def _by_keyword(names: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The category of each name's first phrase, as French puts the noun first; the longest wins."""
+    phrases = (
+        names.select("product_name", _words("product_name").alias("words"))
+        .select("*", F.posexplode("words").alias("start", "word"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_PHRASE))))
+        .where(F.expr("start + length <= size(words)"))
+        .withColumn("spelled", F.array_join(F.slice("words", F.col("start") + 1, "length"), " "))
+        .withColumn("plain", F.translate("spelled", _ACCENTED, _PLAIN))
+        .withColumn("phrase", F.explode(F.array("spelled", "plain")))
     )
-    lookup = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
-    return F.try_element_at(lookup, first_known)
+    known = lexicon.select(F.array_join(_words("phrase"), " ").alias("phrase"), "category")
+    best = F.min(F.struct("start", -F.col("length"), "category"))["category"].alias("keyword")
+    return phrases.join(known, "phrase").groupBy("product_name").agg(best)
+
+
+def _words(column: str) -> Column:
+    """Lower-case words without a plural's s. Of combining accents, only that of é is kept."""
+    text = F.replace(F.lower(column), F.lit("e\u0301"), F.lit("é"))
+    singular = F.regexp_replace(F.replace(text, F.lit("œ"), F.lit("oe")), r"\p{M}|s(?!\p{L})", "")
+    return F.regexp_extract_all(singular, F.lit(r"(\p{L}+)"))
 
 
 def _by_same_article(uses: DataFrame) -> DataFrame:
@@ -103,7 +89,8 @@ def _by_same_article(uses: DataFrame) -> DataFrame:
 
 
 def _by_typo(names: DataFrame) -> DataFrame:
-    pairs = one_edit_pairs(names.where(F.length("product_name") >= MIN_TYPO_LENGTH), "product_name")
+    compared = names.where(F.length("product_name") >= MIN_TYPO_LENGTH)
+    pairs = one_edit_pairs(compared, "product_name", side=F.col("keyword").isNull())
     either_way = F.array(
         F.struct("a.product_name", "b.keyword", "b.n_lines"),
         F.struct("b.product_name", "a.keyword", "a.n_lines"),
