@@ -81,6 +81,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "runs": _with_copies(dice, _runs(dice)),
         "status": _with_copies(dice, _status(dice)),
         "uploads": _uploads(dice),
+        "received_files": _uploads(dice),
     }
 
 

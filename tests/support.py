@@ -71,6 +71,14 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
+def add_files(folder: Path, **rows) -> str:
+    """Keep the named tables as folders, and add a file with the given rows to each."""
+    for name, new_rows in rows.items():
+        (table := folder / f"pos_{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, new_rows), table / f"{len([*table.iterdir()])}.parquet")
+    return str(folder)
+
+
 def duck(folder: str):
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()

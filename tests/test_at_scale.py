@@ -1,4 +1,4 @@
-"""The code paths and plans that matter on large data, forced on small data by lowering limits."""
+"""The plans that matter on large data, forced on small data by lowering limits."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_fleet import awkward_tables
-from tests.support import bag, by_sql, configured, physical_plan, rows_of, write_tables
+from tests.support import bag, by_sql, configured, physical_plan, rows_of, tables, write_tables
 from tillbook.catalog import all_jobs
 from tillbook.operators import joins, ordered, sales
 from tillbook.parameters import Period
@@ -14,7 +14,7 @@ from tillbook.sources.tables import Tables
 
 JOBS = all_jobs()
 
-SALTED_OR_PREFILTERED = """
+JOINING = """
     daily_sales export_day_files reconcile_backfill sales_history_table export_order snapshot_load
     join_ticket_lines changed_days_reexport ticket_updates_merge dropped_line_audit vat_return
     sales_after_schedule refund_matching price_outliers price_benchmark top_articles
@@ -28,14 +28,19 @@ def nothing_is_small(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+    with configured(spark, settings):
         yield
 
 
 @pytest.fixture
-def tiny_hot_keys(monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+def tiny_hot_keys(spark):
+    limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    }
+    with configured(spark, limits):
+        yield
 
 
 @pytest.fixture
@@ -51,39 +56,51 @@ def largest_share(rows) -> float:
 
 
 @pytest.mark.usefixtures("tiny_hot_keys")
-def test_salting_and_a_crowded_prefilter_change_no_result(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 8)
+def test_shuffled_and_split_joins_change_no_result(spark, tmp_path):
     folder = write_tables(tmp_path, **awkward_tables(seed=31))
 
     def differs(name: str) -> bool:
         return bag(rows_of(JOBS[name](spark, folder))) != bag(by_sql(folder, name))
 
     with ThreadPoolExecutor(max_workers=5) as pool:
-        verdicts = dict(zip(SALTED_OR_PREFILTERED, pool.map(differs, SALTED_OR_PREFILTERED)))
+        verdicts = dict(zip(JOINING, pool.map(differs, JOINING)))
     assert [name for name, wrong in verdicts.items() if wrong] == []
 
 
 @pytest.mark.usefixtures("tiny_hot_keys")
-def test_a_salted_join_spreads_a_mass_of_copies(spark, lopsided):
-    keys = spark.range(60_000).toDF("key")
-    salted = joins.salted_join(lopsided, keys, ["key"])
+def test_a_giant_ticket_is_spread_over_tasks(spark):
+    fleet = tables(spark, tickets=[{"id": number} for number in range(900)], lines=[{}])
+    numbers = spark.range(0, 60_000, numPartitions=8)
+    lines = numbers.join(F.broadcast(fleet.lines)).withColumns(
+        {"mvm_caisse_id": F.expr("if(id % 3 = 0, 0, id % 900)"), "article_id": F.xxhash64("id")}
+    )
+    joined = sales.valid_lines(fleet.tickets, lines).withColumn("task", F.spark_partition_id())
 
-    assert salted.count() == 60_000
-    assert largest_share(salted) < 0.25 < 1 / 3 < largest_share(lopsided.join(keys, "key"))
+    sizes = joined.select("task", "article_id").toPandas().task.value_counts()
+    assert sizes.sum() == 60_000 and sizes.max() < 10_000
 
 
-@pytest.mark.usefixtures("tiny_hot_keys")
-def test_salted_copies_can_be_sorted_in_many_ranges(spark, lopsided):
-    salted = joins.salted_join(lopsided, spark.range(60_000).toDF("key"), ["key"])
-    assert largest_share(ordered.sorted_in_ranges(salted, ["key", joins.SPREAD])) < 0.25
+def test_a_mass_of_copies_is_sorted_in_many_ranges(lopsided):
+    assert largest_share(ordered.sorted_in_ranges(lopsided, ["key"])) < 0.25
 
 
-def test_the_prefilter_keeps_every_wanted_row_and_hardly_any_other(spark):
-    wanted = spark.range(0, 1_000_000, 100)
-    kept = joins.prefiltered(spark.range(1_000_000), wanted, ["id"])
+@pytest.mark.parametrize(
+    "name",
+    "daily_sales reconcile_backfill export_order top_articles price_outliers "
+    "cashier_fraud_ranking".split(),
+)
+def test_the_lines_are_read_once_over_all_of_a_jobs_steps(spark, small_fleet, name):
+    fleet, n_read = Tables(spark, small_fleet), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
 
-    assert wanted.subtract(kept).isEmpty()
-    assert kept.count() < 10_100
+    lines = fleet.lines.mapInArrow(counted, fleet.lines.schema)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        JOBS[name](spark, fleet.using(lines=lines)).collect()
+    assert n_read.value == fleet.lines.count()
 
 
 def test_a_hot_key_can_be_split_when_its_summary_is_joined_back(spark):
@@ -110,9 +127,7 @@ def test_filters_and_column_choice_reach_the_files(spark, small_fleet):
     assert "libelle" not in plan
 
 
-@pytest.mark.parametrize(
-    "name", ["export_order", "top_articles", "price_benchmark", "revenue_trend"]
-)
+@pytest.mark.parametrize("name", ["top_articles", "price_benchmark", "revenue_trend"])
 def test_tickets_and_lines_are_each_scanned_once(spark, small_fleet, name):
     assert physical_plan(JOBS[name](spark, small_fleet)).count("FileScan") == 2
 

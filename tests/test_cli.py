@@ -88,3 +88,21 @@ def test_requests_are_served_from_a_snapshot(spark, shop, tmp_path):
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "\nvat_return: VAT collected" in capsys.readouterr().out
+
+
+def test_a_source_that_lost_a_column_fails_every_day_and_leaves_the_files(shop, tmp_path, capsys):
+    where = shop()
+    assert main(["run", "export_and_deliver", *where]) == 0
+    file, lines = next(tmp_path.rglob("*.csv")), tmp_path / "pos_lines.parquet"
+    good = file.read_bytes()
+    pq.write_table(pq.read_table(lines).drop_columns("mtt_total"), lines)
+
+    assert main(["run", "export_and_deliver", *where]) == 1
+    assert "NULL|       NULL|export_failed" in capsys.readouterr().out
+    assert file.read_bytes() == good
+    assert main(["run", "daily_sales", *where]) == 1
+
+
+def test_a_long_result_says_how_much_is_not_shown(shop, capsys):
+    assert main(["run", "trailing_days", *shop()]) == 0
+    assert "... and 10 more rows" in capsys.readouterr().out

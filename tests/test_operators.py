@@ -30,13 +30,8 @@ def nested_slices():
 
 def test_rows_are_numbered_as_one_sort_would_number_them(spark, dice):
     rows = [(key, position) for key, position, _ in events(dice, 2000)]
-    numbered = ordered.number_rows(
-        spark.createDataFrame(rows, "key string, position long"),
-        ["key"],
-        ["position"],
-        nested_slices()[0],
-        "place",
-    )
+    frame = spark.createDataFrame(rows, "key string, position long")
+    numbered = ordered.number_rows(frame, ["key"], ["position"], "place")
     groups = itertools.groupby(sorted(rows), lambda row: row[0])
     assert rows_of(numbered) == [(*row, n) for _, group in groups for n, row in enumerate(group, 1)]
 

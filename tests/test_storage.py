@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from tillbook.schemas import LONG, TEXT, record
 from tillbook.storage import folders
-from tillbook.storage.table import Table, read_table
+from tillbook.storage.table import Table, publish, read_table
 
 SCHEMA = record(key=TEXT, value=LONG)
 
@@ -89,3 +89,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
+
+
+def test_a_path_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path, pairs):
+    with pytest.raises(ValueError, match="must not hold"):
+        publish(pairs(("a", 1)), f"{tmp_path}/out[1]")
+    with pytest.raises(ValueError, match="must not hold"):
+        folders.output_folder(spark, f"{tmp_path}/out[1]")
+    assert list(tmp_path.iterdir()) == []

@@ -6,16 +6,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_fleet import awkward_tables
-from tests.support import HEADER, bag, by_sql, frame, physical_plan, rows_of, tables, write_tables
+from tests.support import (
+    HEADER,
+    add_files,
+    bag,
+    by_sql,
+    frame,
+    physical_plan,
+    rows_of,
+    tables,
+    write_tables,
+)
 from tillbook.parameters import Period
 from tillbook.plans.audit.completeness import dropped_line_audit
-from tillbook.plans.export.rows import daily_sales, sales_history_table
+from tillbook.plans.export.rows import sales_history_table
 from tillbook.plans.export.steps import csv_export
 from tillbook.plans.stores.ledger import DeliveryLedger
-from tillbook.plans.stores.loads import snapshot_load
-from tillbook.plans.stores.ticket_changes import TicketStore
+from tillbook.plans.stores.loads import snapshot_daily_sales, snapshot_load
+from tillbook.plans.stores.ticket_changes import TicketStore, ticket_updates_merge
 from tillbook.plans.uploads.received import upload_ingest
-from tillbook.sources.snapshot import SALES_TABLES, Snapshot
+from tillbook.schemas import SALES_TABLES
+from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import SchemaMismatch, Tables
 from tillbook.storage.table import Table, read_table
 
@@ -39,7 +50,7 @@ def test_a_snapshot_loaded_twice_holds_every_row_once_and_unchanged(spark, awkwa
     for name in SALES_TABLES:
         source = Tables(spark, awkward).table(name)
         assert rows_of(snapshot.read(name).drop("section")) == rows_of(source)
-    assert len(snapshot.superseded()) == len(SALES_TABLES)
+    assert snapshot.superseded() == []
 
 
 def test_exports_from_a_snapshot_equal_those_from_the_source(spark, awkward, snapshot):
@@ -49,10 +60,34 @@ def test_exports_from_a_snapshot_equal_those_from_the_source(spark, awkward, sna
 
 def test_an_export_reads_only_its_day_of_a_snapshot(spark, snapshot):
     fetched = snapshot.fetch({"date_creation": Period.of("2024-01-15")})
-    export = daily_sales(spark, Tables(spark, archive=snapshot))
-    for plan in map(physical_plan, [*fetched.values(), export]):
+    for plan in map(physical_plan, fetched.values()):
         scans = [step for step in plan.splitlines() if "FileScan" in step and "section#" in step]
-        assert scans and all("PartitionFilters: [(" in scan for scan in scans)
+        assert scans and all("PartitionFilters: [section#" in scan for scan in scans)
+
+
+def test_a_later_load_writes_only_the_sections_that_changed(spark, tmp_path):
+    def written(version: int) -> list[str]:
+        sections = tmp_path.glob(f"store/lines/commit={version:010d}-*/section=*")
+        return sorted(section.name.removeprefix("section=") for section in sections)
+
+    def exported() -> list[int]:
+        day = snapshot_daily_sales(spark, tmp_path / "so urce", output=f"{tmp_path}/store")
+        return [ticket for (ticket,) in rows_of(day, "VTE_ORDRE")]
+
+    tickets = [{}, {"id": 2, "date_creation": "2024-01-02"}]
+    add_files(tmp_path / "so urce", tickets=tickets, users=[{"id": 1}])
+    add_files(tmp_path / "so urce", lines=[{"mvm_caisse_id": number} for number in (1, 2, 3)])
+    assert exported() == exported() == [1] and written(1) == []
+
+    add_files(tmp_path / "so urce", tickets=[{"id": 3}], lines=[{}])
+    assert exported() == [1, 1, 3] and written(1) == ["2024-01-15", "orphan"]
+
+    corrected = [{}, {"mvm_caisse_id": 3}, {}]
+    store = Snapshot(spark, f"{tmp_path}/store")
+    store.load(Tables(spark, f"{tmp_path}/so urce").using(lines=frame(spark, "lines", corrected)))
+    assert written(2) == ["2024-01-02"]
+    store.compact()
+    assert rows_of(store.read("lines"), "section") == [("2024-01-15",)] * 3
 
 
 def test_a_load_that_stops_halfway_leaves_the_earlier_snapshot_whole(spark, tmp_path):
@@ -91,6 +126,22 @@ def test_ticket_updates_can_be_merged_in_any_order_and_again(spark, awkward, tmp
     assert bag(rows_of(store.table.read())) == bag(by_sql(awkward, "ticket_updates_merge"))
 
 
+def test_a_rerun_of_the_merge_takes_in_new_tickets(spark, tmp_path):
+    updates = [{"update_id": 7, "id": 3, "user_id": 9}]
+    ticket_updates_merge(spark, tables(spark, tickets=[{}], ticket_updates=updates), str(tmp_path))
+    tickets = [{"user_id": 2}, {"id": 2}, {"id": 3}, {"id": 4}]
+    later = tables(spark, tickets=tickets, ticket_updates=[{"update_id": 8, "id": 4}])
+
+    merged = ticket_updates_merge(spark, later, str(tmp_path))
+
+    assert rows_of(merged, "id", "user_id", "update_id", "origin") == [
+        (1, 2, None, "kept"),
+        (2, 1, None, "kept"),
+        (3, 9, 7, "updated"),
+        (4, 1, 8, "updated"),
+    ]
+
+
 def test_a_ledger_merge_that_stopped_is_completed_by_a_rerun(spark, awkward, tmp_path, monkeypatch):
     ledger = DeliveryLedger(spark, str(tmp_path))
     runs = ROWS["runs"]

@@ -2,6 +2,7 @@
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -10,15 +11,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_fleet import awkward_tables
 from tests.receivers import posts, recording_receiver
-from tests.support import arrow_table, bag, by_sql, rows_of, tables, write_tables
+from tests.support import add_files, arrow_table, bag, by_sql, rows_of, tables, write_tables
 from tillbook.catalog import all_jobs
 from tillbook.sinks.delivery import Courier
 from tillbook.sources.streams import watch_folder
+from tillbook.sources.tables import Tables
 from tillbook.storage.table import Table
 from tillbook.streaming.channel import FailureAlerts
 from tillbook.streaming.exports import RemoteCommands
-from tillbook.streaming.revenue import SaleMatcher, both_halves
-from tillbook.streaming.tills import OnlineSessions
+from tillbook.streaming.revenue import SaleMatcher, both_halves, hourly_revenue_stream
+from tillbook.streaming.tills import OnlineSessions, device_status_stream
 
 STREAM_JOBS = {name: job for name, job in all_jobs().items() if ".streaming." in job.__module__}
 
@@ -68,6 +70,79 @@ def test_a_stop_after_each_write_of_a_batch_changes_nothing(
     assert bag(rows_of(result)) == bag(by_sql(shuffled_fleet, name))
 
 
+@pytest.fixture(scope="module")
+def grown(spark, tmp_path_factory) -> tuple[dict[str, list], str]:
+    """Every stream's result after its tables grew from 1 to 2 to 4 files, and the whole tables."""
+    rows, folder = awkward_tables(seed=29), tmp_path_factory.mktemp("growing")
+
+    def run(name: str):
+        return STREAM_JOBS[name](spark, str(folder), f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(STREAM_JOBS)) as pool:
+        for parts in ([0], [1], [2, 3]):
+            for part in parts:
+                add_files(folder, **{name: table[part::4] for name, table in rows.items()})
+            results = list(pool.map(run, STREAM_JOBS))
+    whole = write_tables(tmp_path_factory.mktemp("whole"), **rows)
+    return dict(zip(STREAM_JOBS, map(rows_of, results))), whole
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_rows_that_arrive_between_starts_all_count(grown, name):
+    results, whole = grown
+    assert bag(results[name]) == bag(by_sql(whole, name))
+
+
+def test_a_table_that_is_rewritten_adds_only_its_new_rows(spark, tmp_path):
+    for n_lines in (1, 3):
+        source = write_tables(tmp_path, tickets=[{}], lines=[{}] * n_lines)
+        hours = hourly_revenue_stream(spark, source, f"{tmp_path}/job")
+        assert rows_of(hours, "n_lines") == [(n_lines,)]
+
+
+def test_a_growing_folder_can_be_streamed_without_a_copy(spark, tmp_path):
+    source = Tables(spark, add_files(tmp_path, tickets=[{}]), staged=False)
+    for n_lines in (1, 2):
+        add_files(tmp_path, lines=[{}])
+        hours = hourly_revenue_stream(spark, source, f"{tmp_path}/job")
+        assert rows_of(hours, "n_lines") == [(n_lines,)]
+    assert not (tmp_path / "job" / "replay").exists()
+
+
+def test_a_restart_shows_new_tills_and_new_schedules(spark, tmp_path):
+    runs = [{"run_id": 1, "device_id": "é", "ts": "2024-01-15 23:31:00.9"}]
+    device_status_stream(spark, tables(spark, devices=[{}], runs=runs), str(tmp_path))
+    devices = [{"schedule_time": " 9:30 "}, {"device_id": "é"}]
+
+    records = device_status_stream(spark, tables(spark, devices=devices, runs=runs), str(tmp_path))
+
+    assert [text for _, text in rows_of(records, "device_id", "status_json")] == [
+        '{"device_id": "a", "state": "waiting", "schedule": "9:30", "last_run": "never", '
+        '"timestamp": "2024-01-01 00:00:00"}',
+        '{"device_id": "\\u00e9", "state": "waiting", "schedule": "23:30", "last_run": '
+        '"sync 2024-01-15: rows=1 upload=OK http=200", "timestamp": "2024-01-15 23:31:00"}',
+    ]
+
+
+def test_days_beyond_the_calendar_fail_and_stop_no_other_request(spark, tmp_path, arrive):
+    requests = [
+        {"request_id": 1, "ts": "0001-01-02", "payload": b'{"cmd":"reconcile"}'},
+        {"request_id": 2, "ts": "2024-01-15", "payload": b'{"cmd":"sync"}'},
+    ]
+    fleet = tables(spark, devices=[{}], tickets=[{}], lines=[{}])
+    job = RemoteCommands(fleet, Courier(recording_receiver(tmp_path / "sent")), f"{tmp_path}/job")
+    job.catch_up(arrive("requests", requests))
+
+    (_, report, _), (_, _, message) = rows_of(job.replies.read(), "request_id", "reply", "message")
+    assert report.splitlines()[:3] == [
+        "reconcile: ok=1 failed=29",
+        "0001-01-01: rows=0 upload=OK http=200",
+        "0000-12-31: export FAILED (invalid day)",
+    ]
+    assert json.loads(message) == {"response": "2024-01-15: rows=1 upload=OK http=200"}
+    assert job.outbox.runs().where("export_date < '0001-01-01'").count() == 29
+
+
 def test_a_late_message_joins_two_sessions_also_after_compaction(spark, tmp_path, arrive):
     def at(minute: int) -> dict:
         return {"message_id": minute, "ts": datetime(2024, 4, 2, 10, minute)}

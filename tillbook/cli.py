@@ -3,28 +3,30 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import parameters
 from tillbook.catalog import all_jobs
-from tillbook.functions import outcomes
+from tillbook.functions import clock, outcomes
 from tillbook.operators.settings import Overrides
 from tillbook.parameters import Period
 from tillbook.plans.export.exporter import Exporter
 from tillbook.schemas import RUNS
 from tillbook.session import build_session
 from tillbook.sinks import receivers
-from tillbook.sinks.delivery import Courier
+from tillbook.sinks.delivery import Courier, Delivery
 from tillbook.sinks.outbox import Outbox
-from tillbook.sources.config_files import read_config_files
+from tillbook.sources.config_files import CONNECTION_DETAILS, UPLOAD_SETTINGS, read_config_files
 from tillbook.sources.database import TillDatabase
+from tillbook.sources.fleet_databases import FleetDatabases
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.streams import watch_folder
-from tillbook.sources.tables import Tables
+from tillbook.sources.tables import SchemaMismatch, Tables
 from tillbook.storage.table import no_rows, publish
 from tillbook.streaming.exports import RemoteCommands
 
@@ -37,12 +39,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser.parse_args(argv)
     try:
         return arguments.run(arguments)
+    except SchemaMismatch as error:
+        print(f"the source is broken: {error}", file=sys.stderr)
+        return 1
     except ValueError as error:
         parser.error(str(error))
 
 
 def _deliver(arguments: argparse.Namespace) -> int:
-    spark, courier = build_session(), _courier(arguments)
+    spark = build_session()
+    courier = _courier(spark, arguments)
     outbox = Outbox.at(spark, arguments.output, courier)
     exporter = Exporter(_tables(spark, arguments), outbox, courier, _overrides(arguments))
     delivery = arguments.start(exporter, arguments)
@@ -53,6 +59,7 @@ def _deliver(arguments: argparse.Namespace) -> int:
         results = delivery.attempts.select(outcomes.is_ok(), "device_id", outcomes.result_text())
     for _, till, text in results.orderBy(1, 2).take(SHOWN_ROWS):
         print(f"[{till}] {text}")
+    _print_rows_not_shown(results)
     n_failed = delivery.n_failed()
     print(f"{n_failed} till days failed; all attempts are logged in {outbox.run_log_folder}")
     return 1 if n_failed else 0
@@ -60,8 +67,8 @@ def _deliver(arguments: argparse.Namespace) -> int:
 
 def _serve(arguments: argparse.Namespace) -> int:
     spark = build_session()
-    tables = _tables(spark, arguments)
-    job = RemoteCommands(tables, _courier(arguments), arguments.output, _overrides(arguments))
+    tables, courier = _tables(spark, arguments), _courier(spark, arguments)
+    job = RemoteCommands(tables, courier, arguments.output, _overrides(arguments))
     trigger = {"availableNow": True} if arguments.once else {"processingTime": arguments.every}
     job.start(watch_folder(spark, "requests", arguments.requests), **trigger).awaitTermination()
     return 0
@@ -71,12 +78,24 @@ def _run_job(arguments: argparse.Namespace) -> int:
     job = all_jobs()[arguments.job]
     options = dict(_option(job, setting) for setting in arguments.set)
     if "output" in inspect.signature(job).parameters:
-        options["output"] = arguments.output and f"{arguments.output}/{arguments.job}"
-    result = job(build_session(), arguments.source, **options)
-    if arguments.output:
-        result = publish(result, f"{arguments.output}/{arguments.job}/result")
-    result.show(SHOWN_ROWS)
-    return 0
+        options["output"] = f"{arguments.output}/{arguments.job}"
+    spark, started = build_session(), datetime.now()
+    result = job(spark, arguments.source, **options)
+    result = publish(result, f"{arguments.output}/{arguments.job}/result")
+    result.limit(SHOWN_ROWS).show(SHOWN_ROWS)
+    _print_rows_not_shown(result)
+    print(f"The whole result is in {arguments.output}/{arguments.job}/result")
+    if not (courier := inspect.signature(job).parameters.get("courier")):
+        return 0
+    runs = Outbox.at(spark, options["output"], courier.default).runs()
+    n_failed = Delivery(runs.where(runs.ts >= clock.moment_literal(started))).n_failed()
+    print(f"{n_failed} till days failed")
+    return 1 if n_failed else 0
+
+
+def _print_rows_not_shown(rows: DataFrame) -> None:
+    if (n_more := rows.count() - SHOWN_ROWS) > 0:
+        print(f"... and {n_more} more rows")
 
 
 def _list_jobs(_arguments: argparse.Namespace) -> int:
@@ -105,19 +124,24 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
         archive = Snapshot(spark, arguments.snapshot)
     elif arguments.database:
         archive = TillDatabase(spark, **json.loads(arguments.database.read_text("utf-8")))
+    elif arguments.own_databases:
+        if not arguments.configs:
+            raise ValueError("--own-databases needs --configs")
+        archive = FleetDatabases(read_config_files(spark, arguments.configs, CONNECTION_DETAILS))
     tables = Tables(spark, arguments.source, archive=archive)
     if arguments.configs:
         tables = tables.using(devices=read_config_files(spark, arguments.configs))
     return tables if arguments.source else tables.using(runs=no_rows(spark, RUNS))
 
 
-def _courier(arguments: argparse.Namespace) -> Courier:
+def _courier(spark: SparkSession, arguments: argparse.Namespace) -> Courier:
     receiver = receivers.DryRunReceiver() if arguments.dry_run else receivers.http_receiver
     return Courier(
         receiver,
         form_field=arguments.form_field,
         timeout_seconds=arguments.timeout,
         connections=arguments.connections,
+        per_till=arguments.configs and read_config_files(spark, arguments.configs, UPLOAD_SETTINGS),
     )
 
 
@@ -160,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run any job by name; nothing is really sent")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--source", required=True, help="folder of the pos_*.parquet tables")
-    run.add_argument("--output", help="folder for the result and whatever the job writes")
+    run.add_argument("--output", required=True, help="folder for all that the job writes")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     run.set_defaults(run=_run_job)
 
@@ -176,6 +200,9 @@ def _sending_options() -> argparse.ArgumentParser:
     sales = options.add_mutually_exclusive_group()
     sales.add_argument("--snapshot", help="read sales from the snapshot in this folder")
     sales.add_argument("--database", type=Path, help="read sales over JDBC, as this JSON file says")
+    sales.add_argument(
+        "--own-databases", action="store_true", help="read each till's MySQL, as --configs says"
+    )
     options.add_argument("--dry-run", action="store_true", help="write files but post nothing")
     options.add_argument("--vat-rate", type=parameters.as_rate, help="for all tills")
     options.add_argument("--date-column", choices=parameters.DATE_COLUMNS, help="for all tills")

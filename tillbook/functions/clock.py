@@ -4,12 +4,13 @@
 03:30 on the night that the zone skips an hour.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.parameters import Day, Moment, Period, as_day, as_moment
+from tillbook.parameters import Day, Days, Moment, Period, as_day, as_moment
 from tillbook.schemas import DAY, LONG, MOMENT, TEXT
 
 MINUTE = 60
@@ -49,14 +50,25 @@ def hour_start(ts: Column) -> Column:
     return day_of(ts).cast(MOMENT) + F.make_dt_interval(hours=F.hour(ts))
 
 
-def falls_in(ts: Column, period: Period) -> Column:
-    """Whether a timestamp lies in the period, as a range that file scans can push down."""
+def falls_in(ts: Column, days: Days) -> Column:
+    """Whether a timestamp lies on one of the days, as ranges that file scans can push down."""
+    return _in_any(ts, days.periods)
+
+
+def _in_any(ts: Column, periods: Sequence[Period]) -> Column:
+    if middle := len(periods) // 2:
+        return _in_any(ts, periods[:middle]) | _in_any(ts, periods[middle:])
     return ts.between(
-        moment_literal(datetime.combine(period.first, datetime.min.time())),
-        moment_literal(datetime.combine(period.last, datetime.max.time())),
+        moment_literal(datetime.combine(periods[0].first, datetime.min.time())),
+        moment_literal(datetime.combine(periods[0].last, datetime.max.time())),
     )
 
 
+def is_calendar_day(day: Column) -> Column:
+    """Whether the day lies in the years 1 to 9999, outside which no file can be named after it."""
+    return day.between(day_literal(date.min), day_literal(date.max))
+
+
 def days_of(period: Period) -> Column:
     """The period's days as an array."""
     return F.sequence(day_literal(period.first), day_literal(period.last))

@@ -1,8 +1,10 @@
-"""Strict reading of JSON messages."""
+"""Strict reading of JSON messages, and writing them as the tills do."""
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,53 @@ def string_members(payload: Column, keys: Sequence[str]) -> Column:
     return F.inline(F.transform(F.array(_parsed(document, keys)), strings))
 
 
+def member_text(payload: Column, key: str) -> Column:
+    """A top-level member of any type, as Python prints it; null as for ``string_members``.
+
+    This runs in Python, so pass null for the payloads that ``string_members`` could serve.
+    """
+
+    @F.arrow_udf(TEXT)
+    def printed_member(payloads: pa.Array) -> pa.Array:
+        texts = (_printed(one, key) if one else None for one in payloads.to_pylist())
+        return pa.array(texts, pa.string())
+
+    return printed_member(payload.cast("binary"))
+
+
+def ascii_object(members: Mapping[str, Column]) -> Column:
+    """A JSON object of strings, in printable ASCII and with a space after each separator."""
+    pairs = (F.concat(F.lit(f'"{key}": '), _quoted(text)) for key, text in members.items())
+    # Runs of plain characters, a backslash with what it escapes, or any other single character.
+    parts = F.regexp_extract_all(
+        F.concat_ws(", ", *pairs), F.lit(r"(?s)([ -\[\]-~]+|\\u.{4}|\\.|.)")
+    )
+
+    def escaped(part: Column) -> Column:
+        units = F.regexp_replace(F.hex(F.encode(part, "UTF-16BE")), "(.{4})", r"\\u$1")
+        return (
+            F.when(part.startswith("\\u"), F.lower(part))
+            .when(F.ascii(part).between(ord(" "), ord("~")), part)
+            .otherwise(F.lower(units))
+        )
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(parts, escaped), ""), F.lit("}"))
+
+
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def _printed(payload: bytes, key: str) -> str | None:
+    try:
+        # ``int`` refuses NaN and Infinity, which are not JSON.
+        message = json.loads(payload.decode(errors="replace"), parse_constant=int)
+        text = str(message[key])
+    except (ValueError, RecursionError, KeyError, TypeError):
+        return None
+    return text.encode(errors="replace").decode()
+
+
 def _parsed(document: Column, keys: Sequence[str]) -> Column:
     fields = ", ".join([*(f"`{key}`: variant" for key in keys), "_seal: string"])
     return F.from_json(document, f"items array<struct<{fields}>>, unreadable string", _STRICT)

@@ -55,6 +55,17 @@ def vat_on_total(amount: Column, rate: Column) -> Column:
     return (divisible / denominator).cast(MONEY_TOTAL)
 
 
+def prorated(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` for a sum of money and sums of quantities, ``whole`` above 0."""
+    cents, part, whole = (
+        (value * scale).cast("decimal(38,0)")
+        for value, scale in ((amount, 100), (part, 1000), (whole, 1000))
+    )
+    doubled = 2 * cents * part
+    pushed = doubled + F.when(doubled < 0, -whole).otherwise(whole)
+    return ((pushed - pushed % (2 * whole)) / (200 * whole)).cast(MONEY_TOTAL)
+
+
 def total(value: Column | str, where: Column | None = None, kind: DataType = MONEY_TOTAL) -> Column:
     """Aggregate: the sum over rows that satisfy ``where``, 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value

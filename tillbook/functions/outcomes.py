@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import text_to_seconds
-from tillbook.schemas import TEXT
+from tillbook.functions.clock import DAY_PATTERN, text_to_seconds
+from tillbook.schemas import DAY, INT, LONG, TEXT
 
 SYNC, SCHEDULED, RECONCILE = "sync", "scheduled", "reconcile"
 OK, EXPORT_FAILED, UPLOAD_ERROR, REJECTED = "ok", "export_failed", "upload_error", "rejected"
-NEVER = "never"
+NEVER, UNREADABLE = "never", "unreadable"
 
 # The texts that operators and their scripts read. Arguments: day, rows, HTTP status, error.
 RESULT_TEXTS = {
@@ -20,6 +20,13 @@ RESULT_TEXTS = {
 BACKFILL_HEADLINE = "reconcile: ok=%s failed=%s"
 BACKFILL_LAST_RUN = "reconcile @ %s"
 
+# Groups: kind, day, rows, OK, HTTP status, and the error with its parentheses.
+_LAST_RUN = (
+    rf"(?s)\A({SCHEDULED}|{SYNC}) ({DAY_PATTERN}): "
+    r"(?:export (?=FAILED \()|rows=([0-9]{1,9}) upload=)"
+    r"(?:(?:(OK)|FAILED) http=([0-9]{1,9})|FAILED (\(.*\)))\z"
+)
+
 
 def is_ok() -> Column:
     """Whether the receiver accepted the file. Never null, and never decided by the error text."""
@@ -56,6 +63,29 @@ def last_run_text() -> Column:
     ).otherwise(F.concat("kind", F.lit(" "), result_text()))
 
 
+def parse_last_run(text: Column) -> dict[str, Column]:
+    """The inverse of ``last_run_text``: the columns that the text states, and null for the rest."""
+    kind, day, n_rows, ok, status, error = (
+        F.nullif(F.regexp_extract(text, _LAST_RUN, group), F.lit("")) for group in range(1, 7)
+    )
+    stated = {
+        "export_date": day.try_cast(DAY),
+        "n_rows": n_rows.cast(LONG),
+        "http_status": status.cast(INT),
+        "error": F.substr(error, F.lit(2), F.length(error) - 2),
+        "outcome": F.when(n_rows.isNull(), EXPORT_FAILED)
+        .when(status.isNull(), UPLOAD_ERROR)
+        .when(ok.isNotNull(), OK)
+        .otherwise(REJECTED),
+    }
+    is_result = stated["export_date"].isNotNull()
+    is_backfill = text.startswith(BACKFILL_LAST_RUN % "")
+    return {
+        "kind": F.when(is_result, kind).when(is_backfill, RECONCILE).otherwise(UNREADABLE),
+        **{name: F.when(is_result, value) for name, value in stated.items()},
+    }
+
+
 def run_order() -> Column:
     """The order of attempts: by finish time, then by number."""
     return F.struct("ts", "run_id")

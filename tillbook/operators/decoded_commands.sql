@@ -1,5 +1,6 @@
 -- Every request row with its command. The payload's hexadecimal is cut into valid UTF-8 sequences
--- and the longest beginnings of invalid ones, which become U+FFFD.
+-- and the longest beginnings of invalid ones, which become U+FFFD. Python's notation is right
+-- only for plain values.
 WITH texts AS (
     SELECT payload, array_to_string(list_transform(
         regexp_extract_all(hex(payload),
@@ -10,7 +11,10 @@ WITH texts AS (
 ), objects AS (
     SELECT payload, CASE WHEN json_valid(text) THEN text ELSE '{}' END AS text FROM texts
 ), members AS (
-    SELECT payload, arg_max(CASE WHEN m.type = 'VARCHAR' THEN m.value ->> '$' ELSE '' END, m.id) AS cmd
+    SELECT payload, arg_max(CASE m.type WHEN 'VARCHAR' THEN m.value ->> '$' ELSE list_reduce(
+        [['"', ''''], [',', ', '], [':', ': '], ['true', 'True'], ['false', 'False'], ['null', 'None']],
+        lambda done, swap: [replace(done[1], swap[1], swap[2])], [coalesce(m.value::TEXT, 'null')]
+    )[1] END, m.id) AS cmd
     FROM objects, json_each(text) m
     WHERE m.key = 'cmd'
     GROUP BY payload

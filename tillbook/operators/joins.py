@@ -1,111 +1,17 @@
-"""Joins that stay fast when one key is hot, or when few of the rows have a partner."""
+"""Joins written so that Spark's adaptive execution can split a hot key over tasks."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillbook.storage.folders import materialize
-
-# Input below this size is handled by a task or two anyway, so it is joined as it is.
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
-HOT_KEY_ROWS = 100_000
-# The heaviest keys are salted. Any further ones are joined as usual, and as exactly.
-MAX_HOT_KEYS = 1000
-_HITS_PER_HOT_KEY = 20
-SPREAD = "spread"
-
-# A Bloom filter has at most this many 64-bit words, however many keys go into it.
-FILTER_WORDS = 2**21
-_BITS_PER_KEY = 3
+from pyspark.sql import DataFrame
 
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join an aggregate by ``keys`` back to rows, so that a hot key can be split over tasks.
+    """Join an aggregate by ``keys`` back to rows.
 
     Adaptive execution splits a skewed partition only where both sides come straight from a
     shuffle, and an aggregate by the join key does not. Rebalancing the small side restores that.
     Spark still broadcasts the summary instead if its measured size allows.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> list[int]:
-    """Hashes of the keys that have very many rows, judged from a thin sample of the key columns.
-
-    Adaptive execution goes by bytes, and so overlooks a mass of repeated rows, which compresses
-    to almost nothing. The sample only steers how rows are spread; it never changes a result.
-    """
-    if _is_small(rows):
-        return []
-    heaviest = (
-        rows.sample(min(1.0, _HITS_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key"))
-        .count()
-        .where(F.col("count") >= _HITS_PER_HOT_KEY)
-        .orderBy(F.desc("count"))
-    )
-    return [row.key for row in heaviest.take(MAX_HOT_KEYS)]
-
-
-def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot: Sequence[int] | None = None,
-) -> DataFrame:
-    """An inner or left join in which the ``hot_keys`` of ``rows`` go to many tasks.
-
-    Their partners in ``other`` are copied to each. Adds the column ``SPREAD``, a scattered number
-    on the rows of hot keys and 0 on all others, by which later steps can divide them as well.
-    """
-    hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot:
-        return rows.join(other, list(keys), how).withColumn(SPREAD, F.lit(0))
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    # Unlike a random number, a row's place after a full sort is the same if its task runs again.
-    spread = F.when(is_hot, F.xxhash64(F.monotonically_increasing_id())).otherwise(0)
-    salted = rows.sortWithinPartitions(*rows.columns).withColumn(SPREAD, spread)
-    salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    partner_keys = {key: f"_partner_{key}" for key in keys}
-    partners = other.withColumn("_salt", F.explode(salts)).withColumnsRenamed(partner_keys)
-    same_key = [F.col(key) == F.col(partner_key) for key, partner_key in partner_keys.items()]
-    same_salt = F.pmod(SPREAD, F.lit(n_salts)) == F.col("_salt")
-    return salted.join(partners, [*same_key, same_salt], how).drop("_salt", *partner_keys.values())
-
-
-def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """``bloom_filtered`` ahead of a join, where the rows are many enough for that to pay."""
-    return rows if _is_small(rows) else bloom_filtered(rows, wanted, keys)
-
-
-def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """The rows whose keys are in ``wanted``, and a few others, without shuffling ``rows``.
-
-    The keys go into a Bloom filter of bounded size, which is broadcast. Beyond some fifty million
-    keys it lets more and more rows through, and the exact join that must follow has more to do.
-    """
-    hashed = F.xxhash64(*keys)
-    word, bits = F.pmod(hashed, F.lit(FILTER_WORDS)), F.lit(0).cast("long")
-    for place in range(_BITS_PER_KEY):
-        position = F.shiftrightunsigned(hashed, 58 - 6 * place).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    present = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), present, "semi")
-
-
-def sparse_join(
-    rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or semi join that shuffles only those of the rows that are likely to match."""
-    few = materialize(few, "join-side")
-    return prefiltered(rows, few, keys).join(few, list(keys), how)
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_INPUT_BYTES

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import clock
-from tillbook.functions.json_objects import string_members
+from tillbook.functions.json_objects import ascii_object, member_text, string_members
 from tillbook.functions.outcomes import RECONCILE, SYNC
 from tillbook.parameters import DEFAULT_BACKFILL_DAYS
 
@@ -16,14 +16,14 @@ UNKNOWN_COMMAND_REPLY = "unknown command: "
 def commands(requests: DataFrame) -> DataFrame:
     """Each request row with ``cmd`` and ``action`` in place of its payload.
 
-    A payload that cannot be read has the empty ``cmd``. Redelivered rows are all kept.
+    A payload that cannot be read has the empty ``cmd``, and a ``cmd`` that is no string is given as
+    the till prints it. Redelivered rows are all kept.
     """
-    cmd = F.coalesce("cmd", F.lit(""))
-    action = F.when(cmd.isin(STATUS, SYNC, RECONCILE), cmd).otherwise(UNKNOWN)
-    decoded = requests.select(
-        "request_id", "device_id", "ts", string_members(F.col("payload"), ["cmd"])
-    )
-    return decoded.withColumns({"cmd": cmd, "action": action})
+    unusual = member_text(F.when(F.col("cmd").isNull(), F.col("payload")), "cmd")
+    cmd = F.coalesce("cmd", unusual, F.lit("")).alias("cmd")
+    action = F.when(F.col("cmd").isin(STATUS, SYNC, RECONCILE), F.col("cmd")).otherwise(UNKNOWN)
+    decoded = requests.select("*", string_members(F.col("payload"), ["cmd"]))
+    return decoded.select("request_id", "device_id", "ts", cmd).withColumn("action", action)
 
 
 def with_days_asked(commands: DataFrame) -> DataFrame:
@@ -56,12 +56,12 @@ def statuses(messages: DataFrame) -> DataFrame:
 
 def status_json(schedule: Column, last_run: Column, ts: Column) -> Column:
     """The status record of the row's till between runs, as it is published."""
-    return F.to_json(
-        F.struct(
-            "device_id",
-            F.lit(WAITING).alias("state"),
-            schedule.alias("schedule"),
-            last_run.alias("last_run"),
-            clock.text_to_seconds(ts).alias("timestamp"),
-        )
+    return ascii_object(
+        {
+            "device_id": F.col("device_id"),
+            "state": F.lit(WAITING),
+            "schedule": schedule,
+            "last_run": last_run,
+            "timestamp": clock.text_to_seconds(ts),
+        }
     )

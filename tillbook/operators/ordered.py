@@ -31,29 +31,11 @@ def number_slices(number: Column) -> list[Column]:
     return [F.shiftright(number, bits) for bits in (14, 30, 46)]
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_: Column, name: str
-) -> DataFrame:
-    """Add ``name``, counting each group's rows from 1. The remaining columns break ties."""
-    in_slice = [*keys, "_slice"]
-    rest = [column for column in rows.columns if column not in {*keys, *order}]
-    ranked = rows.withColumn("_slice", _never_null(slice_)).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*in_slice).orderBy(*order, *rest))
-    )
-    # Sizes come from the ranks, not from a count, so that both sides share one shuffle and the
-    # input is computed once.
-    sizes = ranked.groupBy(*in_slice).agg(F.max("_rank").alias("_size"))
-    up_to_slice = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
-    offsets = sizes.select(*in_slice, (up_to_slice - F.col("_size")).alias("_offset"))
-    return ranked.join(offsets, in_slice).select(
-        *rows.columns, (F.col("_offset") + F.col("_rank")).alias(name)
-    )
-
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``, counting each group's rows from 1. The rows stay in that order.
 
-def number_rows_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """``number_rows`` for rows that no slices can spread, at the price of writing them once."""
+    The rows are sorted in ranges of even size, and only each range's counts are brought together.
+    """
     placed = materialize(
         sorted_in_ranges(rows, [*keys, *order]).withColumns(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
@@ -66,14 +48,19 @@ def number_rows_by_range(
     )
     up_to_range = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
     shifts = runs.select(*in_range, (up_to_range - F.col("_end")).alias("_shift"))
-    return placed.join(shifts, in_range).select(
+    return placed.join(materialize(shifts, "shifts"), in_range).select(
         *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
     )
 
 
 def sorted_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows in order within and across partitions. Only rows that tie have to share one."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """The rows in order within and across partitions. Even a mass of equal rows is spread.
+
+    They are written once first. Choosing the ranges would otherwise compute them twice, and the
+    tie-breaker would not be the same if a task had to run again.
+    """
+    stored = materialize(rows, "unsorted").withColumn("_tie", F.monotonically_increasing_id())
+    return stored.repartitionByRange(*order, "_tie").sortWithinPartitions(*order).drop("_tie")
 
 
 def with_previous(

@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import clock
-from tillbook.operators import sales
-from tillbook.operators.joins import bloom_filtered
 from tillbook.operators.ordered import as_of_join
 from tillbook.schemas import ARTICLE, TICKET
 from tillbook.storage.folders import materialize
@@ -15,20 +13,16 @@ RETURN_PERIOD_DAYS = 30
 _SAME_GOODS = [*ARTICLE, "mtt_total"]
 
 
-def match_refunds(
-    tickets: DataFrame, lines: DataFrame, within_days: int = RETURN_PERIOD_DAYS
-) -> DataFrame:
+def match_refunds(lines: DataFrame, within_days: int = RETURN_PERIOD_DAYS) -> DataFrame:
     """Each ticket's refunds of an article and amount, with the latest earlier sale of the same.
 
-    ``sale_ticket_id`` and ``sold_at`` are null if there was none ``within_days``. Most sales of
-    goods that were never refunded are dropped before any shuffle.
+    ``lines`` is ``sales.article_lines``. ``sale_ticket_id`` and ``sold_at`` are null if there was
+    no such sale ``within_days``.
     """
     amount = F.col("mtt_total")
-    with_article = sales.live(lines).where(F.col("article_id").isNotNull())
-    refund_lines = sales.valid_lines(tickets, with_article.where(amount < 0)).withColumnsRenamed(
-        {"mtt_total": "amount", "sold_at": "refunded_at"}
+    grouped = lines.where(amount < 0).groupBy(
+        *TICKET, "article_id", amount.alias("amount"), F.col("sold_at").alias("refunded_at")
     )
-    grouped = refund_lines.groupBy(*TICKET, "article_id", "amount", "refunded_at")
     refunds = materialize(grouped.agg(F.count("*").alias("n_lines")), "refunds").withColumns(
         {
             "mtt_total": -F.col("amount"),
@@ -36,9 +30,10 @@ def match_refunds(
             "sold_at": F.col("refunded_at") - F.expr("INTERVAL 1 MICROSECOND"),
         }
     )
-    of_refunded_goods = bloom_filtered(with_article.where(amount > 0), refunds, _SAME_GOODS)
-    candidates = sales.valid_lines(tickets, of_refunded_goods).select(
-        *_SAME_GOODS, "sold_at", F.col("ticket_id").alias("sale_ticket_id")
+    candidates = (
+        lines.where(amount > 0)
+        .join(refunds, _SAME_GOODS, "semi")
+        .select(*_SAME_GOODS, "sold_at", F.col("ticket_id").alias("sale_ticket_id"))
     )
     hour = clock.time_slice(F.col("sold_at"), clock.HOUR)
     age = F.col("refunded_at") - F.col("match.sold_at")

@@ -3,15 +3,15 @@
 A line is *valid* if it has an amount other than 0, its ticket exists and is dated, and neither is
 cancelled. Lines have no key, so repeated ones all count.
 
-Tickets and lines meet on till and ticket number, which spreads even the largest till evenly.
+Tickets and lines meet on till and ticket number, which spreads even the largest till evenly. A
+single giant ticket is split by Spark's adaptive execution.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import clock, money
-from tillbook.operators.joins import SPREAD, hot_keys, prefiltered, salted_join
-from tillbook.operators.ordered import number_rows, number_rows_by_range
+from tillbook.operators.ordered import number_rows
 from tillbook.parameters import (
     DEFAULT_DATE_COLUMN,
     DEFAULT_VAT_RATE,
@@ -20,7 +20,7 @@ from tillbook.parameters import (
     Rate,
     as_date_column,
 )
-from tillbook.schemas import CASHIER, EXPORT_DAY, MONEY_TOTAL, SALE_DAY, TICKET
+from tillbook.schemas import CASHIER, MONEY_TOTAL, SALE_DAY, TICKET
 from tillbook.storage.folders import materialize
 
 # Lines sharing a position are ordered by content, so that a rerun gives the same bytes.
@@ -97,33 +97,27 @@ def sale_lines(lines: DataFrame) -> DataFrame:
     return keyed_lines(nonzero(live(lines))).where(F.col("ticket_id").isNotNull()).drop("is_annule")
 
 
-def with_lines(
-    tickets: DataFrame, lines: DataFrame, few_tickets: bool = False, numbered: bool = False
-) -> DataFrame:
-    """One row per valid line of the given sale tickets, with the ``SPREAD`` of a salted join.
+def with_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per valid line of the given sale tickets."""
+    return sale_lines(lines).join(tickets, TICKET)
+
 
-    Lines carry no date, so all of them are scanned. With ``few_tickets``, those that belong to
-    other tickets are at least dropped before the shuffle. With ``numbered``, each line gets
-    ``row_no``, its place in the till's export of the ticket's ``export_date``.
+def with_lines_of_few(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """``with_lines`` for the tickets of a few days.
+
+    Lines carry no date, so all of them are scanned, once. But ticket numbers rise with time, so
+    each till's range of numbers drops nearly all other lines before the join.
     """
-    candidates = sale_lines(lines)
-    giant_tickets = hot_keys(candidates, TICKET)
-    if few_tickets or numbered:
-        tickets = materialize(tickets, "tickets")
-    if few_tickets:
-        candidates = prefiltered(candidates, tickets, ticket_block())
-    joined = salted_join(candidates, tickets, TICKET, hot=giant_tickets)
-    if not numbered:
-        return joined
-    second = clock.time_slice(F.col("sold_at"), 1)
-    if giant_tickets or hot_keys(tickets, ["device_id", second]):
-        return number_rows_by_range(joined, EXPORT_DAY, [*EXPORT_ORDER, SPREAD], "row_no")
-    return number_rows(joined, EXPORT_DAY, EXPORT_ORDER, second, "row_no")
-
-
-def ticket_block() -> list[Column]:
-    """A key for runs of eight ticket numbers. Numbers rise with time, so a day needs few runs."""
-    return [F.col("device_id"), F.shiftright("ticket_id", 3)]
+    tickets = materialize(tickets, "tickets")
+    ranges = tickets.groupBy("device_id").agg(F.min("ticket_id"), F.max("ticket_id"))
+    ranges = materialize(ranges.toDF("till", "lowest", "highest"), "ticket-ranges")
+    in_range = F.expr("device_id = till AND mvm_caisse_id BETWEEN lowest AND highest")
+    return with_lines(tickets, lines.join(ranges, in_range, "semi"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Add ``row_no``, each line's place in its till's export of its ``export_date``."""
+    return number_rows(lines, ["export_date", "device_id"], EXPORT_ORDER, "row_no")
 
 
 def with_cashier(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -137,6 +131,13 @@ def valid_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     return with_lines(sale_tickets(tickets), lines)
 
 
+def article_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """The figures of the ``valid_lines`` that name an article, stored to be read more than once."""
+    valid = valid_lines(tickets, lines.where(F.col("article_id").isNotNull()))
+    narrow = valid.select(*TICKET, "sold_at", "article_id", "quantite", "mtt_total")
+    return materialize(narrow, "article-lines")
+
+
 def priced_lines(lines: DataFrame) -> DataFrame:
     """The lines that state a selling price, a positive amount and quantity, as ``unit_price``."""
     amount, quantity = F.col("mtt_total"), F.col("quantite")

@@ -40,8 +40,9 @@ def effective_settings(devices: DataFrame, overrides: Overrides = OWN_SETTINGS)
     """One row per till with the values that its jobs use, and its ``problems``.
 
     An invalid ``vat_rate``, ``date_column`` or ``api_url`` is null and fails the till's export or
-    upload. An invalid ``schedule`` or ``heartbeat_seconds`` falls back to the default, though
-    ``typed_schedule``, which the status record shows, keeps what was typed.
+    upload. Invalid ``heartbeat_seconds`` are null too, as they stop the till's own service. An
+    invalid ``schedule`` falls back to the default, though ``typed_schedule``, which the status
+    record shows, keeps what was typed.
     """
     tva = _typed("tva", parameters.DEFAULT_VAT_RATE)
     date_col = _typed("date_col", parameters.DEFAULT_DATE_COLUMN)
@@ -52,17 +53,15 @@ def effective_settings(devices: DataFrame, overrides: Overrides = OWN_SETTINGS)
     date_column = F.when(date_col.isin(*parameters.DATE_COLUMNS), date_col)
     valid_schedule = _if_matches(schedule_time, "[0-9]{2}:[0-9]{2}")
     schedule = F.coalesce(valid_schedule, F.lit(parameters.DEFAULT_SCHEDULE))
-    valid_heartbeat = _if_matches(heartbeat, "[0-9]{1,9}").cast(INT)
-    heartbeat_seconds = F.greatest(
-        F.coalesce(valid_heartbeat, F.lit(parameters.DEFAULT_HEARTBEAT_SECONDS)),
-        F.lit(parameters.MIN_HEARTBEAT_SECONDS),
-    )
+    valid_heartbeat = _if_matches(heartbeat, "[+-]?[0-9]{1,9}").cast(INT)
+    shortest = parameters.MIN_HEARTBEAT_SECONDS
+    heartbeat_seconds = F.when(valid_heartbeat < shortest, shortest).otherwise(valid_heartbeat)
     api_url = _address(F.col("api_url"))
     problems = {
         "api_url": api_url.isNull(),
         "date_col": date_column.isNull(),
         "heartbeat": valid_heartbeat.isNull(),
-        "never_fires": ~fires(schedule),
+        "never_fires": valid_heartbeat.isNull() | ~fires(schedule),
         "schedule_time": valid_schedule.isNull(),
         "tva": vat_rate.isNull(),
     }
@@ -85,6 +84,19 @@ def can_export() -> Column:
     return F.col("vat_rate").isNotNull() & F.col("date_column").isNotNull()
 
 
+def upload_forms(field: Column, file_name: Column, timeout: Column) -> list[Column]:
+    """The given values, or the row's typed ``field``, ``output`` and ``timeout`` where it has them.
+
+    A timeout that is no positive whole number gives null.
+    """
+    seconds = _if_matches(F.trim("timeout"), r"\+?0*[1-9][0-9]{0,8}").cast(INT)
+    return [
+        F.coalesce("field", field),
+        F.coalesce(F.substring_index("output", "/", -1), file_name),
+        F.when(F.col("timeout").isNull(), timeout).otherwise(seconds),
+    ]
+
+
 def _typed(setting: str, default: object) -> Column:
     return F.coalesce(F.trim(setting), F.lit(str(default)))
 

@@ -10,7 +10,7 @@ SELECT device_id,
        NOT regexp_full_match(typed_schedule, '[0-9]{2}:[0-9]{2}') AS bad_schedule,
        CASE WHEN bad_schedule THEN '23:30' ELSE typed_schedule END AS schedule,
        schedule[1:2]::INT * 60 + schedule[4:5]::INT AS due_minute,
-       NOT regexp_full_match(coalesce(trim(heartbeat, ' '), '300'), '[0-9]{1,9}') AS bad_heartbeat,
+       NOT regexp_full_match(coalesce(trim(heartbeat, ' '), '300'), '[+-]?[0-9]{1,9}') AS bad_heartbeat,
        CASE WHEN bad_heartbeat OR heartbeat IS NULL THEN 300
             ELSE greatest(30, trim(heartbeat, ' ')::INT) END AS heartbeat_seconds,
        coalesce(trim(api_url, ' '), '') NOT IN ('', 'CHANGE_ME') AS has_address,

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from tillbook.functions import clock, schedule
 from tillbook.operators import sales
 from tillbook.operators.settings import can_export
-from tillbook.parameters import Day, Moment, Period
+from tillbook.parameters import Day, Days, DaySet, Moment, Period
 from tillbook.schemas import EXPORT_DAY, MOMENT, TEXT, TICKET, record
 
 _DATING = record(date_column=TEXT, sold_at=MOMENT)
@@ -60,28 +60,28 @@ def _due_after() -> Column:
     return F.make_dt_interval(mins=schedule.minutes_after_midnight(F.col("schedule")))
 
 
-def periods_of(work: DataFrame) -> dict[str, Period]:
-    """From the first to the last day that a work list asks for, per date column in use."""
-    extents = work.where(can_export()).groupBy("date_column")
-    return {
-        date_column: Period(first, last)
-        for date_column, first, last in sorted(
-            extents.agg(F.min("export_date"), F.max("export_date")).collect()
-        )
-    }
+def is_exportable() -> Column:
+    """Whether a row of a work list has settings and a day from which a file can be made."""
+    return can_export() & clock.is_calendar_day(F.col("export_date"))
 
 
-def tickets_for(work: DataFrame, periods: Mapping[str, Period], tickets: DataFrame) -> DataFrame:
+def days_of(work: DataFrame) -> dict[str, DaySet]:
+    """The days that a work list asks for, per date column in use."""
+    days = work.where(is_exportable()).groupBy("date_column").agg(F.collect_set("export_date"))
+    return {date_column: DaySet.of(dates) for date_column, dates in sorted(days.collect())}
+
+
+def tickets_for(work: DataFrame, days: Mapping[str, Days], tickets: DataFrame) -> DataFrame:
     """The sale tickets that a work list asks for, with ``export_date`` and ``vat_rate``.
 
-    Its ``periods_of`` give the scan of the tickets literal ranges to skip files by.
+    Its ``days_of`` give the scan of the tickets literal ranges to skip files by.
     """
     in_any_period, datings = F.lit(False), []
-    for date_column, period in periods.items():
-        in_period = clock.falls_in(F.col(date_column), period)
+    for date_column, some in days.items():
+        in_period = clock.falls_in(F.col(date_column), some)
         in_any_period |= in_period
         datings.append(F.when(in_period, F.struct(F.lit(date_column), date_column).cast(_DATING)))
-    wanted = work.where(can_export()).select(*EXPORT_DAY, "date_column", "vat_rate")
+    wanted = work.where(is_exportable()).select(*EXPORT_DAY, "date_column", "vat_rate")
     return (
         sales.keyed_tickets(sales.live(tickets))
         .where(in_any_period)

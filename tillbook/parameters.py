@@ -1,8 +1,9 @@
 """Validation of job parameters. Bad values are refused before any Spark job starts."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 Day = date | str
@@ -71,3 +72,28 @@ class Period:
     @property
     def n_days(self) -> int:
         return (self.last - self.first).days + 1
+
+    @property
+    def periods(self) -> tuple["Period", ...]:
+        return (self,)
+
+    def dates(self) -> list[date]:
+        return [self.first + timedelta(offset) for offset in range(self.n_days)]
+
+
+@dataclass(frozen=True)
+class DaySet:
+    """Any days, as the unbroken ``periods`` that they form."""
+
+    periods: tuple[Period, ...]
+
+    @classmethod
+    def of(cls, days: Iterable[date]) -> "DaySet":
+        periods: list[Period] = []
+        for day in sorted(set(days)):
+            continues = periods and (day - periods[-1].last).days == 1
+            periods.append(Period(periods.pop().first if continues else day, day))
+        return cls(tuple(periods))
+
+
+Days = Period | DaySet

@@ -70,7 +70,7 @@ def refund_matching(
     Refunds that match no recent sale stay, with a null ``sale_ticket_id``.
     """
     tables = open_tables(spark, source)
-    return match_refunds(tables.tickets, tables.lines, within_days)
+    return match_refunds(sales.article_lines(tables.tickets, tables.lines), within_days)
 
 
 def _attributed(tickets: DataFrame) -> DataFrame:

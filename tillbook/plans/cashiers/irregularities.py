@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import clock, money
 from tillbook.operators import sales
-from tillbook.operators.joins import join_summary, sparse_join
+from tillbook.operators.joins import join_summary
 from tillbook.operators.medians import distribution
 from tillbook.operators.numbering import after_gaps, out_of_sequence
-from tillbook.operators.ordered import number_rows_by_range
+from tillbook.operators.ordered import number_rows
 from tillbook.operators.refunds import match_refunds
 from tillbook.schemas import ARTICLE, CASHIER, TICKET
 from tillbook.sources.tables import Source, Tables, open_tables
@@ -58,18 +58,19 @@ def cashier_fraud_ranking(spark: SparkSession, source: Source) -> DataFrame:
         *counts,
     )
     sortable = described.withColumn("_descending", -F.col("score"))
-    ranked = number_rows_by_range(sortable, [], ["_descending", *CASHIER], "review_rank")
+    ranked = number_rows(sortable, [], ["_descending", *CASHIER], "review_rank")
     return ranked.select("review_rank", *described.columns)
 
 
 def _signs_per_cashier(tables: Tables) -> DataFrame:
     tickets = sales.keyed_tickets(tables.tickets)
     numbered = tickets.select(*TICKET, "date_creation")
-    refunds = match_refunds(tables.tickets, tables.lines)
+    lines = sales.article_lines(tables.tickets, tables.lines)
+    refunds = match_refunds(lines)
     showing = {
         "cancelled": tickets.where(~sales.is_live()),
         "unmatched_refund": refunds.where(F.col("sale_ticket_id").isNull()),
-        "discounted": _discounted_lines(tables),
+        "discounted": _discounted_lines(lines),
         "backdated": out_of_sequence(numbered),
         "after_gap": after_gaps(numbered),
     }
@@ -87,15 +88,13 @@ def _signs_per_cashier(tables: Tables) -> DataFrame:
     )
 
 
-def _discounted_lines(tables: Tables) -> DataFrame:
-    priced = sales.priced_lines(tables.lines.where(F.col("article_id").isNotNull()))
-    lines = sales.valid_lines(tables.tickets, priced).withColumn("month", clock.month_of("sold_at"))
+def _discounted_lines(lines: DataFrame) -> DataFrame:
+    lines = sales.priced_lines(lines).withColumn("month", clock.month_of("sold_at"))
     usual = F.col("median")
     discounts = distribution(lines, [*ARTICLE, "month"], "unit_price").where(
         (usual > 0) & (F.col("unit_price") * 100 <= usual * DISCOUNT_PERCENT)
     )
-    months = discounts.select(*ARTICLE, "unit_price", F.col("month").alias("discounted_in"))
-    return sparse_join(lines, months, [*ARTICLE, "unit_price"]).where("month = discounted_in")
+    return join_summary(lines, discounts, [*ARTICLE, "month", "unit_price"], "semi")
 
 
 def _excess(count: str) -> Column:

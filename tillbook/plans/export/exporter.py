@@ -17,7 +17,7 @@ from tillbook.schemas import EXPORT_DAY, MOMENT
 from tillbook.sinks.day_files import unwritten
 from tillbook.sinks.delivery import Courier, Delivery
 from tillbook.sinks.outbox import Outbox
-from tillbook.sources.tables import Tables
+from tillbook.sources.tables import SchemaMismatch, Tables
 from tillbook.storage.folders import materialize
 
 log = logging.getLogger(__name__)
@@ -103,7 +103,7 @@ class Exporter:
     ) -> Delivery:
         try:
             files = self.outbox.export(self.tables, work, until)
-        except (PySparkException, Py4JJavaError) as failure:
+        except (PySparkException, Py4JJavaError, SchemaMismatch) as failure:
             log.exception("The export failed for all tills")
             cause = getattr(failure, "java_exception", failure)
             files = unwritten(work, str(cause).partition("\n")[0])

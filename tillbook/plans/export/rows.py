@@ -33,11 +33,11 @@ def daily_sales(
     ``row_no`` is the line's place in its till's export. ``date_column`` decides the day, the
     exported time and the order.
     """
-    period = Period.of(day)
-    tables = open_tables(spark, source).covering({as_date_column(date_column): period})
+    period, date_column = Period.of(day), as_date_column(date_column)
+    tables = open_tables(spark, source).covering({date_column: period}).all_readable()
     of_day = sales.dated_in(tables.tickets, period, date_column)
     tickets = sales.export_tickets(of_day, tables.users, vat_rate, date_column)
-    lines = sales.with_lines(tickets, tables.lines, few_tickets=True, numbered=True)
+    lines = sales.numbered(sales.with_lines_of_few(tickets.drop("user_id"), tables.lines))
     return lines.select("device_id", "row_no", *sales.export_columns())
 
 
@@ -55,7 +55,7 @@ def sales_history_table(
     tickets = sales.sale_tickets_by_settings(tables.tickets, usable)
     tickets = sales.with_cashier(tickets, tables.users)
     dated = tickets.withColumn("export_date", clock.day_of("sold_at"))
-    numbered = sales.with_lines(dated.drop("user_id"), tables.lines, numbered=True)
+    numbered = sales.numbered(sales.with_lines(dated.drop("user_id"), tables.lines))
     history = numbered.select(*EXPORT_DAY, "row_no", "vat_rate", *sales.export_columns())
 
     publish(_skipped_tills(settings, tables.tickets), f"{folder}/skipped_tills")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import clock, money, outcomes
 from tillbook.operators import sales, work_lists
-from tillbook.operators.joins import salted_join
 from tillbook.operators.settings import OWN_SETTINGS, effective_settings
 from tillbook.parameters import (
     DEFAULT_BACKFILL_DAYS,
@@ -68,7 +67,7 @@ def join_ticket_lines(spark: SparkSession, source: Source) -> DataFrame:
     tickets = sales.keyed_tickets(tables.tickets).withColumnRenamed("is_annule", "ticket_flag")
     lines = sales.keyed_lines(tables.lines).withColumnRenamed("is_annule", "line_flag")
     line_columns = [column for column in lines.columns if column not in TICKET]
-    return salted_join(lines, tickets, TICKET).select(*tickets.columns, *line_columns)
+    return lines.join(tickets, TICKET).select(*tickets.columns, *line_columns)
 
 
 def join_cashier(spark: SparkSession, source: Source) -> DataFrame:
@@ -127,7 +126,7 @@ def export_order(spark: SparkSession, source: Source) -> DataFrame:
     """The place of every valid line in its day's file, beside the values that decide it."""
     tables = open_tables(spark, source)
     tickets = sales.sale_tickets(tables.tickets).withColumn("export_date", clock.day_of("sold_at"))
-    lines = sales.with_lines(tickets.drop("user_id"), tables.lines, numbered=True)
+    lines = sales.numbered(sales.with_lines(tickets.drop("user_id"), tables.lines))
     return lines.select(*EXPORT_DAY, "row_no", *sales.EXPORT_ORDER)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import clock, outcomes
 from tillbook.operators import sales
-from tillbook.operators.joins import join_summary, sparse_join
+from tillbook.operators.joins import join_summary
 from tillbook.operators.runs import of_last_ok_run
 from tillbook.operators.settings import effective_settings
 from tillbook.parameters import Period
@@ -59,7 +59,8 @@ def sales_after_schedule(spark: SparkSession, source: Source) -> DataFrame:
     tickets = sales.sale_tickets(tables.tickets).withColumn("export_date", clock.day_of("sold_at"))
     late = join_summary(tickets, cutoffs, EXPORT_DAY).where(F.col("sold_at") > F.col("cutoff_ts"))
     return (
-        sparse_join(sales.line_totals(tables.lines), late, TICKET)
+        sales.line_totals(tables.lines)
+        .join(late, TICKET)
         .groupBy(*EXPORT_DAY, "cutoff_ts")
         .agg(
             F.count("*").alias("n_tickets"),

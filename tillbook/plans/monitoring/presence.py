@@ -1,10 +1,10 @@
 """Which tills are alive, judged by the status records that they publish."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import clock
-from tillbook.functions.outcomes import NEVER
+from tillbook.functions.outcomes import NEVER, parse_last_run
 from tillbook.operators import messages
 from tillbook.operators.settings import effective_settings
 from tillbook.parameters import DEFAULT_HEARTBEAT_SECONDS, MIN_HEARTBEAT_SECONDS, Moment
@@ -27,11 +27,10 @@ def fleet_presence(
         .select("device_id", "last.*")
     )
     last_seen = F.col("ts")
-    patience = clock.duration(F.col("heartbeat_seconds")) * MISSED_HEARTBEATS
     presence = (
         F.when(last_seen.isNull(), "unseen")
         .when(F.col("state") == messages.STOPPED, "stopped")
-        .when(now - last_seen > patience, "silent")
+        .when(now - last_seen > _patience(), "silent")
         .otherwise("online")
     )
     broker_clock = clock.parse_to_seconds(clock.text_to_seconds(last_seen))
@@ -66,7 +65,6 @@ def heartbeat_outages(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("before", F.lag("last").over(Window.partitionBy("device_id").orderBy("slice")))
         .where(silence > clock.duration(shortest_patience))
     )
-    interval = F.coalesce("heartbeat_seconds", F.lit(DEFAULT_HEARTBEAT_SECONDS))
     cause = (
         F.when(F.col("before.state") == messages.STOPPED, "stopped")
         .when(F.col("after.new") & ~F.col("before.new"), "restarted")
@@ -74,7 +72,7 @@ def heartbeat_outages(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         pauses.join(effective_settings(tables.devices), "device_id", "left")
-        .where(silence > clock.duration(interval) * MISSED_HEARTBEATS)
+        .where(silence > _patience())
         .select(
             "device_id",
             F.col("before.ts").alias("silent_from"),
@@ -83,3 +81,27 @@ def heartbeat_outages(spark: SparkSession, source: Source) -> DataFrame:
             cause.alias("cause"),
         )
     )
+
+
+def reported_runs(spark: SparkSession, source: Source) -> DataFrame:
+    """The export outcomes that tills name in their statuses, and when each was on show.
+
+    For a daily run that failed, this is the only trace outside the till.
+    """
+    reports = (
+        messages.statuses(open_tables(spark, source).status)
+        .where(F.col("last_run") != NEVER)
+        .groupBy("device_id", "last_run")
+        .agg(
+            F.count_distinct("message_id").alias("n_messages"),
+            F.min("ts").alias("first_seen"),
+            F.max("ts").alias("last_seen"),
+        )
+    )
+    stated = (value.alias(name) for name, value in parse_last_run(F.col("last_run")).items())
+    return reports.select(*reports.columns[:2], *stated, *reports.columns[2:])
+
+
+def _patience() -> Column:
+    interval = F.coalesce("heartbeat_seconds", F.lit(DEFAULT_HEARTBEAT_SECONDS))
+    return clock.duration(interval) * MISSED_HEARTBEATS

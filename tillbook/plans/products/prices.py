@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import clock, labels, money
 from tillbook.operators import sales
-from tillbook.operators.joins import join_summary, sparse_join
+from tillbook.operators.joins import join_summary
 from tillbook.operators.medians import distribution, medians
 from tillbook.schemas import ARTICLE, LONG, TICKET
 from tillbook.sources.tables import Source, Tables, open_tables
@@ -52,7 +52,7 @@ def price_outliers(
     The odd prices are found among the counts of distinct prices, and only their lines are fetched.
     """
     tables = open_tables(spark, source)
-    lines = sales.valid_lines(tables.tickets, _priced_articles(tables))
+    lines = sales.priced_lines(sales.article_lines(tables.tickets, tables.lines))
     price, usual = F.col("unit_price"), F.col("median")
     odd_prices = (
         distribution(lines, ARTICLE, "unit_price")
@@ -60,7 +60,7 @@ def price_outliers(
         .where((price >= usual * factor) | (price * factor <= usual))
         .select(*ARTICLE, price, usual.alias("usual_price"))
     )
-    return sparse_join(lines, odd_prices, [*ARTICLE, "unit_price"]).select(
+    return join_summary(lines, odd_prices, [*ARTICLE, "unit_price"]).select(
         *TICKET,
         F.col("sold_at").alias("date_creation"),
         "article_id",

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from tillbook.functions import money
 from tillbook.operators import sales
 from tillbook.operators.corrections import TICKET_KEY, corrected_tickets, latest_updates
-from tillbook.operators.joins import prefiltered
 from tillbook.parameters import DEFAULT_DATE_COLUMN, DEFAULT_VAT_RATE, Rate
 from tillbook.schemas import EXPORT_COLUMNS, EXPORT_DAY, LONG, MONEY_TOTAL, TEXT, TICKETS, record
 from tillbook.sinks.day_files import require_written
@@ -29,15 +28,23 @@ class TicketStore:
         self.table = Table(spark, path, schema, TICKET_KEY)
 
     def start_from(self, tickets: DataFrame) -> None:
-        """Fill an empty store. One that is filled already keeps its tickets and their updates."""
-        first = tickets.withColumns({"update_id": F.lit(None), "origin": F.lit(KEPT)})
-        self.table.replace(first, version=0)
+        """Take in the tickets that the store lacks or holds otherwise. Their updates stand."""
+        kept = tickets.withColumns({"update_id": F.lit(None).cast(LONG), "origin": F.lit(KEPT)})
+        if self.table.version < 0:
+            self.table.replace(kept)
+            return
+        given, stored = (
+            rows.select(*TICKET_KEY, F.struct(*self.table.schema.names).alias(name))
+            for name, rows in (("given", kept), ("stored", self.table.read()))
+        )
+        updated = F.col("stored").withField("origin", F.lit(UPDATED))
+        current = F.when(F.col("stored.update_id").isNull(), F.col("given")).otherwise(updated)
+        both = given.join(stored, TICKET_KEY, "left").withColumn("current", current)
+        self.table.upsert(both.where("current IS DISTINCT FROM stored").select("current.*"))
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert the updates that are newer than the stored ones; their order does not matter."""
-        stored = prefiltered(self.table.read(), updates, TICKET_KEY).select(
-            *TICKET_KEY, F.col("update_id").alias("known"), "origin"
-        )
+        stored = self.table.read().select(*TICKET_KEY, F.col("update_id").alias("known"), "origin")
         origin = F.when(F.col("origin").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
         self.table.upsert(
             latest_updates(updates)
@@ -99,7 +106,7 @@ def _changed_days(tables: Tables, latest: DataFrame, vat_rate: Rate, date_column
     versions = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     surplus = F.col("surplus")
     return (
-        sales.with_lines(versions, tables.lines, few_tickets=True)
+        sales.with_lines(materialize(versions, "versions"), tables.lines)
         .select(*EXPORT_DAY, *sales.export_columns(), "sign")
         .groupBy(*EXPORT_DAY, *EXPORT_COLUMNS)
         .agg(F.sum("sign").alias("surplus"))

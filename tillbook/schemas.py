@@ -92,7 +92,9 @@ INPUT_TABLES = {
     "runs": RUNS,
     "status": STATUS,
     "uploads": UPLOADS,
+    "received_files": UPLOADS,
 }
+SALES_TABLES = ("tickets", "lines", "users")
 
 # The columns of an export file, named and ordered as the receiver expects them.
 EXPORT = record(

@@ -6,6 +6,7 @@ second stage strings every file's pieces together behind the header. That copy,
 at a time, is the only work that one file forces into one task.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -19,13 +20,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from tillbook.functions import csv_format
 from tillbook.operators import sales
-from tillbook.operators.joins import SPREAD
 from tillbook.operators.ordered import sorted_in_ranges
 from tillbook.schemas import DAY, EXPORT_DAY, LONG, MONEY_TOTAL, TEXT, record
 from tillbook.sinks.arrow_rows import map_rows, to_batches
@@ -55,6 +55,7 @@ FILES = record(
     path=TEXT,
     n_rows=LONG,
     gross=MONEY_TOTAL,
+    file_sha256=TEXT,
     splits=ArrayType(record(offset=LONG, n_bytes=LONG, first_record_no=LONG)),
     error=TEXT,
 )
@@ -83,7 +84,7 @@ def write_day_files(lines: DataFrame, days: DataFrame, folder: str) -> DataFrame
     cut = partial(_cut_pieces, spool_folder=scratch_folder(spark, "pieces"))
     assemble = partial(_assemble_files, folder=qualified(spark, folder))
     pieces = (
-        sorted_in_ranges(lines, [*EXPORT_DAY, *sales.EXPORT_ORDER, SPREAD])
+        sorted_in_ranges(lines, [*EXPORT_DAY, *sales.EXPORT_ORDER])
         .select(*EXPORT_DAY, *sales.export_columns())
         .select(
             *EXPORT_DAY,
@@ -104,8 +105,8 @@ def write_day_files(lines: DataFrame, days: DataFrame, folder: str) -> DataFrame
     return materialize(files, "files")
 
 
-def unwritten(days: DataFrame, error: str) -> DataFrame:
-    """The description of files that all failed to be written for the same reason."""
+def unwritten(days: DataFrame, error: Column | str) -> DataFrame:
+    """The description of files that could not be written."""
     failed = days.select(*EXPORT_DAY, F.lit(error).alias("error"))
     return no_rows(days.sparkSession, FILES).unionByName(failed, allowMissingColumns=True)
 
@@ -178,16 +179,18 @@ def _assemble_files(pieces: Iterator[dict], folder: str) -> Iterator[dict]:
 
 
 def _write_file(files: TaskFiles, path: str, pieces: Iterable[dict]) -> dict:
-    n_records, gross, splits = 0, Decimal(0), []
+    n_records, gross, splits, digest = 0, Decimal(0), [], hashlib.sha256()
     with files.publish(path) as file:
         for piece in pieces:
             if not splits or splits[-1]["n_bytes"] >= SPLIT_BYTES:
                 splits.append({"offset": file.tell(), "n_bytes": 0, "first_record_no": n_records})
             for chunk in _bytes_of(files, piece):
                 splits[-1]["n_bytes"] += file.write(chunk)
+                digest.update(chunk)
             n_records += piece["n_records"]
             gross += piece["gross"]
-    return {"path": path, "n_rows": n_records - 1, "gross": gross, "splits": splits}
+    content = {"n_rows": n_records - 1, "gross": gross, "file_sha256": digest.hexdigest()}
+    return {"path": path, "splits": splits, **content}
 
 
 def _bytes_of(files: TaskFiles, piece: dict) -> Iterator[bytes]:

@@ -3,18 +3,18 @@
 Delivery is at least once: a task that is lost and run again sends its files again.
 """
 
-import threading
 from collections.abc import Iterator
-from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StructType
 
+from tillbook.calls import failure_text, within
 from tillbook.functions import outcomes
-from tillbook.schemas import EXPORT_DAY, MONEY_TOTAL, RUNS
+from tillbook.operators.settings import upload_forms
+from tillbook.schemas import EXPORT_DAY, FLAG, LONG, MONEY_TOTAL, RUNS, TEXT, record
 from tillbook.sinks import receivers
 from tillbook.sinks.arrow_rows import map_rows
 from tillbook.sinks.receivers import Receiver, Upload
@@ -22,20 +22,46 @@ from tillbook.sinks.run_log import RunJournal
 from tillbook.storage.folders import materialize, qualified
 from tillbook.storage.task_files import TaskFiles, read_chunks
 
-NO_ADDRESS = "the till has no upload address"
+NO_ADDRESS = "[api] url is not configured"
+NO_TIMEOUT = "[api] timeout is not a positive whole number"
 
-ATTEMPTS = StructType([*RUNS, StructField("gross", MONEY_TOTAL)])
+_FORM = ("form_field", "file_name", "timeout_seconds")
+# What the receiver was handed; null if nothing was sent.
+_POST = record(
+    url=TEXT,
+    sender=TEXT,
+    has_key=FLAG,
+    form_field=TEXT,
+    file_name=TEXT,
+    timeout_seconds=DoubleType(),
+    n_bytes=LONG,
+)
+ATTEMPTS = StructType([*RUNS, *record(gross=MONEY_TOTAL, file_sha256=TEXT, post=_POST)])
 
 
 @dataclass(frozen=True)
 class Courier:
-    """How files are sent. ``connections`` limits the sends under way; default one per core."""
+    """How files are sent. ``connections`` limits the sends under way; default one per core.
+
+    ``per_till`` may give tills their own ``field``, ``output`` (a path whose last part names the
+    file) and ``timeout``, as typed. Where one of those is null, the courier's value holds.
+    """
 
     receiver: Receiver
     form_field: str = receivers.FORM_FIELD
     file_name: str = receivers.FILE_NAME
     timeout_seconds: float = receivers.TIMEOUT_SECONDS
     connections: int | None = None
+    per_till: DataFrame | None = None
+
+    def with_forms(self, files: DataFrame) -> DataFrame:
+        """Add the ``form_field``, ``file_name`` and ``timeout_seconds`` of each row's till."""
+        usual = [F.lit(getattr(self, name)) for name in _FORM]
+        if self.per_till is None:
+            return files.withColumns(dict(zip(_FORM, usual)))
+        typed = self.per_till.select("device_id", "field", "output", "timeout")
+        own = files.join(typed.dropDuplicates(["device_id"]), "device_id", "left")
+        return own.withColumns(dict(zip(_FORM, upload_forms(*usual))))
 
 
 class DeliveryFailed(RuntimeError):
@@ -72,26 +98,31 @@ def send_files(files: DataFrame, courier: Courier, run_log: str) -> Delivery:
     """
     spark = files.sparkSession
     tasks = courier.connections or spark.sparkContext.defaultParallelism
-    queue = files.select(
-        *EXPORT_DAY, "kind", "path", "n_rows", "gross", "error", "api_url", "api_key"
-    ).repartition(tasks, *EXPORT_DAY)
-    send = partial(_send_all, courier=courier, run_log=qualified(spark, run_log))
+    described = ["kind", "path", "n_rows", "gross", "file_sha256", "error", "api_url", "api_key"]
+    # Days travel as numbers, since Python cannot hold every day that a request can name.
+    day = F.unix_date("export_date").alias("export_date")
+    queue = courier.with_forms(files).select("device_id", day, *described, *_FORM)
+    queue = queue.repartition(tasks, *EXPORT_DAY)
+    send = partial(_send_all, receiver=courier.receiver, run_log=qualified(spark, run_log))
     attempts = materialize(map_rows(queue, send, ATTEMPTS), "attempts")
     return Delivery(attempts.withColumn("outcome", outcomes.outcome()))
 
 
-def _send_all(queue: Iterator[dict], courier: Courier, run_log: str) -> Iterator[dict]:
+def _send_all(queue: Iterator[dict], receiver: Receiver, run_log: str) -> Iterator[dict]:
     files = TaskFiles()
     with RunJournal(run_log, files) as journal:
         for day in queue:
-            answer = {} if day["n_rows"] is None else _send(day, courier, files)
+            answer = {} if day["n_rows"] is None else _send(day, receiver, files)
             yield journal.record({**day, **answer})
 
 
-def _send(day: dict, courier: Courier, files: TaskFiles) -> dict:
+def _send(day: dict, receiver: Receiver, files: TaskFiles) -> dict:
     if day["api_url"] is None:
         return {"error": NO_ADDRESS}
+    if day["timeout_seconds"] is None:
+        return {"error": NO_TIMEOUT}
     headers = {receivers.DEVICE_HEADER: day["device_id"], receivers.KEY_HEADER: day["api_key"]}
+    answer = {}
     try:
         with files.open(day["path"]) as file:
             upload = Upload(
@@ -99,31 +130,18 @@ def _send(day: dict, courier: Courier, files: TaskFiles) -> dict:
                 headers={name: value for name, value in headers.items() if value is not None},
                 n_bytes=file.size(),
                 chunks=partial(read_chunks, file, 0, file.size()),
-                form_field=courier.form_field,
-                file_name=courier.file_name,
-                timeout_seconds=courier.timeout_seconds,
+                **{name: day[name] for name in _FORM},
             )
-            return {"http_status": int(_answer_in_time(courier.receiver, upload))}
+            answer["post"] = _described(upload)
+            answer["http_status"] = int(within(upload.timeout_seconds, receiver, upload))
     except Exception as error:
-        text = str(error) or type(error).__name__
-        for secret in (day["api_key"] or "").split():
-            text = text.replace(secret, "***")
-        return {"error": text}
-
-
-def _answer_in_time(receiver: Receiver, upload: Upload) -> int:
-    """Call the receiver on a thread that can be abandoned, as it may ignore its timeout."""
-    answer: Future[int] = Future()
-
-    def call() -> None:
-        try:
-            answer.set_result(receiver(upload))
-        except BaseException as error:
-            answer.set_exception(error)
-
-    sender = threading.Thread(target=call, daemon=True)
-    sender.start()
-    sender.join(upload.timeout_seconds)
-    if not answer.done():
-        raise TimeoutError(f"no answer within {upload.timeout_seconds:g} s")
-    return answer.result()
+        answer["error"] = failure_text(error, day["api_key"])
+    return answer
+
+
+def _described(upload: Upload) -> dict:
+    return {
+        "sender": upload.headers[receivers.DEVICE_HEADER],
+        "has_key": receivers.KEY_HEADER in upload.headers,
+        **{name: getattr(upload, name) for name in ("url", "n_bytes", *_FORM)},
+    }

@@ -9,7 +9,7 @@ from tillbook.operators import sales, work_lists
 from tillbook.operators.settings import can_export
 from tillbook.parameters import Moment
 from tillbook.schemas import EXPORT_DAY
-from tillbook.sinks.day_files import FILES, write_day_files
+from tillbook.sinks.day_files import FILES, unwritten, write_day_files
 from tillbook.sinks.delivery import Courier, Delivery, send_files
 from tillbook.sinks.receivers import DryRunReceiver
 from tillbook.sinks.run_log import read_run_log
@@ -17,7 +17,8 @@ from tillbook.sources.tables import Tables
 from tillbook.storage.folders import output_folder
 from tillbook.storage.table import no_rows
 
-INVALID_SETTINGS = "the till's VAT rate or date column is invalid"
+INVALID_SETTINGS = "invalid settings"
+INVALID_DAY = "invalid day"
 
 
 @dataclass(frozen=True)
@@ -55,19 +56,28 @@ class Outbox:
     def export(self, tables: Tables, work: DataFrame, until: Moment | None = None) -> DataFrame:
         """Write and describe the files of all days in ``work`` whose till can export.
 
-        Tickets created after ``until`` are left out.
+        Tickets created after ``until`` are left out. A till whose sales cannot be read keeps its
+        earlier files, and its days are described by an ``error``.
         """
-        periods = work_lists.periods_of(work)
-        if not periods:
+        work = work.where(work_lists.is_exportable())
+        if not (days := work_lists.days_of(work)):
             return no_rows(self.spark, FILES)
-        tables = tables.covering(periods)
+        tables = tables.covering(days, work.select("device_id").distinct())
         known = tables.tickets if until is None else sales.created_by(tables.tickets, until)
-        tickets = sales.with_cashier(work_lists.tickets_for(work, periods, known), tables.users)
-        lines = sales.with_lines(tickets.drop("user_id"), tables.lines, few_tickets=True)
-        return write_day_files(lines, work.where(can_export()), self.files_folder)
+        tickets = sales.with_cashier(work_lists.tickets_for(work, days, known), tables.users)
+        lines = sales.with_lines_of_few(tickets.drop("user_id"), tables.lines)
+        if tables.unreadable is None:
+            return write_day_files(lines, work, self.files_folder)
+        readable = work.join(tables.unreadable, "device_id", "anti")
+        failed = unwritten(work.join(tables.unreadable, "device_id"), F.col("error"))
+        return write_day_files(lines, readable, self.files_folder).unionByName(failed)
 
     def send(self, work: DataFrame, files: DataFrame, courier: Courier) -> Delivery:
         """Send the exported ``files``, and log every day in ``work`` under its ``kind``."""
-        error = F.when(can_export(), F.col("error")).otherwise(INVALID_SETTINGS)
+        error = (
+            F.when(work_lists.is_exportable(), F.col("error"))
+            .when(can_export(), INVALID_DAY)
+            .otherwise(INVALID_SETTINGS)
+        )
         queue = work.join(files, EXPORT_DAY, "left").withColumn("error", error)
         return send_files(queue, courier, self.run_log_folder)

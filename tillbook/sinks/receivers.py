@@ -15,6 +15,9 @@ FILE_NAME = "results.csv"
 CONTENT_TYPE = "text/csv"
 TIMEOUT_SECONDS = 120
 
+# What would end a quoted name in a multipart header, and how forms write it instead.
+_NAME_ESCAPES = str.maketrans({'"': "%22", "\r": "%0D", "\n": "%0A"})
+
 
 @dataclass(frozen=True)
 class Upload:
@@ -52,8 +55,8 @@ def _multipart_post(upload: Upload) -> urllib.request.Request:
     boundary = uuid.uuid4().hex
     opening = (
         f"--{boundary}\r\n"
-        f'Content-Disposition: form-data; name="{upload.form_field}"; '
-        f'filename="{upload.file_name}"\r\n'
+        f'Content-Disposition: form-data; name="{upload.form_field.translate(_NAME_ESCAPES)}"; '
+        f'filename="{upload.file_name.translate(_NAME_ESCAPES)}"\r\n'
         f"Content-Type: {upload.content_type}\r\n\r\n"
     ).encode()
     closing = f"\r\n--{boundary}--\r\n".encode()

@@ -1,4 +1,6 @@
-"""The ``devices`` table from the tills' own INI configuration files."""
+"""Tables of settings from the tills' own INI configuration files."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +15,26 @@ SETTINGS = {
     "api_key": ("api", "api_key"),
     "heartbeat": ("status", "heartbeat"),
 }
+UPLOAD_SETTINGS = {
+    "field": ("api", "field"),
+    "output": ("query", "output"),
+    "timeout": ("api", "timeout"),
+}
+CONNECTION_DETAILS = {
+    key: ("mysql", key) for key in ("host", "port", "user", "password", "database")
+}
 
 
-def read_config_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, with the settings as typed and null for those that are absent.
+def read_config_files(
+    spark: SparkSession, path: str, settings: Mapping[str, tuple[str, str]] = SETTINGS
+) -> DataFrame:
+    """One row per file, with the ``settings`` as typed or null; by default the ``devices`` table.
 
     A till that pins no ``device_id`` is named after its file, less the extension. Two files for one
     till are refused, as its lines would be exported twice.
     """
-    typed = {column: _setting(F.col("value"), *place) for column, place in SETTINGS.items()}
+    places = {"device_id": SETTINGS["device_id"], **settings}
+    typed = {column: _setting(F.col("value"), *place) for column, place in places.items()}
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     typed["device_id"] = F.coalesce(
         F.nullif(typed["device_id"], F.lit("")), F.regexp_replace(file_name, r"\.[^.]*\z", "")

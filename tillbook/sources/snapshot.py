@@ -12,75 +12,137 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook.functions import clock
-from tillbook.operators.joins import salted_join
-from tillbook.parameters import Period
-from tillbook.schemas import INPUT_TABLES, TEXT
+from tillbook.parameters import Days
+from tillbook.schemas import INPUT_TABLES, SALES_TABLES, TEXT
+from tillbook.sources.listings import Listing
 from tillbook.sources.tables import Tables
+from tillbook.storage.folders import materialize, scratch_scope
 from tillbook.storage.table import Table
 
 UNDATED, ORPHAN, ALL = "undated", "orphan", "all"
 
-# In the order of writing. Readers follow the last table's version, so they never see a mixture
-# of two loads.
-SALES_TABLES = ("tickets", "lines", "users")
-
 _SORT_KEYS = {"tickets": "id", "lines": "mvm_caisse_id", "users": "id"}
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The store at ``folder``. Each row has a ``section``: its day, undated, orphan or all."""
+    """The store at ``folder``. Each row has a ``section``: its day, undated, orphan or all.
+
+    The tables are written in turn and readers follow the last one's version, so they never see a
+    mixture of two loads.
+    """
 
     spark: SparkSession
     folder: str
 
     def load(self, tables: Tables) -> None:
-        """Replace the store's content with the tables' rows, unchanged and complete."""
+        """Make the store hold the tables' rows, unchanged and complete.
+
+        Only sections that differ are written. If the source's files are the same as at the last
+        load, nothing is read either, and if files were only added, no earlier line is.
+        """
+        listing, loaded = Listing.of(tables, *SALES_TABLES), self._version()
+        earlier = Listing.read(self.spark, self._listing_path(loaded))
+        if listing.is_same_as(earlier):
+            return
         tables.check(*SALES_TABLES)
-        day = clock.day_of("date_creation").cast(TEXT)
-        tickets = tables.tickets.withColumn("section", F.coalesce(day, F.lit(UNDATED)))
-        filing = tickets.select("device_id", F.col("id").alias("mvm_caisse_id"), "section")
-        lines = salted_join(tables.lines, filing, ["device_id", "mvm_caisse_id"], "left")
-        filed = {
-            "tickets": tickets,
-            "lines": lines.fillna({"section": ORPHAN}),
-            "users": tables.users.withColumn("section", F.lit(ALL)),
-        }
-        version = self._table(SALES_TABLES[0]).version + 1
+        tables, version = listing.pinned(tables), self._table(SALES_TABLES[0]).version + 1
+        # After a load that stopped halfway, the tables are not in step and are all written anew.
+        is_in_step = loaded >= 0 and version == loaded + 1
         for name in SALES_TABLES:
-            self._table(name).replace(filed[name], version)
+            with scratch_scope(self.spark):
+                if not is_in_step:
+                    self._table(name).replace(_filed(name, tables.table(name), tables), version)
+                elif listing.only_adds_to(earlier):
+                    self._add(name, listing.rows_added(tables, name, earlier), tables, version)
+                else:
+                    self._match(name, _filed(name, tables.table(name), tables), version)
+        listing.write(self.spark, self._listing_path(version))
 
     def read(self, name: str) -> DataFrame:
         """One of the stored tables, as of the last complete load."""
-        version = self._table(SALES_TABLES[-1]).version
-        if version < 0:
+        if (version := self._version()) < 0:
             raise FileNotFoundError(f"no snapshot has been loaded into {self.folder}")
         return self._table(name).read(version)
 
-    def fetch(self, periods: Mapping[str, Period]) -> dict[str, DataFrame]:
-        """The sales tables, cut down to the sections that hold tickets of the periods.
+    def fetch(
+        self, days: Mapping[str, Days], tills: DataFrame | None = None
+    ) -> dict[str, DataFrame]:
+        """The sales tables, cut down to the sections that hold tickets of those days.
 
-        Tickets updated in a period lie under the days of their creation, which are looked up first.
+        Tickets updated on a day lie under the days of their creation, which are looked up first.
         """
-        section, needed = F.col("section"), F.col("section") == ALL
-        if created := periods.get("date_creation"):
-            needed |= section.between(str(created.first), str(created.last))
-        if updated := periods.get("date_update"):
+        sections = [ALL]
+        if created := days.get("date_creation"):
+            sections += [str(day) for period in created.periods for day in period.dates()]
+        if updated := days.get("date_update"):
             tickets = self.read("tickets").where(clock.falls_in(F.col("date_update"), updated))
-            days = tickets.select(section).distinct().collect()
-            needed |= section.isin([day.section for day in days])
-        return {name: self.read(name).where(needed).drop("section") for name in SALES_TABLES}
+            sections += _sections_of(tickets)
+        return {name: _within(self.read(name), sections).drop("section") for name in SALES_TABLES}
+
+    def compact(self) -> None:
+        """Fold the sections that later loads have replaced into one copy."""
+        if self._table(SALES_TABLES[0]).version == self._version():
+            for name in SALES_TABLES:
+                self._table(name).compact()
 
     def superseded(self) -> list[str]:
         """The folders of earlier loads, which a retention job may remove."""
-        version = self._table(SALES_TABLES[-1]).version
-        return [old for name in SALES_TABLES for old in self._table(name).superseded(version)]
+        return [old for name in SALES_TABLES for old in self._table(name).superseded(self._version())]
+
+    def _add(self, name: str, rows: DataFrame, tables: Tables, version: int) -> None:
+        """Rewrite the sections that gain rows. Orphans are filed anew, as their ticket may be in."""
+        stored, is_orphan = self.read(name), F.col("section") == ORPHAN
+        rows = rows.unionByName(stored.where(is_orphan).drop("section"))
+        new = materialize(_filed(name, rows, tables), "filed")
+        beside = _within(stored.where(~is_orphan), _sections_of(new))
+        self._rewrite(name, beside.unionByName(new), [ORPHAN], version)
+
+    def _match(self, name: str, filed: DataFrame, version: int) -> None:
+        """Rewrite the sections whose rows, judged by the sum of their hashes, are not the stored."""
+        digest = F.xxhash64(*(part for c in filed.columns for part in (F.isnull(c), F.col(c))))
+        signed = [
+            rows.select("section", (digest.cast("decimal(20,0)") * sign).alias("digest"))
+            for rows, sign in ((filed, 1), (self.read(name), -1))
+        ]
+        balances = DataFrame.union(*signed).groupBy("section").agg(F.sum("digest").alias("balance"))
+        sections = _sections_of(balances.where("balance != 0"))
+        self._rewrite(name, _within(filed, sections), sections, version)
+
+    def _rewrite(self, name: str, rows: DataFrame, emptied: list[str], version: int) -> None:
+        clear = self.spark.range(1).select(F.explode(F.lit(emptied).cast("array<string>")))
+        self._table(name).upsert(rows, version, clear.toDF("section"))
+
+    def _version(self) -> int:
+        return self._table(SALES_TABLES[-1]).version
+
+    def _listing_path(self, version: int) -> str:
+        return f"{self.folder}/listings/{version}.json"
 
     def _table(self, name: str) -> Table:
         return Table(
             self.spark,
             f"{self.folder}/{name}",
             StructType([*INPUT_TABLES[name], StructField("section", TEXT)]),
+            keys=["section"],
             partition_by=["section"],
             sort_by=["device_id", _SORT_KEYS[name]],
         )
+
+
+def _filed(name: str, rows: DataFrame, tables: Tables) -> DataFrame:
+    if name == "users":
+        return rows.withColumn("section", F.lit(ALL))
+    section = F.coalesce(clock.day_of("date_creation").cast(TEXT), F.lit(UNDATED)).alias("section")
+    if name == "tickets":
+        return rows.select("*", section)
+    filing = tables.tickets.select("device_id", F.col("id").alias("mvm_caisse_id"), section)
+    return rows.join(filing, ["device_id", "mvm_caisse_id"], "left").fillna({"section": ORPHAN})
+
+
+def _sections_of(rows: DataFrame) -> list[str]:
+    return [row.section for row in rows.select("section").distinct().collect()]
+
+
+def _within(rows: DataFrame, sections: list[str]) -> DataFrame:
+    return rows.where(F.col("section").isin(sections))

@@ -1,19 +1,19 @@
 """Input tables as streams of Parquet files."""
 
 import math
-import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import INPUT_TABLES
+from tillbook.sources.listings import Listing
 from tillbook.sources.tables import Tables
-from tillbook.storage.folders import matching, write_text
+from tillbook.storage.folders import matching, move
 
 REPLAY_BATCHES = 3
 
 _FILES_PER_BATCH = 4
-_FINISHED = "_finished"
+_LISTING = "_listing.json"
 
 
 def watch_folder(
@@ -29,24 +29,31 @@ def watch_folder(
 def replay(tables: Tables, name: str, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches, to run a stream job on history.
 
-    A folder with enough files is streamed where it lies. Any other table is first copied,
-    unchanged, to smaller files under ``<folder>/replay``.
+    With ``tables.staged``, the stream reads a copy under ``<folder>/replay``, to which every start
+    adds the rows that the table has gained. Otherwise it reads the table's own folder.
     """
-    files = [] if name in tables.given else tables.table(name).inputFiles()
-    if len(files) >= n_batches:
-        path = tables.path(name)
-    else:
-        path = _copied_once(tables.table(name), f"{folder}/replay/{name}", n_batches)
-        files = tables.spark.read.schema(INPUT_TABLES[name]).parquet(path).inputFiles()
+    path = _staged(tables, name, folder, n_batches) if tables.staged else tables.path(name)
+    files = tables.spark.read.schema(INPUT_TABLES[name]).parquet(path).inputFiles()
     return watch_folder(tables.spark, name, path, max(1, math.ceil(len(files) / n_batches)))
 
 
-def _copied_once(rows: DataFrame, prefix: str, n_batches: int) -> str:
-    """A restart gets the first finished copy again, whose files its checkpoint names."""
-    spark, marks = rows.sparkSession, f"{prefix}-*/{_FINISHED}"
-    if not matching(spark, marks):
-        path = f"{prefix}-{uuid.uuid4().hex}"
-        rows_per_file = math.ceil(rows.count() / (n_batches * _FILES_PER_BATCH))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        write_text(spark, f"{path}/{_FINISHED}", "")
-    return posixpath.dirname(matching(spark, marks)[0])
+def _staged(tables: Tables, name: str, folder: str, n_batches: int) -> str:
+    """Each load appears in one step, together with the listing of the files that it accounts for."""
+    spark, prefix = tables.spark, f"{folder}/replay/{name}/load"
+    loads, listing = matching(spark, f"{prefix}-*"), Listing.of(tables, name)
+    rows = listing.pinned(tables).table(name)
+    if loads:
+        earlier = Listing.read(spark, f"{max(loads)}/{_LISTING}")
+        if listing.is_same_as(earlier):
+            return f"{prefix}-*"
+        if listing.only_adds_to(earlier):
+            rows = listing.rows_added(tables, name, earlier)
+        else:
+            copied = spark.read.schema(INPUT_TABLES[name]).parquet(*loads)
+            rows = rows.select(*copied.columns).exceptAll(copied)
+    draft = f"{folder}/replay/drafts/{uuid.uuid4().hex}"
+    rows_per_file = math.ceil(rows.count() / (n_batches * _FILES_PER_BATCH))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+    listing.write(spark, f"{draft}/{_LISTING}")
+    move(spark, draft, f"{prefix}-{len(loads):010d}")
+    return f"{prefix}-*"

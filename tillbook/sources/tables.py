@@ -7,8 +7,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.parameters import Period
-from tillbook.schemas import INPUT_TABLES
+from tillbook.parameters import Days
+from tillbook.schemas import INPUT_TABLES, SALES_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -18,8 +18,12 @@ class SchemaMismatch(ValueError):
 class SalesArchive(Protocol):
     """A store that can hand out some days' sales without reading the rest."""
 
-    def fetch(self, periods: Mapping[str, Period]) -> dict[str, DataFrame]:
-        """``tickets`` with any date column in its period, their ``lines``, and ``users``."""
+    def fetch(self, days: Mapping[str, Days], tills: DataFrame | None) -> dict[str, DataFrame]:
+        """``tickets`` with any date column on one of its days, their ``lines``, and ``users``.
+
+        Only those of the ``tills`` are needed, if any are given. Tills whose sales cannot be had
+        are listed as ``unreadable``, with ``device_id`` and ``error``.
+        """
 
 
 def _table(name: str) -> property:
@@ -31,12 +35,16 @@ class Tables:
     """DataFrames by table name. Those not given are read from ``folder/pos_<name>.parquet``.
 
     With an ``archive``, such as a snapshot or a database, exports take their sales from there.
+    A table that is replayed as a stream is ``staged`` in a copy. Turn that off to spare the copy
+    where the tables are folders that only ever gain files, and keep it so for the stream's life.
     """
 
     spark: SparkSession
     folder: str | None = None
     given: Mapping[str, DataFrame] = field(default_factory=dict)
     archive: SalesArchive | None = None
+    staged: bool = True
+    unreadable: DataFrame | None = None
 
     tickets = _table("tickets")
     lines = _table("lines")
@@ -47,6 +55,7 @@ class Tables:
     runs = _table("runs")
     status = _table("status")
     uploads = _table("uploads")
+    received_files = _table("received_files")
 
     def table(self, name: str) -> DataFrame:
         """One table; files are read with the declared schema."""
@@ -60,34 +69,45 @@ class Tables:
             raise ValueError(f"no such input table: {', '.join(unknown)}")
         return replace(self, given={**self.given, **frames})
 
-    def covering(self, periods: Mapping[str, Period]) -> "Tables":
-        """Tables that hold at least the sales with one of the date columns in its period."""
-        return self if self.archive is None else self.using(**self.archive.fetch(periods))
+    def covering(self, days: Mapping[str, Days], tills: DataFrame | None = None) -> "Tables":
+        """Tables that hold at least the ``tills``' sales with a date column on one of its days.
+
+        Raises ``SchemaMismatch`` if a column is missing, as the sales would silently be wrong.
+        """
+        if self.archive is None:
+            self.check(*SALES_TABLES, thorough=False)
+            return self
+        fetched = self.archive.fetch(days, tills)
+        return replace(self, unreadable=fetched.pop("unreadable", None)).using(**fetched)
+
+    def all_readable(self) -> "Tables":
+        """The same tables, for a job that has no way to report a till as failed."""
+        if self.unreadable is not None and (failed := self.unreadable.first()):
+            raise OSError(f"the sales of {failed.device_id} cannot be read: {failed.error}")
+        return self
 
     def path(self, name: str) -> str:
         if self.folder is None:
             raise ValueError(f"the {name} table was not given, and there is no folder to read")
         return f"{self.folder}/pos_{name}.parquet"
 
-    def check(self, *names: str) -> None:
-        """Raise ``SchemaMismatch`` unless the tables hold all declared columns, rightly typed.
+    def check(self, *names: str, thorough: bool = True) -> None:
+        """Raise ``SchemaMismatch`` unless the tables hold all declared columns.
 
-        Reading with a declared schema does not notice a missing column; it fills in nulls.
+        Reading with a declared schema does not notice a missing column; it fills in nulls. A
+        ``thorough`` check looks at every file rather than one, and also insists on exact types.
         """
-        faults = []
+        faults, reader = [], self.spark.read.option("mergeSchema", thorough)
         for name in names:
-            stored = self.given[name] if name in self.given else self._as_stored(name)
-            found = {column.name: column.dataType.simpleString() for column in stored.schema}
+            stored = self.given[name] if name in self.given else reader.parquet(self.path(name))
+            found = {column.name.lower(): column.dataType.simpleString() for column in stored.schema}
             for column in INPUT_TABLES[name]:
                 actual, wanted = found.get(column.name, "missing"), column.dataType.simpleString()
-                if actual != wanted:
+                if actual == "missing" or (thorough and actual != wanted):
                     faults.append(f"{name}.{column.name} is {actual}, expected {wanted}")
         if faults:
             raise SchemaMismatch("; ".join(faults))
 
-    def _as_stored(self, name: str) -> DataFrame:
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
-
 
 Source = Tables | str | PathLike
 

@@ -4,11 +4,13 @@ Scratch space is a folder of this application's own making inside ``spark.checkp
 removed when the application ends.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,13 +38,35 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
 
 
+def literal_path(path: str) -> str:
+    """The same path. One that Spark's readers would take for a pattern is refused."""
+    if re.search(r"[*?\[\]{}\\]", path):
+        raise ValueError(f"a path must not hold any of * ? [ ] {{ }} \\, but got {path}")
+    return path
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The files that Spark reads at a path, with their sizes and times of last change."""
+    files = spark.read.format("binaryFile").load(path)
+    described = files.selectExpr("path", "array(length, unix_micros(modificationTime))")
+    return {unquote(file): stamp for file, stamp in described.collect()}
+
+
+def move(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"could not create {path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which appears whole or not at all."""
-    file_system, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}")
-    with closing(file_system.create(draft, False)) as stream:
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
-    if not file_system.rename(draft, _resolve(spark, path)[1]):
-        raise OSError(f"could not create {path}")
+    move(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -59,7 +83,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job keeps what it writes: the caller's folder, or scratch space for a trial run."""
-    return scratch_folder(spark, "output") if output is None else qualified(spark, str(output))
+    if output is None:
+        return scratch_folder(spark, "output")
+    return literal_path(qualified(spark, str(output)))
 
 
 @contextmanager
@@ -111,7 +137,7 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if spark.sparkContext.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return f"file:{tempfile.gettempdir()}"
     raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

@@ -7,7 +7,9 @@ leaves the table as it was, and an upsert costs as much as the change rather tha
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillbook.schemas import LONG, TEXT
-from tillbook.storage.folders import matching, read_text, write_text
+from tillbook.storage.folders import literal_path, matching, read_text, write_text
 
 _WHOLE, _CHANGE = "whole", "change"
 _LAYOUT_FILE = "_layout.json"
@@ -34,6 +36,19 @@ class _Commit(NamedTuple):
     folder: str
 
 
+_listed: ContextVar[dict[str, list[_Commit]]] = ContextVar("listed")
+
+
+@contextmanager
+def as_sole_writer() -> Iterator[None]:
+    """Inside the block, each table's folder is listed only once."""
+    token = _listed.set({})
+    try:
+        yield
+    finally:
+        _listed.reset(token)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``: upserted by ``keys`` (never null) if it has any, else appended to.
@@ -49,10 +64,13 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        literal_path(self.path)
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """The table that has been written at ``path``."""
-        layout_files = matching(spark, f"{path}/commit=*/{_LAYOUT_FILE}")
+        layout_files = matching(spark, f"{literal_path(path)}/commit=*/{_LAYOUT_FILE}")
         if not layout_files:
             raise FileNotFoundError(f"no table has been written at {path}")
         layout = json.loads(read_text(spark, max(layout_files)))
@@ -150,14 +168,24 @@ class Table:
             "sort_by": self.sort_by,
         }
         write_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
+        if not (written := self._commits_in(folder)):
+            raise OSError(f"what was written to {folder} cannot be found there")
+        if (known := _listed.get({}).get(self.path)) is not None:
+            known += written
 
     def _commits(self) -> list[_Commit]:
+        listed = _listed.get({})
+        if self.path not in listed:
+            listed[self.path] = self._commits_in(f"{self.path}/commit=*")
+        return sorted(listed[self.path])
+
+    def _commits_in(self, folders: str) -> list[_Commit]:
         commits = []
-        for layout_file in matching(self.spark, f"{self.path}/commit=*/{_LAYOUT_FILE}"):
+        for layout_file in matching(self.spark, f"{folders}/{_LAYOUT_FILE}"):
             folder = layout_file.removesuffix(f"/{_LAYOUT_FILE}")
             version, extent, _ = folder.rpartition("commit=")[2].split("-")
             commits.append(_Commit(int(version), extent == _WHOLE, folder))
-        return sorted(commits)
+        return commits
 
     def _current(self, version: int | None = None) -> list[_Commit]:
         """The last whole commit up to ``version`` and the changes after it, one per version."""

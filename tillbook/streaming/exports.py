@@ -1,28 +1,35 @@
 """Serving remote commands: export and send what is asked for, and reply."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import clock, outcomes
 from tillbook.operators import messages
-from tillbook.operators.joins import join_summary
+from tillbook.operators.runs import with_last_run
 from tillbook.operators.settings import OWN_SETTINGS, Overrides, effective_settings
 from tillbook.plans import defaults
 from tillbook.schemas import DAY, EXPORT_DAY, LONG, MOMENT, MONEY_TOTAL, TEXT, record
+from tillbook.sinks.day_files import unwritten
 from tillbook.sinks.delivery import Courier
 from tillbook.sinks.outbox import Outbox
 from tillbook.sources.streams import replay
-from tillbook.sources.tables import Source, Tables, open_tables
+from tillbook.sources.tables import SchemaMismatch, Source, Tables, open_tables
 from tillbook.storage.folders import materialize
 from tillbook.streaming.job import StreamJob, on_days
 
-_REQUEST = ["request_id", "device_id", "action"]
+log = logging.getLogger(__name__)
+
+_REQUEST = ["request_id", "device_id", "ts", "action"]
 
 _COMMANDS = record(day=DAY, request_id=LONG, device_id=TEXT, ts=MOMENT, cmd=TEXT, action=TEXT)
-_REPLIES = record(request_id=LONG, device_id=TEXT, action=TEXT, reply=TEXT)
-_DAYS = record(
+_REPLIES = record(request_id=LONG, device_id=TEXT, ts=MOMENT, action=TEXT, reply=TEXT, message=TEXT)
+_LAST_RUNS = record(device_id=TEXT, last_run=TEXT)
+_SERVED = record(
     device_id=TEXT,
     export_date=DAY,
+    batch=LONG,
     n_requests=LONG,
     last_request_ts=MOMENT,
     n_rows=LONG,
@@ -34,7 +41,9 @@ class RemoteCommands(StreamJob):
     """Consumes requests. Those to unregistered tills, and redeliveries, are ignored.
 
     The requests of one batch share one export per till and day. ``replies`` holds every request's
-    answer, and ``days`` what was asked for and written. Files and run log are in ``outbox``.
+    answer, also as the ``message`` to publish, and ``served`` what each batch was asked for and
+    wrote. Files and run log are in ``outbox``. A status tells of this job's last run for the till,
+    or with a ``run_history`` of the last one in there before the request.
     """
 
     def __init__(
@@ -43,81 +52,92 @@ class RemoteCommands(StreamJob):
         courier: Courier,
         output: str | None = None,
         overrides: Overrides = OWN_SETTINGS,
+        run_history: DataFrame | None = None,
     ) -> None:
         self.outbox = Outbox.at(tables.spark, output, courier)
         super().__init__(tables.spark, self.outbox.folder)
         self.tables, self.courier, self.overrides = tables, courier, overrides
+        self.run_history = run_history
         self.commands = self.table("commands", _COMMANDS)
+        self.last_runs = self.table("last_runs", _LAST_RUNS, ["device_id"])
         self.replies = self.table("replies", _REPLIES, compacted=False)
-        self.days = self.table("days", _DAYS, EXPORT_DAY)
+        self.served = self.table("served", _SERVED, compacted=False)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        if self.days.version >= version:
+        if self.served.version >= version:
             return
         settings = effective_settings(self.tables.devices, self.overrides)
-        commands = self._new_commands(batch.join(settings, "device_id", "semi"), version)
+        commands = self._new_commands(batch, settings, version)
         asked = messages.with_days_asked(commands).select(
-            *_REQUEST, "ts", F.explode(F.sequence("first_day", "last_day")).alias("export_date")
+            *_REQUEST, F.explode(F.sequence("first_day", "last_day")).alias("export_date")
         )
-        days = materialize(
-            asked.groupBy(*EXPORT_DAY).agg(
-                F.count("*").alias("n_requests"),
-                F.max("ts").alias("last_request_ts"),
-                F.max_by("action", F.struct("ts", "request_id")).alias("kind"),
-            ),
-            "days-asked",
+        days = asked.groupBy(*EXPORT_DAY).agg(
+            F.count("*").alias("n_requests"),
+            F.max("ts").alias("last_request_ts"),
+            F.bool_or(F.col("action") == outcomes.SYNC).alias("is_sync"),
         )
-        work = days.join(settings, "device_id")
-        # If the sales cannot be read, the batch fails and its requests are served on the restart.
-        files = self.outbox.export(self.tables, work)
-        attempts = self.outbox.send(work, files, self.courier).attempts
-        others = self._other_replies(commands, settings)
-        self.replies.append(_export_replies(asked, attempts).unionByName(others), version)
-        self.days.upsert(self._with_earlier(days.join(attempts, EXPORT_DAY), version), version)
+        kind = F.when(F.col("is_sync"), outcomes.SYNC).otherwise(outcomes.RECONCILE)
+        work = materialize(days.withColumn("kind", kind).join(settings, "device_id"), "work")
+        attempts = self.outbox.send(work, self._export(work), self.courier).attempts
+
+        replies = self._other_replies(commands, settings, attempts, version)
+        self.replies.append(_with_message(replies.union(_export_replies(asked, attempts))), version)
+        served = work.join(attempts, EXPORT_DAY).withColumn("batch", F.lit(version))
+        self.served.append(served, version)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        """After a failed export, a day's earlier file stands."""
+        written = F.when(F.col("n_rows").isNotNull(), F.col("batch"))
+        return (
+            self.served.read()
+            .groupBy(*EXPORT_DAY)
+            .agg(
+                F.sum("n_requests").alias("n_requests"),
+                F.max("last_request_ts").alias("last_request_ts"),
+                *(F.max_by(column, written).alias(column) for column in ("n_rows", "gross")),
+            )
+        )
 
-    def _new_commands(self, requests: DataFrame, version: int) -> DataFrame:
+    def _new_commands(self, requests: DataFrame, settings: DataFrame, version: int) -> DataFrame:
         day = clock.day_of("ts")
         served = self.commands.read(version - 1).where(on_days(requests.withColumn("day", day)))
-        received = messages.commands(requests).distinct().withColumn("day", day)
-        self.commands.append(received.join(served, "request_id", "anti"), version)
+        new = requests.join(settings, "device_id", "semi").join(served, "request_id", "anti")
+        self.commands.append(messages.commands(new.distinct()).withColumn("day", day), version)
         return self.commands.written_at(version)
 
-    def _other_replies(self, commands: DataFrame, settings: DataFrame) -> DataFrame:
-        last_runs = (
-            self.outbox.runs()
-            .groupBy("device_id")
-            .agg(F.max_by(outcomes.last_run_text(), outcomes.run_order()).alias("last_run"))
-        )
+    def _export(self, work: DataFrame) -> DataFrame:
+        """Any other failure may pass, so it fails the batch, which is served on the restart."""
+        try:
+            return self.outbox.export(self.tables, work)
+        except SchemaMismatch as fault:
+            log.exception("The export failed for all tills")
+            return unwritten(work, str(fault))
+
+    def _other_replies(
+        self, commands: DataFrame, settings: DataFrame, attempts: DataFrame, version: int
+    ) -> DataFrame:
+        others = commands.where(F.col("action").isin(messages.STATUS, messages.UNKNOWN))
+        if self.run_history is None:
+            latest = F.max_by(outcomes.last_run_text(), outcomes.run_order()).alias("last_run")
+            self.last_runs.upsert(attempts.groupBy("device_id").agg(latest), version)
+            others = others.join(self.last_runs.read(version), "device_id", "left")
+        else:
+            others = with_last_run(others, self.run_history.join(others, "device_id", "semi"))
         last_run = F.coalesce("last_run", F.lit(outcomes.NEVER))
         status = messages.status_json(F.col("typed_schedule"), last_run, F.col("ts"))
-        others = commands.where(F.col("action").isin(messages.STATUS, messages.UNKNOWN))
-        tills = settings.join(last_runs, "device_id", "left")
-        return join_summary(others, tills, ["device_id"]).select(
-            *_REQUEST, F.coalesce(messages.unknown_command_reply(), status).alias("reply")
-        )
-
-    def _with_earlier(self, days: DataFrame, version: int) -> DataFrame:
-        """Add what earlier batches recorded. After a failed export the earlier file stands."""
-        stored = self.days.read(version - 1)
-        earlier = stored.select(*EXPORT_DAY, F.struct(*stored.columns).alias("earlier"))
-        return days.join(earlier, EXPORT_DAY, "left").withColumns(
-            {
-                "n_requests": F.col("n_requests") + F.coalesce("earlier.n_requests", F.lit(0)),
-                "last_request_ts": F.greatest("last_request_ts", "earlier.last_request_ts"),
-                "n_rows": F.coalesce("n_rows", "earlier.n_rows"),
-                "gross": F.coalesce("gross", "earlier.gross"),
-            }
-        )
+        reply = F.coalesce(messages.unknown_command_reply(), status).alias("reply")
+        return others.join(settings, "device_id").select(*_REQUEST, reply)
 
 
 def _export_replies(asked: DataFrame, attempts: DataFrame) -> DataFrame:
     reply = F.when(F.col("action") == outcomes.SYNC, F.max(outcomes.result_text())).otherwise(
         outcomes.backfill_report()
     )
-    return asked.join(attempts, EXPORT_DAY).groupBy(*_REQUEST).agg(reply.alias("reply"))
+    return asked.join(attempts.drop("ts"), EXPORT_DAY).groupBy(*_REQUEST).agg(reply.alias("reply"))
+
+
+def _with_message(replies: DataFrame) -> DataFrame:
+    return replies.withColumn("message", F.to_json(F.struct(F.col("reply").alias("response"))))
 
 
 def request_stream_export(
@@ -131,3 +151,21 @@ def request_stream_export(
     tables = open_tables(spark, source)
     job = RemoteCommands(tables, courier, output, overrides)
     return job.catch_up(replay(tables, "requests", job.folder))
+
+
+def command_replies(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    courier: Courier = defaults.DRY_RUN_WITH_KEYS,
+    overrides: Overrides = OWN_SETTINGS,
+) -> DataFrame:
+    """Serve all stored requests with each till's own settings, and return the reply to each.
+
+    That is a sync's result line, a backfill's report, the status as the tills' own run log had it
+    at the time, or the word that the command is unknown.
+    """
+    tables = open_tables(spark, source)
+    job = RemoteCommands(tables, courier, output, overrides, run_history=tables.runs)
+    job.catch_up(replay(tables, "requests", job.folder))
+    return job.replies.read().drop("message")

@@ -2,22 +2,27 @@
 
 Tills deliver rows days late and every one of them counts, so no watermark could ever release
 state. The jobs therefore keep what grows with history in Parquet tables rather than in executors'
-state stores, and a batch reads back only the days that it touches.
+state stores, and a batch reads back only the days or blocks of tickets that it touches.
 
 Batch ``n`` reads version ``n`` of a job's tables and writes version ``n + 1``. When a batch is
 replayed after a stop, it finds the same input and skips the writes that had already finished.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillbook.sources.listings import Listing
+from tillbook.sources.tables import Tables
 from tillbook.storage.folders import matching, output_folder, scratch_scope
-from tillbook.storage.table import Table
+from tillbook.storage.table import Table, as_sole_writer
+
+# Runs of 1,024 ticket numbers are hashed into this many blocks.
+N_BLOCKS = 4096
 
 
 class StreamJob(ABC):
@@ -40,7 +45,7 @@ class StreamJob(ABC):
         """What the job has made of all batches so far."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Write version 0 of tables that do not start empty, and return the stream to consume."""
+        """At every start, take in the inputs that are no streams, and return the one to consume."""
         return stream
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
@@ -72,17 +77,25 @@ class StreamJob(ABC):
     ) -> Table:
         """Declare one of the job's tables. Bulky output that no batch reads is not ``compacted``.
 
-        A table with a ``day`` is written in that order, for ``on_days``.
+        A table with a ``day`` or ``block`` is written in that order, so that filters on it can skip.
         """
-        sort_by = ["day"] if "day" in schema.names else []
+        sort_by = [name for name in ("day", "block") if name in schema.names]
         table = Table(self.spark, f"{self.folder}/{name}", schema, keys, sort_by=sort_by)
         if compacted:
             self._compacted.append(table)
         return table
 
+    def refresh(self, tables: Tables, names: Sequence[str], build: Callable[[], None]) -> None:
+        """Call ``build`` at a start, unless the named tables' files are as when it last finished."""
+        listing = Listing.of(tables, *names)
+        noted = matching(self.spark, f"{self.folder}/built/*.json")
+        if not noted or not listing.is_same_as(Listing.read(self.spark, max(noted))):
+            build()
+            listing.write(self.spark, f"{self.folder}/built/{len(noted):010d}.json")
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), as_sole_writer():
             self.apply(batch, version)
         if version % self.batches_per_compaction == 0:
             self.compact()
@@ -100,6 +113,18 @@ def on_days(rows: DataFrame, margin: int = 0) -> Column:
     return F.expr(f"day IN ({', '.join(literals)})") if literals else F.lit(False)
 
 
+def with_block(rows: DataFrame) -> DataFrame:
+    """Add the ``block`` of each row's ticket."""
+    run = F.xxhash64("device_id", F.shiftright("ticket_id", 10))
+    return rows.withColumn("block", F.pmod(run, N_BLOCKS).cast("int"))
+
+
+def in_blocks(rows: DataFrame) -> Column:
+    """As ``on_days``, for the ``block`` values of ``rows``."""
+    blocks = sorted(rows.agg(F.collect_set("block")).first()[0])
+    return F.expr(f"block IN ({', '.join(map(str, blocks))})") if blocks else F.lit(False)
+
+
 def stored_before(table: Table, version: int, rows: DataFrame) -> DataFrame:
     """What a table with ``day`` among its keys held for the rows' keys before ``version``."""
     return table.read(version - 1).where(on_days(rows)).join(rows, list(table.keys), "semi")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillbook.functions import clock, money
 from tillbook.operators import sales
 from tillbook.operators.corrections import latest_updates
-from tillbook.operators.joins import prefiltered, salted_join
 from tillbook.parameters import DEFAULT_VAT_RATE, Rate, as_rate
 from tillbook.schemas import (
     AMOUNT,
@@ -23,14 +22,14 @@ from tillbook.schemas import (
 from tillbook.sources.streams import replay
 from tillbook.sources.tables import Source, Tables, open_tables
 from tillbook.storage.folders import cached, materialize
-from tillbook.streaming.job import StreamJob, stored_before
+from tillbook.streaming.job import StreamJob, in_blocks, stored_before, with_block
 
 _TILL_DAY = ["device_id", "day"]
 _TILL_HOUR = [*_TILL_DAY, "hour_start"]
 
-_KNOWN_TICKETS = record(device_id=TEXT, ticket_id=LONG, sold_at=MOMENT)
+_KNOWN_TICKETS = record(block=INT, device_id=TEXT, ticket_id=LONG, sold_at=MOMENT)
 _WAITING_LINES = record(
-    device_id=TEXT, ticket_id=LONG, idx_element=INT, article_id=LONG, mtt_total=AMOUNT
+    block=INT, device_id=TEXT, ticket_id=LONG, idx_element=INT, article_id=LONG, mtt_total=AMOUNT
 )
 _SALES = record(
     device_id=TEXT,
@@ -52,7 +51,13 @@ _HOUR_TOTALS = record(
     vat=MONEY_TOTAL,
 )
 _TICKET_TOTALS = record(
-    device_id=TEXT, ticket_id=LONG, update_id=LONG, counted_on=DAY, n_lines=LONG, gross=MONEY_TOTAL
+    block=INT,
+    device_id=TEXT,
+    ticket_id=LONG,
+    update_id=LONG,
+    counted_on=DAY,
+    n_lines=LONG,
+    gross=MONEY_TOTAL,
 )
 _DAY_TOTALS = record(device_id=TEXT, day=DAY, n_tickets=LONG, n_lines=LONG, gross=MONEY_TOTAL)
 
@@ -70,7 +75,7 @@ class SaleMatcher(StreamJob):
         super().__init__(spark, output)
         self.vat_rate = money.rate_literal(vat_rate)
         self.tickets = self.table("tickets", _KNOWN_TICKETS)
-        self.waiting = self.table("waiting", _WAITING_LINES)
+        self.waiting = self.table("waiting", _WAITING_LINES, ["block"])
         self.sales = self.table("sales", _SALES, compacted=False)
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -79,16 +84,18 @@ class SaleMatcher(StreamJob):
         )
         # Cancelled and undated tickets are noted with no time, so that their lines stop waiting.
         sold_at = F.when(sales.is_live(), F.col("date_creation"))
-        self.tickets.append(sales.keyed_tickets(tickets).withColumn("sold_at", sold_at), version)
-
-        waiting = self.waiting.read(version - 1)
-        unmatched = sales.sale_lines(lines).select(*waiting.columns).unionByName(waiting)
-        known = prefiltered(self.tickets.read(version), unmatched, sales.ticket_block())
-        matched = salted_join(unmatched, known.withColumn("found", F.lit(True)), TICKET, "left")
-        with cached(matched):
+        tickets = with_block(sales.keyed_tickets(tickets)).withColumn("sold_at", sold_at)
+        lines = with_block(sales.sale_lines(lines)).select(*_WAITING_LINES.names)
+        self.tickets.append(tickets, version)
+
+        touched = in_blocks(tickets.select("block").union(lines.select("block")))
+        waiting = self.waiting.read(version - 1).where(touched)
+        known = self.tickets.read(version).where(touched).withColumnRenamed("block", "found")
+        with cached(lines.union(waiting).join(known, TICKET, "left")) as matched:
             sold = sales.with_vat_split(matched.where(F.col("sold_at").isNotNull()), self.vat_rate)
             self.sales.append(sold.withColumnRenamed("sold_at", "date_creation"), version)
-            self.waiting.replace(matched.where(F.col("found").isNull()), version)
+            served = waiting.select("block").distinct()
+            self.waiting.upsert(matched.where(F.col("found").isNull()), version, clear=served)
 
     def result(self) -> DataFrame:
         return self.sales.read()
@@ -109,19 +116,28 @@ def sale_join_stream(spark: SparkSession, source: Source, output: str | None = N
 
 
 class HourlyRevenue(StreamJob):
-    """Consumes lines of known tickets and adds them to their ticket's hour in ``hours``."""
+    """Consumes lines of known tickets and adds them to their ticket's hour in ``hours``.
+
+    The tickets are those of the source at the start, kept in ``tickets`` in the order of blocks.
+    """
 
     def __init__(
         self, tables: Tables, output: str | None = None, vat_rate: Rate = DEFAULT_VAT_RATE
     ) -> None:
         super().__init__(tables.spark, output)
         self.tables, self.vat_rate = tables, as_rate(vat_rate)
+        self.tickets = self.table("tickets", _KNOWN_TICKETS, compacted=False)
         self.hours = self.table("hours", _HOUR_TOTALS, _TILL_HOUR)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        self.refresh(self.tables, ["tickets"], self._file_tickets)
+        return stream
+
+    def _file_tickets(self) -> None:
+        self.tickets.replace(with_block(sales.sale_tickets(self.tables.tickets)))
+
     def apply(self, batch: DataFrame, version: int) -> None:
-        known = prefiltered(
-            sales.sale_tickets(self.tables.tickets), sales.sale_lines(batch), sales.ticket_block()
-        )
+        known = self.tickets.read().where(in_blocks(with_block(sales.sale_lines(batch))))
         tickets = sales.line_totals(batch, self.vat_rate).join(known, TICKET)
         by_hour = {"day": clock.day_of("sold_at"), "hour_start": clock.hour_start(F.col("sold_at"))}
         added = materialize(_hour_totals(tickets.withColumns(by_hour)), "hours")
@@ -151,32 +167,48 @@ class CorrectedTotals(StreamJob):
     """Consumes ticket updates and keeps each till's day totals right in ``days``.
 
     ``tickets`` holds every ticket number's line totals and the day on which they count, if any.
-    An update only moves them from one day to another, so the lines are never read again.
+    An update only moves them from one day to another, so the lines are read again only by a start
+    that finds them or the tickets changed. As that start writes a version too, batches number their
+    versions by the tables. A batch that is replayed finds its updates known and moves nothing.
     """
 
     def __init__(self, tables: Tables, output: str | None = None) -> None:
         super().__init__(tables.spark, output)
         self.tables = tables
-        self.tickets = self.table("tickets", _TICKET_TOTALS, TICKET)
+        self.tickets = self.table("tickets", _TICKET_TOTALS, ["block", *TICKET])
         self.days = self.table("days", _DAY_TOTALS, _TILL_DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        totals = sales.line_totals(self.tables.lines)
-        dated = totals.join(sales.sale_tickets(self.tables.tickets), TICKET, "left").withColumns(
-            {"update_id": F.lit(None), "counted_on": clock.day_of("sold_at")}
-        )
-        self.tickets.replace(dated, version=0)
-        self.days.replace(_day_totals(_booked(self.tickets.read(0), "counted_on", 1)), version=0)
+        self.refresh(self.tables, ["tickets", "lines"], self._count_afresh)
         return stream
 
+    def _count_afresh(self) -> None:
+        """Start from the source as it is now, with the updates that have come so far."""
+        created = sales.sale_tickets(self.tables.tickets)
+        updated = self.tickets.read().where(F.col("update_id").isNotNull())
+        counted_on = F.nvl2("update_id", "counted_on", clock.day_of("sold_at"))
+        dated = (
+            sales.line_totals(self.tables.lines)
+            .join(created, TICKET, "left")
+            .join(updated.select(*TICKET, "update_id", "counted_on"), TICKET, "full")
+        )
+        version = self.tickets.version + 1
+        self.tickets.replace(with_block(dated).withColumn("counted_on", counted_on), version)
+        self.days.replace(_day_totals(_booked(self.tickets.read(), "counted_on", 1)), version)
+
     def apply(self, batch: DataFrame, version: int) -> None:
+        version = self.days.version + 1
         counted_on = F.when(sales.is_live(), clock.day_of("date_creation")).alias("counted_on")
-        latest = sales.keyed_tickets(latest_updates(batch))
-        moves = materialize(
-            prefiltered(self.tickets.read(version - 1), sales.keyed_tickets(batch), TICKET)
+        latest = sales.keyed_tickets(latest_updates(batch)).select(*TICKET, "update_id", counted_on)
+        stored = (
+            self.tickets.read(version - 1)
+            .where(in_blocks(with_block(sales.keyed_tickets(batch))))
             .withColumnsRenamed({"update_id": "known", "counted_on": "was_on"})
-            .join(latest.select(*TICKET, "update_id", counted_on), TICKET)
-            .where(F.col("known").isNull() | (F.col("known") < F.col("update_id"))),
+        )
+        moves = materialize(
+            with_block(latest.join(stored, TICKET, "left")).where(
+                F.col("known").isNull() | (F.col("known") < F.col("update_id"))
+            ),
             "moves",
         )
         self.tickets.upsert(moves, version)
@@ -192,7 +224,7 @@ class CorrectedTotals(StreamJob):
 
 def _booked(tickets: DataFrame, day: str, sign: int) -> DataFrame:
     """What the tickets add to (``sign`` 1) or take from (-1) the day in the named column."""
-    return tickets.where(F.col(day).isNotNull()).select(
+    return tickets.dropna(subset=[day, "n_lines"]).select(
         "device_id",
         F.col(day).alias("day"),
         F.lit(sign).alias("n_tickets"),

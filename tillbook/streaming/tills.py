@@ -12,7 +12,6 @@ from tillbook.plans import defaults
 from tillbook.schemas import DAY, LONG, MOMENT, TEXT, record
 from tillbook.sources.streams import replay
 from tillbook.sources.tables import Source, Tables, open_tables
-from tillbook.storage.folders import materialize
 from tillbook.streaming.job import StreamJob, on_days
 
 OFFLINE_AFTER_SECONDS = 20 * clock.MINUTE
@@ -20,6 +19,7 @@ OFFLINE_AFTER_SECONDS = 20 * clock.MINUTE
 _STATUS_RECORDS = record(
     device_id=TEXT, state=TEXT, schedule=TEXT, last_run=TEXT, status_ts=MOMENT, status_json=TEXT
 )
+_LAST_RUNS = record(device_id=TEXT, ts=MOMENT, last_run=TEXT)
 _SEEN_MESSAGES = record(day=DAY, message_id=LONG, device_id=TEXT, ts=MOMENT)
 _SESSIONS = record(device_id=TEXT, online_from=MOMENT, last_seen=MOMENT, n_messages=LONG)
 
@@ -27,7 +27,9 @@ _SESSIONS = record(device_id=TEXT, online_from=MOMENT, last_seen=MOMENT, n_messa
 class StatusBoard(StreamJob):
     """Consumes runs and keeps every registered till's status record in ``records``.
 
-    Each till's latest run is streaming state: one row per till, however long the job runs.
+    Each till's latest run is streaming state: one row per till, however long the job runs. It is
+    kept in ``last_runs`` too, from which every start draws up the records of the tills as they are
+    registered then.
     """
 
     output_mode = "update"
@@ -35,21 +37,26 @@ class StatusBoard(StreamJob):
     def __init__(self, tables: Tables, started_at: Moment, output: str | None = None) -> None:
         super().__init__(tables.spark, output)
         self.tables, self.started_at = tables, clock.moment_literal(started_at)
+        self.last_runs = self.table("last_runs", _LAST_RUNS, ["device_id"])
         self.records = self.table("records", _STATUS_RECORDS, ["device_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        idle = effective_settings(self.tables.devices).withColumns(
-            {"last_run": F.lit(outcomes.NEVER), "ts": self.started_at}
-        )
-        self.records.replace(_status_records(idle), version=0)
+        tills = effective_settings(self.tables.devices)
+        known = tills.join(self.last_runs.read(), "device_id", "left")
+        idle = {"last_run": F.lit(outcomes.NEVER), "ts": self.started_at}
+        filled = known.withColumns({name: F.coalesce(name, value) for name, value in idle.items()})
+        self.records.replace(_status_records(filled))
         run = F.struct("ts", "run_id", outcomes.last_run_text().alias("last_run"))
         return stream.groupBy("device_id").agg(F.max(run).alias("run")).select("device_id", "run.*")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        # State is saved only as the batch is read, which must happen even if the write is skipped.
-        changed = materialize(batch, "last-runs")
-        registered = changed.join(effective_settings(self.tables.devices), "device_id")
-        self.records.upsert(_status_records(registered), version)
+        if self.last_runs.version >= version:
+            # State is saved only as the batch is read, which must happen although it is not written.
+            batch.write.format("noop").mode("append").save()
+        self.last_runs.upsert(batch, version)
+        tills = effective_settings(self.tables.devices)
+        changed = self.last_runs.written_at(version).join(tills, "device_id")
+        self.records.upsert(_status_records(changed))
 
     def result(self) -> DataFrame:
         return self.records.read()

@@ -32,7 +32,7 @@ class UploadStore(StreamJob):
         super().__init__(spark, output)
         self.damaged = self.table("damaged", _DAMAGED, compacted=False)
         self.days = self.table("days", _DAYS, _TILL_DAY)
-        self.records = self.table("records", _RECORDS, EXPORT_DAY, compacted=False)
+        self.records = self.table("records", _RECORDS, EXPORT_DAY)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         inspected = materialize(uploads.inspect(batch), "uploads")
