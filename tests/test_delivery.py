@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tests.receivers import posts, recording_receiver
 from tests.support import HEADER, rows_of, tables
 from tillbook.plans.export.exporter import Exporter
+from tillbook.plans.export.fleet import deliver_with_own_forms
 from tillbook.plans.export.jobs import export_and_deliver
 from tillbook.sinks import run_log
 from tillbook.sinks.day_files import day_file_path
@@ -59,6 +60,26 @@ def test_a_post_carries_the_file_the_till_and_the_trimmed_key(exporter, sent):
     assert (second["headers"], second["text"]) == ({"X-DEVICE-ID": "b"}, HEADER)
 
 
+def test_a_till_is_sent_with_its_own_upload_settings(spark, sent):
+    typed = [("a", "sales", "/var/fin de jour.csv", " 30 "), ("b", None, None, "2m")]
+    settings = spark.createDataFrame(typed, ["device_id", "field", "output", "timeout"])
+    fleet = tables(spark, devices=[{"device_id": till} for till in "abc"])
+    courier = Courier(recording_receiver(sent, lambda upload: upload.timeout_seconds + 170))
+
+    delivery = deliver_with_own_forms(fleet, settings, courier=courier)
+
+    assert [post["form"] for post in posts(sent)] == [
+        ["sales", "fin de jour.csv", "text/csv"],
+        ["file", "results.csv", "text/csv"],
+    ]
+    assert rows_of(delivery.attempts, "device_id", "http_status", "outcome", "n_bytes") == [
+        ("a", 200, "ok", len(HEADER)),
+        ("b", None, "upload_error", None),
+        ("c", 290, "ok", len(HEADER)),
+    ]
+    assert delivery.n_failed() == 1
+
+
 def test_each_kind_of_failure_stays_with_its_own_till(exporter, sent):
     def answer(upload):
         till = upload.headers["X-DEVICE-ID"]
