@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import groups_of, with_clashing_columns
+from tillbook.llm.clusters import Clusters
 from tillbook.llm.embedding_dedup import embedding_groups
 from tillbook.llm.embedding_shards import GraphSettings
 from tillbook.llm.proximity_graph import ProximityGraph, build_edges, robust_prune
@@ -57,7 +58,7 @@ def test_the_audit_widens_an_index_that_is_too_narrow(spark):
     vectors = np.vstack([base, turned(chance, base, 0.905)])
     recalls = []
     for wanted in (0.0, 0.97):
-        narrow = GraphSettings(overlap=1, cluster_rows=30, sample_rows=160, min_recall=wanted)
+        narrow = GraphSettings(overlap=1, cluster_rows=30, max_centroids=5, min_recall=wanted)
         found, n_links, _ = found_and_true(spark, vectors, narrow)
         recalls.append(found.n_links.sum() / n_links.sum())
         assert found.audit_recall[0] == pytest.approx(recalls[-1], abs=1e-5)
@@ -88,6 +89,15 @@ def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(spark.createDataFrame([], EMBEDDINGS)).collect() == []
 
 
+def test_few_centroids_make_many_even_clusters_that_near_vectors_share():
+    chance = np.random.default_rng(4)
+    vectors = unit(chance.normal(size=(20_000, 64)))
+    clusters = Clusters.fitted(vectors[:5000], 900, max_centroids=30, merge_from=0.9)
+    own, near = (clusters.nearest(some, 3) for some in (vectors, turned(chance, vectors, 0.98)))
+    assert len(clusters) == 900 and np.bincount(own.ravel()).max() < 3 * own.size / 900
+    assert (own[:, :, None] == near[:, None, :]).any(axis=(1, 2)).mean() > 0.97
+
+
 def test_pruning_drops_an_edge_that_a_shorter_one_covers():
     angles = np.radians([0, 10, 20, -30])
     vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)

@@ -9,7 +9,7 @@
    repeated with more overlap and a wider beam.
 
 Pairs never leave a task: only counts and one link per node do. A clump of near copies lies in one
-cluster's *core*, where links are certain and are counted rather than searched for, so its cost
+centroid's *core*, where links are certain and are counted rather than searched for, so its cost
 grows with its size and not with its pairs.
 """
 
@@ -17,20 +17,19 @@ import math
 from dataclasses import replace
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.clusters import Clusters
 from tillbook.llm.components import smallest_reachable
+from tillbook.llm.corpus import draw
 from tillbook.llm.embedding_shards import NO_CORE, GraphSettings, ShardWork
-from tillbook.llm.vectors import fit_centroids, unit_vectors
+from tillbook.llm.vectors import unit_vectors
 from tillbook.storage.folders import materialize
 
 THRESHOLD = 0.9
 
-_MIN_SAMPLES_PER_CENTROID, _MAX_SAMPLES_PER_CENTROID = 8, 64
-_KMEANS_STEPS = 8
-_DRAWS = 1 << 40
+_SAMPLES_PER_CLUSTER = 64
 
 
 def embedding_groups(
@@ -46,7 +45,7 @@ def embedding_groups(
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), _vector().alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), _vector()).toDF("vec_id", "vector")
     nodes = materialize(
         rows.dropna(subset="vector")
         .groupBy("vector")
@@ -83,7 +82,7 @@ def _audited_links(
     n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_nodes:
         return nodes.select("node", "weight", "draw").toDF("node", "n_links", "partner"), 1.0
-    work = ShardWork(_centroids(nodes, n_nodes, width, threshold, settings), threshold, settings)
+    work = ShardWork(_clusters(nodes, n_nodes, width, threshold, settings), threshold, settings)
     probes = nodes.orderBy(F.desc("draw")).limit(settings.audit_rows).toArrow()
     exact = nodes.mapInArrow(partial(work.count_exactly, probes), "node long, n_true long")
     truth = materialize(exact.groupBy("node").agg(F.sum("n_true").alias("n_true")), "audit")
@@ -92,22 +91,21 @@ def _audited_links(
         found = truth.join(links, "node", "left").fillna(0).groupBy("node", "n_true")
         recalls = found.agg((F.sum("n_links") / F.col("n_true")).alias("recall"))
         recall = recalls.agg(F.coalesce(F.avg("recall"), F.lit(1.0))).first()[0]
-        is_exhaustive = settings.overlap >= len(work.centroids) and settings.beam >= n_nodes
+        is_exhaustive = settings.overlap >= len(work.clusters) and settings.beam >= n_nodes
         if recall >= settings.min_recall or is_exhaustive:
             return links, round(recall, 6)
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
         work = replace(work, settings=settings)
 
 
-def _centroids(
+def _clusters(
     nodes: DataFrame, n_nodes: int, width: int, threshold: float, settings: GraphSettings
-) -> np.ndarray:
-    wanted = n_nodes // settings.cluster_rows * settings.overlap
-    count = max(1, min(wanted, settings.sample_rows // _MIN_SAMPLES_PER_CENTROID))
-    n_samples = min(settings.sample_rows, count * _MAX_SAMPLES_PER_CENTROID)
-    likely = nodes.where(F.pmod("draw", _DRAWS) < (2 * n_samples + 64) / n_nodes * _DRAWS)
-    sample = likely.orderBy("draw").limit(n_samples).select("vector").toArrow()
-    return fit_centroids(unit_vectors(sample["vector"], width), count, _KMEANS_STEPS, threshold)
+) -> Clusters:
+    count = max(1, n_nodes // settings.cluster_rows * settings.overlap)
+    n_samples = min(settings.sample_rows, count * _SAMPLES_PER_CLUSTER)
+    likely = nodes.where(draw("draw") < (2 * n_samples + _SAMPLES_PER_CLUSTER) / n_nodes)
+    sample = likely.orderBy("draw").limit(n_samples).select("vector").toArrow()["vector"]
+    return Clusters.fitted(unit_vectors(sample, width), count, settings.max_centroids, threshold)
 
 
 def _links(nodes: DataFrame, work: ShardWork) -> DataFrame:
@@ -141,7 +139,7 @@ def _shard(core: str, part: Column) -> Column:
 
 
 def _meetings(sizes: DataFrame) -> DataFrame:
-    """Each ``shard`` with its ``meeting``s: one with every shard of its cluster outside its core."""
+    """Each ``shard`` has a ``meeting`` with every shard of its cluster outside its own core."""
     guests = sizes.toDF("cluster", "guest_core", "guest_parts")
     is_open = (F.col("core") < F.col("guest_core")) | (F.col("core") == NO_CORE)
     host, guest = _shard("core", F.col("part")), _shard("guest_core", F.col("guest_part"))
@@ -159,7 +157,8 @@ def _meetings(sizes: DataFrame) -> DataFrame:
 
 def _core_links(placed: DataFrame) -> DataFrame:
     in_cores = placed.where(F.col("core") != NO_CORE)
-    cores = in_cores.groupBy("core").agg(F.sum("weight").alias("all"), F.min("node").alias("partner"))
+    totals = F.sum("weight").alias("all"), F.min("node").alias("partner")
+    cores = in_cores.groupBy("core").agg(*totals)
     # There is at most one core per centroid.
     linked = in_cores.join(F.broadcast(cores), "core")
     return linked.select("node", (F.col("all") - F.col("weight")).alias("n_links"), "partner")

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillbook.llm.arrays import offsets_of
+from tillbook.llm.clusters import Clusters
 from tillbook.llm.components import spanning_links
 from tillbook.llm.proximity_graph import Edges, ProximityGraph, build_edges
 from tillbook.llm.vectors import nearest, paired_cosines, row_blocks, unit_vectors
@@ -25,8 +26,9 @@ class GraphSettings:
     """The shape of the index.
 
     A vector joins its ``overlap`` nearest clusters, which hold about ``cluster_rows`` each. Those
-    beyond ``shard_rows`` are split. Centroids are fitted on at most ``sample_rows`` vectors. Recall
-    is audited for ``audit_rows`` vectors against all others and must reach ``min_recall``.
+    beyond ``shard_rows`` are split. The clusters have ``max_centroids`` at most and are fitted on
+    at most ``sample_rows`` vectors. Recall is audited for ``audit_rows`` vectors against all others
+    and must reach ``min_recall``.
     """
 
     overlap: int = 3
@@ -35,7 +37,8 @@ class GraphSettings:
     degree: int = 16
     beam: int = 16
     alpha: float = 1.2
-    sample_rows: int = 200_000
+    max_centroids: int = 2_048
+    sample_rows: int = 100_000
     audit_rows: int = 2_000
     min_recall: float = 0.95
 
@@ -44,24 +47,25 @@ class GraphSettings:
 class ShardWork:
     """Rows have a ``node``, its ``vector``, its ``weight`` in copies and a hash, ``draw``."""
 
-    centroids: np.ndarray
+    clusters: Clusters
     threshold: float
     settings: GraphSettings
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each row's nearest ``clusters``, and its ``core``.
 
-        A cluster's core is the vectors within half the linking angle of its centroid. By the
-        triangle inequality they all link with each other.
+        A centroid's core is the vectors within half the linking angle of it. By the triangle
+        inequality they all link with each other.
         """
         core_cosine = math.cos(math.acos(self.threshold) / 2) + _CORE_MARGIN
         for batch in batches:
             vectors = self._vectors(batch)
-            clusters = nearest(vectors, self.centroids, self.settings.overlap)
-            in_core = np.einsum("ij,ij->i", vectors, self.centroids[clusters[:, 0]]) > core_cosine
+            home = nearest(vectors, self.clusters.centroids, 1)[:, 0]
+            in_core = np.einsum("ij,ij->i", vectors, self.clusters.centroids[home]) > core_cosine
             in_core &= _widths(batch) == vectors.shape[1]
+            clusters = self.clusters.nearest(vectors, self.settings.overlap)
             lists = pa.array(list(clusters), pa.list_(pa.int32()))
-            cores = pa.array(np.where(in_core, clusters[:, 0], NO_CORE), pa.int32())
+            cores = pa.array(np.where(in_core, home, NO_CORE), pa.int32())
             yield batch.append_column("clusters", lists).append_column("core", cores)
 
     def build(self, shard: pa.Table) -> pa.Table:
@@ -88,7 +92,8 @@ class ShardWork:
             forest = spanning_links(places, np.append(forest["a"], a), np.append(forest["b"], b))
         partners = nodes.copy()
         partners[forest["a"]] = nodes[forest["b"]]
-        return pa.table({"node": nodes, "n_links": n_links, "partner": partners}).filter(n_links > 0)
+        found = pa.table({"node": nodes, "n_links": n_links, "partner": partners})
+        return found.filter(n_links > 0)
 
     def count_exactly(
         self, probes: pa.Table, batches: Iterator[pa.RecordBatch]
@@ -106,7 +111,7 @@ class ShardWork:
         yield pa.record_batch({"node": probe_nodes, "n_true": n_true}).filter(n_true > 0)
 
     def _links(self, rows: pa.Table) -> Iterator[Edges]:
-        """The pairs found, verified in double precision. Their lowest common cluster reports them."""
+        """The pairs found, verified in double precision. Only their lowest cluster has them."""
         vectors, widths = self._vectors(rows), _widths(rows)
         clusters = pc.list_flatten(rows["clusters"]).to_numpy().reshape(len(rows), -1)
         lower = np.where(clusters < rows["cluster"][0].as_py(), clusters, -1)
@@ -135,7 +140,7 @@ class ShardWork:
         return found
 
     def _vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return unit_vectors(rows["vector"], self.centroids.shape[1])
+        return unit_vectors(rows["vector"], self.clusters.centroids.shape[1])
 
 
 def _widths(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
