@@ -35,7 +35,7 @@ ODD_TEXTS = [
     (6, "and this is the other of them"),
     (None, "this text has no id at all"),
     (None, None),
-    (-7, "Ünïcödé ▁ \x00 <s> <|endoftext|> 漢字かな 🙂 é\n\n\nend "),
+    (-7, "Ünïcödé ▁ \x00 <s> <|endoftext|> 漢字かな 🙂\xa0e\u0301\n\n\nend "),
     (2**62, prose(0, 120_000)),
     (8, "x" * 20_000),
 ]
@@ -43,7 +43,8 @@ ODD_TEXTS = [
 
 def documents(spark: SparkSession, texts: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """A table of these ids and texts, whose other columns are null."""
-    return spark.createDataFrame([(*pair, None, None, None) for pair in texts], DOCUMENTS).coalesce(2)
+    rows = [(*pair, None, None, None) for pair in texts]
+    return spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def test_held_out_paragraphs_get_their_family_or_none(spark, classifier):
 
 
 def test_ordinary_text_is_unknown_with_confidence(classifier):
-    assert classifier.probabilities([prose(n, 60) for n in range(900, 950)]).sum(axis=1).max() < 0.02
+    probabilities = classifier.probabilities([prose(n, 60) for n in range(900, 950)])
+    assert probabilities.sum(axis=1).max() < 0.02
 
 
 def test_findings_point_at_their_paragraphs(spark, classifier):

@@ -34,15 +34,16 @@ def docs(spark):
 
 def plain_descent(memberships, tokens, targets, recipe: Recipe) -> np.ndarray:
     rates, supply = np.full(len(tokens), recipe.size), tokens @ memberships
-    while np.abs(gaps := (targets - (rates * tokens) @ memberships) / supply).max() > recipe.tolerance:
+    while max(abs(gaps := (targets - (rates * tokens) @ memberships) / supply)) > recipe.tolerance:
         rates = np.clip(rates + 0.8 * memberships @ gaps, 0, recipe.max_rate)
     return rates
 
 
 def test_expected_totals_meet_the_targets_and_the_mixture_follows_the_rates(docs, classifier):
-    recipe = Recipe({"north": 3, "south": 2, "west": 9}, {"large": 2, "small": 1, None: 1}, size=0.8)
+    sources = {"large": 2, "small": 1, OTHER_SOURCES: 1}
+    recipe = Recipe({"north": 3, "south": 2, "west": 9}, sources, size=0.8)
     planned = plan_mixture(docs, classifier, recipe)
-    plan = pd.DataFrame(sorted(planned.collect(), key=lambda row: row.doc_id), columns=planned.columns)
+    plan = pd.DataFrame(planned.orderBy("doc_id").collect(), columns=planned.columns)
     posteriors = pd.DataFrame(list(plan.posteriors))[["north", "south"]]
     in_source = [plan.source == "large", plan.source == "small", plan.source.isna()]
     memberships, tokens = np.column_stack([posteriors, *in_source]), plan.n_tokens.to_numpy()
@@ -57,7 +58,7 @@ def test_expected_totals_meet_the_targets_and_the_mixture_follows_the_rates(docs
     assert ((plan.n_copies - plan.rate).abs() < 1).all()
 
     mixed = mix(docs.repartition(3), classifier, recipe)
-    assert ids_of(mixed.collect()) == {n: copies for n, copies in enumerate(plan.n_copies) if copies}
+    assert ids_of(mixed.collect()) == plan.n_copies[plan.n_copies > 0].to_dict()
     assert not any(step in plan_of(mixed) + plan_of(planned) for step in ("Python", "Arrow", "RDD"))
 
 
@@ -92,4 +93,5 @@ def test_odd_rows(odd_docs, classifier):
 def test_empty_tables(odd_docs, no_docs, classifier):
     assert plan_mixture(no_docs, classifier, Recipe({"north": 1})).collect() == []
     blank = train_domain_classifier(no_docs.withColumn("domain", F.col("lang")), ["north"])
-    assert {row.rate for row in plan_mixture(odd_docs, blank, Recipe({"north": 1})).collect()} == {1}
+    plan = plan_mixture(odd_docs, blank, Recipe({"north": 1}))
+    assert {row.rate for row in plan.collect()} == {1}

@@ -14,7 +14,9 @@ from tillbook.llm.pieces import decode_pieces, encode_pieces
 from tillbook.llm.tokenizer_files import tokenizer_file
 
 TEXTS = st.lists(
-    st.text() | st.text("theinga ▁\n.;\r-é漢", max_size=60) | st.text("an", min_size=130, max_size=300),
+    st.text()
+    | st.text("theinga ▁\n.;\r-é漢", max_size=60)
+    | st.text("an", min_size=130, max_size=300),
     max_size=4,
 )
 

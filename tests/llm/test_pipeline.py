@@ -30,7 +30,8 @@ def after_each_stage(spark, docs, corpus) -> list:
 def test_every_stage_takes_effect(spark, corpus):
     raw, clean, unique, mixed, encoded = after_each_stage(spark, read_corpus(spark, corpus), corpus)
 
-    labels = read_corpus(spark, corpus, "labels").withColumn("kept", F.col("doc_id").isin(*ids_of(clean)))
+    is_kept = F.col("doc_id").isin(*ids_of(clean))
+    labels = read_corpus(spark, corpus, "labels").withColumn("kept", is_kept)
     kept = dict(labels.groupBy("toxic").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[0] > 0.99 and kept[1] < 0.2
     assert set(raw) > set(clean) > set(unique) > set(mixed)
@@ -39,7 +40,8 @@ def test_every_stage_takes_effect(spark, corpus):
     def english(rows) -> float:
         return sum(row.n_chars for row in rows if row.lang == "en") / sum(r.n_chars for r in rows)
 
-    assert abs(english(mixed) - queries.DOMAIN_WEIGHTS["en"]) < 0.04 < english(unique) - english(mixed)
+    assert english(mixed) == pytest.approx(queries.DOMAIN_WEIGHTS["en"], abs=0.04)
+    assert english(unique) - english(mixed) > 0.04
     assert ids_of(encoded) == ids_of(mixed) and all(row.round_trip for row in encoded)
 
 

@@ -61,12 +61,14 @@ def test_long_chains_and_large_stars_become_one_group_each(spark):
     chain = random.Random(1).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 3000)), (777, 777)]
     roots = dict(smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect())
-    assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    star = dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    assert roots == dict.fromkeys(range(1, 200), 0) | star
 
 
 def test_fingerprints_and_groups_equal_brute_force(spark, tmp_path):
     texts = [f"{prose(n % 12, 500)} {prose(n, n % 9)}" for n in range(150)]
-    texts += [texts[1].upper(), texts[2].replace(" ", " \t\x0b"), "É a b c", "é a b c", "a b", "", None]
+    texts += [texts[1].upper(), texts[2].replace(" ", " \t\x0b")]
+    texts += ["É a b c", "é a b c", "a b", "", None]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     bits = np.array(list(map(plain_fingerprint, texts)), np.uint64)
     groups = groups_of(len(texts), near_pairs(bits, 3))

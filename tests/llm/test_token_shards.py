@@ -51,7 +51,7 @@ def test_the_permutation_scatters_by_its_key_at_any_size():
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.text(" \n\t'sa1.é漢 \x1c") | st.text(), min_size=1, max_size=5))
+@given(texts=st.lists(st.text(" <>\n\t'sa1.é漢\xa0\x1c") | st.text(), min_size=1, max_size=5))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
     ids, starts = tokenizer.encode(pa.array(texts))
     assert ids.tolist() == plain_stream(tokenizer, texts)

@@ -8,7 +8,7 @@ BITS = 64
 
 
 class BKTree(NamedTuple):
-    """Node 0 is the root. Every other node hangs under a parent, keyed by their Hamming distance."""
+    """Node 0 is the root. Every other hangs under a parent, keyed by their Hamming distance."""
 
     nodes: np.ndarray
     parents: np.ndarray

@@ -17,7 +17,7 @@ def whole_text(column: str = "text") -> Column:
 
 
 def doc_id() -> Column:
-    """The document's id as a 64-bit number, so that its hashes do not depend on how it is stored."""
+    """The id as a 64-bit number, so that its hashes do not depend on how it is stored."""
     return F.col("doc_id").cast("long").alias("doc_id")
 
 

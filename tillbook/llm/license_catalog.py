@@ -34,7 +34,8 @@ def _gnu(title: str, short: str, version: str, subject: str) -> Family:
 
 def _creative_commons(code: str, title: str) -> Family:
     short, long = f"CC {code}", f"Creative Commons {title}"
-    return Family((short, f"{short} 4.0", f"{short} 3.0", long, f"{long} 4.0 International License"))
+    full = f"{long} 4.0 International License"
+    return Family((short, f"{short} 4.0", f"{short} 3.0", long, full))
 
 
 # The public names and standard wording of common licences.
@@ -53,12 +54,18 @@ FAMILIES = {
         (
             "Unless required by applicable law or agreed to in writing, software distributed under "
             'the License is distributed on an "AS IS" BASIS',
-            "Licensed to the Apache Software Foundation (ASF) under one or more contributor license "
-            "agreements.",
+            "Licensed to the Apache Software Foundation (ASF) under one or more contributor "
+            "license agreements.",
         ),
     ),
     "BSD": Family(
-        ("BSD License", "BSD-3-Clause", "BSD-2-Clause", "3-clause BSD license", "BSD-style license"),
+        (
+            "BSD License",
+            "BSD-3-Clause",
+            "BSD-2-Clause",
+            "3-clause BSD license",
+            "BSD-style license",
+        ),
         (
             "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met:",

@@ -5,7 +5,7 @@ paragraph, and after any whose hash falls in the lowest quarter, so an edit move
 its own section. The root hashes the sections. Equal roots mean equal texts, and where roots
 differ, only the sections that differ have to be opened to find the edits.
 
-A tree is a struct of ``root``, ``size`` and ``sections``. A section has a ``hash``, a ``number`` and
+A tree has a ``root``, a ``size`` and ``sections``. A section has a ``hash``, a ``number`` and
 ``paragraphs``, and a paragraph a ``hash``, a ``number`` within the text and a ``size``. Numbers
 count from 0, and sizes are code points plus one for each paragraph's end.
 """

@@ -14,14 +14,14 @@ SPACE_MARK = "▁"
 NO_MERGE = (1 << 24) - 1
 
 # A model that changes any of this (spaces, a ligature, a decomposed accent) cannot be lossless.
-_NORMALIZATION_PROBE = " A  ﬁ\té "
+_NORMALIZATION_PROBE = " A  ﬁ\te\u0301 "
 
 
 class PieceModel:
     """Symbols are piece ids, and ``unknown`` for a character that has to be spelled in bytes.
 
     ``pairs`` lists the symbols that can stand side by side within some piece. For each of them,
-    ``merged`` is the piece that they form and ``ranks`` its priority, lowest first, or ``NO_MERGE``.
+    ``merged`` is the piece that they form and ``ranks`` its rank, lowest first, or ``NO_MERGE``.
     Both end with an entry for all other pairs.
     """
 

@@ -47,7 +47,8 @@ class ProximityGraph:
             node = np.tile(self.medoids, len(block))
             if leads is not None:
                 own = (leads[0] >= first) & (leads[0] < first + len(block))
-                query, node = np.append(query, leads[0][own] - first), np.append(node, leads[1][own])
+                query = np.append(query, leads[0][own] - first)
+                node = np.append(node, leads[1][own])
             yield first, self._walk(block, query, node, beam, reach)
 
     def _walk(

@@ -74,7 +74,8 @@ def fit_softmax(
         logits = features.times(weights) + biases
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         errors = (odds / odds.sum(axis=1, keepdims=True) - wanted) / len(classes)
-        optimizer.step(np.vstack([by_feature.times(errors) + penalty * weights, errors.sum(axis=0)]))
+        slopes = by_feature.times(errors) + penalty * weights
+        optimizer.step(np.vstack([slopes, errors.sum(axis=0)]))
     return weights, biases
 
 

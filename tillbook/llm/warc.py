@@ -113,7 +113,7 @@ class Archive:
         return reduce(DataFrame.union, files)
 
     def _store(self, heads: DataFrame, payloads: DataFrame) -> None:
-        """Payloads go first, so that a write which is stopped leaves no head without its payload."""
+        """Payloads go first, so that a stopped write leaves no head without its payload."""
         new = (
             payloads.select(_address(), "payload")
             .dropDuplicates(["address"])

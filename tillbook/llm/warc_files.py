@@ -45,7 +45,7 @@ def write_warc_files(records: DataFrame, folder: str, name: str = "records") ->
 
 def list_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every ``.warc`` and ``.warc.gz`` in a folder."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return files.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
 
 
