@@ -27,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group within three bits of SimHash.
 
-    Repeated rows are a group, and so are all empty texts. A null id stays only if there is no other.
+    Repeated rows are a group, and so are all empty texts. A null id stays only if no other can.
     """
     return drop_near_duplicates(docs)
 
