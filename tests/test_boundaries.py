@@ -148,7 +148,8 @@ def test_a_resend_is_compared_as_a_multiset_with_the_last_good_file(spark):
     # The second file is cut off on purpose.
     texts = [export_file("1", "1", "2"), HEADER + "1,", export_file("2.00", "1", "5", ""), HEADER]
     uploads = [
-        {"upload_id": n, "received_at": "2024-01-16", "csv_text": text} for n, text in enumerate(texts)
+        {"upload_id": n, "received_at": "2024-01-16", "csv_text": text}
+        for n, text in enumerate(texts)
     ]
     differences = upload_resend_diff(spark, tables(spark, uploads=uploads))
     assert printed(differences) == ["2|a|2024-01-15|0|2|1|2|4.00"]

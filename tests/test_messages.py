@@ -35,7 +35,8 @@ def test_commands_are_read_as_a_strict_parser_reads_them(spark):
     dice = random.Random(1)
     payloads = [*PAYLOADS, b'{"note":"' + b"x" * 500_000 + b'","cmd":"sync"}']
     payloads += [b'{"cmd":"sync"},{"_seal":"0"}]} x', b'{"cmd":{"a":1,"a":2},"cmd":"sync"}']
-    payloads += [b'{"cmd":{"b":[1.50,true,1e2],"a":"it\'s"}}', b'{"n":%s,"cmd":"sync"}' % (b"9" * 1500)]
+    payloads += [b'{"cmd":{"b":[1.50,true,1e2],"a":"it\'s"}}']
+    payloads += [b'{"long":%s,"cmd":"sync"}' % (b"9" * 1500)]
     payloads += [b'{"deep":%s%s,"cmd":"sync"}' % (b"[" * 1200, b"]" * 1200)]
     payloads += [mutated(dice, dice.choice(PAYLOADS) or b"") for _ in range(20_000)]
     rows = [{"request_id": number, "payload": payload} for number, payload in enumerate(payloads)]

@@ -10,9 +10,9 @@ PHRASES = {
     "hot drinks": "allonge, americano, cafe, camomille, cappuccino, chai, chocolat chaud, deca, "
     "espresso, expresso, infusion, latte, macchiato, moka, ristretto, rooibos, thé, the a la, "
     "the menthe, the noir, the vert, tisane, verveine, شاي, قهوة, 抹茶ラテ",
-    "cold drinks": "cafe frappe, cafe glace, citronnade, coca, cola, diabolo, eau, frappe, granite, "
-    "ice tea, jus, kombucha, limonade, milkshake, nectar, orange pressee, orangeade, orangina, "
-    "sirop, smoothie, soda, the glace, tonic",
+    "cold drinks": "cafe frappe, cafe glace, citronnade, coca, cola, diabolo, eau, frappe, "
+    "granite, ice tea, jus, kombucha, limonade, milkshake, nectar, orange pressee, orangeade, "
+    "orangina, sirop, smoothie, soda, the glace, tonic",
     "alcoholic drinks": "aperitif, biere, calvados, champagne, cidre, cocktail, cognac, digestif, "
     "gin, kir, liqueur, mojito, pastis, pinte, porto, pression, rhum, sangria, spritz, verre, vin, "
     "vodka, whisky",
@@ -28,8 +28,9 @@ PHRASES = {
     "creme brulee, crepe, crumble, eclair, flan, fondant, gateau, gaufre, glace, ile flottante, "
     "macaron, madeleine, meringue, millefeuille, mousse, muffin, nougat, profiterole, riz au lait, "
     "roule, sable, salade de fruit, sorbet, tarte, tiramisu",
-    "groceries": "beurre, cafe en grain, cafe moulu, cereale, confiture, farine, fromage, huile, kg, "
-    "lait, lentille, levure, miel, moutarde, oeuf, persil, poivre, riz, sel, sucre, vinaigre, yaourt",
+    "groceries": "beurre, cafe en grain, cafe moulu, cereale, confiture, farine, fromage, huile, "
+    "kg, lait, lentille, levure, miel, moutarde, oeuf, persil, poivre, riz, sel, sucre, vinaigre, "
+    "yaourt",
     OTHER: "divers",
 }
 

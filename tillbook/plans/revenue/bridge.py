@@ -37,7 +37,8 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
     )
     now, before = F.col("now"), F.col("before")
     is_new, is_dropped = before["quantity"].isNull(), now["quantity"].isNull()
-    volume = money.prorated(before["sold"], now["quantity"] - before["quantity"], before["quantity"])
+    change = now["quantity"] - before["quantity"]
+    volume = money.prorated(before["sold"], change, before["quantity"])
     other = F.expr("gross - previous_gross - continued - new_effect - dropped_effect")
     return (
         months.groupBy("device_id", "sale_month")

@@ -88,10 +88,11 @@ class Snapshot:
 
     def superseded(self) -> list[str]:
         """The folders of earlier loads, which a retention job may remove."""
-        return [old for name in SALES_TABLES for old in self._table(name).superseded(self._version())]
+        version = self._version()
+        return [old for name in SALES_TABLES for old in self._table(name).superseded(version)]
 
     def _add(self, name: str, rows: DataFrame, tables: Tables, version: int) -> None:
-        """Rewrite the sections that gain rows. Orphans are filed anew, as their ticket may be in."""
+        """Rewrite the sections that gain rows. Orphans are filed anew: their ticket may be in."""
         stored, is_orphan = self.read(name), F.col("section") == ORPHAN
         rows = rows.unionByName(stored.where(is_orphan).drop("section"))
         new = materialize(_filed(name, rows, tables), "filed")
@@ -99,7 +100,7 @@ class Snapshot:
         self._rewrite(name, beside.unionByName(new), [ORPHAN], version)
 
     def _match(self, name: str, filed: DataFrame, version: int) -> None:
-        """Rewrite the sections whose rows, judged by the sum of their hashes, are not the stored."""
+        """Rewrite the sections that differ, judged by the sums of their rows' hashes."""
         digest = F.xxhash64(*(part for c in filed.columns for part in (F.isnull(c), F.col(c))))
         signed = [
             rows.select("section", (digest.cast("decimal(20,0)") * sign).alias("digest"))

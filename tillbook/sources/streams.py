@@ -38,7 +38,7 @@ def replay(tables: Tables, name: str, folder: str, n_batches: int = REPLAY_BATCH
 
 
 def _staged(tables: Tables, name: str, folder: str, n_batches: int) -> str:
-    """Each load appears in one step, together with the listing of the files that it accounts for."""
+    """Each load appears in one step, with the listing of the files that it accounts for."""
     spark, prefix = tables.spark, f"{folder}/replay/{name}/load"
     loads, listing = matching(spark, f"{prefix}-*"), Listing.of(tables, name)
     rows = listing.pinned(tables).table(name)

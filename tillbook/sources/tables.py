@@ -100,7 +100,7 @@ class Tables:
         faults, reader = [], self.spark.read.option("mergeSchema", thorough)
         for name in names:
             stored = self.given[name] if name in self.given else reader.parquet(self.path(name))
-            found = {column.name.lower(): column.dataType.simpleString() for column in stored.schema}
+            found = {column.lower(): kind for column, kind in stored.dtypes}
             for column in INPUT_TABLES[name]:
                 actual, wanted = found.get(column.name, "missing"), column.dataType.simpleString()
                 if actual == "missing" or (thorough and actual != wanted):

@@ -77,7 +77,7 @@ class StreamJob(ABC):
     ) -> Table:
         """Declare one of the job's tables. Bulky output that no batch reads is not ``compacted``.
 
-        A table with a ``day`` or ``block`` is written in that order, so that filters on it can skip.
+        A table with a ``day`` or ``block`` is written in that order, so that filters can skip.
         """
         sort_by = [name for name in ("day", "block") if name in schema.names]
         table = Table(self.spark, f"{self.folder}/{name}", schema, keys, sort_by=sort_by)
@@ -86,7 +86,7 @@ class StreamJob(ABC):
         return table
 
     def refresh(self, tables: Tables, names: Sequence[str], build: Callable[[], None]) -> None:
-        """Call ``build`` at a start, unless the named tables' files are as when it last finished."""
+        """Call ``build``, unless the named tables' files are as when it last finished."""
         listing = Listing.of(tables, *names)
         noted = matching(self.spark, f"{self.folder}/built/*.json")
         if not noted or not listing.is_same_as(Listing.read(self.spark, max(noted))):

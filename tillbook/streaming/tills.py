@@ -51,7 +51,7 @@ class StatusBoard(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         if self.last_runs.version >= version:
-            # State is saved only as the batch is read, which must happen although it is not written.
+            # State is saved only as the batch is read, so it is read although the write is skipped.
             batch.write.format("noop").mode("append").save()
         self.last_runs.upsert(batch, version)
         tills = effective_settings(self.tables.devices)
