@@ -61,7 +61,7 @@ def test_a_stop_after_each_write_of_a_batch_changes_nothing(
     while result is None:
         try:
             result = STREAM_JOBS[name](spark, shuffled_fleet, str(tmp_path))
-        except StreamingQueryException as stop:
+        except (StreamingQueryException, RuntimeError) as stop:
             stops += 1
             assert "power cut" in str(stop) and stops < 5
 
@@ -72,18 +72,27 @@ def test_a_stop_after_each_write_of_a_batch_changes_nothing(
 
 @pytest.fixture(scope="module")
 def grown(spark, tmp_path_factory) -> tuple[dict[str, list], str]:
-    """Every stream's result after its tables grew from 1 to 2 to 4 files, and the whole tables."""
+    """Every stream's result after its tables grew from 1 to 2 to 4 files, and the whole tables.
+
+    What a job only looks things up in, as it stands at the time, is whole from the start.
+    """
     rows, folder = awkward_tables(seed=29), tmp_path_factory.mktemp("growing")
+    whole = write_tables(tmp_path_factory.mktemp("whole"), **rows)
+    looked_up = {
+        "hourly_revenue_stream": ["tickets"],
+        "request_stream_export": ["tickets", "lines", "users", "devices"],
+        "command_replies": ["tickets", "lines", "users", "devices", "runs"],
+    }
 
     def run(name: str):
-        return STREAM_JOBS[name](spark, str(folder), f"{folder}/{name}")
+        fixed = {table: Tables(spark, whole).table(table) for table in looked_up.get(name, [])}
+        return STREAM_JOBS[name](spark, Tables(spark, str(folder), fixed), f"{folder}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(STREAM_JOBS)) as pool:
         for parts in ([0], [1], [2, 3]):
             for part in parts:
                 add_files(folder, **{name: table[part::4] for name, table in rows.items()})
             results = list(pool.map(run, STREAM_JOBS))
-    whole = write_tables(tmp_path_factory.mktemp("whole"), **rows)
     return dict(zip(STREAM_JOBS, map(rows_of, results))), whole
 
 
