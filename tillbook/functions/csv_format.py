@@ -7,6 +7,8 @@ Spark's CSV source does not fit: it rewrites line breaks inside labels, and on r
 the very damage that has to be detected.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
@@ -18,6 +20,7 @@ RECORD_END = "\r\n"
 HEADER = ",".join(EXPORT_COLUMNS)
 
 
+@cache
 def record_text() -> Column:
     """The row's export columns as one record, without the closing CRLF."""
     return F.concat_ws(",", *(_field_text(F.col(field.name), field.dataType) for field in EXPORT))

@@ -1,5 +1,7 @@
 """How an export attempt is classed and worded. The expressions read the run log's columns."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,12 +30,14 @@ _LAST_RUN = (
 )
 
 
+@cache
 def is_ok() -> Column:
     """Whether the receiver accepted the file. Never null, and never decided by the error text."""
     status = F.col("http_status")
     return F.col("n_rows").isNotNull() & status.isNotNull() & status.between(200, 299)
 
 
+@cache
 def outcome() -> Column:
     """The stage at which the attempt failed, or ``ok``."""
     return (
@@ -44,6 +48,7 @@ def outcome() -> Column:
     )
 
 
+@cache
 def result_text() -> Column:
     """The attempt's one-line result."""
     templates = F.create_map(*(F.lit(text) for entry in RESULT_TEXTS.items() for text in entry))
@@ -56,6 +61,7 @@ def result_text() -> Column:
     )
 
 
+@cache
 def last_run_text() -> Column:
     """How a till's status describes the attempt while it is the latest one."""
     return F.when(
@@ -91,6 +97,7 @@ def run_order() -> Column:
     return F.struct("ts", "run_id")
 
 
+@cache
 def backfill_report() -> Column:
     """Aggregate over one attempt per day: the tally, then each day's result, newest day first."""
     tally = F.format_string(BACKFILL_HEADLINE, F.count_if(is_ok()), F.count_if(~is_ok()))

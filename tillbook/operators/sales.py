@@ -7,6 +7,8 @@ Tickets and lines meet on till and ticket number, which spreads even the largest
 single giant ticket is split by Spark's adaptive execution.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,10 +159,11 @@ def with_vat_split(lines: DataFrame, rate: Column) -> DataFrame:
     )
 
 
-def export_columns() -> list[Column]:
+@cache
+def export_columns() -> tuple[Column, ...]:
     """The export's columns, from valid lines that carry ``login`` and ``vat_rate``."""
     amount, rate, sold_at = F.col("mtt_total"), F.col("vat_rate"), F.col("sold_at")
-    return [
+    return (
         F.col("article_id").alias("ART_ID"),
         sold_at.alias("VTE_DATE_HEURE"),
         clock.time_of_day(sold_at).alias("VTE_HEURE"),
@@ -172,7 +175,7 @@ def export_columns() -> list[Column]:
         money.vat_amount(amount, rate).alias("TOTAL_TVA"),
         F.col("ticket_id").alias("VTE_ORDRE"),
         F.col("login").alias("USR_NOM"),
-    ]
+    )
 
 
 def export_tickets(

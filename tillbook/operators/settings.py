@@ -1,6 +1,7 @@
 """Tills' settings, from the text that was typed to the values that take effect."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ def effective_settings(devices: DataFrame, overrides: Overrides = OWN_SETTINGS)
     invalid ``schedule`` falls back to the default, though ``typed_schedule``, which the status
     record shows, keeps what was typed.
     """
+    return devices.select("device_id", *_effective_columns(overrides))
+
+
+@cache
+def _effective_columns(overrides: Overrides) -> tuple[Column, ...]:
+    """Built once, as every batch of a stream needs them and each step is a call into the JVM."""
     tva = _typed("tva", parameters.DEFAULT_VAT_RATE)
     date_col = _typed("date_col", parameters.DEFAULT_DATE_COLUMN)
     schedule_time = _typed("schedule_time", parameters.DEFAULT_SCHEDULE)
@@ -76,7 +83,7 @@ def effective_settings(devices: DataFrame, overrides: Overrides = OWN_SETTINGS)
         "problems": F.concat_ws(",", *(F.when(found, name) for name, found in problems.items())),
         **overrides.columns(),
     }
-    return devices.select("device_id", *(value.alias(name) for name, value in values.items()))
+    return tuple(value.alias(name) for name, value in values.items())
 
 
 def can_export() -> Column:

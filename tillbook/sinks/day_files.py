@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from tillbook.functions import csv_format
+from tillbook.functions.csv_format import HEADER, RECORD_END, record_text
 from tillbook.operators import sales
 from tillbook.operators.ordered import sorted_in_ranges
 from tillbook.schemas import DAY, EXPORT_DAY, LONG, MONEY_TOTAL, TEXT, record
@@ -89,7 +89,7 @@ def write_day_files(lines: DataFrame, days: DataFrame, folder: str) -> DataFrame
         .select(
             *EXPORT_DAY,
             F.monotonically_increasing_id().alias("position"),
-            F.concat(csv_format.record_text(), F.lit(csv_format.RECORD_END)).alias("record"),
+            F.concat(record_text(), F.lit(RECORD_END)).alias("record"),
             F.col("TOTAL_TTC").cast(MONEY_TOTAL).alias("gross"),
         )
         .mapInArrow(cut, _PIECES)
@@ -130,7 +130,7 @@ def _header_piece() -> dict:
         "position": F.lit(-1).cast(LONG),
         "n_records": F.lit(1).cast(LONG),
         "gross": F.lit(0).cast(MONEY_TOTAL),
-        "data": F.lit(csv_format.HEADER + csv_format.RECORD_END).cast("binary"),
+        "data": F.lit(HEADER + RECORD_END).cast("binary"),
     }
 
 
@@ -222,4 +222,4 @@ def _split_records(data: bytes) -> pa.StringArray:
     ends = np.flatnonzero((codes == ord("\n")) & ~quoted) + 1
     offsets = pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32))
     records = pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(data)])
-    return pc.binary_slice(records, 0, -len(csv_format.RECORD_END)).cast(pa.string())
+    return pc.binary_slice(records, 0, -len(RECORD_END)).cast(pa.string())

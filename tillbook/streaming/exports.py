@@ -23,7 +23,9 @@ log = logging.getLogger(__name__)
 
 _REQUEST = ["request_id", "device_id", "ts", "action"]
 
-_COMMANDS = record(day=DAY, request_id=LONG, device_id=TEXT, ts=MOMENT, cmd=TEXT, action=TEXT)
+_COMMANDS = record(
+    day=DAY, request_id=LONG, device_id=TEXT, ts=MOMENT, cmd=TEXT, action=TEXT, typed_schedule=TEXT
+)
 _REPLIES = record(request_id=LONG, device_id=TEXT, ts=MOMENT, action=TEXT, reply=TEXT, message=TEXT)
 _LAST_RUNS = record(device_id=TEXT, last_run=TEXT)
 _SERVED = record(
@@ -80,7 +82,7 @@ class RemoteCommands(StreamJob):
         work = materialize(days.withColumn("kind", kind).join(settings, "device_id"), "work")
         attempts = self.outbox.send(work, self._export(work), self.courier).attempts
 
-        replies = self._other_replies(commands, settings, attempts, version)
+        replies = self._other_replies(commands, attempts, version)
         self.replies.append(_with_message(replies.union(_export_replies(asked, attempts))), version)
         served = work.join(attempts, EXPORT_DAY).withColumn("batch", F.lit(version))
         self.served.append(served, version)
@@ -101,8 +103,8 @@ class RemoteCommands(StreamJob):
     def _new_commands(self, requests: DataFrame, settings: DataFrame, version: int) -> DataFrame:
         day = clock.day_of("ts")
         served = self.commands.read(version - 1).where(on_days(requests.withColumn("day", day)))
-        new = requests.join(settings, "device_id", "semi").join(served, "request_id", "anti")
-        self.commands.append(messages.commands(new.distinct()).withColumn("day", day), version)
+        new = messages.commands(requests.join(served, "request_id", "anti").distinct())
+        self.commands.append(new.join(settings, "device_id").withColumn("day", day), version)
         return self.commands.written_at(version)
 
     def _export(self, work: DataFrame) -> DataFrame:
@@ -113,9 +115,7 @@ class RemoteCommands(StreamJob):
             log.exception("The export failed for all tills")
             return unwritten(work, str(fault))
 
-    def _other_replies(
-        self, commands: DataFrame, settings: DataFrame, attempts: DataFrame, version: int
-    ) -> DataFrame:
+    def _other_replies(self, commands: DataFrame, attempts: DataFrame, version: int) -> DataFrame:
         others = commands.where(F.col("action").isin(messages.STATUS, messages.UNKNOWN))
         if self.run_history is None:
             latest = F.max_by(outcomes.last_run_text(), outcomes.run_order()).alias("last_run")
@@ -126,7 +126,7 @@ class RemoteCommands(StreamJob):
         last_run = F.coalesce("last_run", F.lit(outcomes.NEVER))
         status = messages.status_json(F.col("typed_schedule"), last_run, F.col("ts"))
         reply = F.coalesce(messages.unknown_command_reply(), status).alias("reply")
-        return others.join(settings, "device_id").select(*_REQUEST, reply)
+        return others.select(*_REQUEST, reply)
 
 
 def _export_replies(asked: DataFrame, attempts: DataFrame) -> DataFrame:
