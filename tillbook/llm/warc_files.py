@@ -52,7 +52,7 @@ def list_warc_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_warc_files(files: DataFrame) -> DataFrame:
     """The ``head`` and ``payload`` of every record in the files at ``path``. Damage is an error."""
     paths = files.select("path").repartition(max(1, files.count()))
-    return map_rows(paths, _read_files, RECORDS)
+    return paths.mapInArrow(_read_files, RECORDS)
 
 
 def _write_file(records: Iterator[dict], prefix: str) -> Iterator[dict]:
@@ -68,19 +68,32 @@ def _write_file(records: Iterator[dict], prefix: str) -> Iterator[dict]:
     yield {"path": path, "n_records": n_records, "n_bytes": n_bytes}
 
 
-def _read_files(files: Iterator[dict]) -> Iterator[dict]:
-    for path in (file["path"] for file in files):
-        with TaskFiles().open(path) as file:
-            stream = _unzipped(file)
-            while header := _header(stream):
-                length = _BLOCK_LENGTH.search(header)
-                if not header.startswith(b"WARC/") or length is None:
-                    raise ValueError(f"{path} holds something that is not a WARC record")
-                block = io.BytesIO(stream.read(int(length[1])))
-                if stream.read(len(RECORD_END)) != RECORD_END:
-                    raise ValueError(f"a record in {path} does not end where it says")
-                http_header = _header(block) if _HOLDS_HTTP.search(header) else b""
-                yield {"head": header + http_header, "payload": block.read()}
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records are passed on by their bytes rather than their number, as any may be huge."""
+    paths = (path for batch in batches for path in batch["path"].to_pylist())
+    waiting, n_bytes = [], 0
+    for one in chain.from_iterable(map(_records_in, paths)):
+        waiting.append(one)
+        n_bytes += len(one["head"]) + len(one["payload"])
+        if n_bytes >= CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting)
+
+
+def _records_in(path: str) -> Iterator[dict]:
+    with TaskFiles().open(path) as file:
+        stream = _unzipped(file)
+        while header := _header(stream):
+            length = _BLOCK_LENGTH.search(header)
+            if not header.startswith(b"WARC/") or length is None:
+                raise ValueError(f"{path} holds something that is not a WARC record")
+            block = io.BytesIO(stream.read(int(length[1])))
+            if stream.read(len(RECORD_END)) != RECORD_END:
+                raise ValueError(f"a record in {path} does not end where it says")
+            http_header = _header(block) if _HOLDS_HTTP.search(header) else b""
+            yield {"head": header + http_header, "payload": block.read()}
 
 
 def _unzipped(file: pa.NativeFile) -> BinaryIO:
