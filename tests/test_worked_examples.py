@@ -40,7 +40,7 @@ def test_absent_settings_are_defaults_and_mistyped_ones_are_problems(spark):
 
     assert rows_of(settings_check(spark, tables(spark, devices=devices))) == [
         ("a", 10, "date_creation", "23:30", 300, ""),
-        ("b", None, None, "24:00", 300, "api_url,date_col,heartbeat,never_fires,tva"),
+        ("b", None, None, "24:00", None, "api_url,date_col,heartbeat,never_fires,tva"),
     ]
 
 
