@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from tillbook.llm.arrays import offsets_of
@@ -13,6 +14,8 @@ from tillbook.llm.arrays import offsets_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPACE, _DELETE = 0x20, 0x7F
+# Ends each word when many are encoded in one call. It holds a cut, so no word can contain it.
+_WORD_END = "< >"
 
 
 class ByteBpe:
@@ -21,11 +24,14 @@ class ByteBpe:
     def __init__(self, path: str) -> None:
         entries = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self.encoding = tiktoken.Encoding(
-            Path(path).name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
         self.end_id = max(ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
+        self.encoding = tiktoken.Encoding(
+            Path(path).name,
+            pat_str=SPLIT_PATTERN,
+            mergeable_ranks=ranks,
+            special_tokens={_WORD_END: self.end_id},
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, each followed by ``end_id``, and where each starts.
@@ -42,9 +48,15 @@ class ByteBpe:
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         words = words.dictionary_encode()
-        vocabulary = map(self.encoding.encode_ordinary, words.dictionary.to_pylist())
-        by_word = pa.array(vocabulary, pa.large_list(pa.from_numpy_dtype(self.dtype)))
-        ids = by_word.take(words.indices)
+        ids = self._encode_words(words.dictionary).take(words.indices)
         starts = ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
         ended = np.insert(ids.values.to_numpy(), starts[1:], self.end_id)
         return ended, starts + np.arange(len(starts))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        listed = pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string()))
+        joined = pc.binary_join(listed, _WORD_END)[0].as_py() + _WORD_END
+        ids = self.encoding.encode_to_numpy(joined, allowed_special="all")
+        ends = np.flatnonzero(ids == self.end_id)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends).astype(self.dtype))
