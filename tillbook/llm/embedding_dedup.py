@@ -17,6 +17,7 @@ import math
 from dataclasses import replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +84,7 @@ def _audited_links(
     if not n_nodes:
         return nodes.select("node", "weight", "draw").toDF("node", "n_links", "partner"), 1.0
     work = ShardWork(_clusters(nodes, n_nodes, width, threshold, settings), threshold, settings)
-    probes = nodes.orderBy(F.desc("draw")).limit(settings.audit_rows).toArrow()
+    probes = _sample(nodes, n_nodes, settings.audit_rows, "audit")
     exact = nodes.mapInArrow(partial(work.count_exactly, probes), "node long, n_true long")
     truth = materialize(exact.groupBy("node").agg(F.sum("n_true").alias("n_true")), "audit")
     while True:
@@ -103,11 +104,16 @@ def _clusters(
 ) -> Clusters:
     count = max(1, n_nodes // settings.cluster_rows * settings.overlap)
     n_samples = min(settings.sample_rows, count * _SAMPLES_PER_CLUSTER)
-    likely = nodes.where(draw("draw") < (2 * n_samples + _SAMPLES_PER_CLUSTER) / n_nodes)
-    sample = likely.orderBy("draw").limit(n_samples).select("vector").toArrow()["vector"]
+    sample = _sample(nodes, n_nodes, n_samples, "clusters")["vector"]
     return Clusters.fitted(unit_vectors(sample, width), count, settings.max_centroids, threshold)
 
 
+def _sample(nodes: DataFrame, n_nodes: int, size: int, purpose: str) -> pa.Table:
+    """The filter keeps every partition from sending a full sample of its own."""
+    place = draw("draw", F.lit(purpose))
+    return nodes.where(place * n_nodes < 2 * size + 32).orderBy(place).limit(size).toArrow()
+
+
 def _links(nodes: DataFrame, work: ShardWork) -> DataFrame:
     placed = materialize(
         nodes.mapInArrow(work.place, f"{nodes.schema.toDDL()}, clusters array<int>, core int"),
