@@ -22,8 +22,12 @@ def doc_id() -> Column:
 
 
 def document_key() -> Column:
-    """A join key that is never null and tells apart different texts under one id."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    """A join key that is never null and tells apart different texts under one id.
+
+    It has the type that it is read back with, as a cast inside a join would cost another shuffle.
+    """
+    key = F.struct(doc_id(), F.xxhash64(whole_text()))
+    return key.cast("struct<doc_id: long, text_hash: long>")
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
