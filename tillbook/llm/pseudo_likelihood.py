@@ -25,7 +25,7 @@ from tillbook.llm.words import Words
 WORD_BITS = 20
 
 _SHARED_TOKENS = 128
-_WORDS_PER_STEP = 2048
+_WORDS_PER_STEP = 4096
 
 
 @dataclass(frozen=True)

@@ -19,12 +19,12 @@ OUTSIDE = N_TOKENS
 
 _EMBEDDING, _HIDDEN = 16, 32
 # The first of the output layers chooses the group, and each further one chooses within a group.
+# The last hidden unit is always 1, so its weights are their biases.
 _SHAPES = (
     (N_TOKENS + 1, _EMBEDDING),
     (len(WINDOW) * _EMBEDDING, _HIDDEN),
     (_HIDDEN,),
     (1 + GROUP_SIZE, GROUP_SIZE, _HIDDEN),
-    (1 + GROUP_SIZE, GROUP_SIZE, 1),
 )
 _BORDERS = offsets_of([math.prod(shape) for shape in _SHAPES])
 
@@ -35,7 +35,7 @@ class WindowNetwork:
     def __init__(self, parameters: np.ndarray) -> None:
         self.parameters = parameters
         layers = map(np.reshape, np.split(parameters, _BORDERS[1:-1]), _SHAPES)
-        self.embeddings, self.mixing, self.mixing_bias, self.outputs, self.output_bias = layers
+        self.embeddings, self.mixing, self.mixing_bias, self.outputs = layers
 
     @staticmethod
     def untrained(token_counts: np.ndarray, seed: int) -> "WindowNetwork":
@@ -46,30 +46,36 @@ class WindowNetwork:
         network.mixing[:] = chance.normal(0, len(network.mixing) ** -0.5, network.mixing.shape)
         by_group = token_counts.reshape(GROUP_SIZE, GROUP_SIZE)
         logs = np.log(np.vstack([by_group.sum(axis=1), by_group]))
-        network.output_bias[..., 0] = logs - logs.max(axis=1, keepdims=True)
+        network.outputs[..., -1] = logs - logs.max(axis=1, keepdims=True)
         return network
 
     def log_probabilities(self, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The natural log-probability of each token, given its row of ``windows``."""
         order = _by_group(tokens)
-        *_, probabilities = self._forward(windows[order], tokens[order])
+        tokens = tokens[order]
+        *_, odds = self._forward(windows.take(order, axis=0), _stretches(tokens))
+        probabilities = odds.take(_cells(tokens)) / odds.sum(axis=1)
         logs = np.empty(len(tokens))
-        logs[order] = np.log(np.maximum(probabilities[_cells(tokens[order])], 1e-30)).sum(axis=0)
+        logs[order] = np.log(np.maximum(probabilities, 1e-30)).sum(axis=0)
         return logs
 
     def gradient(self, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The gradient of the tokens' mean negative log-probability, laid out as ``parameters``."""
         order = _by_group(tokens)
-        windows, tokens = windows[order], tokens[order]
-        inputs, hidden, errors = self._forward(windows, tokens)
-        errors[_cells(tokens)] -= 1
-        slopes, back = WindowNetwork(np.zeros_like(self.parameters)), np.zeros_like(hidden)
-        for level, layer, rows in _output_layers(tokens):
+        windows, tokens = windows.take(order, axis=0), tokens[order]
+        stretches = _stretches(tokens)
+        inputs, hidden, errors = self._forward(windows, stretches)
+        errors *= 1 / errors.sum(axis=1, keepdims=True)
+        errors.reshape(-1)[_cells(tokens)] -= 1
+        slopes = WindowNetwork(np.zeros_like(self.parameters))
+        by_level = np.empty((2, *hidden.shape), hidden.dtype)
+        for level, layer, rows in stretches:
             error = errors[level, :, rows]
-            slopes.outputs[layer] = error @ hidden[rows]
-            slopes.output_bias[layer] = error.sum(axis=1, keepdims=True)
-            back[rows] += error.T @ self.outputs[layer]
+            np.matmul(error, hidden[rows], out=slopes.outputs[layer])
+            np.matmul(error.T, self.outputs[layer], out=by_level[level, rows])
+        back = np.add(*by_level, out=by_level[0])
         back *= hidden > 0
+        back[:, -1] = 0
         slopes.mixing[:], slopes.mixing_bias[:] = inputs.T @ back, back.sum(axis=0)
         by_input = (self.mixing @ back.T).reshape(len(WINDOW), _EMBEDDING, -1)
         seen = windows.T.ravel().astype(np.intp)
@@ -77,33 +83,32 @@ class WindowNetwork:
             slopes.embeddings[:, axis] = np.bincount(seen, by_input[:, axis].ravel(), N_TOKENS + 1)
         return slopes.parameters / len(tokens)
 
-    def _forward(self, windows: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The inputs, the hidden layer, and probabilities by level, choice and token."""
-        inputs = self.embeddings.take(windows, axis=0).reshape(len(tokens), -1)
+    def _forward(self, windows: np.ndarray, stretches: list[tuple]) -> tuple[np.ndarray, ...]:
+        """The inputs, the hidden layer, and the odds by level, choice and token."""
+        inputs = self.embeddings.take(windows, axis=0).reshape(len(windows), -1)
         hidden = inputs @ self.mixing
         hidden += self.mixing_bias
         np.maximum(hidden, 0, out=hidden)
-        odds = np.empty((2, GROUP_SIZE, len(tokens)), hidden.dtype)
-        for level, layer, rows in _output_layers(tokens):
-            logits = self.outputs[layer] @ hidden[rows].T
-            np.add(logits, self.output_bias[layer], out=odds[level, :, rows])
+        hidden[:, -1] = 1
+        odds = np.empty((2, GROUP_SIZE, len(windows)), hidden.dtype)
+        for level, layer, rows in stretches:
+            np.matmul(self.outputs[layer], hidden[rows].T, out=odds[level, :, rows])
         odds -= odds.max(axis=1, keepdims=True)
-        np.exp(odds, out=odds)
-        odds *= 1 / odds.sum(axis=1, keepdims=True)
-        return inputs, hidden, odds
+        return inputs, hidden, np.exp(odds, out=odds)
 
 
 def _by_group(tokens: np.ndarray) -> np.ndarray:
     return np.argsort((tokens // GROUP_SIZE).astype(np.uint8), kind="stable")
 
 
-def _output_layers(tokens: np.ndarray) -> list[tuple[int, int, slice]]:
+def _stretches(tokens: np.ndarray) -> list[tuple[int, int, slice]]:
     """The level, the layer and the stretch of tokens, ordered by group, of each layer in use."""
     borders = offsets_of(np.bincount(tokens // GROUP_SIZE)).tolist()
     groups = [(1, 1 + n, slice(*ends)) for n, ends in enumerate(pairwise(borders))]
     return [(0, 0, slice(None)), *(layer for layer in groups if layer[2].start < layer[2].stop)]
 
 
-def _cells(tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Where the right choices lie among the probabilities."""
-    return np.arange(2)[:, None], np.stack(np.divmod(tokens, GROUP_SIZE)), np.arange(len(tokens))
+def _cells(tokens: np.ndarray) -> np.ndarray:
+    """Where the right choices of both levels lie among the flattened odds."""
+    groups, places = np.divmod(tokens.astype(np.intp), GROUP_SIZE)
+    return np.stack([groups, GROUP_SIZE + places]) * len(tokens) + np.arange(len(tokens))
