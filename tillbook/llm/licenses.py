@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.arrays import offsets_of, slice_bounds
 from tillbook.llm.calibration import Sigmoid
-from tillbook.llm.corpus import doc_id, whole_text
+from tillbook.llm.corpus import doc_id, draw, whole_text
 from tillbook.llm.license_catalog import FAMILIES, LOOKALIKES, MENTION_FRAMES, OTHER_NAMES, Family
 from tillbook.llm.sparse_regression import NgramVocabulary, Presence, fit_softmax
 
@@ -126,11 +126,13 @@ def train_license_classifier(
 ) -> LicenseClassifier:
     """A classifier whose examples of ordinary text are ``max_background`` paragraphs of ``docs``.
 
-    They are drawn by hash from all documents. An empty table leaves only the built-in examples.
+    A hash draws that many documents, and one paragraph of each. An empty table leaves only the
+    built-in examples.
     """
-    paragraphs = docs.select(doc_id(), F.explode(F.split(whole_text(), _PARAGRAPH_END)))
-    drawn = paragraphs.select(F.xxhash64("*"), "col").toDF("draw", "paragraph")
-    background = drawn.orderBy("draw").limit(max_background).collect()
+    paragraphs = F.split(whole_text(), _PARAGRAPH_END)
+    one = F.get(paragraphs, (draw("text") * F.size(paragraphs)).cast("int")).alias("paragraph")
+    drawn = docs.where(draw(doc_id(), "text") * docs.count() < max_background).select(one)
+    background = drawn.distinct().orderBy(draw("paragraph")).limit(max_background).collect()
     return LicenseClassifier([row.paragraph for row in background], families)
 
 
