@@ -66,6 +66,17 @@ def test_findings_point_at_their_paragraphs(spark, classifier):
     assert [text[one.start : one.start + one.n_chars] for one in row.findings] == [wrapped, amid]
 
 
+def test_every_licence_of_one_paragraph_is_found(spark, classifier):
+    # Made up for the test.
+    header = (
+        "Copyright 2031 Nobody Ltd. All rights reserved. The code is released under the MIT "
+        "License. Licensed under the Apache License, Version 2.0. All rights reserved."
+    )
+    (row,) = scan_licenses(documents(spark, [(1, header)]), classifier).collect()
+    assert row.families == ["Apache", "MIT", "all-rights-reserved"]
+    assert [one.paragraph for one in row.findings] == [0, 0, 0]
+
+
 def test_a_prediction_without_a_matching_template_is_not_confirmed(classifier):
     ((_, verdict),) = classifier.findings(["Redistribution of source code in binary forms: BSD."])
     assert (verdict["family"], verdict["confirmed"]) == ("BSD", False)

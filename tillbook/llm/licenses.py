@@ -27,6 +27,7 @@ MIN_PROBABILITY = 0.5
 MIN_CONTAINMENT = 0.7
 
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*\n))"
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 _EXAMPLES_PER_FAMILY = 200
 _HELD_OUT_ONE_IN = 5
 _FINDING = pa.struct(
@@ -79,7 +80,18 @@ class LicenseClassifier:
         return self._probabilities(self._vocabulary.features(paragraphs))
 
     def findings(self, paragraphs: Sequence[str]) -> Iterator[tuple[int, dict]]:
-        """The place and the verdict of each paragraph that is more likely a notice than not."""
+        """The place and the verdict of each paragraph that is more likely a notice than not.
+
+        Its sentences are then judged singly, and each further family confirmed there is added.
+        """
+        found = {place: {first["family"]: first} for place, first in self._verdicts(paragraphs)}
+        parts = [(place, one) for place in found for one in _SENTENCE_END.split(paragraphs[place])]
+        for number, verdict in self._verdicts([sentence for _, sentence in parts]):
+            if verdict["confirmed"]:
+                found[parts[number][0]].setdefault(verdict["family"], verdict)
+        return ((place, verdict) for place, own in found.items() for verdict in own.values())
+
+    def _verdicts(self, paragraphs: Sequence[str]) -> Iterator[tuple[int, dict]]:
         features = self._vocabulary.features(paragraphs)
         probabilities = self._probabilities(features)
         for place in np.flatnonzero(probabilities.sum(axis=1) >= MIN_PROBABILITY).tolist():
@@ -141,8 +153,9 @@ def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
 
     A finding gives a paragraph's number, ``start`` and ``n_chars`` in code points, its likeliest
     ``family`` with its ``probability``, the template's ``containment`` and whether that
-    ``confirmed`` it. A paragraph has one family at most; in a tie, the first of the catalogue.
-    There is one row per input row, null ids and repeats too. Null and empty texts have no findings.
+    ``confirmed`` it. In a tie that is the first family of the catalogue. A paragraph whose
+    sentences state several licences has a finding for each. There is one row per input row, null
+    ids and repeats too. Null and empty texts have no findings.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
