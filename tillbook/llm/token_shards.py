@@ -133,8 +133,9 @@ def shard_path(folder: str, shard: int) -> str:
 
 def _token_stream(docs: DataFrame, tokenizer: ByteBpe) -> tuple[DataFrame, int]:
     """Every row's ``doc_id``, ``first_token``, ``n_tokens`` and ``tokens``, and their total."""
-    # Equal rows can stand in either order, so any tie-breaker may spread a mass of them.
-    order = {"digest": F.xxhash64("text"), "tie": F.monotonically_increasing_id()}
+    # The tie-breaker spreads a mass of equal rows. A row's own number would not do: a retried task
+    # may meet its rows in another order, and would send those at a border to the other range.
+    order = {"digest": F.xxhash64("text"), "tie": F.spark_partition_id()}
     texts = docs.select(doc_id(), whole_text().alias("text")).withColumns(order)
     encoded = folders.materialize(
         texts.repartitionByRange("doc_id", *order)
