@@ -85,6 +85,15 @@ def test_odd_rows(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_single_precision_is_compared_in_double_and_zeros_of_either_sign_are_equal(spark):
+    # Neighbouring numbers of single precision, at cosines on either side of 0.9 from the first row.
+    inside, outside = 0.4843221008777618, 0.4843221306800842
+    vectors = [[1.0, 0.0], [1.0, -0.0], [1.0, inside], [1.0, -outside]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id int, embedding array<float>")
+    found = embedding_groups(rows.coalesce(1)).select("vec_id", "n_links", "component_id")
+    assert sorted(map(tuple, found.collect())) == [(0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 0, 3)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(spark.createDataFrame([], EMBEDDINGS)).collect() == []
 

@@ -10,7 +10,8 @@
 
 Pairs never leave a task: only counts and one link per node do. A clump of near copies lies in one
 centroid's *core*, where links are certain and are counted rather than searched for, so its cost
-grows with its size and not with its pairs.
+grows with its size and not with its pairs. Joins carry node numbers and hashes, and the vectors are
+added last, on the way to the task that needs them.
 """
 
 import math
@@ -46,22 +47,25 @@ def embedding_groups(
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
-    rows = embeddings.select(F.col("vec_id").cast("long"), _vector()).toDF("vec_id", "vector")
+    rows = _usable_vectors(embeddings)
+    # Together these 128 bits stand for a vector when the rows are joined back to their nodes.
+    hashes = {"draw": F.xxhash64("vector"), "check": F.xxhash64(F.lit("check"), "vector")}
     nodes = materialize(
         rows.dropna(subset="vector")
         .groupBy("vector")
         .agg(F.count("*").alias("weight"), F.min("vec_id").alias("first_id"))
-        .withColumns({"draw": F.xxhash64("vector"), "node": F.monotonically_increasing_id()}),
+        .withColumns({**hashes, "node": F.monotonically_increasing_id()}),
         "nodes",
     )
-    links, recall = _audited_links(nodes.drop("first_id"), threshold, settings)
+    links, recall = _audited_links(nodes.drop("first_id", "check"), threshold, settings)
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = smallest_reachable(links.select(F.col("node").alias("a"), F.col("partner").alias("b")))
     linked = nodes.join(counts, "node", "left").join(roots, "node", "left").fillna({"n_links": 0})
-    linked = linked.withColumn("root", F.coalesce("root", "node"))
+    linked = linked.drop("vector").withColumn("root", F.coalesce("root", "node"))
     firsts = materialize(linked.groupBy("root").agg(F.min("first_id").alias("first")), "firsts")
     component = F.coalesce("first", "vec_id")
-    return rows.join(linked.join(firsts, "root"), "vector", "left").select(
+    grouped = rows.withColumns(hashes).join(linked.join(firsts, "root"), list(hashes), "left")
+    return grouped.select(
         "vec_id",
         F.coalesce(F.col("n_links") + F.col("weight") - 1, F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -70,10 +74,17 @@ def embedding_groups(
     )
 
 
-def _vector() -> Column:
-    vector = F.col("embedding").cast("array<double>")
+def _usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """``vec_id`` and ``vector``, null where it has no direction.
+
+    Single precision stays as it is, at half the bytes. Tasks widen it without loss.
+    """
+    vector = F.col("embedding")
+    if embeddings.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
     is_finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    return F.when(is_finite & F.exists(vector, lambda value: value != 0), vector)
+    usable = F.when(is_finite & F.exists(vector, lambda value: value != 0), vector)
+    return embeddings.select(F.col("vec_id").cast("long"), usable).toDF("vec_id", "vector")
 
 
 def _audited_links(
@@ -119,21 +130,23 @@ def _links(nodes: DataFrame, work: ShardWork) -> DataFrame:
         nodes.mapInArrow(work.place, f"{nodes.schema.toDDL()}, clusters array<int>, core int"),
         "placed",
     )
-    joined = placed.withColumn("cluster", F.explode("clusters"))
+    joined = placed.select("node", "draw", "core", F.explode("clusters").alias("cluster"))
     n_parts = F.ceil(F.count("*") / work.settings.shard_rows).alias("n_parts")
     sizes = materialize(joined.groupBy("cluster", "core").agg(n_parts), "shards")
-    members = joined.join(sizes, ["cluster", "core"]).withColumn(
-        "shard", _shard("core", F.pmod(F.xxhash64("draw", "cluster"), "n_parts"))
-    )
+    own_shard = _shard("core", F.pmod(F.xxhash64("draw", "cluster"), "n_parts")).alias("shard")
+    dealt = joined.join(sizes, ["cluster", "core"]).select("node", own_shard)
+    members = materialize(dealt, "members")
     adjacency = (
-        _spread(members.select("shard", "node", "vector", "draw"), "shard")
+        _spread(placed.select("node", "vector", "draw").join(members, "node"), "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: work.build(shard), "node long, neighbours array<long>")
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
     )
+    meeting = members.join(_meetings(sizes), "shard")
+    seats = meeting.select("node", "shard.cluster", "meeting", "is_host")
     searched = (
-        _spread(members.join(adjacency, "node").join(_meetings(sizes), "shard"), "meeting")
+        _spread(placed.drop("core").join(adjacency, "node").join(seats, "node"), "meeting")
         .groupBy("meeting")
         .applyInArrow(lambda rows: work.search(rows), "node long, n_links long, partner long")
     )
