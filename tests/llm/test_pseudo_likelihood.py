@@ -1,10 +1,12 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, ids_of, plan_of
+from tillbook.llm import pseudo_likelihood
 from tillbook.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from tillbook.llm.window_network import N_TOKENS, OUTSIDE, WINDOW, WindowNetwork
 from tillbook.llm.words import Words
@@ -72,6 +74,40 @@ def test_a_score_is_the_sum_over_masked_words_and_ranks_order_above_disorder(spa
     assert "Exchange" not in plan_of(scores)
 
 
+def test_every_word_of_a_large_vocabulary_is_scored_by_its_own_count(spark):
+    # Words made up for the test, more of them than the tasks look up themselves.
+    texts = [" ".join(f"w{n}x{k % 3000}" for k in range(3000 + 9 * n)) for n in range(100)]
+    rows = [*enumerate(texts), (0, texts[0]), (1, ""), (100, "w1x0")]
+    counts = Counter(word for _, text in rows for word in text.split())
+    total = counts.total() + sum(count == 1 for count in counts.values()) + 1
+    docs = documents(spark, rows)
+    by_counts = train_masked_model(docs, n_phases=0)
+
+    scores = sorted(score_pseudo_likelihood(docs, by_counts).collect())
+    expected = [sum(math.log(counts[w] / total) for w in text.split()) for _, text in sorted(rows)]
+    assert [row.log_likelihood for row in scores] == pytest.approx(expected, rel=1e-6)
+
+    unseen = documents(spark, [(n, f"unseen{n}") for n in range(200)])
+    scores = score_pseudo_likelihood(unseen, by_counts).collect()
+    assert all(-math.inf < row.log_likelihood < math.log(1 / total) for row in scores)
+
+
+def test_scores_do_not_depend_on_which_words_are_joined(spark, monkeypatch):
+    # Words made up for the test, which repeat within and between texts.
+    drawn = (random.Random(n).choices(range(4000), k=900) for n in range(30))
+    texts = [" ".join(f"w{number}" for number in numbers) for numbers in drawn]
+    docs = documents(spark, [*enumerate(texts, 10), *ODD_TEXTS])
+    scores = []
+    for head_words in (10_000, 1_000):
+        monkeypatch.setattr(pseudo_likelihood, "HEAD_WORDS", head_words)
+        trained = train_masked_model(docs, n_phases=1)
+        rows = score_pseudo_likelihood(docs, trained).collect()
+        assert (trained.tail is None) == (head_words == 10_000)
+        assert ids_of(rows) == ids_of(docs.collect())
+        scores.append(sorted(row.log_likelihood for row in rows))
+    assert scores[1] == pytest.approx(scores[0])
+
+
 def test_odd_rows(odd_docs):
     rows = score_pseudo_likelihood(odd_docs, train_masked_model(odd_docs)).collect()
     assert ids_of(rows) == ids_of(ODD_TEXTS)

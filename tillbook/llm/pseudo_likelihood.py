@@ -4,6 +4,9 @@ Every word is masked in turn and predicted from the words on both sides, and the
 is the sum of those log-probabilities. The model is trained on the whole corpus: words are counted
 over all documents, and every document is seen once by a replica of the network in its own task.
 Replicas are averaged between phases. Texts are never shuffled.
+
+Words are told apart by their 64-bit hash and counted in a table that grows with the corpus. Only
+its frequent *head* is sent to the tasks. The counts of its *tail* reach the scores by a join.
 """
 
 from collections.abc import Iterator
@@ -15,41 +18,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import slice_bounds, text_slices
+from tillbook.llm.arrays import offsets_of, slice_bounds, text_slices
 from tillbook.llm.corpus import doc_id, whole_text
 from tillbook.llm.optimizer import Adam
 from tillbook.llm.window_network import N_TOKENS, OUTSIDE, WINDOW, WindowNetwork
 from tillbook.llm.words import Words
+from tillbook.storage.folders import materialize
 
-# Words are told apart by this many bits of their hash, which bounds the size of the model.
-WORD_BITS = 20
+# So many of the most frequent words are looked up in the tasks. Scores do not depend on it.
+HEAD_WORDS = 1 << 18
 
-_SHARED_TOKENS = 128
+_FREQUENT_TOKENS = N_TOKENS - 128
 _WORDS_PER_STEP = 4096
+_WORDS_PER_COUNT = 1 << 21
+_SCORES = "doc_id long, n_words long, log_likelihood double, rare array<struct<word long, n int>>"
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """The network's ``parameters``, and for every hashed word its token and its share of it.
+    """The network's ``parameters``, and for every word its token and its share of it.
 
     Frequent words are tokens of their own. The others share tokens, and divide a token's
-    probability by their counts in the corpus.
+    probability by their counts in the corpus. ``tokens`` and ``log_shares`` have an entry for each
+    of the sorted hashes in ``head``, and then one per shared token for all its other words, whose
+    summed counts are ``rest_counts``. ``tail`` has the count ``n`` of every ``word`` outside the
+    head, or is None if there are none. An unseen word counts as ``unseen_count``.
+
+    The methods run in tasks, so they take every word outside the head for unseen.
+    ``score_pseudo_likelihood`` then puts the counts of the tail in its place.
     """
 
+    head: np.ndarray
     tokens: np.ndarray
     log_shares: np.ndarray
+    rest_counts: np.ndarray
+    unseen_count: float
+    tail: DataFrame | None
     parameters: np.ndarray
 
-    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every word's window, token and log share."""
-        hashed = _hashed(words)
-        tokens = self.tokens[hashed]
+    def entries(self, hashes: np.ndarray) -> np.ndarray:
+        """Every hashed word's place in ``tokens`` and ``log_shares``."""
+        distinct, places = np.unique(hashes, return_inverse=True)
+        entries = np.searchsorted(self.head, distinct)
+        in_head = np.searchsorted(self.head, distinct, "right") > entries
+        return np.where(in_head, entries, len(self.head) + distinct % len(self.rest_counts))[places]
+
+    def examples(
+        self, words: Words, entries: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every word's window, token and log share. Known ``entries`` save looking them up."""
+        if entries is None:
+            entries = self.entries(_hashed(words))
+        tokens, log_shares = self.tokens[entries], self.log_shares[entries]
+        is_rare = entries >= len(self.head)
+        parts = np.log(self.unseen_count / self.rest_counts)
+        log_shares[is_rare] += parts[entries[is_rare] - len(self.head)]
         windows = np.column_stack([words.beside(tokens, step, OUTSIDE) for step in WINDOW])
-        return windows, tokens, self.log_shares[hashed]
+        return windows, tokens, log_shares
 
-    def log_probabilities(self, words: Words) -> np.ndarray:
+    def log_probabilities(self, words: Words, entries: np.ndarray | None = None) -> np.ndarray:
         """The natural log-probability of every word, given its neighbours in its own text."""
-        windows, tokens, log_shares = self.examples(words)
+        windows, tokens, log_shares = self.examples(words, entries)
         network, logs = WindowNetwork(self.parameters), log_shares.astype(np.float64)
         for start in range(0, len(words), _WORDS_PER_STEP):
             step = slice(start, start + _WORDS_PER_STEP)
@@ -69,7 +98,8 @@ def train_masked_model(
     model = _counted_model(texts, seed)
     for phase in range(n_phases):
         share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), n_phases) == phase)
-        train = partial(_train_replica, model, learning_rate / (1 + phase), seed)
+        rate = learning_rate / (1 + phase)
+        train = partial(_train_replica, replace(model, tail=None), rate, seed)
         averaged = (
             share.mapInArrow(train, "place int, value float, n_words long")
             .groupBy("place")
@@ -88,24 +118,55 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedLanguageModel) -> Data
     There is one row per input row, null ids and repeats included. A null or wordless text has the
     log-likelihood 0 and a null perplexity. Unseen words have a small, positive probability.
     """
+    texts = docs.select(doc_id(), whole_text().alias("text"))
+    scores = texts.mapInArrow(partial(_score, replace(model, tail=None)), _SCORES)
+    if model.tail is not None:
+        scores = _with_tail_counts(scores, model)
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_words")).alias("pseudo_perplexity")
+    return scores.select("doc_id", "n_words", "log_likelihood", perplexity)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bounds in slice_bounds(batch["text"]):
-                words = Words(batch["text"][bounds].to_pylist())
-                sums = words.sum_by_text(model.log_probabilities(words))
-                columns = [batch["doc_id"][bounds], words.counts, sums]
-                yield pa.record_batch(columns, ["doc_id", "n_words", "log_likelihood"])
-
-    return (
-        docs.select(doc_id(), whole_text().alias("text"))
-        .mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
-        .withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+
+def _score(
+    model: MaskedLanguageModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for bounds in slice_bounds(batch["text"]):
+            words = Words(batch["text"][bounds].to_pylist())
+            hashes = _hashed(words)
+            entries = model.entries(hashes)
+            sums = words.sum_by_text(model.log_probabilities(words, entries))
+            is_rare = entries >= len(model.head)
+            rare = _counts_by_text(hashes[is_rare], words.owners[is_rare], len(sums))
+            columns = [batch["doc_id"][bounds], words.counts, sums, rare]
+            yield pa.record_batch(columns, ["doc_id", "n_words", "log_likelihood", "rare"])
+
+
+def _counts_by_text(hashes: np.ndarray, owners: np.ndarray, n_texts: int) -> pa.ListArray:
+    """For every text, each different ``word`` of it with its count ``n`` there."""
+    distinct, places = np.unique(hashes, return_inverse=True)
+    pairs, counts = np.unique(owners * len(distinct) + places, return_counts=True)
+    owners, places = np.divmod(pairs, len(distinct))
+    items = pa.StructArray.from_arrays([distinct[places], counts.astype(np.int32)], ["word", "n"])
+    offsets = offsets_of(np.bincount(owners, minlength=n_texts)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, items)
+
+
+def _with_tail_counts(scores: DataFrame, model: MaskedLanguageModel) -> DataFrame:
+    """Raises every word of the tail from the count of an unseen word to its own."""
+    scores = materialize(scores.withColumn("row", F.monotonically_increasing_id()), "scores")
+    gains = model.tail.select("word", F.log(F.col("n") / model.unseen_count).alias("gain"))
+    by_row = (
+        scores.select("row", F.inline("rare"))
+        .join(gains, "word")
+        .groupBy("row")
+        .agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
     )
+    total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return scores.join(by_row, "row", "left").withColumn("log_likelihood", total)
 
 
 def _hashed(words: Words) -> np.ndarray:
-    return (words.hashes() >> np.uint64(64 - WORD_BITS)).view(np.int64)
+    return words.hashes().view(np.int64)
 
 
 def _words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -113,27 +174,54 @@ def _words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << WORD_BITS, np.int64)
+    """Partial counts, of a bounded number of words at a time."""
+
+    def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        columns = np.unique(np.concatenate(hashes), return_counts=True)
+        return pa.record_batch(list(columns), ["word", "n"])
+
+    held, n_held = [], 0
     for words in _words_in(batches):
-        np.add.at(counts, _hashed(words), 1)
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"word": seen.astype(np.int32), "n": counts[seen]})
+        held.append(_hashed(words))
+        n_held += len(words)
+        if n_held >= _WORDS_PER_COUNT:
+            yield counted(held)
+            held, n_held = [], 0
+    if n_held:
+        yield counted(held)
 
 
 def _counted_model(texts: DataFrame, seed: int) -> MaskedLanguageModel:
-    partial_counts = texts.mapInArrow(_count_words, "word int, n long")
-    seen = partial_counts.groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << WORD_BITS)
-    counts[seen["word"].to_numpy()] = seen["n"].to_numpy()
-    # Unseen words are expected about as often as words were seen only once.
-    counts += (np.count_nonzero(counts == 1) + 1) / len(counts)
-    n_frequent = N_TOKENS - _SHARED_TOKENS
-    tokens = (n_frequent + np.arange(len(counts)) % _SHARED_TOKENS).astype(np.int16)
-    tokens[np.argsort(-counts, kind="stable")[:n_frequent]] = np.arange(n_frequent)
+    word, n = F.col("word"), F.col("n")
+    partial_counts = texts.mapInArrow(_count_words, "word long, n long")
+    seen = materialize(partial_counts.groupBy(word).agg(F.sum(n).alias("n")), "word-counts")
+    n_seen, n_once = seen.agg(F.count("*"), F.count_if(n == 1)).first()
+    ranked = seen.orderBy(n.desc(), word).limit(HEAD_WORDS).toArrow()
+    head, counts = ranked["word"].to_numpy(), ranked["n"].to_numpy()
+    n_frequent = min(len(head), _FREQUENT_TOKENS)
+    n_shared = N_TOKENS - n_frequent
+    head_tokens = np.append(np.arange(n_frequent), n_frequent + head[n_frequent:] % n_shared)
+
+    # Unseen words are expected about as often as words were seen only once. They are taken to be
+    # a few more than the seen words, so each counts less than any of those.
+    rest_counts = np.full(n_shared, (n_once + 1) / n_shared)
+    unseen_count = (n_once + 1) / (n_seen + n_shared)
+    tail = None
+    if n_seen > len(head):
+        last_word, last_count = int(head[-1]), int(counts[-1])
+        tail = seen.where((n < last_count) | ((n == last_count) & (word > last_word)))
+        for token, count in tail.groupBy(F.pmod(word, n_shared)).agg(F.sum(n)).collect():
+            rest_counts[token] += count
+
+    order = np.argsort(head)
+    tokens = np.append(head_tokens[order], np.arange(n_frequent, N_TOKENS)).astype(np.int16)
+    counts = np.append(counts[order], rest_counts)
     token_counts = np.bincount(tokens, counts)
-    log_shares = np.log(counts / token_counts[tokens]).astype(np.float32)
-    network = WindowNetwork.untrained(token_counts, seed)
-    return MaskedLanguageModel(tokens, log_shares, network.parameters)
+    log_shares = np.log(counts / token_counts[tokens])
+    parameters = WindowNetwork.untrained(token_counts, seed).parameters
+    return MaskedLanguageModel(
+        head[order], tokens, log_shares, rest_counts, unseen_count, tail, parameters
+    )
 
 
 def _train_replica(
