@@ -65,6 +65,27 @@ def test_the_audit_widens_an_index_that_is_too_narrow(spark):
     assert recalls[0] < 0.9 and recalls[1] >= 0.97
 
 
+@pytest.mark.parametrize("audit_rows", [2_000, 20])
+def test_a_clump_does_not_hide_missed_pairs_from_the_audit(spark, audit_rows):
+    chance = np.random.default_rng(5)
+    base = unit(chance.normal(size=(900, 32)))
+    clump = turned(chance, base[[-1] * 1000], 0.999)
+    vectors = np.vstack([turned(chance, base[:30], 0.905), base, clump])
+    narrow = GraphSettings(overlap=1, cluster_rows=60, audit_rows=audit_rows)
+    found, n_links, _ = found_and_true(spark, vectors, narrow)
+    recall_of_pairs = found.n_links[:60].sum() / n_links[:60].sum()
+    assert recall_of_pairs >= narrow.min_recall
+    assert found.audit_recall[0] == pytest.approx(recall_of_pairs, abs=1e-5)
+    assert (~found.kept[:60]).sum() == found.n_links[:30].sum()
+
+
+def test_recall_is_null_where_there_is_no_link_to_measure(spark):
+    rows = spark.createDataFrame(list(enumerate(np.eye(5).tolist())), EMBEDDINGS).coalesce(1)
+    found = embedding_groups(rows).select("audit_recall")
+    assert [row.audit_recall for row in found.collect()] == [None] * 5
+    assert found.dtypes == [("audit_recall", "double")]
+
+
 def test_odd_rows(spark):
     cases = [
         (1, [1.0, 0.0], 4, 1),

@@ -5,8 +5,9 @@
 3. Each shard builds a graph, and a node's adjacency lists from all its shards are united.
 4. Every node searches the shards of its clusters, from their medoids, as far as the range goes.
    What it finds is verified in double precision.
-5. An audit compares some nodes' links with brute force. If recall falls short, the search is
-   repeated with more overlap and a wider beam.
+5. An audit compares some nodes' links with brute force. Links in a clump are easy to find and would
+   hide missed pairs in a mean, so *crowded* nodes and the others are audited apart. If the recall
+   of either falls short, the search is repeated with more overlap and a wider beam.
 
 Pairs never leave a task: only counts and one link per node do. A clump of near copies lies in one
 centroid's *core*, where links are certain and are counted rather than searched for, so its cost
@@ -15,8 +16,9 @@ added last, on the way to the task that needs them.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,6 +34,8 @@ from tillbook.storage.folders import materialize
 THRESHOLD = 0.9
 
 _SAMPLES_PER_CLUSTER = 64
+# Further batches of probes double up to this size, which bounds the memory that they take.
+_PROBES_AT_ONCE = 16_000
 
 
 def embedding_groups(
@@ -44,6 +48,9 @@ def embedding_groups(
     smallest id that links reach, and the rows with that id are ``kept``. A null id names a group
     only if it has no other. A vector that is null, empty or zero, or has a null or non-finite
     component, links with nothing, nor do vectors of different lengths link.
+
+    ``audit_recall`` is the lower of the mean recalls inside and outside clumps. It is null if no
+    two different vectors link, as there is then nothing to measure.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -57,9 +64,8 @@ def embedding_groups(
         .withColumns({**hashes, "node": F.monotonically_increasing_id()}),
         "nodes",
     )
-    links, recall = _audited_links(nodes.drop("first_id", "check"), threshold, settings)
+    links, roots, recall = _audited_links(nodes.drop("first_id", "check"), threshold, settings)
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    roots = smallest_reachable(links.select(F.col("node").alias("a"), F.col("partner").alias("b")))
     linked = nodes.join(counts, "node", "left").join(roots, "node", "left").fillna({"n_links": 0})
     linked = linked.drop("vector").withColumn("root", F.coalesce("root", "node"))
     firsts = materialize(linked.groupBy("root").agg(F.min("first_id").alias("first")), "firsts")
@@ -70,7 +76,7 @@ def embedding_groups(
         F.coalesce(F.col("n_links") + F.col("weight") - 1, F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audit_recall"),
+        F.lit(recall).cast("double").alias("audit_recall"),
     )
 
 
@@ -89,25 +95,72 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 def _audited_links(
     nodes: DataFrame, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
-    """Rows of ``node``, ``n_links`` and ``partner``, and the mean recall of the audited nodes."""
+) -> tuple[DataFrame, DataFrame, float | None]:
+    """Rows of ``node``, ``n_links`` and ``partner``, their roots, and the audited recall."""
     n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_nodes:
-        return nodes.select("node", "weight", "draw").toDF("node", "n_links", "partner"), 1.0
+        links = nodes.select("node", "weight", "draw").toDF("node", "n_links", "partner")
+        return links, _roots(links), None
     work = ShardWork(_clusters(nodes, n_nodes, width, threshold, settings), threshold, settings)
-    probes = _sample(nodes, n_nodes, settings.audit_rows, "audit")
-    exact = nodes.mapInArrow(partial(work.count_exactly, probes), "node long, n_true long")
-    truth = materialize(exact.groupBy("node").agg(F.sum("n_true").alias("n_true")), "audit")
+    placed = _placed(nodes, work)
+    links = materialize(_links(placed, work), "found")
+    roots = _roots(links)
+    truth = reduce(DataFrame.union, _true_links(nodes, _strata(placed, roots, settings), work))
     while True:
-        links = materialize(_links(nodes, work), "found")
-        found = truth.join(links, "node", "left").fillna(0).groupBy("node", "n_true")
-        recalls = found.agg((F.sum("n_links") / F.col("n_true")).alias("recall"))
-        recall = recalls.agg(F.coalesce(F.avg("recall"), F.lit(1.0))).first()[0]
+        recall = _lowest_recall(truth, links)
         is_exhaustive = settings.overlap >= len(work.clusters) and settings.beam >= n_nodes
-        if recall >= settings.min_recall or is_exhaustive:
-            return links, round(recall, 6)
+        if recall is None or recall >= settings.min_recall or is_exhaustive:
+            return links, _roots(links) if roots is None else roots, recall and round(recall, 6)
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
         work = replace(work, settings=settings)
+        links, roots = materialize(_links(_placed(nodes, work), work), "found"), None
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return smallest_reachable(links.select(F.col("node").alias("a"), F.col("partner").alias("b")))
+
+
+def _strata(placed: DataFrame, roots: DataFrame, settings: GraphSettings) -> DataFrame:
+    """Every ``node`` and its ``draw``. It is ``crowded`` in a core or in a large component."""
+    # A root has no row of its own.
+    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    large = materialize(sizes.where(F.col("size") > settings.large_component), "large")
+    crowded = (F.col("core") != NO_CORE) | F.col("size").isNotNull()
+    return materialize(
+        placed.join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .join(large, "root", "left")
+        .select("node", "draw", crowded.alias("crowded")),
+        "strata",
+    )
+
+
+def _true_links(nodes: DataFrame, strata: DataFrame, work: ShardWork) -> Iterator[DataFrame]:
+    """Batches of probes that have links: ``node``, ``n_true`` and ``crowded``.
+
+    Probes are drawn from each stratum until enough of them have links, or it is used up.
+    """
+    for crowded, n_members in strata.groupBy("crowded").count().collect():
+        stratum = strata.where(F.col("crowded") == crowded)
+        place = draw("draw", F.lit("audit")) * n_members
+        start, size, n_linked = 0, max(work.settings.audit_rows, 1), 0
+        while start < n_members and n_linked < max(work.settings.audit_linked_rows, 1):
+            drawn = stratum.where((place >= start) & (place < start + size))
+            probes = nodes.join(F.broadcast(drawn.select("node")), "node", "semi").toArrow()
+            start, size = start + size, min(2 * size, _PROBES_AT_ONCE)
+            if not len(probes):
+                continue
+            exact = nodes.mapInArrow(partial(work.count_exactly, probes), "node long, n_true long")
+            truth = materialize(exact.groupBy("node").agg(F.sum("n_true").alias("n_true")), "audit")
+            n_linked += truth.count()
+            yield truth.withColumn("crowded", F.lit(crowded))
+
+
+def _lowest_recall(truth: DataFrame, links: DataFrame) -> float | None:
+    found = truth.join(links, "node", "left").fillna(0).groupBy("crowded", "node", "n_true")
+    recalls = found.agg((F.sum("n_links") / F.col("n_true")).alias("recall"))
+    means = recalls.groupBy("crowded").agg(F.avg("recall")).collect()
+    return min((mean for _, mean in means), default=None)
 
 
 def _clusters(
@@ -125,11 +178,14 @@ def _sample(nodes: DataFrame, n_nodes: int, size: int, purpose: str) -> pa.Table
     return nodes.where(place * n_nodes < 2 * size + 32).orderBy(place).limit(size).toArrow()
 
 
-def _links(nodes: DataFrame, work: ShardWork) -> DataFrame:
-    placed = materialize(
+def _placed(nodes: DataFrame, work: ShardWork) -> DataFrame:
+    return materialize(
         nodes.mapInArrow(work.place, f"{nodes.schema.toDDL()}, clusters array<int>, core int"),
         "placed",
     )
+
+
+def _links(placed: DataFrame, work: ShardWork) -> DataFrame:
     joined = placed.select("node", "draw", "core", F.explode("clusters").alias("cluster"))
     n_parts = F.ceil(F.count("*") / work.settings.shard_rows).alias("n_parts")
     sizes = materialize(joined.groupBy("cluster", "core").agg(n_parts), "shards")

@@ -27,8 +27,10 @@ class GraphSettings:
 
     A vector joins its ``overlap`` nearest clusters, which hold about ``cluster_rows`` each. Those
     beyond ``shard_rows`` are split. The clusters have ``max_centroids`` at most and are fitted on
-    at most ``sample_rows`` vectors. Recall is audited for ``audit_rows`` vectors against all others
-    and must reach ``min_recall``.
+    at most ``sample_rows`` vectors. Recall must reach ``min_recall`` both for the vectors in cores
+    or in components of more than ``large_component``, and for the rest. Of either kind about
+    ``audit_rows`` are compared with all vectors, and then more until ``audit_linked_rows`` of them
+    have links or none are left.
     """
 
     overlap: int = 3
@@ -41,6 +43,8 @@ class GraphSettings:
     sample_rows: int = 100_000
     audit_rows: int = 2_000
     min_recall: float = 0.95
+    audit_linked_rows: int = 200
+    large_component: int = 16
 
 
 @dataclass(frozen=True)
