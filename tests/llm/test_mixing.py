@@ -70,10 +70,40 @@ def test_targets_out_of_reach_give_bounded_rates_and_a_warning(docs, classifier)
     assert 0 <= lowest < 0.1 and highest == 0.5
 
 
-def test_sources_beyond_the_named_ones_share_a_weight(docs):
-    assert flattened_source_weights(docs, 1, max_named=1) == {"large": 840, OTHER_SOURCES: 560}
+def test_each_of_many_sources_meets_its_own_target_and_keeps_its_name(spark, classifier):
+    sizes = {f"site{n}": 4 if n % 3 == 0 else 1 for n in range(1500)} | {None: 9}
+    names = [name for name, size in sizes.items() for _ in range(size)]
+    text = blend(0, 80, 0)
+    rows = [(n, text, None, name, None) for n, name in enumerate(names)]
+    many = materialize(spark.createDataFrame(rows, DOCUMENTS).coalesce(2), "docs")
+    recipe = Recipe({"north": 1}, flattened_source_weights(many))
+
+    plan = plan_mixture(many, classifier, recipe).orderBy("doc_id").collect()
+
+    scale = len(rows) / sum(size**0.5 for size in sizes.values())
+    expected = [scale / sizes[name] ** 0.5 for name in names]
+    assert [row.rate for row in plan] == pytest.approx(expected, abs=recipe.tolerance)
+    assert [row.source for row in plan] == names
+    copies = {row.doc_id: row.n_copies for row in plan if row.n_copies}
+    assert ids_of(mix(many, classifier, recipe).collect()) == copies
+
+
+def test_sources_beyond_the_named_ones_share_a_weight(spark, classifier):
+    rows = [(n, blend(0, 80, 0), None, name, None) for n, name in enumerate(["a", "b", "c", None])]
+    recipe = Recipe({"north": 1}, {"a": 1, OTHER_SOURCES: 1, "absent": 5})
+    plan = plan_mixture(spark.createDataFrame(rows, DOCUMENTS).coalesce(1), classifier, recipe)
+    expected = {"a": 2, "b": 2 / 3, "c": 2 / 3, None: 2 / 3}
+    rates = dict(plan.select("source", "rate").collect())
+    assert rates == pytest.approx(expected, abs=recipe.tolerance)
+
+
+def test_every_source_has_a_weight_and_none_may_be_negative(docs, classifier):
+    weights = flattened_source_weights(docs, 1)
+    assert dict(weights.collect()) == {"large": 840, "small": 280, OTHER_SOURCES: 280}
     with pytest.raises(ValueError, match="not negative"):
         Recipe({"north": -1})
+    with pytest.raises(ValueError, match="not negative"):
+        mix(docs, classifier, Recipe({"north": 1}, weights.withColumn("weight", F.lit(-1))))
 
 
 @pytest.mark.filterwarnings("ignore:a target is missed")

@@ -7,7 +7,8 @@ source. Each document gets a *rate*, its expected number of copies, by minimisin
 
 with projected gradient descent, where ``supply`` is the target's token total at rate 1. A step is
 one distributed sum. Documents with equal memberships move alike and are added up beforehand, so a
-huge source costs no more than a small one.
+huge source costs no more than a small one. The sources' weights, targets and moves stay in tables,
+so there can be any number of sources.
 """
 
 import json
@@ -16,7 +17,7 @@ import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import document_key, draw, spare_name
@@ -38,10 +39,14 @@ class Recipe:
     tokens goes to the others, and a source without a weight gets none. Without ``sources``, only
     domains count. ``size`` is the mixture's token total as a multiple of the corpus's, and no rate
     exceeds ``max_rate``. Fitting ends once no total is off by ``tolerance`` of its supply.
+
+    ``sources`` may also be a table of ``source`` and ``weight``, in which repeated sources add up.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str | None, float] = field(default_factory=lambda: {OTHER_SOURCES: 1.0})
+    sources: Mapping[str | None, float] | DataFrame = field(
+        default_factory=lambda: {OTHER_SOURCES: 1.0}
+    )
     size: float = 1.0
     max_rate: float = 4.0
     seed: int = 0
@@ -49,33 +54,16 @@ class Recipe:
     max_steps: int = 60
 
     def __post_init__(self) -> None:
-        amounts = [*self.domains.values(), *self.sources.values(), self.size, self.max_rate]
+        listed = () if isinstance(self.sources, DataFrame) else self.sources.values()
+        amounts = [*self.domains.values(), *listed, self.size, self.max_rate]
         if not all(0 <= amount < math.inf for amount in amounts):
             raise ValueError("weights, size and max_rate must be finite and not negative")
 
-    def source_names(self) -> list[str | None]:
-        """The sources in the order of their numbers."""
-        return [OTHER_SOURCES, *(name for name in self.sources if name is not OTHER_SOURCES)]
-
-    def source_number(self) -> Column:
-        """A row's place in ``source_names``."""
-        if not (named := self.source_names()[1:]):
-            return F.lit(0)
-        place = F.array_position(_constant(named, "array<string>"), F.col("source").cast("string"))
-        return F.coalesce(place, F.lit(0)).cast("int")
-
-
-def flattened_source_weights(
-    docs: DataFrame, exponent: float = 0.5, max_named: int = 1_000
-) -> dict[str | None, float]:
-    """Weights that grow as a power of each source's number of documents.
 
-    The ``max_named`` largest sources get a weight each, and all others one together.
-    """
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    named = dict(sizes.dropna().orderBy(F.desc("count"), "source").limit(max_named).collect())
-    named[OTHER_SOURCES] = docs.count() - sum(named.values())
-    return {name: size**exponent for name, size in named.items()}
+def flattened_source_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Every ``source`` with a ``weight`` that grows as a power of its number of documents."""
+    weight = F.pow(F.count("*"), float(exponent)).alias("weight")
+    return docs.groupBy(_source().alias("source")).agg(weight)
 
 
 def plan_mixture(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFrame:
@@ -83,15 +71,14 @@ def plan_mixture(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe)
 
     There is one row per input row. ``n_copies`` is the rate, rounded up or down by a hash of seed,
     id and text, so repeated rows get the same number and each counts toward the totals. Null and
-    empty texts have no tokens and take the rate of the prior memberships. ``source`` is null for
-    the sources that the recipe does not name. Targets that cannot be met give the closest fit and
-    a warning.
+    empty texts have no tokens and take the rate of the prior memberships. Targets that cannot be
+    met give the closest fit and a warning.
     """
     domains = _constant(classifier.domains, "array<string>")
     rated = _rated(docs, classifier, recipe)
     return rated.select("*", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
         "key.doc_id",
-        _constant(recipe.source_names(), "array<string>")[F.col("group")].alias("source"),
+        F.col("group").alias("source"),
         "n_tokens",
         F.map_from_arrays(domains, "posteriors").alias("posteriors"),
         "rate",
@@ -103,7 +90,7 @@ def mix(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFr
     """Every row as many times as ``plan_mixture`` says, unchanged."""
     key, copies = spare_name(docs, "key"), spare_name(docs, "copies")
     drawn = _rated(docs, classifier, recipe).where("n_copies > 0")
-    own_key = F.struct(document_key().alias("key"), recipe.source_number().alias("group"))
+    own_key = F.struct(document_key().alias("key"), _source().alias("group"))
     return (
         docs.withColumn(key, own_key)
         .join(drawn.select(F.struct("key", "group"), "n_copies").toDF(key, copies), key)
@@ -112,44 +99,86 @@ def mix(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFr
     )
 
 
+def _source() -> Column:
+    return F.col("source").cast("string")
+
+
 def _rated(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFrame:
-    members = materialize(domain_posteriors(docs, classifier, recipe.source_number()), "members")
+    """A row's ``group`` is its source. So is its ``pool``, if the recipe names it, or else null."""
+    weights = _pool_weights(docs.sparkSession, recipe)
+    members = materialize(domain_posteriors(docs, classifier, _source()), "members")
+    members = members.join(weights.select("pool"), F.col("group") == F.col("pool"), "left")
     tokens = F.sum(F.col("n_tokens") * F.col("n_rows")).alias("tokens")
-    profiles = materialize(members.groupBy("group", "posteriors").agg(tokens), "profiles")
-    moves = _descend(profiles, classifier.domains, recipe)
-    rated = members.withColumn("rate", _rate(moves, len(classifier.domains), recipe))
+    profiles = materialize(members.groupBy("pool", "posteriors").agg(tokens), "profiles")
+    moves, pool_moves = _descend(profiles, weights, classifier.domains, recipe)
+    rate = _rate(moves, len(classifier.domains), recipe)
+    rated = _join_pools(members, pool_moves).withColumn("rate", rate)
     return rated.withColumn("n_copies", F.floor(F.col("rate") + draw(F.lit(recipe.seed), "key")))
 
 
-def _descend(profiles: DataFrame, domains: list[str], recipe: Recipe) -> list[list[float]]:
-    """The moves of the descent: for each step, a number per domain and then per source."""
-    n_domains, sources = len(domains), recipe.source_names()
-
-    def totals_at(rate: Column) -> list[float]:
-        drawn = profiles.select("group", "posteriors", (F.col("tokens") * rate).alias("drawn"))
-        shares = [F.sum(F.col("drawn") * F.col("posteriors")[n]) for n in range(n_domains)]
-        rows = sorted(drawn.groupBy("group").agg(F.sum("drawn"), *shares).collect())
-        by_source = {row[0]: row[1] for row in rows}
-        by_domain = [sum(row[2 + n] for row in rows) for n in range(n_domains)]
-        return by_domain + [by_source.get(number, 0.0) for number in range(len(sources))]
-
-    supply = totals_at(F.lit(1.0))
-    budget = recipe.size * sum(supply[n_domains:])
-    targets = [
-        *_targets([recipe.domains.get(name, 0) for name in domains], supply[:n_domains], budget),
-        *_targets([recipe.sources.get(name, 0) for name in sources], supply[n_domains:], budget),
-    ]
-    moves, gaps = [], [math.inf] * len(supply)
+def _pool_weights(spark: SparkSession, recipe: Recipe) -> DataFrame:
+    table = recipe.sources
+    if not isinstance(table, DataFrame):
+        rows = [{"source": name, "weight": float(weight)} for name, weight in table.items()]
+        listed = _constant(rows, "array<struct<source string, weight double>>")
+        table = spark.range(1, numPartitions=1).select(F.inline(listed))
+    weight = F.col("weight").cast("double")
+    is_valid = weight.isNotNull() & (weight >= 0) & (weight < math.inf)
+    totals = F.sum(weight).alias("weight"), F.every(is_valid).alias("is_valid")
+    weights = materialize(table.groupBy(_source().alias("pool")).agg(*totals), "weights")
+    if not weights.where("NOT is_valid").isEmpty():
+        raise ValueError("weights must be finite and not negative")
+    return weights.drop("is_valid")
+
+
+def _join_pools(rows: DataFrame, pools: DataFrame) -> DataFrame:
+    is_same = F.col("pool").eqNullSafe(F.col("other"))
+    return rows.join(pools.withColumnRenamed("pool", "other"), is_same, "left").drop("other")
+
+
+def _descend(
+    profiles: DataFrame, weights: DataFrame, domains: list[str], recipe: Recipe
+) -> tuple[list[list[float]], DataFrame]:
+    """The descent: for each step a move per domain, and every ``pool`` with its own ``moves``."""
+    parts, gap = [f"domain_{n}" for n in range(len(domains))], F.col("gap")
+
+    def totals_at(rows: DataFrame, rate: Column) -> DataFrame:
+        drawn = rows.select("pool", "posteriors", (F.col("tokens") * rate).alias("drawn"))
+        shares = [F.sum(F.col("drawn") * F.col("posteriors")[n]) for n in range(len(domains))]
+        return drawn.groupBy("pool").agg(F.sum("drawn"), *shares).toDF("pool", "total", *parts)
+
+    supplied = materialize(_join_pools(totals_at(profiles, F.lit(1.0)), weights), "supply")
+    usable = F.coalesce(F.when(F.col("total") > 0, F.col("weight")), F.lit(0.0))
+    sums = supplied.agg(*map(F.sum, [usable, "total", *parts])).first()
+    all_weight, all_tokens, *supply = (value or 0.0 for value in sums)
+    budget = recipe.size * all_tokens
+    targets = _targets([recipe.domains.get(name, 0) for name in domains], supply, budget)
+    pools = supplied.select(
+        "pool",
+        F.col("total").alias("supply"),
+        (budget * usable / (all_weight or 1)).alias("target"),
+        F.lit(math.inf).alias("earlier"),
+        F.array().cast("array<double>").alias("moves"),
+    )
+    pool_gap = (F.col("target") - F.col("total")) / F.greatest("supply", F.lit(1.0))
+    summary = F.max(F.abs(gap)), F.sqrt(F.sum((gap - F.col("earlier")) ** 2)), *map(F.sum, parts)
+    moved = F.array_append("moves", F.round(_STEP * gap, 9)).alias("moves")
+    moves, gaps = [], [math.inf] * len(domains)
     while True:
-        totals, earlier = totals_at(_rate(moves, n_domains, recipe)), gaps
+        pool_moves, earlier = pools.select("pool", "moves"), gaps
+        reached = totals_at(_join_pools(profiles, pool_moves), _rate(moves, len(domains), recipe))
+        fitted = materialize(_join_pools(reached, pools).withColumn("gap", pool_gap), "pools")
+        worst_pool, pool_change, *totals = (value or 0.0 for value in fitted.agg(*summary).first())
         gaps = [(want - have) / (full or 1) for want, have, full in zip(targets, totals, supply)]
-        worst = max(map(abs, gaps))
+        worst = max([worst_pool, *map(abs, gaps)])
         if worst <= recipe.tolerance:
-            return moves
-        if len(moves) == recipe.max_steps or math.dist(gaps, earlier) < recipe.tolerance / 20:
+            return moves, pool_moves
+        change = math.hypot(pool_change, math.dist(gaps, earlier))
+        if len(moves) == recipe.max_steps or change < recipe.tolerance / 20:
             warnings.warn(f"a target is missed by {worst:.1%} of its supply", stacklevel=4)
-            return moves
-        moves.append([round(_STEP * gap, 9) for gap in gaps])
+            return moves, pool_moves
+        moves.append([round(_STEP * domain_gap, 9) for domain_gap in gaps])
+        pools = fitted.select("pool", "supply", "target", gap.alias("earlier"), moved)
 
 
 def _targets(weights: list[float], supply: list[float], budget: float) -> list[float]:
@@ -158,16 +187,16 @@ def _targets(weights: list[float], supply: list[float], budget: float) -> list[f
 
 
 def _rate(moves: list[list[float]], n_domains: int, recipe: Recipe) -> Column:
-    """A row's rate after the moves, each projected back onto the allowed range."""
+    """A row's rate after these moves and its pool's ``moves``, each kept in the allowed range."""
+
+    def shift(move: Column, pool_move: Column) -> Column:
+        return sum((F.col("posteriors")[n] * move[n] for n in range(n_domains)), pool_move)
 
-    def step(rate: Column, move: Column) -> Column:
-        rate += move[F.col("group") + n_domains]
-        for n in range(n_domains):
-            rate += F.col("posteriors")[n] * move[n]
-        return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(recipe.max_rate)))
+    def step(rate: Column, amount: Column) -> Column:
+        return F.least(F.greatest(rate + amount, F.lit(0.0)), F.lit(float(recipe.max_rate)))
 
-    start = F.lit(float(min(recipe.size, recipe.max_rate)))
-    return F.aggregate(_constant(moves, "array<array<double>>"), start, step)
+    shifts = F.zip_with(_constant(moves, "array<array<double>>"), "moves", shift)
+    return F.aggregate(shifts, F.lit(float(min(recipe.size, recipe.max_rate))), step)
 
 
 def _constant(values: list, schema: str) -> Column:
