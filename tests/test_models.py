@@ -1,6 +1,8 @@
 """Models: accuracy on held-out data, no use of the future, and planted patterns being found."""
 
+from collections import Counter
 from datetime import datetime, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -11,7 +13,11 @@ from tillbook.plans.cashiers.irregularities import cashier_fraud_ranking
 from tillbook.plans.models.cancellations import cancellation_risk
 from tillbook.plans.models.forecasts import article_demand_forecast, revenue_forecast
 from tillbook.plans.models.segments import till_segments
-from tillbook.plans.models.suggestions import basket_suggestions
+from tillbook.plans.models.suggestions import (
+    MIN_SHARED_BASKETS,
+    POPULARITY_PRIOR,
+    basket_suggestions,
+)
 from tillbook.plans.products.categories import product_categories
 from tillbook.sources.tables import Tables
 
@@ -152,6 +158,30 @@ def test_suggestions_are_complete_and_beat_the_best_sellers(spark, fleet):
     assert rows_of(basket_suggestions(spark, before(spark, fleet, "2024-03-01"))) == found
 
 
+def test_suggestions_count_every_pair_of_a_large_basket(spark):
+    baskets = [range(1, 101), range(1, 101), range(20, 90), [1, 100], [5, 70]]
+    baskets += [[article] for article in range(200, 300)]
+    tickets = [{"id": number} for number in range(1, len(baskets) + 1)]
+    lines = [
+        {"mvm_caisse_id": number, "idx_element": article, "article_id": article}
+        for number, basket in enumerate(baskets, 1)
+        for article in basket
+    ]
+    sold = Counter(article for basket in baskets for article in basket)
+    together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+
+    def best(article: int) -> list[int]:
+        def rank(other: int) -> tuple[float, int]:
+            n_both, prior = together[article, other], POPULARITY_PRIOR * sold[other] / len(baskets)
+            return -(n_both * (n_both >= MIN_SHARED_BASKETS) + prior), other
+
+        return sorted(sold.keys() - {article}, key=rank)[:3]
+
+    found = rows_of(basket_suggestions(spark, tables(spark, tickets=tickets, lines=lines)))
+
+    assert found == [("a", a, *offer) for a in sorted(sold) for offer in enumerate(best(a), 1)]
+
+
 def test_each_planted_habit_puts_its_cashier_at_the_top_for_that_reason(spark):
     planted = ["cancelled", "unmatched_refund", "discounted", "backdated", "after_gap"]
     habits = dict(enumerate(planted, start=1))

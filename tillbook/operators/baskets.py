@@ -60,16 +60,6 @@ def pair_support(baskets: DataFrame, support: DataFrame, min_baskets: int) -> Da
     )
 
 
-def tile_support(baskets: DataFrame) -> DataFrame:
-    """As ``pair_support``, but an oversized basket counts as several baskets of one tile each.
-
-    The work is linear in the size of the baskets.
-    """
-    starts = F.explode(F.sequence(F.lit(1), F.size("articles"), F.lit(TILE)))
-    tiles = baskets.withColumn("start", starts)
-    return _count_pairs(tiles.withColumn("articles", F.slice("articles", F.col("start"), TILE)))
-
-
 def either_way() -> Column:
     """Generator: a pair from both sides, as ``article_id`` and its ``partner``."""
     sides = (("article_a", "article_b"), ("article_b", "article_a"))
