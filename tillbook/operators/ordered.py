@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import duration, time_slice
 from tillbook.operators.joins import join_summary
+from tillbook.operators.sizing import tasks_for
 from tillbook.storage.folders import materialize
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -25,6 +26,10 @@ _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 # the share of rows that are copied into the following slice.
 _LOOKBACKS_PER_SLICE = 16
 
+# How finely ``number_rows`` cuts large groups, and from how many sampled rows it chooses a cut.
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 32
+
 
 def number_slices(number: Column) -> list[Column]:
     """Slices for any 64-bit number, dense or sparse, with under a million rows at each level."""
@@ -32,25 +37,52 @@ def number_slices(number: Column) -> list[Column]:
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``, counting each group's rows from 1. The rows stay in that order.
+    """Add ``name``, counting each group's rows from 1. The rows are sorted by keys and that number.
 
-    The rows are sorted in ranges of even size, and only each range's counts are brought together.
+    A group too large for a task is cut into slices at sampled rows, even within a mass of copies.
+    Only those slices, a few per task, are counted beforehand, so the rows are shuffled just once.
     """
-    placed = materialize(
-        sorted_in_ranges(rows, [*keys, *order]).withColumns(
-            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        ),
-        "ranges",
-    )
-    in_range = [*keys, "_range"]
-    runs = placed.groupBy(*in_range).agg(
-        F.count("*").alias("_size"), F.max("_position").alias("_end")
+    stored = materialize(rows.withColumn("_all", F.lit(0)), "unsorted", "zstd")
+    group, n_rows = [*keys] or ["_all"], stored.count()
+    tasks = tasks_for(rows.sparkSession, n_rows)
+    # A row's place in the stored files is the same on every pass over them.
+    tie = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    distinct = stored.withColumn("_tie", tie)
+    sliced = _cut_groups(distinct, group, order, n_rows, tasks * _SLICES_PER_TASK)
+    in_slice = [*group, "_slice"]
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(*_EARLIER_ROWS)
+    sizes = sliced.where(F.col("_cuts").isNotNull()).groupBy(*in_slice).count()
+    shifts = sizes.select(*in_slice, F.sum("count").over(earlier).alias("_shift"))
+    return (
+        sliced.select(*dict.fromkeys([*rows.columns, *in_slice]))
+        .repartitionByRange(tasks, *in_slice)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*in_slice).orderBy(*order)))
+        .join(F.broadcast(materialize(shifts, "shifts")), in_slice, "left")
+        .select(*rows.columns, (F.col("_place") + F.coalesce("_shift", F.lit(0))).alias(name))
     )
-    up_to_range = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
-    shifts = runs.select(*in_range, (up_to_range - F.col("_end")).alias("_shift"))
-    return placed.join(materialize(shifts, "shifts"), in_range).select(
-        *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
+
+
+def _cut_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], n_rows: int, n_slices: int
+) -> DataFrame:
+    """Add the group's ``_cuts``, null for a small one, and ``_slice``: how many precede the row."""
+    step = max(1, n_rows // (n_slices * _SAMPLES_PER_SLICE))
+    position = F.struct(*order, "_tie")
+    cuts = (
+        rows.where(F.pmod("_tie", F.lit(step)) == 0)
+        .select(*group, position.alias("_cut"))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy("_cut")))
+        .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
+    sliced = rows.join(F.broadcast(materialize(cuts, "cuts")), list(group), "left")
+    sliced, passed = sliced.withColumn("_slice", F.lit(0)), F.col("_slice")
+    # A binary search among the cuts.
+    for stride in (1 << bit for bit in reversed(range((2 * n_slices).bit_length()))):
+        is_beyond = F.get("_cuts", passed + (stride - 1)) <= position
+        sliced = sliced.withColumn("_slice", F.when(is_beyond, passed + stride).otherwise(passed))
+    return sliced
 
 
 def sorted_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
