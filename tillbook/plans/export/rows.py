@@ -59,7 +59,9 @@ def sales_history_table(
     history = numbered.select(*EXPORT_DAY, "row_no", "vat_rate", *sales.export_columns())
 
     publish(_skipped_tills(settings, tables.tickets), f"{folder}/skipped_tills")
-    return publish(history, f"{folder}/sales_history", ["export_date"], ["device_id", "row_no"])
+    # Numbering has left the rows in even ranges of days.
+    path, order = f"{folder}/sales_history", ["device_id", "row_no"]
+    return publish(history, path, ["export_date"], order, gathered=True, compression="zstd")
 
 
 def _skipped_tills(settings: DataFrame, tickets: DataFrame) -> DataFrame:

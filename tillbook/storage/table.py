@@ -54,7 +54,8 @@ class Table:
     """A table at ``path``: upserted by ``keys`` (never null) if it has any, else appended to.
 
     A write may name its ``version``. If the table has reached that version already, the write is
-    skipped, which is what makes the replay of a stream's batch harmless.
+    skipped, which is what makes the replay of a stream's batch harmless. Rows that are already
+    ``gathered`` in even ranges of ``partition_by`` are written without another shuffle.
     """
 
     spark: SparkSession
@@ -63,6 +64,8 @@ class Table:
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    gathered: bool = False
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         literal_path(self.path)
@@ -154,13 +157,13 @@ class Table:
             self._save(rows, extent, latest + 1 if version is None else version)
 
     def _save(self, rows: DataFrame, extent: str, version: int) -> None:
-        if self.partition_by:
+        if self.partition_by and not self.gathered:
             # Rebalancing gathers small partitions into few files and splits large ones.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         folder = f"{self.path}/commit={version:010d}-{extent}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.partitionBy(*self.partition_by).parquet(folder, compression=self.compression)
         layout = {
             "schema": self.schema.jsonValue(),
             "keys": self.keys,
@@ -211,9 +214,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    gathered: bool = False,
+    compression: str | None = None,
 ) -> DataFrame:
     """Make ``rows`` the whole table at ``path`` and return what it then holds."""
-    table = Table(rows.sparkSession, path, rows.schema, (), partition_by, sort_by)
+    table = Table(
+        rows.sparkSession, path, rows.schema, (), partition_by, sort_by, gathered, compression
+    )
     table.replace(rows)
     return table.read()
