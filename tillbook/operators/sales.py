@@ -22,13 +22,16 @@ from tillbook.parameters import (
     Rate,
     as_date_column,
 )
-from tillbook.schemas import CASHIER, MONEY_TOTAL, SALE_DAY, TICKET
+from tillbook.schemas import CASHIER, LONG, MONEY_TOTAL, SALE_DAY, TICKET
 from tillbook.storage.folders import materialize
 
 # Lines sharing a position are ordered by content, so that a rerun gives the same bytes.
 LINE_ORDER = ["idx_element", "article_id", "mtt_total", "quantite", "libelle"]
 EXPORT_ORDER = ["sold_at", "ticket_id", *LINE_ORDER]
 
+# The most 64-bit words that ``likely_lines`` sends to every executor.
+BITMAP_WORDS = 2**21
+
 
 def is_live() -> Column:
     """Whether the cancellation flag is unset, in a form that file scans can push down."""
@@ -105,16 +108,30 @@ def with_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def with_lines_of_few(tickets: DataFrame, lines: DataFrame) -> DataFrame:
-    """``with_lines`` for the tickets of a few days.
+    """``with_lines`` for the tickets of some days, however far apart those lie.
 
-    Lines carry no date, so all of them are scanned, once. But ticket numbers rise with time, so
-    each till's range of numbers drops nearly all other lines before the join.
+    Lines carry no date, so all of them are scanned, once. Few but the wanted ones are shuffled.
     """
     tickets = materialize(tickets, "tickets")
-    ranges = tickets.groupBy("device_id").agg(F.min("ticket_id"), F.max("ticket_id"))
-    ranges = materialize(ranges.toDF("till", "lowest", "highest"), "ticket-ranges")
-    in_range = F.expr("device_id = till AND mvm_caisse_id BETWEEN lowest AND highest")
-    return with_lines(tickets, lines.join(ranges, in_range, "semi"))
+    return with_lines(tickets, likely_lines(tickets, lines))
+
+
+def likely_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """All lines of the keyed tickets and a few others, picked out during the scan.
+
+    Each ticket sets a bit in a map of bounded size, in which a till's consecutive numbers share a
+    word. Tickets that share a bit let each other's lines through, so a join must follow.
+    """
+    word, bit = _ticket_bit("ticket_id")
+    bitmap = tickets.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = _ticket_bit("mvm_caisse_id")
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return lines.join(F.broadcast(bitmap), is_set, "semi")
+
+
+def _ticket_bit(number: str) -> tuple[Column, Column]:
+    word = F.pmod(F.xxhash64("device_id", F.shiftright(F.col(number).cast(LONG), 6)), BITMAP_WORDS)
+    return word, F.expr(f"shiftleft(1L, int({number} & 63))")
 
 
 def numbered(lines: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def _changed_days(tables: Tables, latest: DataFrame, vat_rate: Rate, date_column
     versions = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     surplus = F.col("surplus")
     return (
-        sales.with_lines(materialize(versions, "versions"), tables.lines)
+        sales.with_lines_of_few(versions, tables.lines)
         .select(*EXPORT_DAY, *sales.export_columns(), "sign")
         .groupBy(*EXPORT_DAY, *EXPORT_COLUMNS)
         .agg(F.sum("sign").alias("surplus"))
