@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import clock, outcomes
 from tillbook.operators.ordered import as_of_join
+from tillbook.storage.folders import materialize
 
 
 def distinct_runs(runs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -22,6 +23,22 @@ def minute_slices() -> list[Column]:
     return [clock.time_slice(F.col("ts"), clock.MINUTE)]
 
 
+def runs_around(moments: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs that can be the latest at one of the ``moments``, however long the log is.
+
+    They reach from a till's last run before its first moment up to its last moment.
+    """
+    spans = moments.groupBy("device_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    start = F.coalesce(F.max(F.when(F.col("ts") <= F.col("first"), F.col("ts"))), F.min("first"))
+    reach = (
+        runs.join(materialize(spans, "spans"), "device_id")
+        .groupBy(F.col("device_id").alias("till"))
+        .agg(start.alias("earliest"), F.max("last").alias("latest"))
+    )
+    in_reach = F.expr("device_id = till AND (ts BETWEEN earliest AND latest OR ts IS NULL)")
+    return runs.join(materialize(reach, "reach"), in_reach, "semi")
+
+
 def with_last_run(moments: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``run_id`` and ``last_run``, for the till's latest run at or before the row's ``ts``."""
     described = runs.select("device_id", "ts", "run_id", outcomes.last_run_text().alias("last_run"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import clock, outcomes
 from tillbook.operators import messages
-from tillbook.operators.runs import with_last_run
+from tillbook.operators.runs import runs_around, with_last_run
 from tillbook.operators.settings import OWN_SETTINGS, Overrides, effective_settings
 from tillbook.plans import defaults
 from tillbook.schemas import DAY, EXPORT_DAY, LONG, MOMENT, MONEY_TOTAL, TEXT, record
@@ -122,7 +122,7 @@ class RemoteCommands(StreamJob):
             self.last_runs.upsert(attempts.groupBy("device_id").agg(latest), version)
             others = others.join(self.last_runs.read(version), "device_id", "left")
         else:
-            others = with_last_run(others, self.run_history.join(others, "device_id", "semi"))
+            others = with_last_run(others, runs_around(others, self.run_history))
         last_run = F.coalesce("last_run", F.lit(outcomes.NEVER))
         status = messages.status_json(F.col("typed_schedule"), last_run, F.col("ts"))
         reply = F.coalesce(messages.unknown_command_reply(), status).alias("reply")
