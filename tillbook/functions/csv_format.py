@@ -7,7 +7,9 @@ Spark's CSV source does not fit: it rewrites line breaks inside labels, and on r
 the very damage that has to be detected.
 """
 
-from functools import cache
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +22,10 @@ RECORD_END = "\r\n"
 HEADER = ",".join(EXPORT_COLUMNS)
 
 
-@cache
-def record_text() -> Column:
-    """The row's export columns as one record, without the closing CRLF."""
-    return F.concat_ws(",", *(_field_text(F.col(field.name), field.dataType) for field in EXPORT))
+def record_text(values: Sequence[Column] | None = None) -> Column:
+    """The row's export columns, or ``values`` for them, as one record without the closing CRLF."""
+    fields = zip(values or map(F.col, EXPORT_COLUMNS), EXPORT, strict=True)
+    return F.concat_ws(",", *(_field_text(value, field.dataType) for value, field in fields))
 
 
 def _field_text(value: Column, kind: DataType) -> Column:
@@ -31,7 +33,7 @@ def _field_text(value: Column, kind: DataType) -> Column:
         text = timestamp_text(value)
     elif kind == TEXT:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        text = F.when(value.rlike('[,"\r\n]'), quoted).otherwise(value)
+        text = F.when(reduce(or_, map(value.contains, ',"\r\n')), quoted).otherwise(value)
     else:
         text = value.cast(TEXT)
     return F.coalesce(text, F.lit(""))

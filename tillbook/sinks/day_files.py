@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
+from tillbook.functions import money
 from tillbook.functions.csv_format import HEADER, RECORD_END, record_text
 from tillbook.operators import sales
 from tillbook.operators.ordered import sorted_in_ranges
@@ -85,13 +86,7 @@ def write_day_files(lines: DataFrame, days: DataFrame, folder: str) -> DataFrame
     assemble = partial(_assemble_files, folder=qualified(spark, folder))
     pieces = (
         sorted_in_ranges(lines, [*EXPORT_DAY, *sales.EXPORT_ORDER])
-        .select(*EXPORT_DAY, *sales.export_columns())
-        .select(
-            *EXPORT_DAY,
-            F.monotonically_increasing_id().alias("position"),
-            F.concat(record_text(), F.lit(RECORD_END)).alias("record"),
-            F.col("TOTAL_TTC").cast(MONEY_TOTAL).alias("gross"),
-        )
+        .select(*EXPORT_DAY, F.monotonically_increasing_id().alias("position"), *_formatted())
         .mapInArrow(cut, _PIECES)
     )
     headers = days.select(*EXPORT_DAY).distinct().withColumns(_header_piece())
@@ -125,6 +120,14 @@ def read_day_files(files: DataFrame) -> DataFrame:
     return splits.repartition(tasks, "path", "offset").mapInArrow(_read_records, RECORDS)
 
 
+@cache
+def _formatted() -> tuple[Column, Column]:
+    """A line's ``record`` and ``gross``. In one step, its time is turned into text only once."""
+    text = F.concat(record_text(sales.export_columns()), F.lit(RECORD_END))
+    gross = money.gross_amount(F.col("mtt_total")).cast(MONEY_TOTAL)
+    return text.alias("record"), gross.alias("gross")
+
+
 def _header_piece() -> dict:
     return {
         "position": F.lit(-1).cast(LONG),

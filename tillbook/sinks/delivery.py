@@ -4,6 +4,7 @@ Delivery is at least once: a task that is lost and run again sends its files aga
 """
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tillbook.calls import failure_text, within
+from tillbook.calls import Caller, failure_text
 from tillbook.functions import outcomes
 from tillbook.operators.settings import upload_forms
 from tillbook.schemas import EXPORT_DAY, FLAG, LONG, MONEY_TOTAL, RUNS, TEXT, record
@@ -110,13 +111,13 @@ def send_files(files: DataFrame, courier: Courier, run_log: str) -> Delivery:
 
 def _send_all(queue: Iterator[dict], receiver: Receiver, run_log: str) -> Iterator[dict]:
     files = TaskFiles()
-    with RunJournal(run_log, files) as journal:
+    with RunJournal(run_log, files) as journal, closing(Caller()) as caller:
         for day in queue:
-            answer = {} if day["n_rows"] is None else _send(day, receiver, files)
+            answer = {} if day["n_rows"] is None else _send(day, receiver, files, caller)
             yield journal.record({**day, **answer})
 
 
-def _send(day: dict, receiver: Receiver, files: TaskFiles) -> dict:
+def _send(day: dict, receiver: Receiver, files: TaskFiles, caller: Caller) -> dict:
     if day["api_url"] is None:
         return {"error": NO_ADDRESS}
     if day["timeout_seconds"] is None:
@@ -133,7 +134,7 @@ def _send(day: dict, receiver: Receiver, files: TaskFiles) -> dict:
                 **{name: day[name] for name in _FORM},
             )
             answer["post"] = _described(upload)
-            answer["http_status"] = int(within(upload.timeout_seconds, receiver, upload))
+            answer["http_status"] = int(caller.within(upload.timeout_seconds, receiver, upload))
     except Exception as error:
         answer["error"] = failure_text(error, day["api_key"])
     return answer
