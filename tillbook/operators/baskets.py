@@ -8,6 +8,8 @@ Pairing up a basket's articles is quadratic, so it is done on as little as possi
    take rung up as one ticket yields no pairs. What was set aside is added back by lookup.
 3. The remaining baskets are cut into tiles of bounded size. Equal tiles are counted rather than
    repeated, and the tiles of one basket go to different tasks.
+
+Counting takes as many tasks as the articles or pairs call for, so that no task holds many counts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import sales
 from tillbook.operators.ranking import top
-from tillbook.schemas import ARTICLE, TICKET
+from tillbook.operators.sizing import tasks_for
+from tillbook.schemas import ARTICLE, LONG, TICKET
 from tillbook.storage.folders import materialize
 
 # Baskets with more articles than this are oversized; it is also the edge length of a tile.
@@ -33,8 +36,9 @@ def article_baskets(tickets: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def article_support(baskets: DataFrame) -> DataFrame:
-    """``n_baskets`` holding each article."""
-    return _items(baskets).groupBy(*ARTICLE).agg(F.count("*").alias("n_baskets"))
+    """``n_baskets`` holding each article. The baskets are read more than once."""
+    spread = baskets.repartition(_tasks(baskets, F.size("articles")), *TICKET)
+    return _items(spread).groupBy(*ARTICLE).agg(F.count("*").alias("n_baskets"))
 
 
 def pair_support(baskets: DataFrame, support: DataFrame, min_baskets: int) -> DataFrame:
@@ -52,7 +56,8 @@ def pair_support(baskets: DataFrame, support: DataFrame, min_baskets: int) -> Da
         .groupBy(*TICKET)
         .agg(F.sort_array(F.collect_list("article_id")).alias("articles"))
     )
-    seen = materialize(_count_pairs(baskets.where(~is_oversized).unionByName(reduced)), "pairs")
+    remaining = baskets.where(~is_oversized).unionByName(materialize(reduced, "reduced"))
+    seen = materialize(_count_pairs(remaining), "pairs")
     return (
         seen.join(_set_aside_support(seen, aside, oversized), PAIR, "left")
         .select(*PAIR, (F.col("n_both") + F.coalesce("n_set_aside", F.lit(0))).alias("n_both"))
@@ -74,10 +79,16 @@ def _items(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _tasks(baskets: DataFrame, rows_per_basket: Column) -> int:
+    return tasks_for(baskets.sparkSession, baskets.agg(F.sum(rows_per_basket)).first()[0] or 0)
+
+
 def _count_pairs(baskets: DataFrame) -> DataFrame:
     size, step = F.size("articles"), F.lit(TILE)
+    tasks = _tasks(baskets, F.shiftright(size.cast(LONG) * (size - 1), 1))
     return (
         baskets.where(size > 1)
+        .repartition(tasks, *TICKET)
         .withColumn("row", F.explode(F.sequence(F.lit(1), size, step)))
         .withColumn("column", F.explode(F.sequence("row", size, step)))
         .groupBy(
@@ -89,6 +100,8 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
         .withColumn("article_a", F.explode("firsts"))
         .withColumn("article_b", F.explode("seconds"))
         .where(F.col("article_a") < F.col("article_b"))
+        .select(*PAIR, "copies")
+        .repartition(tasks, *PAIR)
         .groupBy(*PAIR)
         .agg(F.sum("copies").alias("n_both"))
     )

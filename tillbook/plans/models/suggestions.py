@@ -7,6 +7,7 @@ from tillbook.functions import clock
 from tillbook.operators.baskets import article_baskets, article_support, either_way, pair_support
 from tillbook.operators.joins import join_summary
 from tillbook.operators.ranking import top
+from tillbook.operators.sizing import tasks_for
 from tillbook.parameters import Day
 from tillbook.plans import defaults
 from tillbook.schemas import ARTICLE, MOMENT
@@ -46,9 +47,11 @@ def basket_suggestions(
     )
     offers = articles.select("device_id", F.col("article_id").alias("partner"), "prior")
 
+    pairs = materialize(pair_support(baskets, articles, MIN_SHARED_BASKETS), "companions")
+    tasks = tasks_for(spark, 2 * pairs.count() + (n_suggestions + 1) * articles.count())
     companions = (
-        pair_support(baskets, articles, MIN_SHARED_BASKETS)
-        .select("device_id", either_way(), "n_both")
+        pairs.select("device_id", either_way(), "n_both")
+        .repartition(tasks, "device_id", "partner")
         .join(offers, ["device_id", "partner"])
     )
     # One more than is needed, as an article may be among its till's best-sellers itself.
@@ -57,6 +60,7 @@ def basket_suggestions(
     candidates = (
         companions.unionByName(fallbacks.withColumn("n_both", F.lit(0)))
         .where(F.col("partner") != F.col("article_id"))
+        .repartition(tasks, *ARTICLE)
         .groupBy(*ARTICLE, "partner")
         .agg(F.max(F.col("n_both") + F.col("prior")).alias("score"))
     )
