@@ -117,6 +117,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting(rows: DataFrame):
+    """The same rows, and an accumulator that counts each of them whenever it is read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), n_read
+
+
 @contextmanager
 def configured(spark, settings: dict[str, str]):
     """Change session settings for the length of a block."""

@@ -11,7 +11,7 @@ replayed after a stop, it finds the same input and skips the writes that had alr
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -119,9 +119,25 @@ def with_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn("block", F.pmod(run, N_BLOCKS).cast("int"))
 
 
-def in_blocks(rows: DataFrame) -> Column:
-    """As ``on_days``, for the ``block`` values of ``rows``."""
-    blocks = sorted(rows.agg(F.collect_set("block")).first()[0])
+def all_blocks(spark: SparkSession) -> DataFrame:
+    """One row for each ``block`` that there can be."""
+    return spark.range(N_BLOCKS, numPartitions=1).selectExpr("int(id) AS block")
+
+
+def in_blocks(rows: DataFrame, during: Callable[[DataFrame], None] | None = None) -> Column:
+    """As ``on_days``, for the ``block`` values of ``rows``.
+
+    ``during`` is called with the rows and must read all of them, as a write does. The blocks are
+    then noted on the way and need no pass of their own.
+    """
+    distinct = F.collect_set("block").alias("blocks")
+    if during is None:
+        found = rows.agg(distinct).first()
+    else:
+        noted = Observation()
+        during(rows.observe(noted, distinct))
+        found = noted.get
+    blocks = sorted(found["blocks"])
     return F.expr(f"block IN ({', '.join(map(str, blocks))})") if blocks else F.lit(False)
 
 

@@ -1,6 +1,6 @@
 """Sales and their totals, kept current between two nightly exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import clock, money
@@ -22,7 +22,7 @@ from tillbook.schemas import (
 from tillbook.sources.streams import replay
 from tillbook.sources.tables import Source, Tables, open_tables
 from tillbook.storage.folders import cached, materialize
-from tillbook.streaming.job import StreamJob, in_blocks, stored_before, with_block
+from tillbook.streaming.job import StreamJob, all_blocks, in_blocks, stored_before, with_block
 
 _TILL_DAY = ["device_id", "day"]
 _TILL_HOUR = [*_TILL_DAY, "hour_start"]
@@ -79,27 +79,43 @@ class SaleMatcher(StreamJob):
         self.sales = self.table("sales", _SALES, compacted=False)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        tickets, lines = (
-            batch.where(F.col(half).isNotNull()).select(f"{half}.*") for half in ("ticket", "line")
-        )
-        # Cancelled and undated tickets are noted with no time, so that their lines stop waiting.
-        sold_at = F.when(sales.is_live(), F.col("date_creation"))
-        tickets = with_block(sales.keyed_tickets(tickets)).withColumn("sold_at", sold_at)
-        lines = with_block(sales.sale_lines(lines)).select(*_WAITING_LINES.names)
-        self.tickets.append(tickets, version)
-
-        touched = in_blocks(tickets.select("block").union(lines.select("block")))
+        touched = self._take_in(batch, version)
+        lines = with_block(sales.sale_lines(_half(batch, "line"))).select(*_WAITING_LINES.names)
         waiting = self.waiting.read(version - 1).where(touched)
         known = self.tickets.read(version).where(touched).withColumnRenamed("block", "found")
         with cached(lines.union(waiting).join(known, TICKET, "left")) as matched:
             sold = sales.with_vat_split(matched.where(F.col("sold_at").isNotNull()), self.vat_rate)
             self.sales.append(sold.withColumnRenamed("sold_at", "date_creation"), version)
-            served = waiting.select("block").distinct()
+            served = all_blocks(self.spark).where(touched)
             self.waiting.upsert(matched.where(F.col("found").isNull()), version, clear=served)
 
     def result(self) -> DataFrame:
         return self.sales.read()
 
+    def _take_in(self, batch: DataFrame, version: int) -> Column:
+        """Store the batch's tickets, and return a filter for the blocks that either half touches.
+
+        Any pass over a batch reads both halves in full, so the two steps share one.
+        """
+
+        def store_tickets(rows: DataFrame) -> None:
+            # Cancelled and undated tickets are noted with no time, so their lines stop waiting.
+            sold_at = F.when(sales.is_live(), F.col("date_creation"))
+            tickets = with_block(sales.keyed_tickets(_half(rows, "ticket")))
+            self.tickets.append(tickets.withColumn("sold_at", sold_at), version)
+
+        keys = {
+            "device_id": F.coalesce("ticket.device_id", "line.device_id"),
+            "ticket_id": F.coalesce("ticket.id", "line.mvm_caisse_id"),
+        }
+        arrived = with_block(batch.withColumns(keys)).select("block", "ticket")
+        is_stored = self.tickets.version >= version
+        return in_blocks(arrived, during=None if is_stored else store_tickets)
+
+
+def _half(batch: DataFrame, half: str) -> DataFrame:
+    return batch.where(F.col(half).isNotNull()).select(f"{half}.*")
+
 
 def both_halves(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     """Two streams as one, each row holding either a ``ticket`` or a ``line``."""
