@@ -11,12 +11,13 @@ from tillbook.operators.runs import runs_around, with_last_run
 from tillbook.operators.settings import OWN_SETTINGS, Overrides, effective_settings
 from tillbook.plans import defaults
 from tillbook.schemas import DAY, EXPORT_DAY, LONG, MOMENT, MONEY_TOTAL, TEXT, record
-from tillbook.sinks.day_files import unwritten
+from tillbook.sinks.day_files import FILES, unwritten
 from tillbook.sinks.delivery import Courier
 from tillbook.sinks.outbox import Outbox
 from tillbook.sources.streams import replay
 from tillbook.sources.tables import SchemaMismatch, Source, Tables, open_tables
-from tillbook.storage.folders import materialize
+from tillbook.storage.folders import materialize, scratch_folder, scratch_scope
+from tillbook.storage.table import Table, no_rows
 from tillbook.streaming.job import StreamJob, on_days
 
 log = logging.getLogger(__name__)
@@ -64,6 +65,19 @@ class RemoteCommands(StreamJob):
         self.last_runs = self.table("last_runs", _LAST_RUNS, ["device_id"])
         self.replies = self.table("replies", _REPLIES, compacted=False)
         self.served = self.table("served", _SERVED, compacted=False)
+        self._shared_files: Table | None = None
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Serve the waiting requests, writing each day's file once and sending it once per batch.
+
+        All of them were made before this call, so a file written during it is new enough for each.
+        """
+        with scratch_scope(self.spark):
+            self._shared_files = Table(self.spark, scratch_folder(self.spark, "shared"), FILES)
+            try:
+                return super().catch_up(stream)
+            finally:
+                self._shared_files = None
 
     def apply(self, batch: DataFrame, version: int) -> None:
         if self.served.version >= version:
@@ -73,14 +87,14 @@ class RemoteCommands(StreamJob):
         asked = messages.with_days_asked(commands).select(
             *_REQUEST, F.explode(F.sequence("first_day", "last_day")).alias("export_date")
         )
-        days = asked.groupBy(*EXPORT_DAY).agg(
-            F.count("*").alias("n_requests"),
-            F.max("ts").alias("last_request_ts"),
-            F.bool_or(F.col("action") == outcomes.SYNC).alias("is_sync"),
-        )
+        shared = self._shared_files.read() if self._shared_files else no_rows(self.spark, FILES)
+        days = _days_asked(asked, shared)
         kind = F.when(F.col("is_sync"), outcomes.SYNC).otherwise(outcomes.RECONCILE)
         work = materialize(days.withColumn("kind", kind).join(settings, "device_id"), "work")
-        attempts = self.outbox.send(work, self._export(work), self.courier).attempts
+        files = self._export(work.where(~F.col("has_file")))
+        if self._shared_files:
+            self._shared_files.append(files.where(F.col("error").isNull()))
+        attempts = self.outbox.send(work, files.unionByName(shared), self.courier).attempts
 
         replies = self._other_replies(commands, attempts, version)
         self.replies.append(_with_message(replies.union(_export_replies(asked, attempts))), version)
@@ -129,6 +143,22 @@ class RemoteCommands(StreamJob):
         return others.select(*_REQUEST, reply)
 
 
+def _days_asked(asked: DataFrame, files: DataFrame) -> DataFrame:
+    """Each till day that is asked for, and whether it ``has_file`` among ``files`` already."""
+    written = files.select(*EXPORT_DAY, F.lit(True).alias("is_file"))
+    return (
+        asked.unionByName(written, allowMissingColumns=True)
+        .groupBy(*EXPORT_DAY)
+        .agg(
+            F.count("action").alias("n_requests"),
+            F.max("ts").alias("last_request_ts"),
+            F.bool_or(F.col("action") == outcomes.SYNC).alias("is_sync"),
+            (F.count("is_file") > 0).alias("has_file"),
+        )
+        .where(F.col("n_requests") > 0)
+    )
+
+
 def _export_replies(asked: DataFrame, attempts: DataFrame) -> DataFrame:
     reply = F.when(F.col("action") == outcomes.SYNC, F.max(outcomes.result_text())).otherwise(
         outcomes.backfill_report()
